@@ -1,0 +1,23 @@
+"""Storing several views of one input."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+from candlework.sources.tables import write_parquet
+
+
+def write_views(spark: SparkSession, folder: str, **views: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+    """Build each view and store it under its name in ``folder``. Returns the stored tables by name.
+
+    The views are submitted together, so that the narrow last stages of one do not leave the cluster idle.
+    """
+
+    def store(name: str) -> DataFrame:
+        return write_parquet(views[name](), f"{folder}/{name}")
+
+    with ThreadPoolExecutor(len(views)) as pool:
+        pending = {name: pool.submit(inheritable_thread_target(spark)(store), name) for name in views}
+    return {name: job.result() for name, job in pending.items()}
