@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+_NOT_IN_A_DECIMAL = "[^-+.0-9eE ]"
 _DAY_PATTERN = r"^ *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
 
 
@@ -17,12 +18,8 @@ def finite(value: Column) -> Column:
 
 def to_number(text: Column) -> Column:
     """Text as a double if, outer spaces aside, it is a finite decimal in ASCII digits; else null."""
-    # The cast alone also takes control characters, "NaN", "1.5f" and hexadecimal. Checking the two
-    # ends and the letter x rules those out at half the cost of a regular expression.
-    bare = F.trim(text)
-    ends_are_numeric = (bare >= "+") & F.substring(bare, -1, 1).between(".", "9")
-    is_decimal = ends_are_numeric & ~text.contains("x") & ~text.contains("X")
-    return finite(F.when(is_decimal, text).try_cast("double"))
+    # The cast checks the grammar, but would also take tabs, "NaN", "1.5f" and hexadecimal.
+    return finite(F.when(~text.rlike(_NOT_IN_A_DECIMAL), text).try_cast("double"))
 
 
 def to_day(text: Column) -> Column:

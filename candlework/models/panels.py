@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlework.operators.market import daily_returns
+from candlework.operators.relational import spread_symbols
 
 PANEL_ROWS = 512
 _CHUNK_VALUES = 16_384
@@ -31,13 +32,6 @@ def return_series(daily: DataFrame, min_returns: int, moving_only: bool = True)
     return series.where((F.size("returns") >= min_returns) & (moves | F.lit(not moving_only)))
 
 
-def spread_symbols(daily: DataFrame) -> DataFrame:
-    """Shuffle daily bars by symbol without the merging of small partitions, which goes by bytes and not by work."""
-    spark = daily.sparkSession
-    configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return daily.repartition(int(configured or spark.conf.get("spark.sql.shuffle.partitions")), "ts_code")
-
-
 class Panel:
     """A few hundred series rows, viewed as matrices so that each step handles all of them at once."""
 

@@ -12,8 +12,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlework.models.panels import Panel, collect_series, map_panels, spread_symbols, sum_panels
+from candlework.models.panels import Panel, collect_series, map_panels, sum_panels
 from candlework.operators.features import by_day, features_named, with_daily_features
+from candlework.operators.relational import spread_symbols
 from candlework.scratch import checkpoint
 
 MAX_ITERATIONS = 30

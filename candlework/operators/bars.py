@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlework.functions.values import finite, to_day, to_number
-from candlework.operators.relational import newest_per_key
+from candlework.operators.relational import evaluate_once, newest_per_key
 from candlework.schema import BAR_KEY, FEED_MEASURES
 
 SERIES_ORDER = ("trade_date", "row_id")
@@ -30,12 +30,12 @@ CELL_READERS = {"trade_date": to_day} | dict.fromkeys(FEED_MEASURES, to_number)
 
 def type_bars(raw: DataFrame, columns: Collection[str] = tuple(CELL_READERS)) -> DataFrame:
     """Type the date and the measures of raw bars, or only the given ``columns``. Others pass through."""
-    return raw.withColumns({name: CELL_READERS[name](F.col(name)) for name in raw.columns if name in columns})
+    return raw.withColumns({name: CELL_READERS[name](raw[name]) for name in raw.columns if name in columns})
 
 
 def finite_measures(bars: DataFrame) -> DataFrame:
     """Make NaN and the infinities null in the measures of stored bars."""
-    return bars.withColumns({name: finite(F.col(name)) for name in bars.columns if name in FEED_MEASURES})
+    return bars.withColumns({name: finite(bars[name]) for name in bars.columns if name in FEED_MEASURES})
 
 
 def is_valid() -> Column:
@@ -51,14 +51,19 @@ def has_key() -> Column:
     return F.isnotnull("ts_code") & F.isnotnull("trade_date")
 
 
+def valid_bars(typed: DataFrame) -> DataFrame:
+    """The valid ones of bars that :func:`type_bars` has just typed, without parsing any cell twice."""
+    return evaluate_once(typed, "close", "volume").where(is_valid())
+
+
 def series_bars(bars: DataFrame) -> DataFrame:
     """The valid bars that have a code. Repeated and null dates stay."""
     return finite_measures(bars.where(F.isnotnull("ts_code") & is_valid()))
 
 
-def newest_bars(bars: DataFrame, **extras: Column) -> DataFrame:
+def newest_bars(bars: DataFrame) -> DataFrame:
     """The bar of greatest ``row_id`` per code and date, whatever its measures hold."""
-    return newest_per_key(bars.where(has_key()), BAR_KEY, ["row_id"], **extras)
+    return newest_per_key(bars.where(has_key()), BAR_KEY, ["row_id"])
 
 
 def daily_bars(bars: DataFrame) -> DataFrame:

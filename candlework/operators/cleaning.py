@@ -5,15 +5,16 @@ limit: beyond it a column is too unreliable to patch. Shares are measured over a
 fills apply only to the valid ones, so a rejected row never passes a value on.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlework.functions.values import rounded_percent, to_number
-from candlework.operators.bars import SERIES_ORDER, is_valid
+from candlework.operators.bars import SERIES_ORDER, is_valid, valid_bars
 from candlework.operators.ordered import OrderedGroups, last_known
-from candlework.operators.relational import with_costly_column
+from candlework.operators.relational import evaluate_once, with_costly_column
 from candlework.schema import BAR_KEY, PRICES, STORED_MEASURES, VOLUMES
 from candlework.scratch import materialize
 
@@ -32,19 +33,19 @@ class FillLimits:
 DEFAULT_LIMITS = FillLimits()
 
 
-def count_missing(typed: DataFrame) -> DataFrame:
+def count_missing(typed: DataFrame, columns: Sequence[str] = CHECKED_COLUMNS) -> DataFrame:
     """One row: ``n_rows``, then each checked column's number of nulls."""
-    counts = [F.count_if(F.isnull(name)).alias(f"{name}_missing_count") for name in CHECKED_COLUMNS]
+    counts = [F.count_if(F.isnull(name)).alias(f"{name}_missing_count") for name in columns]
     return typed.agg(F.count("*").alias("n_rows"), *counts)
 
 
-def report_missing(typed: DataFrame) -> DataFrame:
-    """One row: the eight missing counts, then the eight percentages, which are null without rows."""
+def report_missing(typed: DataFrame, columns: Sequence[str] = CHECKED_COLUMNS) -> DataFrame:
+    """One row: the columns' missing counts, then their percentages, which are null without rows."""
     percents = {
         f"{name}_missing_percent": rounded_percent(F.col(f"{name}_missing_count"), F.col("n_rows"))
-        for name in CHECKED_COLUMNS
+        for name in columns
     }
-    return count_missing(typed).withColumns(percents).drop("n_rows")
+    return count_missing(typed, columns).withColumns(percents).drop("n_rows")
 
 
 def fill_gates(report: DataFrame, limits: FillLimits = DEFAULT_LIMITS) -> DataFrame:
@@ -90,7 +91,7 @@ def fill_prices(valid: DataFrame, allowed: dict[str, bool]) -> DataFrame:
 
 def clean(typed: DataFrame, allowed: dict[str, bool]) -> DataFrame:
     """The valid bars with the allowed fills applied, in the store's column order."""
-    valid = typed.where(is_valid()).select(*CLEANED_COLUMNS)
+    valid = valid_bars(typed).select(*CLEANED_COLUMNS)
     return fill_prices(fill_volumes(valid, allowed), allowed)
 
 
@@ -118,9 +119,17 @@ def audit_fills(typed: DataFrame, limits: FillLimits = DEFAULT_LIMITS) -> DataFr
     A missing price can be filled if it lies after the symbol's first known one. So only the
     incomplete bars are joined, to one row per symbol, and no series is shuffled.
     """
-    valid = typed.where(is_valid()).select(
-        F.struct("ts_code").alias("symbol"), F.struct(*SERIES_ORDER).alias("position"), *PRICES, *VOLUMES
+    # One pass over the text keeps only whether each value is there.
+    presence = materialize(
+        evaluate_once(typed, "close", "volume").select(
+            "ts_code",
+            *SERIES_ORDER,
+            is_valid().alias("is_valid"),
+            *(F.when(F.isnotnull(name), True).alias(name) for name in (*PRICES, *VOLUMES)),
+        )
     )
+    # Wrapped in a struct, null codes join each other.
+    valid = presence.where("is_valid").withColumns({"symbol": F.struct("ts_code"), "position": F.struct(*SERIES_ORDER)})
     firsts = [F.min(F.when(F.isnotnull(name), F.col("position"))).alias(f"first_{name}") for name in PRICES]
     first_known = materialize(valid.groupBy("symbol").agg(*firsts))
     can_fill = {name: F.col("position") > F.col(f"first_{name}") for name in PRICES}
@@ -137,5 +146,5 @@ def audit_fills(typed: DataFrame, limits: FillLimits = DEFAULT_LIMITS) -> DataFr
         .groupBy("column_name")
         .agg(F.count("*").alias("n_null"), F.count_if("can_fill").alias("n_filled"))
     )
-    audit = fill_gates(report_missing(typed), limits).join(nulls, "column_name", "left")
+    audit = fill_gates(report_missing(presence, list(can_fill)), limits).join(nulls, "column_name", "left")
     return audit.withColumn("n_filled", F.when(F.col("gate_open"), F.col("n_filled"))).fillna(0, ["n_null", "n_filled"])

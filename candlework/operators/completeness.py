@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from candlework.functions.ordering import lowest_first
 from candlework.operators.calendar import Calendar
 from candlework.operators.ranking import with_rank
+from candlework.operators.relational import spread_symbols
+from candlework.scratch import checkpoint
 
 
 def first_valid_dates(typed: DataFrame) -> DataFrame:
@@ -48,7 +50,9 @@ def missing_grid(typed: DataFrame, calendar: Calendar) -> DataFrame:
 
 def ranked_missing_grid(typed: DataFrame, calendar: Calendar) -> DataFrame:
     """The :func:`missing_grid` with each symbol's ``listing_order``, its row in a heat map."""
-    return _unfold(with_listing_order(_present_dates(typed)), calendar)
+    symbols = checkpoint(_present_dates(typed))
+    order = with_listing_order(symbols.drop("present")).drop("first_valid_date")
+    return _unfold(symbols.join(order, "ts_code"), calendar)
 
 
 def close_arrays(typed: DataFrame, calendar: Calendar) -> DataFrame:
@@ -109,7 +113,7 @@ def _present_dates(typed: DataFrame) -> DataFrame:
 def _unfold(symbols: DataFrame, calendar: Calendar) -> DataFrame:
     details = [name for name in symbols.columns if name not in ("ts_code", "present")]
     sides = F.create_map(F.lit(False), "present", F.lit(True), F.array_except(calendar.days, "present"))
-    halves = symbols.select("ts_code", *details, F.explode(sides).alias("is_missing", "dates"))
+    halves = spread_symbols(symbols).select("ts_code", *details, F.explode(sides).alias("is_missing", "dates"))
     return halves.select("ts_code", F.explode("dates").alias("trade_date"), *details, "is_missing")
 
 

@@ -17,18 +17,19 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from candlework.operators.relational import with_costly_column
 from candlework.scratch import checkpoint, materialize
 
 SEGMENT_ROWS_SETTING = "spark.candlework.segmentRows"
 DEFAULT_SEGMENT_ROWS = 25_000
 # Segments grow with the input so that their number, and with it all that is broadcast, stays bounded.
-MAX_SEGMENTS = 32_768
+MAX_SEGMENTS = 16_384
 
-_MIN_SAMPLES_PER_SEGMENT = 16
+# Sampling this many rows per segment and row of reach makes a segment lend an eighth of its rows.
+_SAMPLES_PER_REACH = 8
+_MIN_SAMPLES = 32
 _SAMPLE_SEED = 1
-_IN_CUT_GROUP = "_in_cut_group"
-_SEGMENT = "_segment"
-_COPY = "_copy"
+_IN_CUT_GROUP, _SEGMENT, _LENDS, _COPY = "_in_cut_group", "_segment", "_lends", "_copy"
 
 
 @dataclass(frozen=True)
@@ -113,15 +114,17 @@ class OrderedGroups:
         now, and sampled if a group is large, so checkpoint them first if they are costly to compute.
         """
         groups = cls(rows, keys, [F.col(by) if isinstance(by, str) else by for by in order], reach)
-        total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-        samples = 2 * max(reach, _MIN_SAMPLES_PER_SEGMENT)
+        # Counting by hash slot keeps this pass light for any number of groups; no group exceeds its slot.
+        slot = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(4 * MAX_SEGMENTS))
+        total, largest = rows.groupBy(slot).count().agg(F.sum("count"), F.max("count")).first()
+        samples = max(_SAMPLES_PER_REACH * reach, _MIN_SAMPLES)
         wanted = int(rows.sparkSession.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
         segment_rows = max(wanted, samples, (total or 0) // MAX_SEGMENTS)
         return groups._cut(segment_rows, samples) if (largest or 0) > 2 * segment_rows else groups
 
     def frame(self) -> DataFrame:
         """The rows, with the columns added so far."""
-        return self.rows.drop(_IN_CUT_GROUP, _SEGMENT, _COPY) if self.is_cut else self.rows
+        return self.rows.drop(_IN_CUT_GROUP, _SEGMENT, _LENDS, _COPY) if self.is_cut else self.rows
 
     def with_trailing(self, compute: Callable[[DataFrame, WindowSpec], DataFrame]) -> "OrderedGroups":
         """Apply ``compute(rows, window)``, whose frames look back at most ``reach`` rows in total.
@@ -131,15 +134,10 @@ class OrderedGroups:
         """
         if not self.is_cut:
             return replace(self, rows=compute(self.rows, self._window))
-        from_end = Window.partitionBy(*self._partition).orderBy(*(by.desc() for by in self.order))
-        lent = (
-            self._rows_of_cut_groups.withColumn("_from_end", F.row_number().over(from_end))
-            .where(F.col("_from_end") <= self.reach)
-            .drop("_from_end")
-            .withColumns({_SEGMENT: F.col(_SEGMENT) + 1, "_borrowed": F.lit(True)})
-        )
-        padded = self.rows.withColumn("_borrowed", F.lit(False)).unionByName(lent).repartition(*self._partition)
-        return replace(self, rows=compute(padded, self._window).where(~F.col("_borrowed")).drop("_borrowed"))
+        borrowed = F.explode(F.when(F.col(_LENDS), F.lit([0, 1])).otherwise(F.lit([0])))
+        padded = self.rows.withColumn("_borrowed", borrowed).withColumn(_SEGMENT, F.expr(f"{_SEGMENT} + _borrowed"))
+        computed = compute(padded.repartition(*self._partition), self._window)
+        return replace(self, rows=computed.where("_borrowed = 0").drop("_borrowed"))
 
     def with_running(self, **columns: Running) -> "OrderedGroups":
         """Add or replace columns with running values, such as ``rank=row_number()``."""
@@ -149,7 +147,8 @@ class OrderedGroups:
         carried = {name: f"_carried_{name}" for name in columns}
         segments = Window.partitionBy(*self.keys).orderBy(_SEGMENT)
         summaries = (
-            self._rows_of_cut_groups.groupBy(*self._partition)
+            self.rows.where(_IN_CUT_GROUP)
+            .groupBy(*self._partition)
             .agg(*(running.summary(self._position).alias(carried[name]) for name, running in columns.items()))
             .withColumns({carried[name]: columns[name].across(F.col(carried[name]), segments) for name in columns})
         )
@@ -172,29 +171,30 @@ class OrderedGroups:
     def _position(self) -> Column:
         return F.struct(*(by.alias(f"by{index}") for index, by in enumerate(self.order)))
 
-    @property
-    def _rows_of_cut_groups(self) -> DataFrame:
-        return self.rows.where(_IN_CUT_GROUP)
-
     def _cut(self, segment_rows: int, samples: int) -> "OrderedGroups":
         """Start a segment at every ``samples``-th sampled row of a group.
 
-        At least half of those sampled rows lie inside the segment, so it can lend ``reach`` rows.
+        The segment before lends its rows from the ``reach``-th earlier sampled one on. However the sample
+        falls, those are at least ``reach`` rows, so the sample affects only the balance of the work.
         """
         in_order = Window.partitionBy(*self.keys).orderBy("_position")
-        cuts = checkpoint(
+        among_ties = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+        lending_starts = F.min(F.lag("_position", self.reach).over(in_order)).over(among_ties)
+        marks = checkpoint(
             self.rows.select(*self.keys, self._position.alias("_position"))
             .sample(samples / segment_rows, seed=_SAMPLE_SEED)
-            .withColumns({"_number": F.row_number().over(in_order), "_rank": F.rank().over(in_order)})
-            .where((F.col("_number") % samples == 1) & (F.col("_number") > 1))
-            .groupBy(*self.keys)
-            .agg(
-                F.sort_array(F.collect_list("_position")).alias("_cuts"),
-                F.max(F.col("_number") - F.col("_rank")).alias("_ties"),
+            .select(
+                *self.keys,
+                F.array(lending_starts, "_position").alias("_marks"),
+                F.row_number().over(in_order).alias("_number"),
+                F.count("*").over(among_ties).alias("_ties"),
             )
+            .where(f"_number % {samples} = 1 AND _number > 1")
+            .groupBy(*self.keys)
+            .agg(F.sort_array(F.flatten(F.collect_list("_marks"))).alias("_marks"), F.max("_ties").alias("_ties"))
         )
-        most_cuts, most_ties = cuts.agg(F.max(F.size("_cuts")), F.max("_ties")).first()
-        if not most_cuts:
+        most_marks, most_ties = marks.agg(F.max(F.size("_marks")), F.max("_ties")).first()
+        if not most_marks:
             return self
         if most_ties > samples // 2:
             # A run of copies is too long to cut between: number the rows, and store them so that
@@ -202,20 +202,24 @@ class OrderedGroups:
             numbered = materialize(self.rows.withColumn(_COPY, F.monotonically_increasing_id()))
             return replace(self, rows=numbered, order=[*self.order, F.col(_COPY)])._cut(segment_rows, samples)
         if self.keys:
-            rows = _look_up(self.rows, cuts.drop("_ties"), self.keys)
+            rows = _look_up(self.rows, marks.drop("_ties"), self.keys)
         else:
-            rows = self.rows.withColumn("_cuts", cuts.select("_cuts").scalar())
-        return replace(self, rows=_find_segments(rows, self._position, most_cuts), is_cut=True)
-
-
-def _find_segments(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
-    """Count the cuts at or before each row by binary search, unrolled to stay in generated code."""
-    rows = rows.withColumns({"_position": position, _IN_CUT_GROUP: F.isnotnull("_cuts"), _SEGMENT: F.lit(0)})
-    for power in reversed(range(most_cuts.bit_length())):
-        further = F.col(_SEGMENT) + 2**power
-        is_passed = F.get("_cuts", further - 1) <= F.col("_position")
-        rows = rows.withColumn(_SEGMENT, F.when(is_passed, further).otherwise(F.col(_SEGMENT)))
-    return rows.drop("_position", "_cuts")
+            rows = self.rows.withColumn("_marks", marks.select("_marks").scalar())
+        return replace(self, rows=_place(rows, self._position, most_marks), is_cut=True)
+
+
+def _place(rows: DataFrame, position: Column, most_marks: int) -> DataFrame:
+    """Find each row among its group's marks, which alternate between a start of lending and a cut.
+
+    The binary search is unrolled so that it stays in generated code, where the marks are not copied.
+    """
+    rows = rows.withColumns({"_position": position, _IN_CUT_GROUP: F.isnotnull("_marks"), "_passed": F.lit(0)})
+    for power in reversed(range(most_marks.bit_length())):
+        further = f"_passed + {2**power}"
+        rows = rows.withColumn("_passed", F.expr(f"if(get(_marks, {further} - 1) <= _position, {further}, _passed)"))
+    # Each step names the one before three times, so the optimizer must never expand them into one expression.
+    rows = with_costly_column(rows.drop("_position", "_marks"), "_passed", F.col("_passed"))
+    return rows.withColumns({_SEGMENT: F.shiftright("_passed", 1), _LENDS: F.expr("_passed % 2 = 1")}).drop("_passed")
 
 
 def _look_up(rows: DataFrame, per_segment: DataFrame, keys: Sequence[str]) -> DataFrame:

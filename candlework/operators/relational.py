@@ -3,27 +3,20 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlework.scratch import materialize
 
 
-def newest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str], **extras: Column) -> DataFrame:
-    """Each key's row of greatest ``version``, taken whole, plus any ``extras`` aggregated over the key.
+def newest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Each key's row of greatest ``version``, taken whole.
 
-    This is an aggregate and not a window, so the versions of a hot key collapse before the shuffle.
+    Spark plans this as a group limit on both sides of the shuffle, so each task sends on only one
+    row per key however many versions of it there are.
     """
-    values = [name for name in rows.columns if name not in keys and name not in version]
-    extra_columns = [column.alias(name) for name, column in extras.items()]
-    if len(version) == 1:
-        # One aggregate per column keeps hash aggregation, and lets Spark prune the unused ones.
-        winners = [F.max(version[0]).alias(version[0]), *(F.max_by(name, version[0]).alias(name) for name in values)]
-        newest = rows.groupBy(*keys).agg(*winners, *extra_columns)
-    else:
-        winner = F.max(F.struct(*version, *values)).alias("_winner")
-        newest = rows.groupBy(*keys).agg(winner, *extra_columns).select(*keys, "_winner.*", *extras)
-    return newest.select(*rows.columns, *extras)
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, version))
+    return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
 def keep_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -31,6 +24,16 @@ def keep_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     return rows.join(materialize(symbols.select("ts_code").distinct()), "ts_code", "left_semi").select(*rows.columns)
 
 
+def spread_symbols(rows: DataFrame) -> DataFrame:
+    """Shuffle by symbol for work that is heavy for its bytes, by which adaptive execution merges partitions.
+
+    A symbol must have a bounded number of rows.
+    """
+    settings = rows.sparkSession.conf
+    configured = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return rows.repartition(int(configured or settings.get("spark.sql.shuffle.partitions")), "ts_code")
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. Repeated rows stay."""
     return reduce(lambda left, right: left.unionByName(right), frames)
@@ -46,6 +49,12 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is evaluated once per row.
 
     Spark copies an ordinary column's expression into every filter that it pushes below it, which
-    would parse a response several times. It does not do that with a generator's output.
+    would parse the same text several times. It does not do that with a generator's output.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def evaluate_once(rows: DataFrame, *names: str) -> DataFrame:
+    """The same rows, with existing columns shielded from later filters like a :func:`with_costly_column`."""
+    packed = with_costly_column(rows, "_once", F.struct(*names))
+    return packed.withColumns({name: packed[f"_once.{name}"] for name in names}).drop("_once")

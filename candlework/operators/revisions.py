@@ -7,8 +7,8 @@ from candlework.operators.bars import daily_bars, finite_measures, has_key, newe
 from candlework.operators.features import features_named, with_daily_features
 from candlework.operators.klines import LINE_VERSION, newest_lines
 from candlework.operators.ordered import OrderedGroups, next_known, row_number
+from candlework.operators.relational import evaluate_once
 from candlework.schema import BAR_KEY
-from candlework.scratch import materialize
 
 # The feed states its change to two places; this is just over one unit of the last.
 CHANGE_TOLERANCE = 0.010001
@@ -16,7 +16,8 @@ CHANGE_TOLERANCE = 0.010001
 
 def deduplicate(typed: DataFrame) -> DataFrame:
     """The newest row of each code and date, taken whole, with ``n_versions``, its number of distinct rows."""
-    return newest_bars(typed, n_versions=F.count_distinct("row_id"))
+    versions = typed.groupBy(*BAR_KEY).agg(F.count_distinct("row_id").alias("n_versions"))
+    return newest_bars(typed).join(versions, list(BAR_KEY))
 
 
 def version_history(typed: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def version_history(typed: DataFrame) -> DataFrame:
 
     narrow = typed.select(*BAR_KEY, "row_id", "close", "volume", F.col("loaded_at").alias("valid_from"))
     versions = (
-        OrderedGroups.of(materialize(narrow).where(has_key()), BAR_KEY, ["row_id"], reach=1)
+        OrderedGroups.of(evaluate_once(narrow, "trade_date").where(has_key()), BAR_KEY, ["row_id"], reach=1)
         .with_trailing(changes)
         .with_running(version_no=row_number(), valid_to=next_known("valid_from"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from candlework.operators.bars import has_key
 from candlework.operators.distributions import sample_of
+from candlework.operators.relational import evaluate_once
 
 DEFAULT_PERCENTS = (1, 25, 50, 75, 99)
 # A rank error of 1 in 4,000, which leaves room under 0.1% for what merging sketches adds.
@@ -38,7 +39,8 @@ def active_symbols(typed: DataFrame) -> DataFrame:
 
     The rows are sketched once, per day; the longer periods merge the daily sketches.
     """
-    traded = typed.where(has_key() & (F.col("close") > 0) & (F.col("volume") > 0))
+    bars = evaluate_once(typed, "trade_date", "close", "volume")
+    traded = bars.where(has_key() & (F.col("close") > 0) & (F.col("volume") > 0))
     # The sketch would skip an empty code, but not its hash.
     sketch = F.hll_sketch_agg(F.xxhash64("ts_code"), HLL_PRECISION)
     days = traded.groupBy("trade_date").agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))

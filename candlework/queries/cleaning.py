@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlework.operators import cleaning, revisions
-from candlework.operators.bars import is_valid
+from candlework.operators.bars import valid_bars
 from candlework.plans.clean import quarantine_rejects, run_cleaning, store_missing_report
 from candlework.queries.inputs import typed_raw_bars
 from candlework.queries.sql_terms import FEED_COLUMNS, STORED_COLUMNS, TYPED, VALID, each, number
@@ -53,7 +53,7 @@ NORMALIZE_SCHEMA_SQL = f"WITH {TYPED} SELECT * EXCLUDE (loaded_at) FROM typed"
 
 def valid_bar_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed bars with a close above zero and a volume of at least zero, unfilled, in the store's order."""
-    return typed_raw_bars(spark, data_dir).where(is_valid()).select(*cleaning.CLEANED_COLUMNS)
+    return valid_bars(typed_raw_bars(spark, data_dir)).select(*cleaning.CLEANED_COLUMNS)
 
 
 VALID_BAR_FILTER_SQL = f"WITH {_CLEANED} SELECT * FROM kept"
@@ -92,7 +92,7 @@ MISSING_REPORT_SQL = f"WITH {_CLEANED} SELECT * FROM report"
 def gated_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid bars' volume and turnover, with missing ones set to zero if at most 1% are missing."""
     typed = typed_raw_bars(spark, data_dir)
-    valid = typed.where(is_valid()).select("row_id", *BAR_KEY, *VOLUMES)
+    valid = valid_bars(typed).select("row_id", *BAR_KEY, *VOLUMES)
     return cleaning.fill_volumes(valid, cleaning.allowed_fills(cleaning.report_missing(typed)))
 
 
@@ -102,7 +102,7 @@ GATED_ZERO_FILL_SQL = f"WITH {_CLEANED} SELECT row_id, ts_code, trade_date, volu
 def gated_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid bars' prices, each carried forward over its gaps if at most 5% of it is missing."""
     typed = typed_raw_bars(spark, data_dir)
-    valid = typed.where(is_valid()).select("row_id", *BAR_KEY, *PRICES)
+    valid = valid_bars(typed).select("row_id", *BAR_KEY, *PRICES)
     return cleaning.fill_prices(valid, cleaning.allowed_fills(cleaning.report_missing(typed)))
 
 

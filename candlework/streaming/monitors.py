@@ -8,6 +8,7 @@ from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, Strin
 from candlework.functions.values import utc_day
 from candlework.operators.bars import daily_bars, type_bars
 from candlework.operators.cleaning import DEFAULT_LIMITS, FillLimits
+from candlework.operators.relational import evaluate_once
 from candlework.schema import PRICES, VOLUMES, table_schema
 from candlework.sources.keyed_table import KeyedTable
 from candlework.streaming.job import StreamingJob
@@ -100,7 +101,8 @@ class DailyTotals(StreamingJob):
         Adding a day up from its bars, and not by differences, keeps rounding errors from building up.
         """
         is_late = utc_day(F.col("loaded_at")) > F.col("trade_date")
-        arrived = self.bars.merge(daily_bars(type_bars(batch)).withColumn("is_late", is_late))
+        typed = evaluate_once(type_bars(batch), "trade_date", "close", "volume")
+        arrived = self.bars.merge(daily_bars(typed).withColumn("is_late", is_late))
         # The calendar bounds this list, and as a filter it reaches the Parquet scan.
         (days,) = arrived.agg(F.collect_set("trade_date")).first()
         bars = self.bars.read().where(F.col("trade_date").isin(*days))
