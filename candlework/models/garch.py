@@ -9,6 +9,7 @@ MIN_RETURNS = 60
 MAX_PERSISTENCE = 0.999
 _GRID_DIVISIONS = 20
 _REFINEMENTS = 3
+_SCHEMA = "ts_code STRING, n_returns BIGINT, alpha DOUBLE, beta DOUBLE, log_likelihood DOUBLE, next_volatility DOUBLE"
 
 
 def fit_garch(daily: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
@@ -18,8 +19,7 @@ def fit_garch(daily: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
     ``v * (1 - alpha - beta) + alpha * r ** 2 + beta * variance``. The likelihood can have several
     peaks, so all multiples of 0.05 are tried first, and the best pair is then refined in halving steps.
     """
-    schema = "ts_code STRING, n_returns BIGINT, alpha DOUBLE, beta DOUBLE, log_likelihood DOUBLE, next_volatility DOUBLE"
-    return map_panels(return_series(daily, min_returns), _fit, schema)
+    return map_panels(return_series(daily, min_returns), _fit, _SCHEMA)
 
 
 def _fit(panel: Panel) -> dict:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from candlework.operators.market import daily_returns
 from candlework.operators.relational import spread_symbols
+from candlework.session import task_count
 
 PANEL_ROWS = 512
 _CHUNK_VALUES = 16_384
@@ -86,7 +87,7 @@ def map_panels(series: DataFrame, compute: Callable[[Panel], Mapping[str, object
 def sum_panels(series: DataFrame, compute: Callable[[Panel], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """The sum over all panels of an array of fixed ``shape``.
 
-    Each core adds up its own panels, and the cores' sums are added chunk by chunk after a shuffle.
+    Each task adds up its own panels, and the tasks' sums are added chunk by chunk after a shuffle.
     """
 
     def add_panels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +103,7 @@ def sum_panels(series: DataFrame, compute: Callable[[Panel], np.ndarray], shape:
         return pa.table({"start": parts["start"][:1], "chunk": [total.tobytes()]})
 
     schema = "start BIGINT, chunk BINARY"
-    partial_sums = series.coalesce(series.sparkSession.sparkContext.defaultParallelism).mapInArrow(add_panels, schema)
+    partial_sums = series.coalesce(task_count(series.sparkSession)).mapInArrow(add_panels, schema)
     total = np.zeros(shape)
     for start, chunk in partial_sums.groupBy("start").applyInArrow(add_chunks, schema).collect():
         total.ravel()[start : start + _CHUNK_VALUES] = np.frombuffer(chunk)

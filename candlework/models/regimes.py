@@ -102,7 +102,8 @@ def label_regimes(daily: DataFrame, max_iterations: int = MAX_ITERATIONS) -> Dat
         if not n_bars or likelihood - best < TOLERANCE * n_bars:
             break
         model, best = RegimeModel.from_counts(counts), likelihood
-    labelled = map_panels(series, model.label, "ts_code STRING, trade_date DATE, daily_return DOUBLE, p_turbulent DOUBLE")
+    schema = "ts_code STRING, trade_date DATE, daily_return DOUBLE, p_turbulent DOUBLE"
+    labelled = map_panels(series, model.label, schema)
     return labelled.withColumn("regime", F.when(F.col("p_turbulent") > 0.5, "turbulent").otherwise("calm"))
 
 

@@ -61,6 +61,11 @@ def series_bars(bars: DataFrame) -> DataFrame:
     return finite_measures(bars.where(F.isnotnull("ts_code") & is_valid()))
 
 
+def series_order(series: DataFrame) -> list[str]:
+    """The columns that order a series. Tables from other tools may have one row per day and no ``row_id``."""
+    return [name for name in SERIES_ORDER if name in series.columns]
+
+
 def newest_bars(bars: DataFrame) -> DataFrame:
     """The bar of greatest ``row_id`` per code and date, whatever its measures hold."""
     return newest_per_key(bars.where(has_key()), BAR_KEY, ["row_id"])

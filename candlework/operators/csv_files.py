@@ -78,7 +78,7 @@ def _with_positions(files: DataFrame, header_line: Column) -> DataFrame:
     """Add ``positions``: where each bar column first stands in the header, from 0, or -1 if nowhere."""
     named = with_costly_column(files, "names", csv_fields(F.lower(header_line)))
     places = [(F.array_position("names", name.lower()) - 1).cast("int") for name in CSV_NAMES.values()]
-    return named.withColumn("positions", F.array(*places))
+    return with_costly_column(named, "positions", F.array(*places))
 
 
 def _bind(lines: DataFrame, file_key: str) -> DataFrame:

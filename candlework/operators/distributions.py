@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlework.operators.ordered import OrderedGroups, group_total, running_total
-from candlework.operators.relational import with_costly_column
+from candlework.operators.relational import no_rows, with_costly_column
 from candlework.scratch import checkpoint
+from candlework.session import task_count
 
 VOLUME_BINS = 60
 RETURN_BINS = 100
@@ -59,7 +60,7 @@ def histogram(sample: DataFrame, bins: int) -> DataFrame:
     """
     low, high = sample.agg(F.min("value"), F.max("value")).first()
     if low is None:
-        return sample.sparkSession.createDataFrame([], _HISTOGRAM_SCHEMA)
+        return no_rows(sample.sparkSession, _HISTOGRAM_SCHEMA)
     place = F.floor((F.col("value") - low) / ((high - low) or 1.0) * bins)
     counts = _sum_per_slot(sample, F.least(place, F.lit(bins - 1)), F.col("weight"), bins)
     slot = F.col("slot")
@@ -86,7 +87,7 @@ def log_density(tallied: DataFrame, points: int = CURVE_POINTS, bins: int = VOLU
     value, weight = F.col("value"), F.col("weight")
     n, low, high, total = logs.agg(F.sum(weight), F.min(value), F.max(value), F.sum(weight * value)).first()
     if low == high:
-        return tallied.sparkSession.createDataFrame([], _CURVE_SCHEMA)
+        return no_rows(tallied.sparkSession, _CURVE_SCHEMA)
     (squares,) = logs.agg(F.sum(weight * (value - total / n) ** 2)).first()
     return _curve(logs, n, low, high, _bandwidth(math.sqrt(squares / (n - 1)), n), points, bins)
 
@@ -100,7 +101,7 @@ def binned_log_density(rows: DataFrame, column: str, points: int = CURVE_POINTS,
     logs = _logarithms(sample_of(rows, column))
     n, low, high, deviation = logs.agg(F.count("*"), F.min("value"), F.max("value"), F.stddev_samp("value")).first()
     if low == high:
-        return rows.sparkSession.createDataFrame([], _CURVE_SCHEMA)
+        return no_rows(rows.sparkSession, _CURVE_SCHEMA)
     bandwidth = _bandwidth(deviation, n)
     width = bandwidth / _CELLS_PER_BANDWIDTH
     place = (F.col("value") - low) / width
@@ -128,7 +129,7 @@ def _curve(logs: DataFrame, n: int, low: float, high: float, bandwidth: float, p
     reach = min(math.ceil(_KERNEL_REACH * bandwidth / step), points)
     in_reach = F.sequence(F.greatest(nearest - reach, F.lit(0)), F.least(nearest + reach, F.lit(points - 1)))
     # These rows are few in bytes but costly in kernels, so spread them over all cores.
-    spread = logs.repartition(logs.sparkSession.sparkContext.defaultParallelism, "value")
+    spread = logs.repartition(task_count(logs.sparkSession), "value")
     distance = (location("point") - F.col("value")) / bandwidth
     kernel = F.col("weight") * F.exp(-0.5 * distance * distance)
     sums = _sum_per_slot(spread.withColumn("point", F.explode(in_reach)), F.col("point"), kernel, points)

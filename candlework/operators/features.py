@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlework.functions.indicators import Indicator, moving_average, rolling_volatility, simple_return
 from candlework.functions.ordering import highest_first
-from candlework.operators.bars import SERIES_ORDER
+from candlework.operators.bars import series_order
 from candlework.operators.ordered import OrderedGroups
 from candlework.operators.ranking import top, with_rank
 from candlework.schema import BAR_KEY
@@ -42,9 +42,8 @@ def with_daily_features(daily: DataFrame, features: Mapping[str, Indicator] = FE
 
 def with_features(series: DataFrame, features: Mapping[str, Indicator] = FEATURES) -> DataFrame:
     """Add features to series bars, in which every version of a day counts and a symbol has any size."""
-    order = [name for name in SERIES_ORDER if name in series.columns]
     reach = max(indicator.reach for indicator in features.values())
-    groups = OrderedGroups.of(series, ["ts_code"], order, reach)
+    groups = OrderedGroups.of(series, ["ts_code"], series_order(series), reach)
     return groups.with_trailing(lambda rows, window: _add(rows, window, features)).frame()
 
 

@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from candlework.scratch import materialize
+from candlework.session import task_count
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -29,9 +31,12 @@ def spread_symbols(rows: DataFrame) -> DataFrame:
 
     A symbol must have a bounded number of rows.
     """
-    settings = rows.sparkSession.conf
-    configured = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return rows.repartition(int(configured or settings.get("spark.sql.shuffle.partitions")), "ts_code")
+    return rows.repartition(task_count(rows.sparkSession), "ts_code")
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

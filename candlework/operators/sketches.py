@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candlework.operators.bars import has_key
 from candlework.operators.distributions import sample_of
 from candlework.operators.relational import evaluate_once
+from candlework.session import task_count
 
 DEFAULT_PERCENTS = (1, 25, 50, 75, 99)
 # A rank error of 1 in 4,000, which leaves room under 0.1% for what merging sketches adds.
@@ -15,14 +16,11 @@ QUANTILE_ACCURACY = 4000
 # 2 ** 14 registers give a standard error of 0.8%.
 HLL_PRECISION = 14
 
-_SKETCHES_PER_CORE = 4
-
 
 def volume_quantiles(typed: DataFrame, percents: Sequence[int] = DEFAULT_PERCENTS) -> DataFrame:
     """Volume quantiles per month and over ``all`` rows, each a real value within 0.1% of its rank."""
     # Every task sends one sketch per period, so tie the number of tasks to the cluster, not the data.
-    tasks = _SKETCHES_PER_CORE * typed.sparkSession.sparkContext.defaultParallelism
-    sample = sample_of(typed, "volume", ["trade_date"]).coalesce(tasks)
+    sample = sample_of(typed, "volume", ["trade_date"]).coalesce(task_count(typed.sparkSession))
     quantiles = F.percentile_approx("value", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     periods = (
         sample.select(_periods("yyyy-MM"), "value")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlework.operators.bars import series_order
 from candlework.operators.distributions import RETURN_BINS, histogram, sample_of
 from candlework.operators.features import TREND_COLUMNS, mean_volatility, rank_by_volatility
 from candlework.plans.views import write_views
@@ -19,11 +20,11 @@ def run_report(spark: SparkSession, features_path: str, folder: str, symbol: str
     features = read_parquet(spark, features_path, required=[*TREND_COLUMNS, "daily_return", "vol_20d"])
     is_focus = F.col("rank") == 1 if symbol is None else F.col("ts_code") == symbol
     ranking = rank_by_volatility(mean_volatility(features)).withColumn("is_focus", is_focus)
-    focus = ranking.where("is_focus").select("ts_code").scalar()
+    in_focus = features.where(F.col("ts_code") == ranking.where("is_focus").select("ts_code").scalar())
     return write_views(
         spark,
         folder,
         ranking=lambda: ranking,
-        trend=lambda: features.where(F.col("ts_code") == focus).select(*TREND_COLUMNS).orderBy("trade_date"),
+        trend=lambda: in_focus.orderBy(*series_order(features)).select(*TREND_COLUMNS),
         return_histogram=lambda: histogram(sample_of(features, "daily_return"), RETURN_BINS),
     )

@@ -5,7 +5,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlework.queries import cleaning, explore, features, files, ingest, market, models, store, streams, study, universe
+from candlework.queries import (
+    cleaning,
+    explore,
+    features,
+    files,
+    ingest,
+    market,
+    models,
+    store,
+    streams,
+    study,
+    universe,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

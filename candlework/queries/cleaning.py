@@ -36,7 +36,7 @@ cleaned AS (
 def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the raw bars, report what is missing, drop invalid rows, fill gaps where allowed, and store them."""
     folder = new_folder(spark, "cleaning")
-    raw = read_landed(spark, data_dir, "raw_bars")
+    raw = read_landed(spark, data_dir, "raw_bars", heavy=True)
     return run_cleaning(spark, raw, f"{folder}/cleaned", f"{folder}/missing_report").cleaned
 
 
@@ -146,7 +146,8 @@ WITH {TYPED},
 starts AS (
     SELECT * FROM (SELECT DISTINCT * FROM typed WHERE ts_code IS NOT NULL AND trade_date IS NOT NULL)
     WINDOW w AS (PARTITION BY ts_code, trade_date ORDER BY row_id)
-    QUALIFY row_number() OVER w = 1 OR close IS DISTINCT FROM lag(close) OVER w OR volume IS DISTINCT FROM lag(volume) OVER w
+    QUALIFY row_number() OVER w = 1
+        OR close IS DISTINCT FROM lag(close) OVER w OR volume IS DISTINCT FROM lag(volume) OVER w
 )
 SELECT ts_code, trade_date, row_number() OVER w AS version_no, row_id, close, volume,
     loaded_at AS valid_from, lead(loaded_at) OVER w AS valid_to

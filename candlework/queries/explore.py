@@ -19,7 +19,8 @@ QUARTER_ENDS = (date(2024, 3, 29), date(2024, 6, 28), date(2024, 9, 30), date(20
 _SYMBOLS = f"""
 {TYPED},
 symbols AS (
-    SELECT ts_code, count(*) AS n_rows, count(*) - count(close) AS n_close_missing, count(DISTINCT trade_date) AS n_dates,
+    SELECT ts_code, count(*) AS n_rows, count(*) - count(close) AS n_close_missing,
+        count(DISTINCT trade_date) AS n_dates,
         min(trade_date) FILTER (close IS NOT NULL) AS first_valid_date,
         max(trade_date) FILTER (close IS NOT NULL) AS last_valid_date,
         stddev_samp(close) AS close_stddev
@@ -88,14 +89,15 @@ def close_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closes as a symbol-by-date matrix, with the symbols numbered in order of listing."""
     typed = typed_raw_bars(spark, data_dir)
     order = completeness.with_listing_order(completeness.first_valid_dates(typed))
-    return order.select("ts_code", "listing_order").join(completeness.close_arrays(typed, Calendar.of(typed)), "ts_code")
+    return order.drop("first_valid_date").join(completeness.close_arrays(typed, Calendar.of(typed)), "ts_code")
 
 
 CLOSE_MATRIX_SQL = f"""
 WITH {_GRID}
 SELECT ts_code, row_number() OVER (ORDER BY first_valid_date NULLS LAST, ts_code) AS listing_order,
     coalesce(closes, []) AS closes
-FROM symbols LEFT JOIN (SELECT ts_code, list(close ORDER BY trade_date) AS closes FROM grid GROUP BY ALL) USING (ts_code)
+FROM symbols
+LEFT JOIN (SELECT ts_code, list(close ORDER BY trade_date) AS closes FROM grid GROUP BY ALL) USING (ts_code)
 """
 
 
@@ -203,7 +205,8 @@ def volume_kde(spark: SparkSession, data_dir: str) -> DataFrame:
 VOLUME_KDE_SQL = f"""
 WITH {_LOG_VOLUMES},
 points AS (
-    SELECT *, lo + point * (hi - lo) / 199 AS g FROM (SELECT *, unnest(range(200))::INTEGER AS point FROM extent WHERE lo < hi)
+    SELECT *, lo + point * (hi - lo) / 199 AS g
+    FROM (SELECT *, unnest(range(200))::INTEGER AS point FROM extent WHERE lo < hi)
 ),
 curve AS (
     SELECT *, (SELECT avg(exp(-0.5 * pow((g - x) / h, 2))) FROM logs) / (h * sqrt(2 * pi())) AS density FROM points

@@ -21,7 +21,8 @@ _BAR_COLUMNS = ("row_id", *BAR_KEY, "close", "volume")
 _PER_BAR = f"WITH {SERIES_FEATURES} SELECT {', '.join(_BAR_COLUMNS)}"
 _OF_LEADERS = "vol_20d IS NOT NULL AND ts_code IN (SELECT ts_code FROM volatility WHERE rank <= 50)"
 _TRENDS = f"""
-WITH {SERIES_FEATURES} SELECT row_id, ts_code, trade_date, close, ma5, ma20, ma60 FROM features WHERE vol_20d IS NOT NULL"""
+WITH {SERIES_FEATURES}
+SELECT row_id, ts_code, trade_date, close, ma5, ma20, ma60 FROM features WHERE vol_20d IS NOT NULL"""
 
 
 def volatile_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +127,8 @@ counts AS (
     FROM pooled GROUP BY ALL
 )
 SELECT bin, lo + bin * (hi - lo) / 100 AS lower, lo + (bin + 1) * (hi - lo) / 100 AS upper, coalesce(n, 0) AS n
-FROM (SELECT *, unnest(range(100))::INTEGER AS bin FROM (SELECT DISTINCT lo, hi FROM pooled)) LEFT JOIN counts USING (bin)
+FROM (SELECT *, unnest(range(100))::INTEGER AS bin FROM (SELECT DISTINCT lo, hi FROM pooled))
+LEFT JOIN counts USING (bin)
 """
 
 

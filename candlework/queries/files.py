@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlework.operators.bars import type_bars
 from candlework.operators.csv_files import bars_from_bodies, infer_column_types
 from candlework.plans.export import export_bars
-from candlework.queries.inputs import typed_raw_bars
 from candlework.queries.sql_terms import FEED_COLUMNS, FILE_BARS, FILE_LINES, TYPED, day, number
 from candlework.scratch import new_folder
 from candlework.sources.tables import read_landed
@@ -29,7 +29,8 @@ def csv_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 CSV_INFERRED_SCHEMA_SQL = f"""
 WITH {FILE_LINES},
 cells AS (
-    SELECT file_id, line_no, unnest(fields) AS cell, generate_subscripts(fields, 1)::INTEGER AS column_no FROM file_lines
+    SELECT file_id, line_no, unnest(fields) AS cell, generate_subscripts(fields, 1)::INTEGER AS column_no
+    FROM file_lines
 ),
 types AS (
     SELECT file_id, column_no, count(*) AS n_values,
@@ -47,7 +48,8 @@ FROM cells LEFT JOIN types USING (file_id, column_no) WHERE line_no = 1
 
 def bars_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all raw bars, typed, as headed CSV, and read them back."""
-    return export_bars(typed_raw_bars(spark, data_dir), new_folder(spark, "export"))
+    typed = type_bars(read_landed(spark, data_dir, "raw_bars", heavy=True))
+    return export_bars(typed, new_folder(spark, "export"))
 
 
 BARS_CSV_EXPORT_SQL = f"WITH {TYPED} SELECT nullif(ts_code, '') AS ts_code, trade_date, {FEED_COLUMNS} FROM typed"

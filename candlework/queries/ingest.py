@@ -49,7 +49,8 @@ counts AS (
         (SELECT count(DISTINCT trade_date) FROM lines WHERE requested_code = q.ts_code AND trade_date <= {END}) AS n
     FROM quotes q
 )
-SELECT ts_code, CASE WHEN n > 0 THEN 'done' ELSE 'failed or empty' END AS status, n_responses, least(n, 1000) AS n_records
+SELECT ts_code, CASE WHEN n > 0 THEN 'done' ELSE 'failed or empty' END AS status,
+    n_responses, least(n, 1000) AS n_records
 FROM counts
 """
 
@@ -97,7 +98,8 @@ WITH arrays AS (
         CASE WHEN (doc ->> '$.data.code') IS NOT NULL THEN json_extract(doc, '$.data.klines') END AS items
     FROM {responses("kline_payloads")}
     UNION ALL
-    SELECT 'listing', response_id, http_status, doc, json_extract(doc, '$.data.diff') FROM {responses("listing_payloads")}
+    SELECT 'listing', response_id, http_status, doc, json_extract(doc, '$.data.diff')
+    FROM {responses("listing_payloads")}
 )
 SELECT source, response_id,
     CASE WHEN http_status IS NULL OR http_status >= 400 THEN 'request_failed'

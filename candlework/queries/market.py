@@ -43,7 +43,8 @@ def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VOLUME_SPIKES_SQL = f"""
 WITH {DAILY_FEATURES}
-SELECT ts_code, trade_date, volume, avg(volume) OVER earlier AS prior_vma5, volume / prior_vma5 AS volume_ratio, daily_return
+SELECT ts_code, trade_date, volume, avg(volume) OVER earlier AS prior_vma5,
+    volume / prior_vma5 AS volume_ratio, daily_return
 FROM returns WINDOW earlier AS (PARTITION BY ts_code ORDER BY trade_date ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
 QUALIFY count(*) OVER earlier = 5 AND prior_vma5 > 0 AND volume > 3 * prior_vma5
 """
@@ -105,7 +106,8 @@ def monthly_volatility_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MONTHLY_VOLATILITY_LEADERS_SQL = f"""
 WITH {DAILY_FEATURES}
-SELECT date_trunc('month', trade_date)::DATE AS month_start, ts_code, avg(vol_20d) AS avg_volatility, count(*) AS n_bars,
+SELECT date_trunc('month', trade_date)::DATE AS month_start, ts_code,
+    avg(vol_20d) AS avg_volatility, count(*) AS n_bars,
     row_number() OVER (PARTITION BY month_start ORDER BY avg_volatility DESC, ts_code) AS rank
 FROM features WHERE vol_20d IS NOT NULL GROUP BY month_start, ts_code QUALIFY rank <= 50
 """
@@ -126,7 +128,9 @@ sorted AS (
     SELECT *, 1 + 10 * (row_number() OVER (peers ORDER BY vol_20d, ts_code) - 1) // count(*) OVER peers AS decile
     FROM month_ends WHERE vol_20d IS NOT NULL WINDOW peers AS (PARTITION BY month_start)
 ),
-following AS (SELECT ts_code, (month_start - INTERVAL 1 MONTH)::DATE AS month_start, close AS next_close FROM month_ends)
+following AS (
+    SELECT ts_code, (month_start - INTERVAL 1 MONTH)::DATE AS month_start, close AS next_close FROM month_ends
+)
 SELECT month_start, decile::INTEGER AS decile, count(*) AS n_symbols, avg(vol_20d) AS mean_volatility,
     count(next_close) AS n_outcomes, avg((next_close - close) / close) AS mean_outcome
 FROM sorted LEFT JOIN following USING (ts_code, month_start) GROUP BY month_start, decile

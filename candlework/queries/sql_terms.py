@@ -35,7 +35,9 @@ features AS (
         stddev_samp(daily_return) OVER (w ROWS 19 PRECEDING) AS vol_20d,
         {each("avg(close) OVER (w ROWS # - 1 PRECEDING) AS ma#", (5, 20, 60, 120))},
         avg(volume) OVER (w ROWS 4 PRECEDING) AS vma5
-    FROM returns WINDOW w AS (PARTITION BY ts_code ORDER BY trade_date NULLS FIRST, row_id, prev_close = close NULLS FIRST)
+    FROM returns
+    -- Of several copies of a row, the one that carries the return comes first.
+    WINDOW w AS (PARTITION BY ts_code ORDER BY trade_date NULLS FIRST, row_id, prev_close = close NULLS FIRST)
 ),
 volatility AS (
     SELECT ts_code, count(*) AS n_rows, avg(vol_20d) AS avg_volatility,
@@ -132,7 +134,8 @@ kline_items AS (
     WHERE ts_code IS NOT NULL
 ),
 lines AS (
-    SELECT response_id, line_no, requested_code, ts_code, cells[1] AS date_text, {day("cells[1]")} AS trade_date, {_CELLS}
+    SELECT response_id, line_no, requested_code, ts_code, cells[1] AS date_text,
+        {day("cells[1]")} AS trade_date, {_CELLS}
     FROM kline_items WHERE len(cells) <= 11
 )"""
 
@@ -142,7 +145,10 @@ _QUOTED = '"(?:[^"]|"")*"'
 FILE_LINES = rf"""
 file_texts AS (
     SELECT file_id, unnest(texts) AS line, generate_subscripts(texts, 1) AS place
-    FROM (SELECT file_id, regexp_split_to_array(regexp_replace(body, '^\x{{feff}}', ''), '\r?\n|\r$') AS texts FROM bar_files)
+    FROM (
+        SELECT file_id, regexp_split_to_array(regexp_replace(body, '^\x{{feff}}', ''), '\r?\n|\r$') AS texts
+        FROM bar_files
+    )
 ),
 file_lines AS (
     SELECT file_id, row_number() OVER (PARTITION BY file_id ORDER BY place) AS line_no,

@@ -69,7 +69,8 @@ BARS_UPSERT_SQL = f"""
 WITH {UPDATED_FEATURES},
 held AS (SELECT ts_code, trade_date, true AS was_held FROM {daily(stored("bar_history"))})
 SELECT ts_code, trade_date, row_id,
-    CASE WHEN NOT is_update THEN 'unchanged' WHEN was_held THEN 'updated' ELSE 'inserted' END AS outcome, {STORED_COLUMNS}
+    CASE WHEN NOT is_update THEN 'unchanged' WHEN was_held THEN 'updated' ELSE 'inserted' END AS outcome,
+    {STORED_COLUMNS}
 FROM daily LEFT JOIN held USING (ts_code, trade_date)
 """
 

@@ -33,7 +33,7 @@ SELECT ts_code, avg_volatility, n_rows, rank FROM volatility WHERE rank <= 50
 
 def staged_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the tables as far as cleaning, resume from there, and count the rows of each stored table."""
-    folder, raw = new_folder(spark, "study"), read_landed(spark, data_dir, "raw_bars")
+    folder, raw = new_folder(spark, "study"), read_landed(spark, data_dir, "raw_bars", heavy=True)
     Study(spark, folder).build_tables(raw, stop_after="cleaned")
     resumed = Study(spark, folder)
     resumed.build_tables(raw, resume=True)

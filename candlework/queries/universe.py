@@ -70,10 +70,10 @@ UNIVERSE_SCREENS_SQL = f"""
 WITH {ENTRIES},
 fields AS ({each("SELECT board, ts_code, '#' AS sort_field, # AS sort_value FROM quotes", QUOTE_FIELDS, " UNION ALL ")})
 SELECT board, sort_field, direction,
-    row_number() OVER (PARTITION BY board, sort_field, direction ORDER BY sign * sort_value NULLS LAST, ts_code) AS rank,
+    row_number() OVER (screen ORDER BY sign * sort_value NULLS LAST, ts_code) AS rank,
     ts_code, sort_value
 FROM (SELECT *, unnest(['asc', 'desc']) AS direction, unnest([1, -1]) AS sign FROM fields WHERE board IS NOT NULL)
-QUALIFY rank <= 100
+WINDOW screen AS (PARTITION BY board, sort_field, direction) QUALIFY rank <= 100
 """
 
 

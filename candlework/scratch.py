@@ -7,6 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlework.session import is_single_machine
+from candlework.sources.filesystem import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -17,8 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        master = spark.sparkContext.master
-        if master != "local" and not master.startswith("local["):
+        if not is_single_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="candlework-")
     if spark.sparkContext.getCheckpointDir() is None:
@@ -38,14 +40,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but through a Parquet table.
+    """Like :func:`checkpoint`, but through a new Parquet table that lasts until the application ends.
 
     Readers then prune columns and push filters down, and a join knows the table's true size: Spark
     broadcasts it only while it is under the broadcast threshold, and beyond that uses a shuffle
     join whose hot keys adaptive execution can split.
     """
     path = new_folder(frame.sparkSession, "table")
-    frame.write.parquet(path)
+    frame.write.mode("error").parquet(path)
+    Location(frame.sparkSession, path).remove_at_exit()
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

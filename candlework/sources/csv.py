@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from candlework.functions.text import BYTE_ORDER_MARK
 from candlework.operators.csv_files import bars_from_lines
-from candlework.schema import CSV_NAMES
+from candlework.operators.relational import no_rows
+from candlework.schema import CSV_NAMES, RAW_BARS
 from candlework.scratch import materialize
 from candlework.sources.tables import UnreadableTableError
 
@@ -63,8 +64,7 @@ def raw_bars_from(spark: SparkSession, source: DataFrame | str) -> DataFrame:
 
 def no_raw_bars(spark: SparkSession) -> DataFrame:
     """An empty frame with the columns of :func:`read_bars_csv`."""
-    texts = [F.lit(None).cast("string").alias(name) for name in CSV_NAMES]
-    return spark.range(0).select(F.col("id").alias("row_id"), *texts)
+    return no_rows(spark, RAW_BARS).drop("loaded_at")
 
 
 def read_mixed_csv(spark: SparkSession, path: str) -> DataFrame:

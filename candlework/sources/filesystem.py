@@ -9,7 +9,6 @@ class Location:
     """A path on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._file_system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = path
@@ -24,7 +23,7 @@ class Location:
 
     def is_complete(self) -> bool:
         """Whether a Spark job finished writing this folder."""
-        return Location(self._spark, f"{self.path}/{_SUCCESS_MARKER}").exists()
+        return self._file_system.exists(self._path.suffix(f"/{_SUCCESS_MARKER}"))
 
     def children(self) -> list[str]:
         """The names inside this folder; none if it does not exist."""
@@ -35,6 +34,10 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._file_system.getContentSummary(self._path).getLength()
 
+    def remove_at_exit(self) -> None:
+        """Have a scratch folder that this application has just made removed when the application ends."""
+        self._file_system.deleteOnExit(self._path)
+
     def read_text(self) -> str:
         """The text of a small file."""
         stream = self._file_system.open(self._path)

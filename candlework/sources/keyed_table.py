@@ -2,28 +2,33 @@
 
 Rewriting a large table for every batch of corrections would cost as much as the table, and late
 bars touch too many dates for partitions to help. So a merge only adds a folder of changed rows, and
-readers pick each key's newest row. Once the changes weigh enough they are folded into a new snapshot::
+readers pick each key's newest row::
 
-    <path>/snapshot/commit=0
-    <path>/changes/commit=1
-    <path>/changes/commit=2
+    <path>/kind=snapshot/commit=0    the whole table
+    <path>/kind=digest/commit=33     all changes since the snapshot, folded when they became many
+    <path>/kind=changes/commit=34    one merge
 
-A folder counts only when its write has finished, and none is ever altered or removed. A merge that
-stops midway is therefore invisible, and a frame that was read earlier stays valid. One job at a
-time may write to a table.
+A new snapshot is written only when the changes outweigh the old one. A folder counts once its
+write has finished, and none is ever altered or removed. A merge that stops midway is therefore
+invisible, and a frame that was read earlier stays valid. One job at a time may write to a table.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from candlework.operators.relational import newest_per_key
+from candlework.operators.relational import newest_per_key, no_rows
 from candlework.sources.filesystem import Location
 
-MAX_CHANGE_SETS = 100
-_SNAPSHOT, _CHANGES, _COMMIT = "snapshot", "changes", "commit"
+_SNAPSHOT, _DIGEST, _CHANGES = "snapshot", "digest", "changes"
+
+
+class _Commit(NamedTuple):
+    number: int
+    kind: str
 
 
 @dataclass(frozen=True)
@@ -39,72 +44,76 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     version: Sequence[str] = ()
+    max_change_sets: int = 32
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._snapshot() is not None
+        return bool(self._live())
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of ``matching``, a frame of key columns."""
-        snapshot = self._snapshot()
-        if snapshot is None:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self._scan(_SNAPSHOT, [snapshot])
-        if changes := self._changes_after(snapshot):
-            rows = rows.unionByName(self._scan(_CHANGES, changes))
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if changes:
-            rows = newest_per_key(rows, self.keys, self.version or [_COMMIT])
-        return rows.select(*self.schema.names)
+        return self._resolve(self._live(), matching)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole table."""
-        self._commit(_SNAPSHOT, rows)
+        self._write(_SNAPSHOT, rows)
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """Upsert ``rows``, one per key, and return them as stored."""
-        snapshot = self._snapshot()
-        if snapshot is None:
-            return self._commit(_SNAPSHOT, rows)
-        merged = self._commit(_CHANGES, rows)
-        sizes = [self._folder(_CHANGES, number).size() for number in self._changes_after(snapshot)]
-        if len(sizes) >= MAX_CHANGE_SETS or (len(sizes) > 1 and sum(sizes) > self._folder(_SNAPSHOT, snapshot).size()):
+        merged = self._write(_CHANGES if self.exists() else _SNAPSHOT, rows)
+        *changes, snapshot = self._live()
+        if len(changes) > 1 and sum(self._folder(commit).size() for commit in changes) > self._folder(snapshot).size():
             self.compact()
-        return merged
+        elif len(changes) >= self.max_change_sets:
+            self._write(_DIGEST, self._resolve(changes))
+        return self._resolve([merged])
 
     def compact(self) -> None:
         """Fold all changes into a new snapshot, which is read without a shuffle."""
         self.replace(self.read())
 
     def superseded(self) -> list[str]:
-        """The folders that new readers no longer use, which a retention policy may clear."""
-        snapshot = self._snapshot() or 0
-        older = [(kind, number) for kind in (_SNAPSHOT, _CHANGES) for number in self._begun(kind) if number < snapshot]
-        return [self._folder(kind, number).path for kind, number in older]
+        """The outdated and abandoned folders, which a retention policy may clear."""
+        live = self._live()
+        earlier = [commit for commit in self._begun() if live and commit < live[0]]
+        return [self._folder(commit).path for commit in earlier if commit not in live]
 
-    def _commit(self, kind: str, rows: DataFrame) -> DataFrame:
-        number = 1 + max([*self._begun(_SNAPSHOT), *self._begun(_CHANGES)], default=-1)
+    def _write(self, kind: str, rows: DataFrame) -> _Commit:
+        commit = _Commit(max((number + 1 for number, _ in self._begun()), default=0), kind)
         # Sorted files let readers that filter on the first key skip most pages.
-        rows.select(*self.schema.names).sortWithinPartitions(*self.keys).write.parquet(self._folder(kind, number).path)
-        return self._scan(kind, [number]).drop(_COMMIT)
-
-    def _scan(self, kind: str, numbers: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*self.schema, StructField(_COMMIT, LongType())]))
-        folders = [self._folder(kind, number).path for number in numbers]
-        return reader.option("basePath", f"{self.path}/{kind}").parquet(*folders)
-
-    def _snapshot(self) -> int | None:
-        newest_first = reversed(self._begun(_SNAPSHOT))
-        return next((number for number in newest_first if self._folder(_SNAPSHOT, number).is_complete()), None)
-
-    def _changes_after(self, snapshot: int) -> list[int]:
-        later = [number for number in self._begun(_CHANGES) if number > snapshot]
-        return [number for number in later if self._folder(_CHANGES, number).is_complete()]
-
-    def _begun(self, kind: str) -> list[int]:
-        names = Location(self.spark, f"{self.path}/{kind}").children()
-        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{_COMMIT}="))
+        rows.select(*self.schema.names).sortWithinPartitions(*self.keys).write.parquet(self._folder(commit).path)
+        return commit
+
+    def _resolve(self, commits: Sequence[_Commit], matching: DataFrame | None = None) -> DataFrame:
+        if not commits:
+            return no_rows(self.spark, self.schema)
+        folders = [self._folder(commit).path for commit in commits]
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if len(commits) > 1:
+            rows = newest_per_key(rows, self.keys, self.version or ["commit"])
+        return rows.select(*self.schema.names)
 
-    def _folder(self, kind: str, number: int) -> Location:
-        return Location(self.spark, f"{self.path}/{kind}/{_COMMIT}={number}")
+    def _live(self) -> list[_Commit]:
+        """The finished commits that make up the table, from the newest back to its snapshot."""
+        live, is_digested = [], False
+        for commit in reversed(self._begun()):
+            if (is_digested and commit.kind != _SNAPSHOT) or not self._folder(commit).is_complete():
+                continue
+            live.append(commit)
+            if commit.kind == _SNAPSHOT:
+                break
+            is_digested = commit.kind == _DIGEST
+        return live
+
+    def _begun(self) -> list[_Commit]:
+        return sorted(
+            _Commit(int(name.removeprefix("commit=")), kind)
+            for kind in (_SNAPSHOT, _DIGEST, _CHANGES)
+            for name in Location(self.spark, f"{self.path}/kind={kind}").children()
+            if name.startswith("commit=")
+        )
+
+    def _folder(self, commit: _Commit) -> Location:
+        return Location(self.spark, f"{self.path}/kind={commit.kind}/commit={commit.number}")

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from candlework.schema import LANDED_TABLES
 from candlework.sources.filesystem import Location
 
+# Spark does not cut a file into smaller pieces than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 class UnreadableTableError(RuntimeError):
     """A job's input is missing or damaged, or lacks columns that the job needs."""
@@ -19,9 +22,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A landed table, with its declared schema."""
-    return spark.read.schema(LANDED_TABLES[name]).parquet(table_path(folder, name))
+def read_landed(spark: SparkSession, folder: str, name: str, heavy: bool = False) -> DataFrame:
+    """A landed table, with its declared schema.
+
+    ``heavy`` says that much work per row follows, as it always does for tables of bodies. A file too
+    small to occupy half of the cores is then dealt out to all of them; larger tables never are.
+    """
+    location = Location(spark, table_path(folder, name))
+    return _deal_if_small(spark.read.schema(LANDED_TABLES[name]).parquet(location.path), location, heavy)
 
 
 def stream_landed(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -29,9 +37,10 @@ def stream_landed(spark: SparkSession, folder: str, name: str, files_per_batch:
     reader = spark.readStream.schema(LANDED_TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = table_path(folder, name)
+    location = Location(spark, table_path(folder, name))
     # A stream must watch a folder or a pattern, so a lone file is named by a pattern of one choice.
-    return reader.parquet(path if Location(spark, path).is_folder() else table_path(folder, f"{{{name}}}"))
+    watched = location.path if location.is_folder() else table_path(folder, f"{{{name}}}")
+    return _deal_if_small(reader.parquet(watched), location)
 
 
 def read_parquet(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
@@ -50,3 +59,10 @@ def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     """Store a frame in place of any earlier output, and return the stored table."""
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _deal_if_small(rows: DataFrame, location: Location, heavy: bool = False) -> DataFrame:
+    if not (heavy or "body" in rows.columns) or location.is_folder():
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, rows.columns[0]) if 2 * location.size() < cores * _SMALLEST_SPLIT_BYTES else rows

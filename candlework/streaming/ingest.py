@@ -8,6 +8,7 @@ from candlework.operators.bars import is_valid, type_bars
 from candlework.operators.cleaning import rejection_reason
 from candlework.operators.csv_files import bars_from_bodies
 from candlework.operators.klines import LINE_VERSION, dated_lines, newest_lines
+from candlework.operators.relational import no_rows
 from candlework.operators.responses import KLINE, distinct_responses, is_usable, judge_responses
 from candlework.schema import BAR_KEY, FEED_MEASURES, KLINE_PAYLOADS, STORED_MEASURES, table_schema
 from candlework.scratch import cached
@@ -73,5 +74,5 @@ class CsvLoader(StreamingJob):
         """All valid rows so far, each with its ``file_id``."""
         table = Location(self.spark, f"{self.folder}/bars")
         if not table.exists():
-            return self.spark.createDataFrame([], _FILE_BARS)
+            return no_rows(self.spark, _FILE_BARS)
         return self.spark.read.schema(_FILE_BARS).parquet(table.path).select(*_FILE_BARS.names)

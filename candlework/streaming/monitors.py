@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StringType
 
 from candlework.functions.values import utc_day
@@ -13,13 +12,12 @@ from candlework.schema import PRICES, VOLUMES, table_schema
 from candlework.sources.keyed_table import KeyedTable
 from candlework.streaming.job import StreamingJob
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
+_MISSING = {name: f"{name}_missing" for name in (*PRICES, *VOLUMES)}
+_SEEN_ROWS = table_schema(load_date=DateType(), row_id=LongType(), **dict.fromkeys(_MISSING.values(), BooleanType()))
 _MISSING_COUNTS = table_schema(
     load_date=DateType(),
     n_rows=LongType(),
-    **{f"{name}_missing": LongType() for name in (*PRICES, *VOLUMES)},
+    **dict.fromkeys(_MISSING.values(), LongType()),
     prices_ok=BooleanType(),
     volumes_ok=BooleanType(),
 )
@@ -41,51 +39,34 @@ _TOTALS = table_schema(
 
 
 class MissingValueMonitor(StreamingJob):
-    """Counts missing values per UTC load day, and says whether the day is within cleaning's fill limits."""
+    """Counts missing values per UTC load day, and says whether the day is within cleaning's fill limits.
+
+    A second delivery may come at any distance, so no watermark could retire a row from Spark's state
+    store. The rows seen are kept in a table instead, where the days that no batch touches cost nothing.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, limits: FillLimits = DEFAULT_LIMITS) -> None:
         super().__init__(spark, folder)
         self.limits = limits
+        self.seen = KeyedTable(spark, f"{folder}/seen", _SEEN_ROWS, ["load_date", "row_id"])
         self.counts = KeyedTable(spark, f"{folder}/counts", _MISSING_COUNTS, ["load_date"])
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Count a stream of raw bars in Spark's state store.
-
-        A second delivery may come at any distance, so every ``row_id`` is remembered. That state
-        outgrows any heap, and is kept in RocksDB unless the session names another store.
-        """
-        if self.spark.conf.get(_STATE_STORE_SETTING, None):
-            return super().start(self._count(stream), every)
-        self.spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-        try:
-            return super().start(self._count(stream), every)
-        finally:
-            self.spark.conf.unset(_STATE_STORE_SETTING)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the counts of the days that the batch changed."""
-        self.counts.merge(batch)
+        """Note what each of the batch's rows lacks, then count again the days that they were loaded on."""
+        flags = [F.isnull(name).alias(flag) for name, flag in _MISSING.items()]
+        rows = type_bars(batch).select(utc_day(F.col("loaded_at")).alias("load_date"), "row_id", *flags).distinct()
+        self.counts.merge(
+            _merge_into_days(self.seen, rows, "load_date")
+            .groupBy("load_date")
+            .agg(F.count("*").alias("n_rows"), *(F.count_if(flag).alias(flag) for flag in _MISSING.values()))
+            .withColumn("prices_ok", _within(PRICES, self.limits.price_percent))
+            .withColumn("volumes_ok", _within(VOLUMES, self.limits.volume_percent))
+        )
 
     def result(self) -> DataFrame:
         """One row of counts and verdicts per load day."""
         return self.counts.read()
 
-    def _count(self, raw: DataFrame) -> DataFrame:
-        def within(names: tuple[str, ...], percent: float) -> Column:
-            return 100 * F.greatest(*(f"{name}_missing" for name in names)) <= percent * F.col("n_rows")
-
-        flags = {f"{name}_missing": F.isnull(name) for name in (*PRICES, *VOLUMES)}
-        return (
-            type_bars(raw)
-            .withColumns({"load_date": utc_day(F.col("loaded_at")), **flags})
-            .select("row_id", "load_date", *flags)
-            .dropDuplicates(["row_id"])
-            .groupBy("load_date")
-            .agg(F.count("*").alias("n_rows"), *(F.count_if(name).alias(name) for name in flags))
-            .withColumn("prices_ok", within(PRICES, self.limits.price_percent))
-            .withColumn("volumes_ok", within(VOLUMES, self.limits.volume_percent))
-        )
-
 
 class DailyTotals(StreamingJob):
     """Keeps market totals per trading day while newer versions of bars replace older ones."""
@@ -100,14 +81,12 @@ class DailyTotals(StreamingJob):
 
         Adding a day up from its bars, and not by differences, keeps rounding errors from building up.
         """
-        is_late = utc_day(F.col("loaded_at")) > F.col("trade_date")
         typed = evaluate_once(type_bars(batch), "trade_date", "close", "volume")
-        arrived = self.bars.merge(daily_bars(typed).withColumn("is_late", is_late))
-        # The calendar bounds this list, and as a filter it reaches the Parquet scan.
-        (days,) = arrived.agg(F.collect_set("trade_date")).first()
-        bars = self.bars.read().where(F.col("trade_date").isin(*days))
+        bars = daily_bars(typed).withColumn("is_late", utc_day(F.col("loaded_at")) > F.col("trade_date"))
         self.totals.merge(
-            bars.groupBy("trade_date").agg(
+            _merge_into_days(self.bars, bars, "trade_date")
+            .groupBy("trade_date")
+            .agg(
                 F.count("*").alias("n_symbols"),
                 F.sum("volume").alias("total_volume"),
                 F.sum(F.coalesce("turnover", F.lit(0.0))).alias("total_turnover"),
@@ -118,3 +97,15 @@ class DailyTotals(StreamingJob):
     def result(self) -> DataFrame:
         """One row of totals per trading day."""
         return self.totals.read()
+
+
+def _merge_into_days(table: KeyedTable, rows: DataFrame, day: str) -> DataFrame:
+    """Upsert rows, and return all that the table now holds on their days."""
+    # The calendar bounds this list, and as a filter it reaches the Parquet scan.
+    literal = F.format_string("DATE '%s'", F.col(day).cast("string"))
+    (days,) = table.merge(rows).select(day).distinct().agg(F.listagg(literal, ", ")).first()
+    return table.read().where(f"{day} IN ({days or 'NULL'})")
+
+
+def _within(names: tuple[str, ...], percent: float) -> Column:
+    return 100 * F.greatest(*(_MISSING[name] for name in names)) <= percent * F.col("n_rows")

@@ -56,7 +56,8 @@ def odd_tables() -> dict[str, list[dict]]:
         "kline_payloads": _klines(chance, ids),
         "listing_payloads": _listings(chance, ids),
         "bar_files": [
-            {"file_id": next(ids), "file_name": "bars.csv", "arrived_at": LANDED_AT, "body": body} for body in CSV_BODIES
+            {"file_id": next(ids), "file_name": "bars.csv", "arrived_at": LANDED_AT, "body": body}
+            for body in CSV_BODIES
         ],
         "watchlists": [
             *({"list_id": chance.randrange(6), "ts_code": chance.choice(CODES)} for _ in range(40)),
@@ -86,9 +87,13 @@ def _history(chance: random.Random, ids: count) -> list[dict]:
 
 
 def _updates(chance: random.Random, ids: count, history: list[dict]) -> list[dict]:
-    corrections = [row | {"row_id": next(ids), "close": chance.choice([0.0, 7.5, row["close"]])} for row in history[:80]]
+    corrections = [
+        row | {"row_id": next(ids), "close": chance.choice([0.0, 7.5, row["close"]])} for row in history[:80]
+    ]
     replays = [row | {"close": 99.0} for row in history[80:160]]
-    new_days = [bar(next(ids), chance.choice([*CODES, "new"]), day(chance.randrange(365, 385)), 8.0 + i) for i in range(90)]
+    new_days = [
+        bar(next(ids), chance.choice([*CODES, "new"]), day(chance.randrange(365, 385)), 8.0 + i) for i in range(90)
+    ]
     rows = [*corrections, *replays, *new_days, bar(1, POLLED, day(300), 1.0)]
     rows += rows[::7]
     chance.shuffle(rows)
@@ -127,11 +132,9 @@ def _klines(chance: random.Random, ids: count) -> list[dict]:
 
 def _listings(chance: random.Random, ids: count) -> list[dict]:
     rows = [listing_response(next(ids), [], body=body) for body in BROKEN_BODIES]
+    ratios = [*range(-5, 9), "-", "2.5", None]
     for page, board in enumerate(["star"] * 9 + ["main", "Star", "", None]):
-        entries = [
-            {"f12": chance.randrange(10, 700), "f14": 'a "{name}"', "f9": chance.choice([*range(-5, 9), "-", "2.5", None])}
-            for _ in range(130)
-        ]
+        entries = [{"f12": chance.randrange(10, 700), "f14": 'a "{}"', "f9": chance.choice(ratios)} for _ in range(130)]
         entries += [None, 5, "text", [], {"f9": 99}, {"f12": "", "f9": 99}, {"f12": None}, {"f12": 9, "f2": True}]
         fetched_at = LANDED_AT + timedelta(days=page % 3 * 5, hours=page // 6 * 3)
         rows.append(listing_response(next(ids), entries, board=board, page=page, fetched_at=fetched_at))

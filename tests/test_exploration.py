@@ -21,7 +21,8 @@ def data_dir(request) -> str:
 
 @pytest.fixture
 def bars(spark):
-    halted = [bar(10, "B", day(2), 5.0), bar(11, "B", day(2), 6.0), bar(12, "B", day(3), None), bar(13, "B", day(5), 0.0)]
+    polls = [(2, 5.0), (2, 6.0), (3, None), (5, 0.0)]
+    halted = [bar(10 + i, "B", day(number), close) for i, (number, close) in enumerate(polls)]
     return frame(spark, "bar_history", [*series("C", range(1, 7)), *halted, bar(20, "A", None, 1.0)])
 
 
@@ -52,8 +53,9 @@ def test_the_matrix_takes_the_greatest_close_in_both_forms(bars):
 
 
 def test_a_missing_or_zero_base_blanks_the_series(spark):
-    rows = [*series("up", [10, 1000]), bar(0, "up", None, 5.0), *series("zero", [0, 3], 10), bar(20, "null", day(1), None)]
-    rebased = prices.rebase(frame(spark, "bar_history", [*rows, bar(21, "null", day(2), 3.0)]))
+    rows = [*series("up", [10, 1000]), bar(0, "up", None, 5.0), *series("zero", [0, 3], 10)]
+    rows += [bar(20, "null", day(1), None), bar(21, "null", day(2), 3.0)]
+    rebased = prices.rebase(frame(spark, "bar_history", rows))
     assert [value for _, value in rows_of(rebased, "row_id", "rebased_close")] == [50, 100, 10_000, *[None] * 4]
 
 
@@ -110,8 +112,8 @@ def test_the_binned_curve_holds_when_one_value_dominates(spark):
 
 
 def test_estimated_quantiles_are_real_values_close_to_their_rank(spark, data_dir):
-    statement = f"WITH {TYPED} SELECT strftime(trade_date, '%Y-%m') AS month, volume FROM typed WHERE volume IS NOT NULL"
-    table = run_sql(statement, data_dir).to_pandas()
+    statement = f"WITH {TYPED} SELECT strftime(trade_date, '%Y-%m') AS month, volume FROM typed"
+    table = run_sql(statement, data_dir).to_pandas().dropna(subset="volume")
     periods = {"all": table.volume, **{month: group.volume for month, group in table.groupby("month")}}
     estimates = rows_of(explore.approx_volume_quantiles(spark, data_dir))
     assert [row[:2] for row in estimates] == [(name, p) for name in sorted(periods) for p in sketches.DEFAULT_PERCENTS]

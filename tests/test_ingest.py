@@ -131,7 +131,8 @@ def test_symbols_are_behind_by_trading_days(spark):
     landed = {"early": day(1), "on first": day(2), "between": day(7), "ahead": day(20)}
     responses = [kline_response(i, code, [kline(last, 1)]) for i, (code, last) in enumerate(landed.items())]
     symbols = spark.createDataFrame([(code,) for code in ("full", "unknown", *landed)], "ts_code STRING")
-    plan = symbols_behind(symbols, frame(spark, "kline_payloads", responses), frame(spark, "bar_history", stored), length=2)
+    payloads = frame(spark, "kline_payloads", responses)
+    plan = symbols_behind(symbols, payloads, frame(spark, "bar_history", stored), length=2)
     assert rows_of(plan) == [
         ("between", day(7), 1, 1),
         ("early", day(1), 3, 2),

@@ -31,7 +31,7 @@ def local_bars(data_dir: str) -> pd.DataFrame:
 
 def local_returns(data_dir: str, at_least: int, moving_only: bool = True) -> dict[str, pd.Series]:
     symbols = local_bars(data_dir).dropna(subset="daily_return").set_index("trade_date").groupby("ts_code").daily_return
-    return {code: returns for code, returns in symbols if len(returns) >= at_least and (returns.any() or not moving_only)}
+    return {code: values for code, values in symbols if len(values) >= at_least and (values.any() or not moving_only)}
 
 
 def local(result: DataFrame, *order: str) -> pd.DataFrame:
@@ -63,7 +63,8 @@ def test_exponential_averages_follow_the_recursion(spark, data_dir):
 
 
 def test_a_first_bar_has_a_null_volatility_and_not_nan(spark, odd_dir):
-    assert rows_of(models.exponential_averages(spark, odd_dir).where("ts_code = 'short1'"), "ew_volatility") == [(None,)]
+    averages = models.exponential_averages(spark, odd_dir)
+    assert rows_of(averages.where("ts_code = 'short1'"), "ew_volatility") == [(None,)]
 
 
 def test_clipping_goes_on_until_nothing_is_removed(spark, data_dir):
@@ -138,7 +139,8 @@ def test_clusters_are_tight_and_settled(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     got = local(models.symbol_clusters(spark, data_dir), "ts_code")
     symbols = local_bars(data_dir).groupby("ts_code").filter(lambda bars: len(bars) > 20).groupby("ts_code")
-    traits = np.column_stack([symbols.daily_return.std(), symbols.daily_return.mean(), np.log10(1 + symbols.volume.mean())])
+    returns = symbols.daily_return
+    traits = np.column_stack([returns.std(), returns.mean(), np.log10(1 + symbols.volume.mean())])
     np.testing.assert_allclose(got[list(clusters.TRAITS)], traits, atol=1e-12)
 
     points = (traits - traits.mean(axis=0)) / traits.std(axis=0)

@@ -66,8 +66,8 @@ def test_inference_drops_leading_zeros_and_the_profile_warns_of_it(spark, tmp_pa
 
 def test_raw_bars_survive_a_csv_round_trip(spark, odd_dir, tmp_path):
     codes = ["a\r\nb", "a\rb", "\\", 'a\\"', '"', '""', " ", ' "a" ', "\ufeffa"]
-    extra = frame(spark, "raw_bars", [raw_bar(-i, code, day(1), code, turnover_rate=code) for i, code in enumerate(codes)])
-    raw = read_landed(spark, odd_dir, "raw_bars").union(extra).drop("loaded_at")
+    extra = [raw_bar(-i, code, day(1), code, turnover_rate=code) for i, code in enumerate(codes)]
+    raw = read_landed(spark, odd_dir, "raw_bars").union(frame(spark, "raw_bars", extra)).drop("loaded_at")
     write_bars_csv(raw, str(tmp_path / "bars"), with_row_id=True)
     assert_same_rows(read_bars_csv(spark, str(tmp_path / "bars"), multiline=True), raw)
 
@@ -102,7 +102,7 @@ def test_a_keyed_table_ignores_an_unfinished_write(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), NOTES, ["key"])
     table.merge(spark.createDataFrame([("a", 1, "whole")], NOTES))
     table.merge(spark.createDataFrame([("a", 2, "torn")], NOTES))
-    (tmp_path / "changes" / "commit=1" / "_SUCCESS").unlink()
+    (tmp_path / "kind=changes" / "commit=1" / "_SUCCESS").unlink()
     table.merge(spark.createDataFrame([("b", 3, "later")], NOTES))
     assert rows_of(table.read(), "key", "note") == [("a", "whole"), ("b", "later")]
 
@@ -111,7 +111,18 @@ def test_a_keyed_table_folds_changes_that_outweigh_its_snapshot(spark, tmp_path)
     table = KeyedTable(spark, str(tmp_path), NOTES, ["key"])
     for key in "abc":
         table.merge(spark.createDataFrame([(key, 1, None)], NOTES).coalesce(1))
-    assert rows_of(spark.read.parquet(str(tmp_path / "snapshot" / "commit=3")), "key") == [("a",), ("b",), ("c",)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "kind=snapshot" / "commit=3")), "key") == [("a",), ("b",), ("c",)]
+
+
+def test_many_small_merges_never_rewrite_a_large_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), NOTES, ["key"], max_change_sets=3)
+    table.replace(spark.range(20_000).selectExpr("string(id) AS key", "id AS version", "sha(string(id)) AS note"))
+    for number in range(6):
+        table.merge(spark.createDataFrame([("0", 0, f"merge {number}"), (f"new {number}", 0, None)], NOTES).coalesce(1))
+    assert table.read().count() == 20_006
+    assert rows_of(table.read().where("key = '0'"), "note") == [("merge 5",)]
+    folders = {"/".join(Path(path).parts[-3:-1]) for path in table.read().inputFiles()}
+    assert folders == {"kind=snapshot/commit=0", "kind=digest/commit=7", "kind=changes/commit=8"}
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):

@@ -1,6 +1,5 @@
 import math
 
-import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +34,7 @@ def test_a_merge_that_stopped_midway_can_be_run_again(spark, tmp_path):
     invalid = [bar(22, "A", day(3), math.nan), bar(23, None, day(3), 1.0), bar(24, "A", day(3), 1.0, volume=-1.0)]
     updates = frame(spark, "bar_updates", [stale, corrected, new, *invalid])
     store.merge(updates)
-    (tmp_path / "bars" / "changes" / "commit=1" / "_SUCCESS").unlink()
+    (tmp_path / "bars" / "kind=changes" / "commit=1" / "_SUCCESS").unlink()
     assert store.bars.read().count() == 3
 
     assert store.merge(updates) == 2

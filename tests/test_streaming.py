@@ -67,13 +67,14 @@ def test_only_unusable_responses_are_quarantined(spark, tmp_path):
 
 
 def test_files_dropped_into_a_folder_are_loaded_once(spark, tmp_path):
+    files = {"one": "\ufeffCode,Close,Volume\n01,5,1\n02,0,1\n", "two": "Volume,Code,Close\r\n1,03,6\r\n"}
     drop = tmp_path / "drop"
     drop.mkdir()
     job = CsvLoader(spark, str(tmp_path / "job"))
     assert job.result().isEmpty()
     running = job.start(stream_csv_files(spark, str(drop)), every="100 milliseconds")
     try:
-        for name, text in (("one", "\ufeffCode,Close,Volume\n01,5,1\n02,0,1\n"), ("two", "Volume,Code,Close\r\n1,03,6\r\n")):
+        for name, text in files.items():
             (tmp_path / name).write_bytes(text.encode())
             (tmp_path / name).rename(drop / f"{name}.csv")
             running.processAllAvailable()
