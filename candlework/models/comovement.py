@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from candlework.models.panels import Panel, collect_series, map_panels, return_series
 from candlework.operators.features import DEFAULT_LEADERS, daily_volatility, most_volatile
 from candlework.operators.market import daily_returns
+from candlework.operators.relational import spread_rows
 from candlework.scratch import checkpoint, materialize
 
 MIN_RETURNS = 60
@@ -64,7 +65,7 @@ def similar_pairs(
     close = _in_tiles(members, tile_symbols).applyInArrow(
         lambda group: _close_pairs(group, search.max_distance), "code_a STRING, code_b STRING"
     )
-    compared = _compare(close.distinct(), series)
+    compared = _compare(spread_rows(close.distinct(), "code_a", "code_b"), series)
     return compared.where(F.col("similarity") >= threshold).select("code_a", "code_b", "similarity")
 
 

@@ -83,4 +83,6 @@ def latest_history(bars: DataFrame, end: date | None = DEFAULT_END, length: int
     """
     in_time = bars if end is None else bars.where(F.col("trade_date") <= end)
     backwards = Window.partitionBy("ts_code").orderBy(F.desc("trade_date"))
-    return in_time.withColumn("recency", F.row_number().over(backwards)).where(F.col("recency") <= length)
+    # A task seldom holds more than `length` bars of one symbol, so sorting to trim them before the shuffle is wasted.
+    numbered = in_time.repartition("ts_code").withColumn("recency", F.row_number().over(backwards))
+    return numbered.where(F.col("recency") <= length)

@@ -77,22 +77,23 @@ def fill_volumes(bars: DataFrame, allowed: dict[str, bool]) -> DataFrame:
     return bars.withColumns({name: F.coalesce(name, F.lit(0.0)) for name in VOLUMES if allowed[name]})
 
 
-def fill_prices(valid: DataFrame, allowed: dict[str, bool]) -> DataFrame:
+def fill_prices(valid: DataFrame, allowed: dict[str, bool], n_rows: int | None = None) -> DataFrame:
     """Carry each allowed price forward through a symbol's valid bars, over any distance.
 
     Leading nulls stay, and bars without a code form one series. A valid bar always has its close.
+    Knowing that there are at most ``n_rows`` bars can save a pass.
     """
     prices = [name for name in PRICES if allowed[name] and name != "close"]
     if not prices:
         return valid
-    series = OrderedGroups.of(valid, ["ts_code"], SERIES_ORDER)
+    series = OrderedGroups.of(valid, ["ts_code"], SERIES_ORDER, most_rows=n_rows)
     return series.with_running(**{name: last_known(name) for name in prices}).frame()
 
 
-def clean(typed: DataFrame, allowed: dict[str, bool]) -> DataFrame:
+def clean(typed: DataFrame, allowed: dict[str, bool], n_rows: int | None = None) -> DataFrame:
     """The valid bars with the allowed fills applied, in the store's column order."""
     valid = valid_bars(typed).select(*CLEANED_COLUMNS)
-    return fill_prices(fill_volumes(valid, allowed), allowed)
+    return fill_prices(fill_volumes(valid, allowed), allowed, n_rows)
 
 
 def rejection_reason(close: Column, volume: Column) -> Column:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from candlework.functions.ordering import lowest_first
 from candlework.operators.calendar import Calendar
-from candlework.operators.ranking import with_rank
-from candlework.operators.relational import spread_symbols
-from candlework.scratch import checkpoint
+from candlework.operators.day_sets import collect_days, holds_day, pack_days, unpack_days
+from candlework.operators.ranking import tier_of, with_rank, with_tier
+from candlework.operators.relational import spread_rows
+
+HEATMAP_BANDS = 100
 
 
 def first_valid_dates(typed: DataFrame) -> DataFrame:
@@ -20,23 +22,21 @@ def first_valid_dates(typed: DataFrame) -> DataFrame:
 
 def with_listing_order(symbols: DataFrame) -> DataFrame:
     """Number symbols from 1 by their ``first_valid_date``. Those without one come last."""
-    ranked = with_rank(symbols, [*lowest_first("first_valid_date"), "ts_code"])
-    return ranked.withColumnRenamed("rank", "listing_order")
+    return with_rank(symbols, _listing_order()).withColumnRenamed("rank", "listing_order")
 
 
 def profile_symbols(typed: DataFrame) -> DataFrame:
     """Per symbol: its rows, missing closes, distinct dates, span of valid closes and spread of price."""
-    return (
-        _with_code(typed)
-        .groupBy("ts_code")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(F.isnull("close")).alias("n_close_missing"),
-            F.count_distinct("trade_date").alias("n_dates"),
-            F.min(_date_with_close()).alias("first_valid_date"),
-            F.max(_date_with_close()).alias("last_valid_date"),
-            F.stddev_samp("close").alias("close_stddev"),
-        )
+    valid_date = _date_with_close()
+    symbols = _with_code(typed).groupBy("ts_code")
+    return symbols.agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.isnull("close")).alias("n_close_missing"),
+        # The calendar bounds this set, and unlike a distinct count it takes no second shuffle.
+        F.size(F.collect_set("trade_date")).cast("long").alias("n_dates"),
+        F.min(valid_date).alias("first_valid_date"),
+        F.max(valid_date).alias("last_valid_date"),
+        F.stddev_samp("close").alias("close_stddev"),
     )
 
 
@@ -45,14 +45,29 @@ def missing_grid(typed: DataFrame, calendar: Calendar) -> DataFrame:
 
     Only each symbol's set of dates is shuffled; the far larger grid unfolds from it afterwards.
     """
-    return _unfold(_present_dates(typed), calendar)
+    return _unfold(_present_dates(typed), calendar).drop("date_index")
 
 
 def ranked_missing_grid(typed: DataFrame, calendar: Calendar) -> DataFrame:
     """The :func:`missing_grid` with each symbol's ``listing_order``, its row in a heat map."""
-    symbols = checkpoint(_present_dates(typed))
-    order = with_listing_order(symbols.drop("present")).drop("first_valid_date")
-    return _unfold(symbols.join(order, "ts_code"), calendar)
+    return _unfold(with_listing_order(_present_dates(typed)), calendar).drop("date_index")
+
+
+def missing_heatmap(typed: DataFrame, calendar: Calendar, bands: int = HEATMAP_BANDS) -> DataFrame:
+    """The :func:`missing_grid` as at most ``bands`` by ``bands`` tiles, which can be drawn for any number of symbols.
+
+    Symbols in order of listing, and trading days, are each cut into equal bands numbered from 1. A tile
+    has its span of dates, its ``n_cells``, and how many and what share of them are missing.
+    """
+    symbols = with_tier(_present_dates(typed), "symbol_band", bands, _listing_order())
+    date_band = tier_of(F.col("date_index"), F.size(calendar.days), bands)
+    tiles = _unfold(symbols, calendar).withColumn("date_band", date_band).groupBy("symbol_band", "date_band")
+    return tiles.agg(
+        F.min("trade_date").alias("start_date"),
+        F.max("trade_date").alias("end_date"),
+        F.count("*").alias("n_cells"),
+        F.count_if("is_missing").alias("n_missing"),
+    ).withColumn("missing_share", F.col("n_missing") / F.col("n_cells"))
 
 
 def close_arrays(typed: DataFrame, calendar: Calendar) -> DataFrame:
@@ -77,7 +92,7 @@ def gaps(typed: DataFrame, calendar: Calendar) -> DataFrame:
 
     A run is read off two neighbouring closes, so the grid of all days is never built.
     """
-    present = _with_code(typed).select("ts_code", _date_with_close().alias("trade_date")).distinct()
+    present = unpack_days(pack_days(_dates_with_close(typed)).repartition("ts_code"))
     n_days = F.size(calendar.days)
     resumes = F.lead("date_index").over(Window.partitionBy("ts_code").orderBy("date_index"))
     spans = calendar.with_date_index(present).select(
@@ -106,15 +121,24 @@ def carry_closes(daily: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def _present_dates(typed: DataFrame) -> DataFrame:
-    symbols = _with_code(typed).groupBy("ts_code").agg(F.collect_set(_date_with_close()).alias("present"))
-    return symbols.withColumn("first_valid_date", F.array_min("present"))
+    """Per symbol: its ``first_valid_date``, and ``present``, the day set of its closes."""
+    blocks = pack_days(_dates_with_close(typed), F.min("trade_date").alias("first"))
+    return blocks.groupBy("ts_code").agg(F.min("first").alias("first_valid_date"), collect_days().alias("present"))
 
 
 def _unfold(symbols: DataFrame, calendar: Calendar) -> DataFrame:
     details = [name for name in symbols.columns if name not in ("ts_code", "present")]
-    sides = F.create_map(F.lit(False), "present", F.lit(True), F.array_except(calendar.days, "present"))
-    halves = spread_symbols(symbols).select("ts_code", *details, F.explode(sides).alias("is_missing", "dates"))
-    return halves.select("ts_code", F.explode("dates").alias("trade_date"), *details, "is_missing")
+    cells = spread_rows(symbols, "ts_code").select("*", F.posexplode(calendar.days).alias("date_index", "trade_date"))
+    is_missing = ~holds_day(F.col("present"), F.col("trade_date"))
+    return cells.select("ts_code", "trade_date", "date_index", *details, is_missing.alias("is_missing"))
+
+
+def _listing_order() -> list[Column | str]:
+    return [*lowest_first("first_valid_date"), "ts_code"]
+
+
+def _dates_with_close(typed: DataFrame) -> DataFrame:
+    return _with_code(typed).select("ts_code", _date_with_close().alias("trade_date"))
 
 
 def _with_code(typed: DataFrame) -> DataFrame:

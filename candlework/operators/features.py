@@ -1,6 +1,7 @@
 """The feature table, and the choice of the most volatile symbols."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from candlework.operators.ranking import top, with_rank
 from candlework.schema import BAR_KEY
 
 DEFAULT_LEADERS = 50
+# A deviation needs two returns, which a symbol first has on its third bar.
+WARM_UP_ROWS = 2
 
 FEATURES = {
     "daily_return": simple_return(),
@@ -25,6 +28,18 @@ TREND_AVERAGES = ("ma5", "ma20", "ma60")
 TREND_COLUMNS = (*BAR_KEY, "close", *TREND_AVERAGES)
 
 
+@dataclass(frozen=True)
+class Selection:
+    """A short list of symbols, and the number of bars of the longest if that is known."""
+
+    codes: list[str]
+    most_rows: int | None = None
+
+    def bars(self, series: DataFrame) -> DataFrame:
+        """The symbols' bars, by a filter that reaches the Parquet scan."""
+        return series.where(F.col("ts_code").isin(*self.codes))
+
+
 def features_named(*names: str) -> dict[str, Indicator]:
     """A part of :data:`FEATURES`."""
     return {name: FEATURES[name] for name in names}
@@ -40,10 +55,15 @@ def with_daily_features(daily: DataFrame, features: Mapping[str, Indicator] = FE
     return _add(daily, by_day(), features)
 
 
-def with_features(series: DataFrame, features: Mapping[str, Indicator] = FEATURES) -> DataFrame:
-    """Add features to series bars, in which every version of a day counts and a symbol has any size."""
+def with_features(
+    series: DataFrame, features: Mapping[str, Indicator] = FEATURES, most_rows: int | None = None
+) -> DataFrame:
+    """Add features to series bars, in which every version of a day counts and a symbol has any size.
+
+    Knowing that no symbol has more than ``most_rows`` bars can save a pass.
+    """
     reach = max(indicator.reach for indicator in features.values())
-    groups = OrderedGroups.of(series, ["ts_code"], series_order(series), reach)
+    groups = OrderedGroups.of(series, ["ts_code"], series_order(series), reach, most_rows)
     return groups.with_trailing(lambda rows, window: _add(rows, window, features)).frame()
 
 
@@ -78,32 +98,33 @@ def most_volatile(volatility: DataFrame, count: int = DEFAULT_LEADERS, keys: Seq
     return top(volatility, _most_volatile_first(), count, keys)
 
 
-def most_volatile_codes(series: DataFrame, count: int = DEFAULT_LEADERS) -> list[str]:
-    """The codes of the ``count`` most volatile symbols, best first.
+def select_most_volatile(series: DataFrame, count: int = DEFAULT_LEADERS) -> Selection:
+    """The ``count`` most volatile symbols, best first.
 
-    As a list they become a filter that reaches the Parquet scan. The ranking spans the whole
-    history, so it uses hindsight; see :func:`candlework.operators.screening.monthly_leaders`.
+    The ranking spans the whole history, so it uses hindsight; for one that does not, see
+    :func:`candlework.operators.screening.monthly_leaders`.
     """
-    leaders = most_volatile(series_volatility(series), count).select("rank", "ts_code").collect()
-    return [leader.ts_code for leader in sorted(leaders)]
+    leaders = series_volatility(series).orderBy(*_most_volatile_first()).limit(count).collect()
+    longest = max((leader.n_rows for leader in leaders), default=0)
+    return Selection([leader.ts_code for leader in leaders], longest + WARM_UP_ROWS)
 
 
-def features_of(series: DataFrame, codes: Sequence[str]) -> DataFrame:
+def features_of(series: DataFrame, symbols: Selection) -> DataFrame:
     """The feature table of some symbols: all features, without the warm-up rows."""
-    return drop_warm_up(with_features(series.where(F.col("ts_code").isin(*codes))))
+    return drop_warm_up(with_features(symbols.bars(series), most_rows=symbols.most_rows))
 
 
-def trends(series: DataFrame) -> DataFrame:
+def trends(series: DataFrame, most_rows: int | None = None) -> DataFrame:
     """The close and its short, medium and long means, for the rows that a feature table would hold."""
-    is_warm = Indicator(2, lambda window: F.row_number().over(window) > 2)
-    averages = with_features(series, {**features_named(*TREND_AVERAGES), "is_warm": is_warm})
+    is_warm = Indicator(WARM_UP_ROWS, lambda window: F.row_number().over(window) > WARM_UP_ROWS)
+    averages = with_features(series, {**features_named(*TREND_AVERAGES), "is_warm": is_warm}, most_rows)
     return averages.where("is_warm").select("row_id", *TREND_COLUMNS)
 
 
 def focus_trend(series: DataFrame, symbol: str | None = None) -> DataFrame:
     """The trend of the given symbol, or else of the most volatile. An unknown symbol gives no rows."""
-    codes = most_volatile_codes(series, 1) if symbol is None else [symbol]
-    return trends(series.where(F.col("ts_code").isin(*codes)))
+    focus = select_most_volatile(series, 1) if symbol is None else Selection([symbol])
+    return trends(focus.bars(series), focus.most_rows)
 
 
 def _add(bars: DataFrame, window: WindowSpec, features: Mapping[str, Indicator]) -> DataFrame:

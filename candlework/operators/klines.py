@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candlework.functions.values import to_day
 from candlework.operators.bars import DEFAULT_END, DEFAULT_LENGTH, type_bars
 from candlework.operators.calendar import Calendar
+from candlework.operators.day_sets import count_days, pack_days
 from candlework.operators.relational import newest_per_key, with_costly_column
 from candlework.operators.responses import KLINE, judge_responses, response_items
 from candlework.schema import BAR_KEY, FEED_MEASURES
@@ -16,27 +17,33 @@ LINE_FIELDS = ("date_text", *FEED_MEASURES)
 LINE_VERSION = ("response_id", "line_no")
 
 
-def split_lines(judged: DataFrame) -> DataFrame:
-    """One row of text cells per line of the judged responses.
+def response_lines(judged: DataFrame) -> DataFrame:
+    """One row per ``line`` of the judged responses. A line with too many cells is malformed and dropped.
 
-    ``ts_code`` is the code that the response names, and ``requested_code`` the one that was asked
-    for. A short line lacks its last cells; a line with too many is malformed and dropped.
+    ``ts_code`` is the code that the response names, and ``requested_code`` the one that was asked for.
     """
-    lines = with_costly_column(response_items(judged, KLINE), "cells", F.split("item", ","))
-    return lines.where(F.array_size("cells") <= len(LINE_FIELDS)).select(
+    has_no_surplus = F.substring_index("item", ",", len(LINE_FIELDS)) == F.col("item")
+    items = response_items(judged, KLINE).where(has_no_surplus)
+    return items.select(
         "response_id",
         F.col("item_no").alias("line_no"),
         F.col("ts_code").alias("requested_code"),
         F.col("data.code").alias("ts_code"),
-        *(F.get("cells", index).alias(name) for index, name in enumerate(LINE_FIELDS)),
+        F.col("item").alias("line"),
     )
 
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Replace each ``line`` with its ``date_text`` and numeric measures. A short line lacks its last ones."""
+    cells = {name: F.get("cells", index) for index, name in enumerate(LINE_FIELDS)}
+    split = with_costly_column(lines, "cells", F.split("line", ",")).withColumns(cells)
+    return type_bars(split.drop("line", "cells"), FEED_MEASURES)
+
+
 def dated_lines(judged: DataFrame) -> DataFrame:
-    """The lines that have a real ``trade_date``, with numeric measures. Repeated dates stay."""
-    lines = with_costly_column(split_lines(judged), "trade_date", to_day(F.col("date_text")))
-    measures = type_bars(lines.where(F.isnotnull("trade_date")), FEED_MEASURES)
-    return measures.select("requested_code", *BAR_KEY, *LINE_VERSION, *FEED_MEASURES)
+    """The lines that have a real ``trade_date``. They stay text, so that only those that are kept get parsed."""
+    lines = with_costly_column(response_lines(judged), "trade_date", to_day(F.substring_index("line", ",", 1)))
+    return lines.where(F.isnotnull("trade_date"))
 
 
 def feed_lines(payloads: DataFrame, end: date | None = None) -> DataFrame:
@@ -57,7 +64,7 @@ def fetch_status(symbols: DataFrame, payloads: DataFrame, lines: DataFrame, leng
     never undoes an earlier success.
     """
     responses = payloads.groupBy("ts_code").agg(F.count_distinct("response_id").alias("n_responses"))
-    dates = lines.groupBy(F.col("requested_code").alias("ts_code")).agg(F.count_distinct("trade_date").alias("n_dates"))
+    dates = pack_days(_requested_days(lines)).groupBy("ts_code").agg(count_days().alias("n_dates"))
     counted = symbols.select("ts_code").distinct().join(responses, "ts_code", "left").join(dates, "ts_code", "left")
     n_records = F.least("n_dates", F.lit(length))
     return counted.fillna(0).select(
@@ -76,8 +83,12 @@ def symbols_behind(
     A symbol is up to date as far as its last date in either the store or a landed response.
     """
     held = stored.where(F.col("trade_date") <= end).select(*BAR_KEY)
-    landed = feed_lines(payloads, end).select(F.col("requested_code").alias("ts_code"), "trade_date")
+    landed = _requested_days(feed_lines(payloads, end))
     last_dates = held.unionByName(landed).groupBy("ts_code").agg(F.max("trade_date").alias("last_date"))
     known = symbols.select("ts_code").distinct().join(last_dates, "ts_code", "left")
     behind = Calendar.of(held).with_days_after(known, "last_date", "n_behind").where(F.col("n_behind") > 0)
     return behind.withColumn("request_length", F.least("n_behind", F.lit(length)))
+
+
+def _requested_days(lines: DataFrame) -> DataFrame:
+    return lines.select(F.col("requested_code").alias("ts_code"), "trade_date")

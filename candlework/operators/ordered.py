@@ -2,8 +2,8 @@
 
 A Spark window gives each group to one task. That fails for a polled symbol with a third of all
 rows, or for a ranking of every symbol. :class:`OrderedGroups` measures the groups first. While all
-are small it uses one plain window. Otherwise it cuts the large groups, at sampled points of their
-order, into segments that separate tasks process, and joins the segments up again in two ways:
+are small it uses one plain window. Otherwise it has the large groups cut into segments (see
+:mod:`candlework.operators.segments`) that separate tasks process, and joins them up again in two ways:
 
 * a trailing frame borrows the last rows of the segment before;
 * a running value starts from a one-row summary of the other segments.
@@ -17,19 +17,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from candlework.operators.relational import with_costly_column
-from candlework.scratch import checkpoint, materialize
+from candlework.operators.segments import LENDS, SEGMENT, find_cuts, look_up
+from candlework.scratch import materialize
 
-SEGMENT_ROWS_SETTING = "spark.candlework.segmentRows"
-DEFAULT_SEGMENT_ROWS = 25_000
-# Segments grow with the input so that their number, and with it all that is broadcast, stays bounded.
-MAX_SEGMENTS = 16_384
-
-# Sampling this many rows per segment and row of reach makes a segment lend an eighth of its rows.
-_SAMPLES_PER_REACH = 8
-_MIN_SAMPLES = 32
-_SAMPLE_SEED = 1
-_IN_CUT_GROUP, _SEGMENT, _LENDS, _COPY = "_in_cut_group", "_segment", "_lends", "_copy"
+_COPY = "_copy"
 
 
 @dataclass(frozen=True)
@@ -103,28 +94,35 @@ class OrderedGroups:
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[Column]
-    reach: int
     is_cut: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], reach: int = 0) -> "OrderedGroups":
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[Column | str],
+        reach: int = 0,
+        most_rows: int | None = None,
+    ) -> "OrderedGroups":
         """Group ``rows`` by ``keys``, nulls included, each group ascending in ``order`` with nulls first.
 
-        ``reach`` is the most rows that :meth:`with_trailing` may look back. The rows are counted
-        now, and sampled if a group is large, so checkpoint them first if they are costly to compute.
+        ``reach`` is the most rows that :meth:`with_trailing` may look back. The groups are measured now,
+        so checkpoint the rows first if they are costly to compute, or give ``most_rows``, a known bound
+        on the size of a group.
         """
-        groups = cls(rows, keys, [F.col(by) if isinstance(by, str) else by for by in order], reach)
-        # Counting by hash slot keeps this pass light for any number of groups; no group exceeds its slot.
-        slot = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(4 * MAX_SEGMENTS))
-        total, largest = rows.groupBy(slot).count().agg(F.sum("count"), F.max("count")).first()
-        samples = max(_SAMPLES_PER_REACH * reach, _MIN_SAMPLES)
-        wanted = int(rows.sparkSession.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
-        segment_rows = max(wanted, samples, (total or 0) // MAX_SEGMENTS)
-        return groups._cut(segment_rows, samples) if (largest or 0) > 2 * segment_rows else groups
+        order = [F.col(by) if isinstance(by, str) else by for by in order]
+        cuts = find_cuts(rows, keys, _position(order), reach, most_rows)
+        if cuts and cuts.has_long_ties:
+            # Number the copies so that cuts can fall between them, and store the rows so that the
+            # numbers are the same for every reader and every retry.
+            rows, order = materialize(rows.withColumn(_COPY, F.monotonically_increasing_id())), [*order, F.col(_COPY)]
+            cuts = find_cuts(rows, keys, _position(order), reach)
+        return cls(cuts.assign(rows), keys, order, is_cut=True) if cuts else cls(rows, keys, order)
 
     def frame(self) -> DataFrame:
         """The rows, with the columns added so far."""
-        return self.rows.drop(_IN_CUT_GROUP, _SEGMENT, _LENDS, _COPY) if self.is_cut else self.rows
+        return self.rows.drop(SEGMENT, LENDS, _COPY) if self.is_cut else self.rows
 
     def with_trailing(self, compute: Callable[[DataFrame, WindowSpec], DataFrame]) -> "OrderedGroups":
         """Apply ``compute(rows, window)``, whose frames look back at most ``reach`` rows in total.
@@ -134,8 +132,8 @@ class OrderedGroups:
         """
         if not self.is_cut:
             return replace(self, rows=compute(self.rows, self._window))
-        borrowed = F.explode(F.when(F.col(_LENDS), F.lit([0, 1])).otherwise(F.lit([0])))
-        padded = self.rows.withColumn("_borrowed", borrowed).withColumn(_SEGMENT, F.expr(f"{_SEGMENT} + _borrowed"))
+        borrowed = F.explode(F.when(F.col(LENDS), F.lit([0, 1])).otherwise(F.lit([0])))
+        padded = self.rows.withColumn("_borrowed", borrowed).withColumn(SEGMENT, F.col(SEGMENT) + F.col("_borrowed"))
         computed = compute(padded.repartition(*self._partition), self._window)
         return replace(self, rows=computed.where("_borrowed = 0").drop("_borrowed"))
 
@@ -145,14 +143,14 @@ class OrderedGroups:
             values = {name: running.within(self._window) for name, running in columns.items()}
             return replace(self, rows=self.rows.withColumns(values))
         carried = {name: f"_carried_{name}" for name in columns}
-        segments = Window.partitionBy(*self.keys).orderBy(_SEGMENT)
+        segments = Window.partitionBy(*self.keys).orderBy(SEGMENT)
         summaries = (
-            self.rows.where(_IN_CUT_GROUP)
+            self.rows.where(F.isnotnull(SEGMENT))
             .groupBy(*self._partition)
-            .agg(*(running.summary(self._position).alias(carried[name]) for name, running in columns.items()))
+            .agg(*(running.summary(_position(self.order)).alias(carried[name]) for name, running in columns.items()))
             .withColumns({carried[name]: columns[name].across(F.col(carried[name]), segments) for name in columns})
         )
-        rows = _look_up(self.rows.repartition(*self._partition), summaries, self._partition)
+        rows = look_up(self.rows.repartition(*self._partition), summaries, self._partition)
         values = {
             name: running.combine(running.within(self._window), F.col(carried[name]))
             for name, running in columns.items()
@@ -161,72 +159,15 @@ class OrderedGroups:
 
     @property
     def _partition(self) -> list[str]:
-        return [*self.keys, _IN_CUT_GROUP, _SEGMENT] if self.is_cut else list(self.keys)
+        return [*self.keys, SEGMENT] if self.is_cut else list(self.keys)
 
     @property
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._partition).orderBy(*self.order)
 
-    @property
-    def _position(self) -> Column:
-        return F.struct(*(by.alias(f"by{index}") for index, by in enumerate(self.order)))
-
-    def _cut(self, segment_rows: int, samples: int) -> "OrderedGroups":
-        """Start a segment at every ``samples``-th sampled row of a group.
 
-        The segment before lends its rows from the ``reach``-th earlier sampled one on. However the sample
-        falls, those are at least ``reach`` rows, so the sample affects only the balance of the work.
-        """
-        in_order = Window.partitionBy(*self.keys).orderBy("_position")
-        among_ties = in_order.rangeBetween(Window.currentRow, Window.currentRow)
-        lending_starts = F.min(F.lag("_position", self.reach).over(in_order)).over(among_ties)
-        marks = checkpoint(
-            self.rows.select(*self.keys, self._position.alias("_position"))
-            .sample(samples / segment_rows, seed=_SAMPLE_SEED)
-            .select(
-                *self.keys,
-                F.array(lending_starts, "_position").alias("_marks"),
-                F.row_number().over(in_order).alias("_number"),
-                F.count("*").over(among_ties).alias("_ties"),
-            )
-            .where(f"_number % {samples} = 1 AND _number > 1")
-            .groupBy(*self.keys)
-            .agg(F.sort_array(F.flatten(F.collect_list("_marks"))).alias("_marks"), F.max("_ties").alias("_ties"))
-        )
-        most_marks, most_ties = marks.agg(F.max(F.size("_marks")), F.max("_ties")).first()
-        if not most_marks:
-            return self
-        if most_ties > samples // 2:
-            # A run of copies is too long to cut between: number the rows, and store them so that
-            # the numbers are the same for every reader and every retry.
-            numbered = materialize(self.rows.withColumn(_COPY, F.monotonically_increasing_id()))
-            return replace(self, rows=numbered, order=[*self.order, F.col(_COPY)])._cut(segment_rows, samples)
-        if self.keys:
-            rows = _look_up(self.rows, marks.drop("_ties"), self.keys)
-        else:
-            rows = self.rows.withColumn("_marks", marks.select("_marks").scalar())
-        return replace(self, rows=_place(rows, self._position, most_marks), is_cut=True)
-
-
-def _place(rows: DataFrame, position: Column, most_marks: int) -> DataFrame:
-    """Find each row among its group's marks, which alternate between a start of lending and a cut.
-
-    The binary search is unrolled so that it stays in generated code, where the marks are not copied.
-    """
-    rows = rows.withColumns({"_position": position, _IN_CUT_GROUP: F.isnotnull("_marks"), "_passed": F.lit(0)})
-    for power in reversed(range(most_marks.bit_length())):
-        further = f"_passed + {2**power}"
-        rows = rows.withColumn("_passed", F.expr(f"if(get(_marks, {further} - 1) <= _position, {further}, _passed)"))
-    # Each step names the one before three times, so the optimizer must never expand them into one expression.
-    rows = with_costly_column(rows.drop("_position", "_marks"), "_passed", F.col("_passed"))
-    return rows.withColumns({_SEGMENT: F.shiftright("_passed", 1), _LENDS: F.expr("_passed % 2 = 1")}).drop("_passed")
-
-
-def _look_up(rows: DataFrame, per_segment: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table with at most one row per segment. Null keys match each other."""
-    renamed = {key: f"_key_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(F.broadcast(per_segment.withColumnsRenamed(renamed)), matches, "left").drop(*renamed.values())
+def _position(order: Sequence[Column]) -> Column:
+    return F.struct(*(by.alias(f"by{index}") for index, by in enumerate(order)))
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:

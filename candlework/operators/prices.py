@@ -27,13 +27,24 @@ def rebase(typed: DataFrame, base: float = DEFAULT_BASE) -> DataFrame:
     Undated rows count as the latest. If the earliest close is null or zero, the whole series is
     null. Rows without a code are dropped.
     """
-    earliest = F.min_by("close", F.struct(*lowest_first("trade_date"), "row_id"))
-    first_closes = materialize(typed.groupBy("ts_code").agg(earliest.alias("first_close")))
-    rebased = F.try_divide("close", "first_close") * base
-    return typed.join(first_closes, "ts_code").select(*typed.columns, rebased.alias("rebased_close"))
+    return _rebased(typed, materialize(_first_closes(typed)), base)
 
 
 def rebase_most_dispersed(typed: DataFrame, count: int = DEFAULT_DISPERSED) -> DataFrame:
-    """All rows of the :func:`most_dispersed` symbols, with ``close_stddev`` and ``rebased_close``."""
-    chosen = materialize(most_dispersed(typed, count))
-    return rebase(typed.join(chosen, "ts_code").select(*typed.columns, "close_stddev"))
+    """All rows of the few :func:`most_dispersed` symbols of a chart, with ``close_stddev`` and ``rebased_close``."""
+    chosen = dict(most_dispersed(typed, count).select("ts_code", "close_stddev").collect())
+    codes, deviations = F.lit(list(chosen)).cast("array<string>"), F.lit(list(chosen.values())).cast("array<double>")
+    rows = typed.where(F.col("ts_code").isin(*chosen))
+    described = rows.withColumn("close_stddev", F.map_from_arrays(codes, deviations)[F.col("ts_code")])
+    # There are at most `count` first closes.
+    return _rebased(described, F.broadcast(_first_closes(rows)), DEFAULT_BASE)
+
+
+def _first_closes(typed: DataFrame) -> DataFrame:
+    earliest = F.min_by("close", F.struct(*lowest_first("trade_date"), "row_id"))
+    return typed.groupBy("ts_code").agg(earliest.alias("first_close"))
+
+
+def _rebased(typed: DataFrame, first_closes: DataFrame, base: float) -> DataFrame:
+    rebased = F.try_divide("close", "first_close") * base
+    return typed.join(first_closes, "ts_code").select(*typed.columns, rebased.alias("rebased_close"))

@@ -33,9 +33,15 @@ def top(rows: DataFrame, order: Sequence[Column | str], count: int, keys: Sequen
     )
 
 
-def with_tier(rows: DataFrame, name: str, tiers: int, order: Sequence[Column | str], keys: Sequence[str]) -> DataFrame:
-    """Add the tier, 1 to ``tiers``, of each row: ``1 + tiers * i // n`` for row ``i`` (from 0) of ``n``."""
+def with_tier(
+    rows: DataFrame, name: str, tiers: int, order: Sequence[Column | str], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Add the :func:`tier_of` each row, within its group of ``keys`` or else among all rows."""
     groups = OrderedGroups.of(checkpoint(rows).withColumn("_one", F.lit(1)), keys, order)
     numbered = groups.with_running(_rank=row_number(), _size=group_total("_one")).frame()
-    tier = 1 + F.call_function("div", tiers * (F.col("_rank") - 1), F.col("_size"))
-    return numbered.select(*rows.columns, tier.cast("int").alias(name))
+    return numbered.select(*rows.columns, tier_of(F.col("_rank") - 1, F.col("_size"), tiers).alias(name))
+
+
+def tier_of(index: Column, size: Column, tiers: int) -> Column:
+    """Which of ``tiers`` equal parts, numbered from 1, holds the item at ``index`` (from 0) of ``size`` items."""
+    return (1 + F.call_function("div", tiers * index.cast("long"), size)).cast("int")

@@ -34,6 +34,14 @@ def spread_symbols(rows: DataFrame) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), "ts_code")
 
 
+def spread_rows(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that each unfold into much work, by ``keys`` that tell them apart.
+
+    Spark would skip a plain shuffle by the keys after grouping by them, and merge the few bytes into one task.
+    """
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

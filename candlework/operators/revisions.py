@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candlework.operators.bars import daily_bars, finite_measures, has_key, newest_bars
 from candlework.operators.features import features_named, with_daily_features
-from candlework.operators.klines import LINE_VERSION, newest_lines
+from candlework.operators.klines import LINE_VERSION, newest_lines, parse_lines
 from candlework.operators.ordered import OrderedGroups, next_known, row_number
 from candlework.operators.relational import evaluate_once
 from candlework.schema import BAR_KEY
@@ -58,7 +58,7 @@ def reconcile(lines: DataFrame, stored: DataFrame) -> DataFrame:
 
     The newest close and volume of each side are compared exactly, with null equal to null.
     """
-    feed = newest_lines(lines.select(*BAR_KEY, *LINE_VERSION, "close", "volume"))
+    feed = newest_lines(parse_lines(lines).select(*BAR_KEY, *LINE_VERSION, "close", "volume"))
     store = newest_bars(finite_measures(stored))
     dates = feed.select(*BAR_KEY, _close_and_volume().alias("feed")).join(
         store.select(*BAR_KEY, _close_and_volume().alias("store")), list(BAR_KEY), "full"

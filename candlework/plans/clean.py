@@ -15,7 +15,8 @@ from candlework.operators.cleaning import (
     rejected_rows,
     report_missing,
 )
-from candlework.scratch import checkpoint, materialize
+from candlework.plans.views import side_by_side
+from candlework.scratch import checkpoint, materialized
 from candlework.sources.csv import raw_bars_from, write_csv
 from candlework.sources.tables import write_parquet
 
@@ -44,13 +45,13 @@ def run_cleaning(
 
     The fills depend on the report over all rows, so the text is typed once and then read twice.
     """
-    typed = materialize(type_bars(raw_bars_from(spark, source).select(*CLEANED_COLUMNS)))
-    report = store_missing_report(typed, report_path)
-    fills = allowed_fills(report, limits)
-    for name, is_allowed in fills.items():
-        log.info("Cleaning: fill of %s %s", name, "applied" if is_allowed else "skipped")
-    cleaned = write_parquet(clean(typed, fills), cleaned_path)
-    result = CleaningResult(cleaned, report, fills, typed.count(), cleaned.count())
+    with materialized(type_bars(raw_bars_from(spark, source).select(*CLEANED_COLUMNS))) as typed:
+        report, rows_read = side_by_side(spark, lambda: store_missing_report(typed, report_path), typed.count)
+        fills = allowed_fills(report, limits)
+        for name, is_allowed in fills.items():
+            log.info("Cleaning: fill of %s %s", name, "applied" if is_allowed else "skipped")
+        cleaned = write_parquet(clean(typed, fills, rows_read), cleaned_path)
+    result = CleaningResult(cleaned, report, fills, rows_read, cleaned.count())
     log.info("Cleaning: read %d rows, wrote %d to %s", result.rows_read, result.rows_written, cleaned_path)
     return result
 

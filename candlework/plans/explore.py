@@ -1,5 +1,7 @@
 """Exploration: the data behind the charts of the uncleaned bars."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candlework.operators.bars import type_bars
@@ -7,9 +9,9 @@ from candlework.operators.calendar import Calendar
 from candlework.operators.completeness import ranked_missing_grid
 from candlework.operators.distributions import exact_median, log_density, log_histogram, sample_of, tally
 from candlework.operators.prices import rebase_most_dispersed
-from candlework.plans.views import write_views
+from candlework.plans.views import side_by_side, write_views
 from candlework.schema import BAR_KEY
-from candlework.scratch import materialize
+from candlework.scratch import materialized
 from candlework.sources.csv import raw_bars_from
 
 
@@ -20,15 +22,27 @@ def run_exploration(spark: SparkSession, source: DataFrame | str, folder: str) -
     the five symbols whose close varies most, and ``volume_histogram``, ``volume_density`` and
     ``volume_median`` make the volume chart. The text is parsed once for all of them.
     """
-    typed = materialize(type_bars(raw_bars_from(spark, source).select("row_id", *BAR_KEY, "close", "volume")))
+    raw = raw_bars_from(spark, source).select("row_id", *BAR_KEY, "close", "volume")
+    with materialized(type_bars(raw)) as typed:
+        steps = [partial(chart, typed, folder) for chart in (_completeness_chart, _price_chart, _volume_chart)]
+        return {name: view for views in side_by_side(spark, *steps) for name, view in views.items()}
+
+
+def _completeness_chart(typed: DataFrame, folder: str) -> dict[str, DataFrame]:
     calendar = Calendar.of(typed)
+    grid = partial(ranked_missing_grid, typed, calendar)
+    return write_views(typed.sparkSession, folder, completeness_grid=grid, date_axis=calendar.axis)
+
+
+def _price_chart(typed: DataFrame, folder: str) -> dict[str, DataFrame]:
+    return write_views(typed.sparkSession, folder, rebased_prices=lambda: rebase_most_dispersed(typed.drop("volume")))
+
+
+def _volume_chart(typed: DataFrame, folder: str) -> dict[str, DataFrame]:
     volumes = tally(sample_of(typed, "volume"))
     return write_views(
-        spark,
+        typed.sparkSession,
         folder,
-        completeness_grid=lambda: ranked_missing_grid(typed, calendar),
-        date_axis=calendar.axis,
-        rebased_prices=lambda: rebase_most_dispersed(typed.drop("volume")),
         volume_histogram=lambda: log_histogram(volumes),
         volume_density=lambda: log_density(volumes).withColumnRenamed("value", "volume"),
         volume_median=lambda: exact_median(volumes).withColumnRenamed("median", "median_volume"),

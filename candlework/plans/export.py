@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlework.functions.text import empty_as_null
-from candlework.operators.bars import type_bars
 from candlework.schema import CSV_NAMES
-from candlework.sources.csv import read_bars_csv, write_bars_csv
+from candlework.sources.csv import read_typed_csv, write_bars_csv
 
 
 def export_bars(typed: DataFrame, path: str) -> DataFrame:
@@ -19,4 +18,4 @@ def export_bars(typed: DataFrame, path: str) -> DataFrame:
     if bars.isEmpty():
         return bars
     write_bars_csv(bars, path)
-    return type_bars(read_bars_csv(typed.sparkSession, path, multiline=True)).select(*CSV_NAMES)
+    return read_typed_csv(typed.sparkSession, path)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from candlework.operators.bars import series_bars
-from candlework.operators.features import DEFAULT_LEADERS, features_of, most_volatile_codes
+from candlework.operators.features import DEFAULT_LEADERS, features_of, select_most_volatile
 from candlework.schema import BAR_KEY, STORED_MEASURES
 from candlework.sources.tables import read_parquet, write_parquet
 
@@ -34,10 +34,10 @@ def run_features(
     columns = [*BAR_KEY, *STORED_MEASURES]
     bars = read_parquet(spark, bars_path, required=columns)
     series = series_bars(bars.select("row_id", *columns) if "row_id" in bars.columns else bars.select(*columns))
-    symbols = most_volatile_codes(series, count)
-    log.info("Features: chose %d symbols: %s", len(symbols), ", ".join(symbols))
+    symbols = select_most_volatile(series, count)
+    log.info("Features: chose %d symbols: %s", len(symbols.codes), ", ".join(symbols.codes))
     features = features_of(series, symbols)
     stored = write_parquet(features if keep_row_id else features.drop("row_id"), features_path)
-    result = FeatureResult(stored, symbols, stored.count())
+    result = FeatureResult(stored, symbols.codes, stored.count())
     log.info("Features: wrote %d rows to %s", result.rows_written, features_path)
     return result

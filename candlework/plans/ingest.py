@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlework.operators.bars import DEFAULT_END, DEFAULT_LENGTH, latest_history
-from candlework.operators.klines import feed_lines, fetch_status, newest_lines
+from candlework.operators.klines import feed_lines, fetch_status, newest_lines, parse_lines
 from candlework.operators.relational import union_all
 from candlework.operators.responses import KLINE, LISTING, distinct_responses, is_ok, judge_responses
-from candlework.scratch import materialize
+from candlework.plans.views import side_by_side
+from candlework.scratch import materialize, materialized
 from candlework.sources.csv import write_bars_csv
 from candlework.sources.tables import write_parquet
 
@@ -40,16 +41,22 @@ def run_ingest(
 
     Only those responses are parsed, and only once. Without any bars the CSV is not touched.
     """
+    spark = payloads.sparkSession
     if not isinstance(symbols, DataFrame):
-        symbols = payloads.sparkSession.createDataFrame([(code,) for code in symbols], "ts_code STRING")
-    symbols = materialize(symbols.select("ts_code").distinct())
-    lines = materialize(feed_lines(payloads.join(symbols, "ts_code", "left_semi"), end))
-    status = write_parquet(fetch_status(symbols, payloads, lines, length), status_path)
-    n_done, n_symbols = status.agg(F.count_if(F.col("n_records") > 0), F.count("*")).first()
-    if n_done:
-        write_bars_csv(latest_history(newest_lines(lines), end, length), bars_path)
-    log.info("Ingest: %d symbols done, %d failed or empty; see %s", n_done, n_symbols - n_done, status_path)
-    return IngestResult(status, n_done, n_symbols - n_done)
+        symbols = spark.createDataFrame([(code,) for code in symbols], "ts_code STRING")
+    with (
+        materialized(symbols.select("ts_code").distinct()) as wanted,
+        materialized(feed_lines(payloads.join(wanted, "ts_code", "left_semi"), end)) as lines,
+    ):
+
+        def store_bars() -> None:
+            if not lines.isEmpty():
+                write_bars_csv(parse_lines(latest_history(newest_lines(lines), end, length)), bars_path)
+
+        status = fetch_status(wanted, payloads, lines, length)
+        _, result = side_by_side(spark, store_bars, lambda: _store_status(status, status_path))
+    log.info("Ingest: %d symbols done, %d failed or empty; see %s", result.n_done, result.n_failed, status_path)
+    return result
 
 
 def validate_responses(kline_payloads: DataFrame, listing_payloads: DataFrame, quarantine_path: str) -> DataFrame:
@@ -64,3 +71,9 @@ def validate_responses(kline_payloads: DataFrame, listing_payloads: DataFrame, q
     verdicts = materialize(union_all([distinct_responses(judged) for judged in feeds]))
     write_parquet(verdicts.where(~is_ok()).drop("n_items"), quarantine_path)
     return verdicts.select(*key, "verdict", "n_items")
+
+
+def _store_status(status: DataFrame, path: str) -> IngestResult:
+    stored = write_parquet(status, path)
+    is_done = F.col("n_records") > 0
+    return IngestResult(stored, *stored.agg(F.count_if(is_done), F.count_if(~is_done)).first())

@@ -1,12 +1,14 @@
 """Report: the data behind the charts of a stored feature table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlework.operators.bars import series_order
 from candlework.operators.distributions import RETURN_BINS, histogram, sample_of
 from candlework.operators.features import TREND_COLUMNS, mean_volatility, rank_by_volatility
-from candlework.plans.views import write_views
+from candlework.plans.views import side_by_side, write_views
 from candlework.sources.tables import read_parquet
 
 
@@ -18,13 +20,20 @@ def run_report(spark: SparkSession, features_path: str, folder: str, symbol: str
     counts all daily returns. Raises ``UnreadableTableError`` if the table cannot be read.
     """
     features = read_parquet(spark, features_path, required=[*TREND_COLUMNS, "daily_return", "vol_20d"])
+    symbols, returns = side_by_side(
+        spark, partial(_symbol_charts, features, folder, symbol), partial(_return_chart, features, folder)
+    )
+    return symbols | returns
+
+
+def _symbol_charts(features: DataFrame, folder: str, symbol: str | None) -> dict[str, DataFrame]:
     is_focus = F.col("rank") == 1 if symbol is None else F.col("ts_code") == symbol
     ranking = rank_by_volatility(mean_volatility(features)).withColumn("is_focus", is_focus)
     in_focus = features.where(F.col("ts_code") == ranking.where("is_focus").select("ts_code").scalar())
-    return write_views(
-        spark,
-        folder,
-        ranking=lambda: ranking,
-        trend=lambda: in_focus.orderBy(*series_order(features)).select(*TREND_COLUMNS),
-        return_histogram=lambda: histogram(sample_of(features, "daily_return"), RETURN_BINS),
-    )
+    trend = in_focus.orderBy(*series_order(features)).select(*TREND_COLUMNS)
+    return write_views(features.sparkSession, folder, ranking=lambda: ranking, trend=lambda: trend)
+
+
+def _return_chart(features: DataFrame, folder: str) -> dict[str, DataFrame]:
+    returns = sample_of(features, "daily_return")
+    return write_views(features.sparkSession, folder, return_histogram=lambda: histogram(returns, RETURN_BINS))

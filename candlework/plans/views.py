@@ -1,7 +1,8 @@
-"""Storing several views of one input."""
+"""Running independent parts of a job side by side, such as the views of one input."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from candlework.sources.tables import write_parquet
 
 
-def write_views(spark: SparkSession, folder: str, **views: Callable[[], DataFrame]) -> dict[str, DataFrame]:
-    """Build each view and store it under its name in ``folder``. Returns the stored tables by name.
+def side_by_side[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Submit steps together, so that the narrow last stages of one do not leave the cluster idle.
 
-    The views are submitted together, so that the narrow last stages of one do not leave the cluster idle.
+    Returns their results in order. If one fails, its error is raised once all have ended.
     """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        pending = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [job.result() for job in pending]
+
+
+def write_views(spark: SparkSession, folder: str, **views: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+    """Build the views side by side, store each under its name in ``folder``, and return the stored tables."""
 
     def store(name: str) -> DataFrame:
         return write_parquet(views[name](), f"{folder}/{name}")
 
-    with ThreadPoolExecutor(len(views)) as pool:
-        pending = {name: pool.submit(inheritable_thread_target(spark)(store), name) for name in views}
-    return {name: job.result() for name, job in pending.items()}
+    return dict(zip(views, side_by_side(spark, *(partial(store, name) for name in views)), strict=True))

@@ -85,6 +85,26 @@ WITH {_GRID} SELECT ts_code, trade_date, first_valid_date, close IS NULL AS is_m
 """
 
 
+def completeness_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The completeness grid as at most 100 by 100 tiles, each with its share of missing closes."""
+    typed = typed_raw_bars(spark, data_dir)
+    return completeness.missing_heatmap(typed, Calendar.of(typed))
+
+
+COMPLETENESS_HEATMAP_SQL = f"""
+WITH {_GRID},
+bands AS (
+    SELECT ts_code, 1 + 100 * (row_number() OVER listed - 1) // count(*) OVER () AS symbol_band
+    FROM symbols WINDOW listed AS (ORDER BY first_valid_date NULLS LAST, ts_code)
+)
+SELECT symbol_band::INTEGER AS symbol_band,
+    (1 + 100 * date_index // (SELECT count(*) FROM calendar))::INTEGER AS date_band,
+    min(trade_date) AS start_date, max(trade_date) AS end_date,
+    count(*) AS n_cells, count(*) - count(close) AS n_missing, n_missing / n_cells AS missing_share
+FROM grid JOIN bands USING (ts_code) GROUP BY 1, 2
+"""
+
+
 def close_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closes as a symbol-by-date matrix, with the symbols numbered in order of listing."""
     typed = typed_raw_bars(spark, data_dir)

@@ -115,7 +115,7 @@ FOCUS_SYMBOL_TREND_SQL = f"{_TRENDS} AND ts_code IN (SELECT ts_code FROM volatil
 def return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily returns of the 50 most volatile symbols, counted in 100 equal bins."""
     series = history_series(spark, data_dir)
-    leaders = features.features_of(series, features.most_volatile_codes(series))
+    leaders = features.features_of(series, features.select_most_volatile(series))
     return histogram(materialize(sample_of(leaders, "daily_return")), RETURN_BINS)
 
 

@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlework.operators.bars import DEFAULT_END, type_bars
-from candlework.operators.klines import feed_lines, fetch_status, split_lines, symbols_behind
+from candlework.operators.bars import DEFAULT_END
+from candlework.operators.klines import feed_lines, fetch_status, parse_lines, response_lines, symbols_behind
 from candlework.operators.listing import listed_symbols, select_universe
-from candlework.operators.relational import keep_symbols
+from candlework.operators.relational import keep_symbols, no_rows
 from candlework.operators.responses import KLINE, distinct_responses, is_usable, judge_responses
 from candlework.plans.ingest import run_ingest, validate_responses
 from candlework.queries.sql_terms import END, ENTRIES, FEED_COLUMNS, LINES, NEWEST_LINE, responses
+from candlework.schema import TYPED_BARS
 from candlework.scratch import new_folder
-from candlework.sources.csv import no_raw_bars, read_bars_csv
+from candlework.sources.csv import read_typed_csv
 from candlework.sources.tables import read_landed
 
 
@@ -19,8 +20,7 @@ def ingest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "ingest")
     symbols = listed_symbols(read_landed(spark, data_dir, "listing_payloads"))
     result = run_ingest(read_landed(spark, data_dir, "kline_payloads"), symbols, f"{folder}/bars", f"{folder}/status")
-    raw = read_bars_csv(spark, f"{folder}/bars", multiline=True) if result.n_done else no_raw_bars(spark)
-    return type_bars(raw).drop("row_id")
+    return read_typed_csv(spark, f"{folder}/bars") if result.n_done else no_rows(spark, TYPED_BARS)
 
 
 INGEST_BARS_SQL = f"""
@@ -80,7 +80,7 @@ WHERE http_status < 400 AND code IS NOT NULL AND json_type(doc, '$.data.klines')
 def kline_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every usable K-line response, with numeric measures, traceable to its response."""
     klines = distinct_responses(read_landed(spark, data_dir, "kline_payloads"))
-    return type_bars(split_lines(judge_responses(klines, KLINE))).drop("requested_code")
+    return parse_lines(response_lines(judge_responses(klines, KLINE))).drop("requested_code")
 
 
 KLINE_EXPLODE_SQL = f"WITH {LINES} SELECT response_id, line_no, ts_code, date_text, {FEED_COLUMNS} FROM lines"

@@ -46,6 +46,7 @@ RAW_BARS = table_schema(
     **dict.fromkeys((*BAR_KEY, *FEED_MEASURES), StringType()),
     loaded_at=TimestampType(),
 )
+TYPED_BARS = table_schema(ts_code=StringType(), trade_date=DateType(), **dict.fromkeys(FEED_MEASURES, DoubleType()))
 STORED_BARS = table_schema(
     row_id=LongType(),
     ts_code=StringType(),

@@ -46,10 +46,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     broadcasts it only while it is under the broadcast threshold, and beyond that uses a shuffle
     join whose hot keys adaptive execution can split.
     """
-    path = new_folder(frame.sparkSession, "table")
-    frame.write.mode("error").parquet(path)
-    Location(frame.sparkSession, path).remove_at_exit()
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _ScratchTable(frame).rows
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a table that only one block reads. Its space is freed when the block ends."""
+    table = _ScratchTable(frame)
+    try:
+        yield table.rows
+    finally:
+        table.discard()
 
 
 @contextmanager
@@ -60,3 +67,20 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+class _ScratchTable(Location):
+    """A frame stored in a new folder of its own. Such folders are all that the library ever removes."""
+
+    def __init__(self, frame: DataFrame) -> None:
+        spark = frame.sparkSession
+        super().__init__(spark, new_folder(spark, "table"))
+        # Building dictionaries takes a third of the writing time, which a short-lived table does not repay.
+        frame.write.mode("error").option("parquet.enable.dictionary", False).parquet(self.path)
+        self._file_system.deleteOnExit(self._path)
+        self.rows = spark.read.schema(frame.schema).parquet(self.path)
+
+    def discard(self) -> None:
+        """Remove the table now and not when the application ends."""
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)

@@ -33,13 +33,16 @@ def is_single_machine(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has before adaptive execution merges any."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession) -> int:
     """Enough tasks to keep every core busy.
 
     A cluster may not have been given its executors yet, so there the configured shuffle width counts too.
     """
     cores = spark.sparkContext.defaultParallelism
-    if is_single_machine(spark):
-        return cores
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return max(cores, int(initial or spark.conf.get("spark.sql.shuffle.partitions")))
+    return cores if is_single_machine(spark) else max(cores, shuffle_width(spark))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from candlework.functions.text import BYTE_ORDER_MARK
 from candlework.operators.csv_files import bars_from_lines
 from candlework.operators.relational import no_rows
-from candlework.schema import CSV_NAMES, RAW_BARS
+from candlework.schema import CSV_NAMES, RAW_BARS, TYPED_BARS, table_schema
 from candlework.scratch import materialize
 from candlework.sources.tables import UnreadableTableError
 
@@ -16,7 +16,7 @@ ROW_ID_NAME = "Row_Id"
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Naming a null marker that never occurs makes the reader tell a quoted empty text from an empty field.
-_NEVER_A_VALUE = "\u0000null\u0000"
+_READING = {**_DIALECT, "nullValue": "\u0000null\u0000", "enforceSchema": False}
 
 
 def write_bars_csv(bars: DataFrame, path: str, with_row_id: bool = False) -> None:
@@ -42,9 +42,8 @@ def read_bars_csv(spark: SparkSession, path: str, multiline: bool = False) -> Da
 
     ``multiline`` allows line breaks inside quotes; a file is then read by a single task.
     """
-    options = {**_DIALECT, "nullValue": _NEVER_A_VALUE, "enforceSchema": False, "multiLine": multiline}
     try:
-        cells = spark.read.options(**options).csv(path, lineSep="\n" if multiline else None)
+        cells = spark.read.options(**_READING).csv(path, multiLine=multiline, lineSep="\n" if multiline else None)
     except AnalysisException as error:
         raise UnreadableTableError(f"Cannot read bars as CSV at {path}.") from error
     found = {title.removeprefix(BYTE_ORDER_MARK).lower(): cells[index] for index, title in enumerate(cells.columns)}
@@ -57,6 +56,13 @@ def read_bars_csv(spark: SparkSession, path: str, multiline: bool = False) -> Da
     )
 
 
+def read_typed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read back typed bars that :func:`write_bars_csv` wrote. A damaged header or line is an error."""
+    titled = table_schema(**{CSV_NAMES[column.name]: column.dataType for column in TYPED_BARS})
+    reader = spark.read.schema(titled).options(**_READING, multiLine=True, lineSep="\n", mode="FAILFAST")
+    return reader.csv(path).toDF(*TYPED_BARS.names)
+
+
 def raw_bars_from(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     """Raw bars from either a frame or the path of a bars CSV."""
     return read_bars_csv(spark, source) if isinstance(source, str) else source

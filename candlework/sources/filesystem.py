@@ -34,10 +34,6 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._file_system.getContentSummary(self._path).getLength()
 
-    def remove_at_exit(self) -> None:
-        """Have a scratch folder that this application has just made removed when the application ends."""
-        self._file_system.deleteOnExit(self._path)
-
     def read_text(self) -> str:
         """The text of a small file."""
         stream = self._file_system.open(self._path)

@@ -7,7 +7,7 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, Strin
 from candlework.operators.bars import is_valid, type_bars
 from candlework.operators.cleaning import rejection_reason
 from candlework.operators.csv_files import bars_from_bodies
-from candlework.operators.klines import LINE_VERSION, dated_lines, newest_lines
+from candlework.operators.klines import LINE_VERSION, dated_lines, newest_lines, parse_lines
 from candlework.operators.relational import no_rows
 from candlework.operators.responses import KLINE, distinct_responses, is_usable, judge_responses
 from candlework.schema import BAR_KEY, FEED_MEASURES, KLINE_PAYLOADS, STORED_MEASURES, table_schema
@@ -45,7 +45,7 @@ class ResponseLoader(StreamingJob):
         """Parse the batch once, upsert its bars and set its unusable responses aside."""
         body_if_bad = F.when(~is_usable(), F.col("body"))
         with cached(judge_responses(batch, KLINE).withColumn("body", body_if_bad)) as judged:
-            self.bars.merge(newest_lines(dated_lines(judged)))
+            self.bars.merge(parse_lines(newest_lines(dated_lines(judged))))
             self.quarantine.merge(distinct_responses(judged.where(~is_usable())))
 
     def result(self) -> DataFrame:

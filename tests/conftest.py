@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from candlework.operators.ordered import SEGMENT_ROWS_SETTING
+from candlework.operators.segments import SEGMENT_ROWS_SETTING
 from candlework.session import build_session
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables

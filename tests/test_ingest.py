@@ -2,8 +2,7 @@ from datetime import timedelta
 
 import pytest
 
-from candlework.operators.bars import type_bars
-from candlework.operators.klines import split_lines, symbols_behind
+from candlework.operators.klines import parse_lines, response_lines, symbols_behind
 from candlework.operators.listing import Screen, ranking_page, select_universe, universe_movements
 from candlework.operators.responses import KLINE, judge_responses
 from candlework.plans.ingest import run_ingest, validate_responses
@@ -65,7 +64,7 @@ def test_movements_compare_each_crawl_with_the_one_before(spark):
 def test_lines_give_close_before_high_and_are_padded_or_dropped(spark):
     lines = ["2024-01-02,10,11,12,9,100,1100,3,1,1,0.5", None, "2024-01-03,-,11", kline(day(4), 1) + ",1"]
     judged = judge_responses(frame(spark, "kline_payloads", [kline_response(1, "A", lines, ts_code="asked")]), KLINE)
-    assert rows_of(type_bars(split_lines(judged)), "line_no", "ts_code", "open", "close", "high", "low") == [
+    assert rows_of(parse_lines(response_lines(judged)), "line_no", "ts_code", "open", "close", "high", "low") == [
         (1, "A", 10.0, 11.0, 12.0, 9.0),
         (3, "A", None, 11.0, None, None),
     ]
