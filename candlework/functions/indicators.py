@@ -4,53 +4,66 @@ Frames count rows, not days, and have no minimum size: a return spans any gap in
 120-bar mean on a symbol's third bar is the mean of three closes.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from candlework.functions.values import relative_change
 
+type WindowValue = Callable[[WindowSpec], Column]
+
 _BLOCK = 20
 
 
 @dataclass(frozen=True)
 class Indicator:
-    """A value computed ``over`` an ordered window from a bar and at most ``reach`` bars before it."""
+    """A value computed ``over`` an ordered window from a bar and at most ``reach`` bars before it.
+
+    ``terms`` are helper columns that it reads. Indicators that name the same term share its evaluation.
+    """
 
     reach: int
-    over: Callable[[WindowSpec], Column]
+    over: WindowValue
+    terms: Mapping[str, WindowValue] = field(default_factory=dict)
 
 
 def previous(name: str) -> Indicator:
     """A column's value in the bar before; null on a symbol's first bar."""
-    return Indicator(1, lambda series: F.lag(name).over(series))
+    term = f"_previous_{name}"
+    return Indicator(1, lambda _: F.col(term), {term: lambda series: F.lag(name).over(series)})
 
 
 def simple_return() -> Indicator:
     """The change of close since the bar before, as a fraction; null on a symbol's first bar."""
-    return Indicator(1, lambda series: relative_change(F.col("close"), previous("close").over(series)))
+    before = previous("close")
+    return Indicator(1, lambda series: relative_change(F.col("close"), before.over(series)), before.terms)
 
 
 def rolling_volatility(width: int) -> Indicator:
     """The sample standard deviation of the last ``width`` returns, not annualised; null with under two."""
-    return Indicator(width, lambda series: F.stddev_samp(simple_return().over(series)).over(_last(series, width)))
+    change = simple_return()
+    return Indicator(width, lambda series: F.stddev_samp(change.over(series)).over(_last(series, width)), change.terms)
 
 
 def moving_average(name: str, width: int) -> Indicator:
     """The mean of a column without nulls over the last ``width`` bars, the current one included."""
+    if width % _BLOCK:
+        return Indicator(width - 1, lambda series: F.avg(name).over(_last(series, width)))
+    # Spark adds a sliding frame up anew for each row. Wide means instead share one narrow sum and
+    # add its earlier values, which is much cheaper and, unlike prefix sums, loses no precision.
+    block = f"_block_of_{name}"
+    terms = {
+        block: lambda series: F.sum(name).over(_last(series, _BLOCK)),
+        "_bars_so_far": lambda series: F.row_number().over(series),
+    }
 
     def over(series: WindowSpec) -> Column:
-        if width % _BLOCK:
-            return F.avg(name).over(_last(series, width))
-        # Spark adds a sliding frame up anew for each row. Wide means instead share one narrow sum and
-        # add its earlier values, which is much cheaper and, unlike prefix sums, loses no precision.
-        block = F.sum(name).over(_last(series, _BLOCK))
-        total = sum(F.lag(block, back, 0.0).over(series) for back in range(0, width, _BLOCK))
-        return total / F.least(F.row_number().over(series), F.lit(width))
-
-    return Indicator(width - 1, over)
+        earlier = (F.lag(block, back, 0.0).over(series) for back in range(_BLOCK, width, _BLOCK))
+        return sum(earlier, F.col(block)) / F.least("_bars_so_far", F.lit(width))
+
+    return Indicator(width - 1, over, terms)
 
 
 def _last(series: WindowSpec, width: int) -> WindowSpec:

@@ -1,13 +1,12 @@
 """Reading numbers and dates from dirty cells. A bad value becomes null, with or without ANSI mode."""
 
 import math
-import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
-_DECIMAL_PATTERN = r"^ *+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *+\z"
+_DECIMAL_PATTERN = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _DAY_PATTERN = r"^ *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
 
 
@@ -19,11 +18,8 @@ def finite(value: Column) -> Column:
 
 def to_number(text: Column) -> Column:
     """Text as a double if, outer spaces aside, it is a finite decimal in ASCII digits; else null."""
-    # The cast alone would also take tabs, "1.5f" and hexadecimal. Text that starts like a number, ends in a
-    # digit and has no x can be none of these, which spares nearly all cells the much slower pattern.
-    ends_in_digit = F.lit(string.digits).contains(text.substr(-1, 1))
-    is_plain = text.between("-0", "9:") & ends_in_digit & ~text.contains("x") & ~text.contains("X")
-    return finite(F.when(is_plain | text.rlike(_DECIMAL_PATTERN), text).try_cast("double"))
+    # The cast alone would also take tabs, "1.5f" and hexadecimal, and it rejects text by a costly exception.
+    return finite(F.when(text.rlike(_DECIMAL_PATTERN), text).try_cast("double"))
 
 
 def to_day(text: Column) -> Column:

@@ -10,7 +10,7 @@ from candlework.functions.ordering import lowest_first
 from candlework.operators.calendar import Calendar
 from candlework.operators.day_sets import collect_days, holds_day, pack_days, unpack_days
 from candlework.operators.ranking import tier_of, with_rank, with_tier
-from candlework.operators.relational import spread_rows
+from candlework.operators.relational import spread_rows, spread_symbols
 
 HEATMAP_BANDS = 100
 
@@ -92,7 +92,7 @@ def gaps(typed: DataFrame, calendar: Calendar) -> DataFrame:
 
     A run is read off two neighbouring closes, so the grid of all days is never built.
     """
-    present = unpack_days(pack_days(_dates_with_close(typed)).repartition("ts_code"))
+    present = unpack_days(spread_symbols(pack_days(_dates_with_close(typed))))
     n_days = F.size(calendar.days)
     resumes = F.lead("date_index").over(Window.partitionBy("ts_code").orderBy("date_index"))
     spans = calendar.with_date_index(present).select(

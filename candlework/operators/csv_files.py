@@ -74,6 +74,22 @@ def infer_column_types(files: DataFrame, file_key: str = "file_id") -> DataFrame
     )
 
 
+def copied_files(files: DataFrame) -> DataFrame:
+    """The files whose lines repeat an earlier file's, so that loading them would double its bars.
+
+    Each has the ``original_id`` of the first such file and its ``n_lines`` of data. Byte-order marks,
+    line ends and blank lines make no difference, and files without data are no copies.
+    """
+    split = with_costly_column(files, "lines", text_lines(F.col("body")))
+    digest = F.unhex(F.sha2(F.array_join("lines", "\n"), 256)).alias("digest")
+    described = split.select("file_id", "file_name", digest, (F.array_size("lines") - 1).cast("long").alias("n_lines"))
+    digests = materialize(described.where(F.col("n_lines") > 0))
+    contents = digests.groupBy("digest").agg(F.min("file_id").alias("original_id"), F.count("*").alias("n_files"))
+    repeats = digests.join(materialize(contents.where(F.col("n_files") > 1)), "digest")
+    copies = repeats.where(F.col("file_id") != F.col("original_id"))
+    return copies.select("file_id", "file_name", "original_id", "n_lines")
+
+
 def _with_positions(files: DataFrame, header_line: Column) -> DataFrame:
     """Add ``positions``: where each bar column first stands in the header, from 0, or -1 if nowhere."""
     named = with_costly_column(files, "names", csv_fields(F.lower(header_line)))

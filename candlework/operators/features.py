@@ -128,7 +128,9 @@ def focus_trend(series: DataFrame, symbol: str | None = None) -> DataFrame:
 
 
 def _add(bars: DataFrame, window: WindowSpec, features: Mapping[str, Indicator]) -> DataFrame:
-    return bars.withColumns({name: indicator.over(window) for name, indicator in features.items()})
+    terms = {name: term for indicator in features.values() for name, term in indicator.terms.items()}
+    prepared = bars.withColumns({name: term(window) for name, term in terms.items()})
+    return prepared.withColumns({name: indicator.over(window) for name, indicator in features.items()}).drop(*terms)
 
 
 def _most_volatile_first() -> list[Column | str]:

@@ -9,9 +9,11 @@ from candlework.functions.values import to_day
 from candlework.operators.bars import DEFAULT_END, DEFAULT_LENGTH, type_bars
 from candlework.operators.calendar import Calendar
 from candlework.operators.day_sets import count_days, pack_days
+from candlework.operators.ordered import OrderedGroups, next_known
 from candlework.operators.relational import newest_per_key, with_costly_column
-from candlework.operators.responses import KLINE, judge_responses, response_items
+from candlework.operators.responses import KLINE, is_usable, judge_responses, response_items
 from candlework.schema import BAR_KEY, FEED_MEASURES
+from candlework.scratch import materialize
 
 LINE_FIELDS = ("date_text", *FEED_MEASURES)
 LINE_VERSION = ("response_id", "line_no")
@@ -90,5 +92,24 @@ def symbols_behind(
     return behind.withColumn("request_length", F.least("n_behind", F.lit(length)))
 
 
+def failed_runs(payloads: DataFrame) -> DataFrame:
+    """Each unbroken run of unusable responses to the requests for one symbol.
+
+    A run has its span of responses and of time, and is ``recovered_by`` the next usable response.
+    Without one the symbol is still failing, and retrying it blindly is unlikely to help.
+    """
+    judged = judge_responses(payloads.where(F.isnotnull("ts_code")), KLINE)
+    usable_id = F.when(is_usable(), F.col("response_id")).alias("usable_id")
+    attempts = materialize(judged.select("ts_code", "response_id", "fetched_at", usable_id).distinct())
+    in_order = OrderedGroups.of(attempts, ["ts_code"], ["response_id"])
+    failures = in_order.with_running(recovered_by=next_known("usable_id")).frame().where(F.isnull("usable_id"))
+    return failures.groupBy("ts_code", "recovered_by").agg(
+        F.min("response_id").alias("first_response_id"),
+        F.count("*").alias("n_failures"),
+        F.min("fetched_at").alias("first_failed_at"),
+        F.max("fetched_at").alias("last_failed_at"),
+    )
+
+
 def _requested_days(lines: DataFrame) -> DataFrame:
     return lines.select(F.col("requested_code").alias("ts_code"), "trade_date")

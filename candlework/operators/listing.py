@@ -43,7 +43,7 @@ class Screen:
         return [*(highest_first if self.descending else lowest_first)(self.by), "ts_code"]
 
     def candidates(self, entries: DataFrame) -> DataFrame:
-        """The entries on the screen's board."""
+        """The pages or entries on the screen's board."""
         return entries if self.board is None else entries.where(F.col("board") == self.board)
 
 
@@ -77,6 +77,13 @@ def current_quotes(payloads: DataFrame, fields: Sequence[str] = tuple(QUOTE_FIEL
     return newest_per_key(entries, ["ts_code"], _ENTRY_VERSION).drop(*_ENTRY_VERSION)
 
 
+def crawl_quotes(payloads: DataFrame, fields: Sequence[str] = tuple(QUOTE_FIELDS)) -> DataFrame:
+    """Each code's newest quote ``fields`` per ``crawl_date``, the UTC day on which they were fetched."""
+    key = ["crawl_date", "ts_code"]
+    entries = listing_entries(payloads).withColumn("crawl_date", utc_day(F.col("fetched_at")))
+    return newest_per_key(entries.select(*key, *fields, *_ENTRY_VERSION), key, _ENTRY_VERSION).drop(*_ENTRY_VERSION)
+
+
 def select_universe(
     payloads: DataFrame, size: int = DEFAULT_UNIVERSE_SIZE, screen: Screen = DEFAULT_SCREEN
 ) -> DataFrame:
@@ -119,10 +126,9 @@ def all_screens(payloads: DataFrame, size: int = DEFAULT_PAGE_SIZE) -> DataFrame
 def universe_movements(
     payloads: DataFrame, size: int = DEFAULT_UNIVERSE_SIZE, screen: Screen = DEFAULT_SCREEN
 ) -> DataFrame:
-    """Which symbols entered, stayed in or left the universe at each crawl. A crawl is a UTC day."""
+    """Which symbols entered, stayed in or left the universe at each crawl."""
     key = ["crawl_date", "ts_code"]
-    entries = screen.candidates(listing_entries(payloads)).withColumn("crawl_date", utc_day(F.col("fetched_at")))
-    quotes = newest_per_key(entries.select(*key, screen.by, *_ENTRY_VERSION), key, _ENTRY_VERSION)
+    quotes = crawl_quotes(screen.candidates(payloads), [screen.by])
     members = checkpoint(top(quotes, screen.order, size, ["crawl_date"]).select(*key, "rank"))
     # This window sees one row per crawl.
     successors = members.where(F.col("rank") == 1).select(

@@ -18,6 +18,15 @@ def daily_returns(daily: DataFrame) -> DataFrame:
     return returns.where(F.isnotnull("daily_return"))
 
 
+def index_level(returns: str, period: str) -> Column:
+    """A column of returns compounded from 100, a null counting as no change.
+
+    The frame must have one row per ``period``, so that the calendar bounds this window.
+    """
+    so_far = Window.orderBy(period).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return INDEX_BASE * F.product(1 + F.coalesce(returns, F.lit(0.0))).over(so_far)
+
+
 def summarize_days(daily: DataFrame) -> DataFrame:
     """Per trading day: risers, fallers, volume, mean and median return, and the equal-weight index."""
     returns = with_daily_features(daily, features_named("daily_return"))
@@ -30,11 +39,8 @@ def summarize_days(daily: DataFrame) -> DataFrame:
         F.avg("daily_return").alias("mean_return"),
     )
     medians = exact_median(sample_of(bars, "daily_return", ["trade_date"]), ["trade_date"])
-    # This window sees one row per trading day.
-    so_far = Window.orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    growth = F.product(1 + F.coalesce("mean_return", F.lit(0.0))).over(so_far)
     summary = days.join(medians.select("trade_date", F.col("median").alias("median_return")), "trade_date", "left")
-    return summary.withColumn("index_level", INDEX_BASE * growth)
+    return summary.withColumn("index_level", index_level("mean_return", "trade_date"))
 
 
 def betas(daily: DataFrame, min_returns: int = MIN_BETA_RETURNS) -> DataFrame:

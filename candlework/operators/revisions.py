@@ -1,10 +1,11 @@
 """How bars change as they are polled, corrected and fetched again, and where sources disagree."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from candlework.functions.values import relative_change
 from candlework.operators.bars import daily_bars, finite_measures, has_key, newest_bars
-from candlework.operators.features import features_named, with_daily_features
+from candlework.operators.features import by_day, features_named, with_daily_features
 from candlework.operators.klines import LINE_VERSION, newest_lines, parse_lines
 from candlework.operators.ordered import OrderedGroups, next_known, row_number
 from candlework.operators.relational import evaluate_once
@@ -12,6 +13,8 @@ from candlework.schema import BAR_KEY
 
 # The feed states its change to two places; this is just over one unit of the last.
 CHANGE_TOLERANCE = 0.010001
+# Well beyond the 20% that a price may move in a day.
+BAD_PRINT_FACTOR = 1.5
 
 
 def deduplicate(typed: DataFrame) -> DataFrame:
@@ -88,5 +91,37 @@ def inconsistent_bars(daily: DataFrame, tolerance: float = CHANGE_TOLERANCE) ->
     )
 
 
+def isolated_closes(daily: DataFrame, factor: float = BAD_PRINT_FACTOR) -> DataFrame:
+    """The closes that lie over ``factor`` times above, or below, both the close before and the one after.
+
+    A real move lasts, so these are most likely bad prints, and each inflates 21 values of rolling
+    volatility. ``likely_close`` is the geometric mean of the two neighbours.
+    """
+    close, before, after = F.col("close"), F.col("prev_close"), F.col("next_close")
+    neighbours = {"prev_close": F.lag(close).over(by_day()), "next_close": F.lead(close).over(by_day())}
+    is_peak = (close > factor * before) & (close > factor * after)
+    is_trough = (factor * close < before) & (factor * close < after)
+    isolated = daily.withColumns(neighbours).where(is_peak | is_trough)
+    return isolated.select(*BAR_KEY, "row_id", close, before, after, F.sqrt(before * after).alias("likely_close"))
+
+
+def quotes_against_store(quotes: DataFrame, daily: DataFrame) -> DataFrame:
+    """Each symbol's quoted ``price`` per ``crawl_date``, beside its latest stored bar up to that day.
+
+    ``age_days`` shows a store that has fallen behind and ``price_gap``, a fraction of the close, one that
+    disagrees with the feed. Both are null without such a bar. Quotes and bars share one window per
+    symbol, so no quote is ever paired with more than its one bar.
+    """
+    bars = daily.select("ts_code", F.col("trade_date").alias("day"), F.struct("trade_date", "close").alias("bar"))
+    asked = quotes.select("ts_code", F.col("crawl_date").alias("day"), "crawl_date", "price")
+    bars_first = Window.partitionBy("ts_code").orderBy("day", F.asc_nulls_first("crawl_date"))
+    latest_bar = F.last("bar", ignorenulls=True).over(bars_first.rowsBetween(Window.unboundedPreceding, 0))
+    timeline = bars.unionByName(asked, allowMissingColumns=True).withColumn("bar", latest_bar)
+    matched = timeline.where(F.isnotnull("crawl_date")).select("ts_code", "crawl_date", "price", "bar.*")
+    return matched.withColumns(
+        {"age_days": F.datediff("crawl_date", "trade_date"), "price_gap": relative_change(matched.price, matched.close)}
+    )
+
+
 def _close_and_volume() -> Column:
     return F.struct("close", "volume")

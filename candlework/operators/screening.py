@@ -1,6 +1,6 @@
 """Volatility as a screen: chosen month by month, tested on what followed, and applied to lists."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlework.functions.values import relative_change
@@ -13,6 +13,7 @@ from candlework.operators.features import (
     rank_by_volatility,
     with_daily_features,
 )
+from candlework.operators.market import index_level
 from candlework.operators.ranking import with_tier
 from candlework.scratch import materialize
 
@@ -26,15 +27,8 @@ def monthly_leaders(daily: DataFrame, count: int = DEFAULT_LEADERS) -> DataFrame
 
 def decile_outcomes(daily: DataFrame) -> DataFrame:
     """Per month and tenth of the symbols by month-end volatility: their mean return in the next month."""
-    month_ends = (
-        _volatility_by_month(daily)
-        .groupBy("ts_code", "month_start")
-        .agg(*(F.max_by(name, "trade_date").alias(name) for name in ("close", "vol_20d")))
-    )
-    by_month = Window.partitionBy("ts_code").orderBy("month_start")
-    trades_next_month = F.lead("month_start").over(by_month) == F.add_months("month_start", 1)
-    outcome = F.when(trades_next_month, relative_change(F.lead("close").over(by_month), F.col("close")))
-    candidates = month_ends.withColumn("outcome", outcome).where(F.isnotnull("vol_20d")).drop("close")
+    month_ends = _months_with_outcomes(daily, F.max_by("vol_20d", "trade_date").alias("vol_20d"))
+    candidates = month_ends.where(F.isnotnull("vol_20d"))
     return (
         with_tier(candidates, "decile", 10, ["vol_20d", "ts_code"], ["month_start"])
         .groupBy("month_start", "decile")
@@ -47,6 +41,24 @@ def decile_outcomes(daily: DataFrame) -> DataFrame:
     )
 
 
+def backtest_leaders(daily: DataFrame, count: int = DEFAULT_LEADERS) -> DataFrame:
+    """What holding each month's :func:`monthly_leaders` in equal parts through the next month would have earned.
+
+    Per month of choosing: ``n_chosen``, of which ``n_new`` were not chosen the month before; the mean next
+    month's return of the chosen and of all candidates that still trade then; and both compounded from 100.
+    """
+    months = _months_with_outcomes(daily, F.avg("vol_20d").alias("avg_volatility"))
+    candidates = materialize(months.where(F.isnotnull("avg_volatility")))
+    was_chosen = F.lag("month_start").over(_by_month()).eqNullSafe(F.add_months("month_start", -1))
+    chosen = most_volatile(candidates, count, ["month_start"]).withColumn("is_new", ~was_chosen)
+    leaders = chosen.groupBy("month_start").agg(
+        F.count("*").alias("n_chosen"), F.count_if("is_new").alias("n_new"), F.avg("outcome").alias("leaders_return")
+    )
+    market = candidates.groupBy("month_start").agg(F.avg("outcome").alias("market_return"))
+    levels = {f"{name}_level": index_level(f"{name}_return", "month_start") for name in ("leaders", "market")}
+    return leaders.join(market, "month_start").withColumns(levels)
+
+
 def volatility_by_valuation(quotes: DataFrame, daily: DataFrame) -> DataFrame:
     """Per board and fifth of its symbols by price/earnings ratio: their mean volatility."""
     valued = quotes.select("ts_code", "board", "pe_ratio").dropna().join(daily_volatility(daily), "ts_code")
@@ -72,3 +84,16 @@ def rank_watchlists(watchlists: DataFrame, volatility: DataFrame) -> DataFrame:
 def _volatility_by_month(daily: DataFrame) -> DataFrame:
     features = with_daily_features(daily, features_named("vol_20d"))
     return features.withColumn("month_start", F.trunc("trade_date", "month"))
+
+
+def _months_with_outcomes(daily: DataFrame, volatility: Column) -> DataFrame:
+    """Per symbol and month: a ``volatility`` aggregate, and the ``outcome``, its return over the next month."""
+    by_symbol = _volatility_by_month(daily).groupBy("ts_code", "month_start")
+    months = by_symbol.agg(volatility, F.max_by("close", "trade_date").alias("close"))
+    trades_next_month = F.lead("month_start").over(_by_month()) == F.add_months("month_start", 1)
+    outcome = F.when(trades_next_month, relative_change(F.lead("close").over(_by_month()), F.col("close")))
+    return months.withColumn("outcome", outcome).drop("close")
+
+
+def _by_month() -> WindowSpec:
+    return Window.partitionBy("ts_code").orderBy("month_start")

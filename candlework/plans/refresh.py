@@ -8,7 +8,7 @@ from candlework.operators.bars import daily_bars
 from candlework.operators.features import FEATURE_REACH, FEATURES, by_day, drop_warm_up, with_daily_features
 from candlework.operators.relational import newest_per_key
 from candlework.schema import BAR_KEY, table_schema
-from candlework.scratch import materialize
+from candlework.scratch import materialized
 from candlework.sources.keyed_table import KeyedTable
 
 _BAR_COLUMNS = (*BAR_KEY, "row_id", "close", "volume")
@@ -43,18 +43,22 @@ class FeatureStore:
         A symbol is refreshed from the earliest date on which an update is newer than the stored bar.
         Of its bars before that date, only those that the widest frame reaches are computed again.
         """
-        offered = materialize(daily_bars(updates).select(*_BAR_COLUMNS))
-        held = self.table.read(matching=offered.select("ts_code")).select(*_BAR_COLUMNS)
-        contenders = held.withColumn("is_held", F.lit(True)).unionByName(offered.withColumn("is_held", F.lit(False)))
-        whole_symbol = by_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        bars = (
-            newest_per_key(contenders.repartition("ts_code"), BAR_KEY, ["row_id", "is_held"])
-            .withColumn("bar_no", F.row_number().over(by_day()))
-            .withColumn("first_touched", F.min(F.when(~F.col("is_held"), F.col("bar_no"))).over(whole_symbol))
-        )
-        since_touched = F.col("bar_no") - F.col("first_touched")
-        refreshed = with_daily_features(bars.where(since_touched >= -FEATURE_REACH)).where(since_touched >= 0)
-        return _published(self.table.merge(refreshed))
+        with materialized(daily_bars(updates).select(*_BAR_COLUMNS)) as offered:
+            held = self.table.read(matching=offered.select("ts_code")).select(*_BAR_COLUMNS)
+            return _published(self.table.merge(_refreshed(held, offered)))
+
+
+def _refreshed(held: DataFrame, offered: DataFrame) -> DataFrame:
+    contenders = held.withColumn("is_held", F.lit(True)).unionByName(offered.withColumn("is_held", F.lit(False)))
+    whole_symbol = by_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bars = (
+        # A day has at most two contenders, so one shuffle by symbol serves all the windows.
+        newest_per_key(contenders.repartition("ts_code"), BAR_KEY, ["row_id", "is_held"])
+        .withColumn("bar_no", F.row_number().over(by_day()))
+        .withColumn("first_touched", F.min(F.when(~F.col("is_held"), F.col("bar_no"))).over(whole_symbol))
+    )
+    since_touched = F.col("bar_no") - F.col("first_touched")
+    return with_daily_features(bars.where(since_touched >= -FEATURE_REACH)).where(since_touched >= 0)
 
 
 def _published(rows: DataFrame) -> DataFrame:

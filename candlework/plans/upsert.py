@@ -1,6 +1,7 @@
 """The bar store: one valid bar per symbol and date, kept up to date by merging."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 from candlework.functions.values import finite
 from candlework.operators.bars import daily_bars, has_key, is_valid
 from candlework.operators.cleaning import rejection_reason
+from candlework.plans.views import side_by_side
 from candlework.schema import BAR_KEY, STORED_BARS, STORED_MEASURES, table_schema
-from candlework.scratch import materialize
+from candlework.scratch import materialized
 from candlework.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -32,7 +34,7 @@ class BarStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.bars = KeyedTable(spark, f"{folder}/bars", _BARS, BAR_KEY, ["row_id"])
+        self.bars = KeyedTable(spark, f"{folder}/bars", _BARS, BAR_KEY)
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", _REJECTS, ["row_id"])
 
     def load(self, history: DataFrame) -> None:
@@ -45,18 +47,21 @@ class BarStore:
         An update replaces the held bar whole, and only if its ``row_id`` is greater. Only those rows are
         written. A merge can be repeated, whether or not it finished, and updates can come in any batches.
         """
-        self._set_aside(updates.where(~(has_key() & is_valid())))
-        offered = materialize(daily_bars(updates))
-        held = self.bars.read(matching=offered.select(*BAR_KEY)).select(
-            *BAR_KEY, F.col("row_id").alias("held_id"), F.col("outcome").alias("held_outcome")
-        )
-        is_new = F.isnull("held_id")
-        outcome = F.when(is_new | (F.col("held_outcome") == "inserted"), "inserted").otherwise("updated")
-        winners = offered.join(held, list(BAR_KEY), "left").where(is_new | (F.col("row_id") > F.col("held_id")))
-        changed = self.bars.merge(winners.withColumn("outcome", outcome)).count()
+        invalid, valid = updates.where(~(has_key() & is_valid())), daily_bars(updates)
+        _, changed = side_by_side(updates.sparkSession, partial(self._set_aside, invalid), partial(self._apply, valid))
         log.info("Merged %d new or corrected bars into %s", changed, self.bars.path)
         return changed
 
+    def _apply(self, daily: DataFrame) -> int:
+        is_new = F.isnull("held_id")
+        outcome = F.when(is_new | (F.col("held_outcome") == "inserted"), "inserted").otherwise("updated")
+        with materialized(daily) as offered:
+            held = self.bars.read(matching=offered.select(*BAR_KEY)).select(
+                *BAR_KEY, F.col("row_id").alias("held_id"), F.col("outcome").alias("held_outcome")
+            )
+            winners = offered.join(held, list(BAR_KEY), "left").where(is_new | (F.col("row_id") > F.col("held_id")))
+            return self.bars.merge(winners.withColumn("outcome", outcome)).count()
+
     def _set_aside(self, invalid: DataFrame) -> None:
         flaw = rejection_reason(finite(F.col("close")), finite(F.col("volume")))
         rejects = invalid.withColumn("reason", F.when(has_key(), flaw).otherwise("key_missing"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlework.operators.bars import type_bars
-from candlework.operators.csv_files import bars_from_bodies, infer_column_types
+from candlework.operators.csv_files import bars_from_bodies, copied_files, infer_column_types
 from candlework.plans.export import export_bars
 from candlework.queries.sql_terms import FEED_COLUMNS, FILE_BARS, FILE_LINES, TYPED, day, number
 from candlework.scratch import new_folder
@@ -46,6 +46,19 @@ FROM cells LEFT JOIN types USING (file_id, column_no) WHERE line_no = 1
 """
 
 
+def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files that only repeat an earlier one, each with that original."""
+    return copied_files(read_landed(spark, data_dir, "bar_files"))
+
+
+DUPLICATE_FILES_SQL = f"""
+WITH {FILE_LINES},
+contents AS (SELECT file_id, list(line ORDER BY place) AS lines FROM file_texts WHERE line <> '' GROUP BY file_id)
+SELECT file_id, file_name, min(file_id) OVER (PARTITION BY lines) AS original_id, len(lines) - 1 AS n_lines
+FROM contents JOIN bar_files USING (file_id) WHERE len(lines) > 1 QUALIFY file_id <> original_id
+"""
+
+
 def bars_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all raw bars, typed, as headed CSV, and read them back."""
     typed = type_bars(read_landed(spark, data_dir, "raw_bars", heavy=True))

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlework.operators.bars import DEFAULT_END
-from candlework.operators.klines import feed_lines, fetch_status, parse_lines, response_lines, symbols_behind
+from candlework.operators.klines import (
+    failed_runs,
+    feed_lines,
+    fetch_status,
+    parse_lines,
+    response_lines,
+    symbols_behind,
+)
 from candlework.operators.listing import listed_symbols, select_universe
 from candlework.operators.relational import keep_symbols, no_rows
 from candlework.operators.responses import KLINE, distinct_responses, is_usable, judge_responses
@@ -135,3 +142,21 @@ behind AS (
 )
 SELECT *, least(n_behind, 1000) AS request_length FROM behind WHERE n_behind > 0
 """
+
+
+def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's runs of unusable K-line responses, and the response that ended each, if any."""
+    return failed_runs(read_landed(spark, data_dir, "kline_payloads"))
+
+
+FAILURE_STREAKS_SQL = f"""
+WITH attempts AS (
+    SELECT *, CASE WHEN http_status < 400 AND (doc ->> '$.data.code') IS NOT NULL
+        AND json_type(doc, '$.data.klines') = 'ARRAY' THEN response_id END AS usable_id
+    FROM {responses("kline_payloads")} WHERE ts_code IS NOT NULL
+)
+SELECT ts_code, recovered_by, min(response_id) AS first_response_id, count(*) AS n_failures,
+    min(fetched_at) AS first_failed_at, max(fetched_at) AS last_failed_at
+FROM (SELECT *, min(usable_id) OVER (PARTITION BY ts_code ORDER BY response_id DESC) AS recovered_by FROM attempts)
+WHERE usable_id IS NULL GROUP BY ts_code, recovered_by
+"""

@@ -137,6 +137,35 @@ FROM sorted LEFT JOIN following USING (ts_code, month_start) GROUP BY month_star
 """
 
 
+def screen_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month's 50 most volatile symbols returned in the next month, against all symbols."""
+    return screening.backtest_leaders(history_days(spark, data_dir))
+
+
+SCREEN_BACKTEST_SQL = f"""
+WITH {DAILY_FEATURES},
+months AS (
+    SELECT ts_code, date_trunc('month', trade_date)::DATE AS month_start,
+        avg(vol_20d) AS score, arg_max(close, trade_date) AS last_close,
+        score IS NOT NULL
+            AND row_number() OVER (PARTITION BY month_start ORDER BY score DESC NULLS LAST, ts_code) <= 50 AS chosen
+    FROM features GROUP BY ts_code, month_start
+),
+candidates AS (
+    SELECT m.*, earlier.chosen IS NOT TRUE AS is_new, (later.last_close - m.last_close) / m.last_close AS outcome
+    FROM months m
+    LEFT JOIN months earlier ON earlier.ts_code = m.ts_code AND earlier.month_start = m.month_start - INTERVAL 1 MONTH
+    LEFT JOIN months later ON later.ts_code = m.ts_code AND later.month_start = m.month_start + INTERVAL 1 MONTH
+    WHERE m.score IS NOT NULL
+)
+SELECT month_start, count(*) FILTER (chosen) AS n_chosen, count(*) FILTER (chosen AND is_new) AS n_new,
+    avg(outcome) FILTER (chosen) AS leaders_return, avg(outcome) AS market_return,
+    100 * product(1 + coalesce(leaders_return, 0)) OVER (ORDER BY month_start) AS leaders_level,
+    100 * product(1 + coalesce(market_return, 0)) OVER (ORDER BY month_start) AS market_level
+FROM candidates GROUP BY month_start
+"""
+
+
 def valuation_vs_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean volatility per board and fifth of its price/earnings ranking."""
     quotes = current_quotes(read_landed(spark, data_dir, "listing_payloads"), ["pe_ratio"])

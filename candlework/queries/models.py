@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlework.models import clusters, comovement, factor, forecasts, garch, regimes, smoothing
+from candlework.models import clusters, comovement, factor, forecasts, garch, groups, regimes, smoothing
 from candlework.queries.inputs import history_days
 from candlework.queries.sql_terms import DAILY_FEATURES
 
@@ -30,6 +30,11 @@ def approx_similar_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return comovement.similar_pairs(history_days(spark, data_dir))
 
 
+def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups that the similar pairs link symbols into. A screen that draws on one group spreads no risk."""
+    return groups.linked_groups(comovement.similar_pairs(history_days(spark, data_dir)))
+
+
 def exponential_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponentially weighted moving averages and volatility over each symbol's whole history."""
     return smoothing.exponential_features(history_days(spark, data_dir))

@@ -7,6 +7,7 @@ from candlework.operators.bars import finite_measures, latest_history, newest_ba
 from candlework.operators.calendar import Calendar
 from candlework.operators.completeness import carry_closes
 from candlework.operators.klines import feed_lines
+from candlework.operators.listing import crawl_quotes
 from candlework.operators.relational import union_all
 from candlework.plans.refresh import FeatureStore
 from candlework.plans.upsert import BarStore
@@ -15,6 +16,7 @@ from candlework.queries.sql_terms import (
     DAILY,
     DAILY_FEATURES,
     END,
+    ENTRIES,
     FEATURE_COLUMNS,
     LINES,
     NEWEST_LINE,
@@ -142,6 +144,39 @@ FROM returns WHERE range_bad OR change_bad
 """
 
 
+def bad_prints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored closes that leap away from both their neighbours, with the close that was more likely."""
+    return revisions.isolated_closes(history_days(spark, data_dir))
+
+
+BAD_PRINTS_SQL = f"""
+WITH {DAILY}
+SELECT ts_code, trade_date, row_id, close, lag(close) OVER w AS prev_close, lead(close) OVER w AS next_close,
+    sqrt(prev_close * next_close) AS likely_close
+FROM daily WINDOW w AS (PARTITION BY ts_code ORDER BY trade_date)
+QUALIFY likely_close IS NOT NULL
+    AND (close > 1.5 * greatest(prev_close, next_close) OR 1.5 * close < least(prev_close, next_close))
+"""
+
+
+def quote_store_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every crawl's quoted prices beside the latest stored closes: how old those are and how far they differ."""
+    quotes = crawl_quotes(read_landed(spark, data_dir, "listing_payloads"), ["price"])
+    return revisions.quotes_against_store(quotes, history_days(spark, data_dir))
+
+
+QUOTE_STORE_CHECK_SQL = f"""
+WITH {DAILY}, {ENTRIES},
+crawled AS (
+    SELECT ts_code, make_timestamp(epoch_us(fetched_at))::DATE AS crawl_date, price FROM entries
+    QUALIFY row_number() OVER (PARTITION BY crawl_date, ts_code ORDER BY response_id DESC, entry_no DESC) = 1
+)
+SELECT crawled.*, trade_date, close, (crawl_date - trade_date)::INTEGER AS age_days,
+    (price - close) / close AS price_gap
+FROM crawled ASOF LEFT JOIN daily ON crawled.ts_code = daily.ts_code AND crawl_date >= trade_date
+"""
+
+
 def calendar_filled_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol on the common trading calendar, with its last close carried over halts and gaps."""
     return carry_closes(history_days(spark, data_dir), Calendar.of(history_series(spark, data_dir)))

@@ -33,7 +33,7 @@ class _Commit(NamedTuple):
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per key.
+    """A stored table with one row per key. No key column may be null.
 
     Of a key's rows, that with the greatest ``version`` wins, so the order of merges and repeated
     merges change nothing. Without version columns, the row that was merged last wins.
@@ -87,13 +87,21 @@ class KeyedTable:
     def _resolve(self, commits: Sequence[_Commit], matching: DataFrame | None = None) -> DataFrame:
         if not commits:
             return no_rows(self.spark, self.schema)
+        if len(commits) == 1:
+            rows = self._scan(commits, matching)
+        elif self.version or commits[-1].kind != _SNAPSHOT:
+            rows = newest_per_key(self._scan(commits, matching), self.keys, self.version or ["commit"])
+        else:
+            # Spark broadcasts the changed keys while their files are small, and the snapshot is then not shuffled.
+            *changes, snapshot = commits
+            untouched = self._scan([snapshot], matching).join(self._scan(changes), list(self.keys), "left_anti")
+            rows = untouched.select(*self.schema.names).union(self._resolve(changes, matching))
+        return rows.select(*self.schema.names)
+
+    def _scan(self, commits: Sequence[_Commit], matching: DataFrame | None = None) -> DataFrame:
         folders = [self._folder(commit).path for commit in commits]
         rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if len(commits) > 1:
-            rows = newest_per_key(rows, self.keys, self.version or ["commit"])
-        return rows.select(*self.schema.names)
+        return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
     def _live(self) -> list[_Commit]:
         """The finished commits that make up the table, from the newest back to its snapshot."""

@@ -14,7 +14,7 @@ from candlework.operators.features import (
     with_daily_features,
 )
 from candlework.schema import BAR_KEY, table_schema
-from candlework.scratch import materialize
+from candlework.scratch import materialized
 from candlework.sources.keyed_table import KeyedTable
 from candlework.streaming.job import StreamingJob
 
@@ -45,16 +45,9 @@ class LatestFeatures(StreamingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Fold the batch's bars into their symbols' recent ones, and store those symbols' rows."""
-        arrived = materialize(daily_bars(batch).select("ts_code", *_RECENT_BAR.names))
-        held = self.latest.read(matching=arrived.select("ts_code")).select("ts_code", F.inline("recent"))
-        bars = newest_bars(held.unionByName(arrived).repartition("ts_code"))
-        recent = with_daily_features(latest_history(bars, end=None, length=FEATURE_REACH + 1))
-        self.latest.merge(
-            recent.groupBy("ts_code").agg(
-                *(F.min_by(name, "recency").alias(name) for name in ("trade_date", "close", *FEATURES)),
-                F.collect_list(F.struct(*_RECENT_BAR.names)).alias("recent"),
-            )
-        )
+        with materialized(daily_bars(batch).select("ts_code", *_RECENT_BAR.names)) as arrived:
+            held = self.latest.read(matching=arrived.select("ts_code")).select("ts_code", F.inline("recent"))
+            self.latest.merge(_latest_rows(newest_bars(held.unionByName(arrived).repartition("ts_code"))))
 
     def result(self) -> DataFrame:
         """One row per symbol: its latest bar's close and features."""
@@ -89,3 +82,11 @@ class VolatilityLeaders(StreamingJob):
     def _rank(self, closes: DataFrame) -> None:
         self.volatility.merge(daily_volatility(closes))
         self.leaders.replace(most_volatile(self.volatility.read(), self.count))
+
+
+def _latest_rows(daily: DataFrame) -> DataFrame:
+    recent = with_daily_features(latest_history(daily, end=None, length=FEATURE_REACH + 1))
+    return recent.groupBy("ts_code").agg(
+        *(F.min_by(name, "recency").alias(name) for name in ("trade_date", "close", *FEATURES)),
+        F.collect_list(F.struct(*_RECENT_BAR.names)).alias("recent"),
+    )
