@@ -13,6 +13,7 @@ from candlework.operators.features import DEFAULT_LEADERS
 from candlework.operators.listing import DEFAULT_SCREEN, DEFAULT_UNIVERSE_SIZE, Screen, listed_symbols
 from candlework.plans.clean import run_cleaning
 from candlework.plans.explore import run_exploration
+from candlework.plans.export import export_bars
 from candlework.plans.features import run_features
 from candlework.plans.ingest import run_ingest
 from candlework.plans.refresh import FeatureStore
@@ -20,10 +21,10 @@ from candlework.plans.report import run_report
 from candlework.plans.study import Study
 from candlework.plans.upsert import BarStore
 from candlework.queries.catalog import QUERIES
-from candlework.schema import QUOTE_FIELDS
+from candlework.schema import CSV_NAMES, QUOTE_FIELDS
 from candlework.session import build_session
 from candlework.sources.csv import stream_csv_files
-from candlework.sources.tables import UnreadableTableError, read_landed, stream_landed, write_parquet
+from candlework.sources.tables import UnreadableTableError, read_landed, read_parquet, stream_landed, write_parquet
 from candlework.streaming.features import LatestFeatures, VolatilityLeaders
 from candlework.streaming.ingest import CsvLoader, ResponseLoader
 from candlework.streaming.monitors import DailyTotals, MissingValueMonitor
@@ -58,6 +59,7 @@ ARGUMENTS = {
     "--resume": {"action": "store_true", "help": "skip the stages that have finished"},
     "--stop-after": {"help": "last stage to run"},
     "--every": {"help": "keep running at an interval such as '1 minute' instead of only catching up"},
+    "--files-per-batch": {"type": int, "help": "most files in one batch, which bounds the work lost to a stop"},
     "--output": {"help": "store the result as Parquet instead of showing its first rows"},
 }
 
@@ -99,6 +101,11 @@ def report(spark: SparkSession, args: Namespace) -> None:
     run_report(spark, args.source, args.output, args.focus)
 
 
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Write a Parquet table of typed bars, such as the cleaned one, as a bars CSV."""
+    export_bars(read_parquet(spark, args.source, required=list(CSV_NAMES)), args.output)
+
+
 def update(spark: SparkSession, args: Namespace) -> None:
     """Merge the waiting updates into the bar and feature stores, which start from the history."""
     history, updates = (read_landed(spark, args.data, name) for name in ("bar_history", "bar_updates"))
@@ -117,12 +124,13 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     job = job_type(spark, args.output)
     if isinstance(job, VolatilityLeaders):
         job.seed(read_landed(spark, args.data, "bar_history"))
-    job.start(stream_landed(spark, args.data, table), args.every).awaitTermination()
+    job.start(stream_landed(spark, args.data, table, args.files_per_batch), args.every).awaitTermination()
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Load each bars CSV file that is dropped into a folder, exactly once."""
-    CsvLoader(spark, args.output).start(stream_csv_files(spark, args.source), args.every).awaitTermination()
+    files = stream_csv_files(spark, args.source, args.files_per_batch)
+    CsvLoader(spark, args.output).start(files, args.every).awaitTermination()
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -155,9 +163,10 @@ def build_parser() -> ArgumentParser:
     add(clean, "source", "output", *limits)
     add(features, "source", "output", "--leaders")
     add(report, "source", "output", "--focus")
+    add(export, "source", "output")
     add(update, "data", "output")
-    add(stream, "job", "data", "output", "--every")
-    add(watch, "source", "output", "--every")
+    add(stream, "job", "data", "output", "--every", "--files-per-batch")
+    add(watch, "source", "output", "--every", "--files-per-batch")
     add(query, "name", "data", "--output")
     return parser
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from candlework.operators.relational import with_costly_column
 from candlework.scratch import checkpoint
-from candlework.session import shuffle_width
+from candlework.session import shuffle_width, task_count
 
 SEGMENT_ROWS_SETTING = "spark.candlework.segmentRows"
 DEFAULT_SEGMENT_ROWS = 25_000
@@ -20,9 +20,11 @@ DEFAULT_SEGMENT_ROWS = 25_000
 MAX_SEGMENTS = 16_384
 SEGMENT, LENDS = "_segment", "_lends"
 
-# A group of fewer least-size segments than this is computed sooner than it is cut.
-_SEGMENTS_WORTH_A_CUT = 8
+# Group sizes, in segments of the least size. A small group is computed sooner than it is cut, and a large
+# one is always cut. One in between is cut if it exceeds a core's share of all rows.
+_SMALL_GROUP, _LARGE_GROUP = 8, 40
 _SEGMENTS_PER_PARTITION = 4
+_SLOTS = 4 * MAX_SEGMENTS
 # Sampling this many rows per segment and row of reach makes a segment lend an eighth of its rows.
 _SAMPLES_PER_REACH = 8
 _MIN_SAMPLES = 32
@@ -69,18 +71,19 @@ def find_cuts(
     spark = rows.sparkSession
     samples = max(_SAMPLES_PER_REACH * reach, _MIN_SAMPLES)
     least_rows = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
-    small = max(_SEGMENTS_WORTH_A_CUT * least_rows, 2 * samples)
+    small = max(_SMALL_GROUP * least_rows, 2 * samples)
     if most_rows is not None and most_rows <= small:
         return None
-    # Counting by hash slot bounds this list for any number of groups, and no group exceeds its slot.
-    slot = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(4 * MAX_SEGMENTS))
-    sizes = dict(rows.groupBy(slot).count().where(F.col("count") > small).collect())
+    # Counting by hash slot keeps this pass light for any number of groups; no group exceeds its slot.
+    slot = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(_SLOTS))
+    total, sizes = _measure(rows, slot, small)
     n_segments = min(_SEGMENTS_PER_PARTITION * shuffle_width(spark), MAX_SEGMENTS)
     segment_rows = max(least_rows, samples, sum(sizes.values()) // n_segments)
-    oversized = [number for number, size in sizes.items() if size > 2 * segment_rows]
+    limit = max(2 * segment_rows, min(total // task_count(spark), _LARGE_GROUP * least_rows))
+    oversized = [number for number, size in sizes.items() if size > limit]
     if not oversized:
         return None
-    sample = rows.select(*keys, position.alias("_position")).sample(samples / segment_rows, seed=_SAMPLE_SEED)
+    sample = rows.sample(samples / segment_rows, seed=_SAMPLE_SEED).select(*keys, position.alias("_position"))
     marks = checkpoint(_marks(sample.where(slot.isin(oversized)), keys, samples, reach))
     most_marks, most_ties = marks.agg(F.max(F.size("_marks")), F.max("_ties")).first()
     return Cuts(marks.drop("_ties"), keys, position, most_marks, most_ties > samples // 2) if most_marks else None
@@ -93,6 +96,13 @@ def look_up(rows: DataFrame, per_segment: DataFrame, keys: Sequence[str]) -> Dat
     return rows.join(F.broadcast(per_segment.withColumnsRenamed(renamed)), matches, "left").drop(*renamed.values())
 
 
+def _measure(rows: DataFrame, slot: Column, small: int) -> tuple[int, dict[int, int]]:
+    """The number of all rows, and of those in each slot that has more than ``small``."""
+    slots = rows.groupBy(slot.alias("slot")).count()
+    total, sizes = slots.agg(F.sum("count"), F.collect_list(F.when(slots["count"] > small, F.struct("*")))).first()
+    return total or 0, dict(sizes)
+
+
 def _marks(sample: DataFrame, keys: Sequence[str], samples: int, reach: int) -> DataFrame:
     """Cut at every ``samples``-th sampled row of a group, and start lending at the ``reach``-th one before.
 

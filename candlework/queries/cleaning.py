@@ -111,7 +111,7 @@ GATED_FORWARD_FILL_SQL = f"WITH {_CLEANED} SELECT row_id, ts_code, trade_date, o
 
 def fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of cleaning's fills are allowed, and how many values each one fills or leaves."""
-    return cleaning.audit_fills(typed_raw_bars(spark, data_dir))
+    return cleaning.audit_fills(typed_raw_bars(spark, data_dir, heavy=True))
 
 
 _AUDIT_ROW = """
@@ -124,7 +124,7 @@ FILL_AUDIT_SQL = f"WITH {_CLEANED} {each(_AUDIT_ROW, (*PRICES, *VOLUMES), ' UNIO
 
 def dedupe_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed bar per symbol and date: the newest of its refetched, corrected and polled rows."""
-    bars = revisions.deduplicate(typed_raw_bars(spark, data_dir))
+    bars = revisions.deduplicate(typed_raw_bars(spark, data_dir, heavy=True))
     return bars.select(*BAR_KEY, "row_id", "n_versions", *FEED_MEASURES)
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlework.operators.bars import type_bars
 from candlework.operators.csv_files import bars_from_bodies, copied_files, infer_column_types
 from candlework.plans.export import export_bars
+from candlework.queries.inputs import typed_raw_bars
 from candlework.queries.sql_terms import FEED_COLUMNS, FILE_BARS, FILE_LINES, TYPED, day, number
 from candlework.scratch import new_folder
 from candlework.sources.tables import read_landed
@@ -61,8 +61,7 @@ FROM contents JOIN bar_files USING (file_id) WHERE len(lines) > 1 QUALIFY file_i
 
 def bars_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all raw bars, typed, as headed CSV, and read them back."""
-    typed = type_bars(read_landed(spark, data_dir, "raw_bars", heavy=True))
-    return export_bars(typed, new_folder(spark, "export"))
+    return export_bars(typed_raw_bars(spark, data_dir, heavy=True), new_folder(spark, "export"))
 
 
 BARS_CSV_EXPORT_SQL = f"WITH {TYPED} SELECT nullif(ts_code, '') AS ts_code, trade_date, {FEED_COLUMNS} FROM typed"

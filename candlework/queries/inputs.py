@@ -6,9 +6,9 @@ from candlework.operators.bars import daily_bars, series_bars, type_bars
 from candlework.sources.tables import read_landed
 
 
-def typed_raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw bars, typed but not otherwise cleaned."""
-    return type_bars(read_landed(spark, data_dir, "raw_bars"))
+def typed_raw_bars(spark: SparkSession, data_dir: str, heavy: bool = False) -> DataFrame:
+    """The raw bars, typed but not otherwise cleaned. For ``heavy``, see :func:`read_landed`."""
+    return type_bars(read_landed(spark, data_dir, "raw_bars", heavy))
 
 
 def history_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Queries that check the store of typed bars and keep it up to date."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candlework.operators import revisions
-from candlework.operators.bars import finite_measures, latest_history, newest_bars
+from candlework.operators.bars import DEFAULT_END, DEFAULT_LENGTH, finite_measures, latest_history, newest_bars
 from candlework.operators.calendar import Calendar
 from candlework.operators.completeness import carry_closes
 from candlework.operators.klines import feed_lines
@@ -36,9 +38,11 @@ newest AS (
 )"""
 
 
-def history_last_n(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's latest 1,000 trading days up to the end date."""
-    recent = latest_history(newest_bars(finite_measures(read_landed(spark, data_dir, "bar_history"))))
+def history_last_n(
+    spark: SparkSession, data_dir: str, end: date = DEFAULT_END, length: int = DEFAULT_LENGTH
+) -> DataFrame:
+    """Each symbol's latest trading days, by default 1,000, up to an end date."""
+    recent = latest_history(newest_bars(finite_measures(read_landed(spark, data_dir, "bar_history"))), end, length)
     return recent.select(*BAR_KEY, "row_id", "recency", *STORED_MEASURES)
 
 

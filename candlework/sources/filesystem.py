@@ -9,8 +9,9 @@ class Location:
     """A path on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._file_system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._jvm, self._settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._file_system = self._path.getFileSystem(self._settings)
         self.path = path
 
     def exists(self) -> bool:
@@ -34,6 +35,15 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._file_system.getContentSummary(self._path).getLength()
 
+    def row_groups(self) -> int:
+        """The number of row groups in this Parquet file."""
+        parquet = self._jvm.org.apache.parquet.hadoop
+        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(self._path, self._settings))
+        try:
+            return reader.getRowGroups().size()
+        finally:
+            reader.close()
+
     def read_text(self) -> str:
         """The text of a small file."""
         stream = self._file_system.open(self._path)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlework.schema import LANDED_TABLES
 from candlework.sources.filesystem import Location
 
-# Spark does not cut a file into smaller pieces than this.
+# Spark does not cut a file into smaller pieces than this, nor does it cut a row group.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
@@ -25,11 +25,11 @@ def table_path(folder: str, name: str) -> str:
 def read_landed(spark: SparkSession, folder: str, name: str, heavy: bool = False) -> DataFrame:
     """A landed table, with its declared schema.
 
-    ``heavy`` says that much work per row follows, as it always does for tables of bodies. A file too
-    small to occupy half of the cores is then dealt out to all of them; larger tables never are.
+    ``heavy`` says that much work per row follows, as it always does for tables of bodies. A lone file
+    that cannot be split for half of the cores is then dealt out to all of them; larger tables never are.
     """
     location = Location(spark, table_path(folder, name))
-    return _deal_if_small(spark.read.schema(LANDED_TABLES[name]).parquet(location.path), location, heavy)
+    return _deal_if_narrow(spark.read.schema(LANDED_TABLES[name]).parquet(location.path), location, heavy)
 
 
 def stream_landed(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ def stream_landed(spark: SparkSession, folder: str, name: str, files_per_batch:
     location = Location(spark, table_path(folder, name))
     # A stream must watch a folder or a pattern, so a lone file is named by a pattern of one choice.
     watched = location.path if location.is_folder() else table_path(folder, f"{{{name}}}")
-    return _deal_if_small(reader.parquet(watched), location)
+    return _deal_if_narrow(reader.parquet(watched), location)
 
 
 def read_parquet(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
@@ -61,8 +61,9 @@ def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def _deal_if_small(rows: DataFrame, location: Location, heavy: bool = False) -> DataFrame:
+def _deal_if_narrow(rows: DataFrame, location: Location, heavy: bool = False) -> DataFrame:
     if not (heavy or "body" in rows.columns) or location.is_folder():
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, rows.columns[0]) if 2 * location.size() < cores * _SMALLEST_SPLIT_BYTES else rows
+    splits = min(location.size() / _SMALLEST_SPLIT_BYTES, location.row_groups())
+    return rows.repartition(cores, rows.columns[0]) if 2 * splits < cores else rows

@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
@@ -8,6 +9,7 @@ from candlework.operators.segments import SEGMENT_ROWS_SETTING
 from candlework.session import build_session
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
+from tests.settings import configured
 
 
 @pytest.fixture(scope="session")
@@ -49,19 +51,8 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
     """Changes session settings for one test."""
-    before = {}
-
-    def apply(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(configured(spark, settings))
 
 
 @pytest.fixture

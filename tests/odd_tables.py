@@ -43,6 +43,7 @@ CSV_BODIES = [
     f"\n{CSV_HEADER}\n 07 ,2024-01-03,1,2\n,,,,\n8,bad,1,2,3,4,5,6,7,8,9,10,11,12\n{CSV_HEADER}\n",
     'volume,"Name, full",CLOSE,close,Code\n5,"say ""hi"", ok",2.5,9,"0,1"\n0,"",1e2,9,""\n-1,"open,3,4,x\n',
     f'Code,Close,Volume,Wide,Day,Blank\n-007,1,1,{"9" * 19},2024-01-02, \n1,1,1,"{LONG_CELL}",2024-02-30,\n',
+    *["Code,Close,Volume\n9,1,1", "\ufeffCode,Close,Volume\r\n\r\n9,1,1\r\n"] * 2,
 ]
 
 

@@ -1,7 +1,12 @@
 import pytest
 
 from candlework.cli import build_parser, main
+from candlework.plans.upsert import BarStore
+from candlework.queries.catalog import DEFINITIONS
+from candlework.schema import CSV_NAMES
+from candlework.sources.csv import read_typed_csv
 from tests.builders import rows_of
+from tests.comparison import assert_same_rows, run_sql
 
 
 def test_the_stages_chain_through_their_outputs(spark, sample_dir, tmp_path):
@@ -13,6 +18,26 @@ def test_the_stages_chain_through_their_outputs(spark, sample_dir, tmp_path):
     assert [rank for rank, _ in ranking] == [1, 2, 3, 4]
     assert max(n_rows for _, n_rows in ranking) <= 28
 
+    main(["export", f"{tmp_path}/cleaned", f"{tmp_path}/export"])
+    assert_same_rows(
+        read_typed_csv(spark, f"{tmp_path}/export"), spark.read.parquet(f"{tmp_path}/cleaned").select(*CSV_NAMES)
+    )
+
+
+def test_an_update_can_be_repeated(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        main(["update", odd_dir, str(tmp_path)])
+    assert_same_rows(BarStore(spark, str(tmp_path)).bars.read(), run_sql(DEFINITIONS["bars_upsert"], odd_dir))
+
+
+def test_a_backlog_of_files_is_worked_off_in_bounded_batches(spark, tmp_path):
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    for number in range(3):
+        (drop / f"{number}.csv").write_text(f"Code,Close,Volume\n{number},1,1\n")
+    main(["watch", str(drop), str(tmp_path / "job"), "--files-per-batch", "2"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/job/bars").groupBy("batch").count()) == [(0, 2), (1, 1)]
+
 
 def test_a_run_takes_its_screen_and_can_stop_early(spark, sample_dir, tmp_path):
     screen = ["--size", "3", "--sort-by", "price", "--ascending", "--board", ""]

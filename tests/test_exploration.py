@@ -37,6 +37,16 @@ def test_absent_rows_and_null_closes_are_both_missing(bars):
     assert cells == "......" + "x.xx.x" + "xxxxxx"
 
 
+def test_the_heatmap_sums_the_grid_in_bands(bars):
+    tiles = completeness.missing_heatmap(bars, Calendar.of(bars), bands=2)
+    assert rows_of(tiles) == [
+        (1, 1, day(1), day(3), 6, 2, approx(1 / 3)),
+        (1, 2, day(4), day(6), 6, 2, approx(1 / 3)),
+        (2, 1, day(1), day(3), 3, 3, 1),
+        (2, 2, day(4), day(6), 3, 3, 1),
+    ]
+
+
 def test_gaps_start_after_listing(bars):
     assert rows_of(completeness.gaps(bars, Calendar.of(bars))) == [
         ("B", day(3), day(4), 2, False),

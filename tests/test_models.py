@@ -1,7 +1,7 @@
 """The models against plain single-machine versions, and against outcomes that they have not seen."""
 
 from datetime import date
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pandas as pd
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pytest import approx
 
-from candlework.models import clusters, comovement, factor, forecasts, regimes
+from candlework.models import clusters, comovement, factor, forecasts, groups, regimes
 from candlework.queries import models
 from candlework.queries.inputs import history_days
 from candlework.queries.sql_terms import DAILY_FEATURES
@@ -129,6 +129,33 @@ def test_a_crowded_bucket_is_tiled_without_losing_a_pair(spark):
     assert rows_of(found, "code_a", "code_b") == list(combinations([f"{number:04}" for number in range(40)], 2))
 
 
+def merged_groups(pairs: list[tuple[str, str]]) -> list[tuple[str, str, int]]:
+    members = {}
+    for pair in pairs:
+        merged = set().union(*(members.get(code, {code}) for code in pair))
+        members |= dict.fromkeys(merged, merged)
+    return sorted((code, min(group), len(group)) for code, group in members.items())
+
+
+@pytest.mark.parametrize("shape", ["chain", "hub", "scattered"])
+def test_linked_groups_equal_merged_sets(spark, shape):
+    chance = np.random.default_rng(5)
+    codes = ["", "科创", *map(str, chance.permutation(100))]
+    links = {
+        "chain": pairwise(codes),
+        "hub": (("科创", code) for code in codes[2:]),
+        "scattered": (chance.choice(codes, 2, replace=False).tolist() for _ in range(60)),
+    }
+    pairs = [tuple(sorted(link)) for link in links[shape]] * 2
+    found = groups.linked_groups(spark.createDataFrame(pairs, "code_a STRING, code_b STRING"))
+    assert rows_of(found) == merged_groups(pairs)
+
+
+def test_the_stores_groups_are_those_of_its_similar_pairs(spark, large_sample_dir):
+    pairs = rows_of(models.approx_similar_symbols(spark, large_sample_dir), "code_a", "code_b")
+    assert rows_of(models.comovement_groups(spark, large_sample_dir)) == merged_groups(pairs) != []
+
+
 def test_a_constant_return_has_no_correlation(spark):
     returns = np.stack([np.ones(70), np.random.default_rng(1).normal(0, 0.02, 70)])
     assert rows_of(comovement.correlate_leaders(bars_from_returns(spark, returns))) == [("0000", "0001", 69, None)]

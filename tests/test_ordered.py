@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from candlework.functions.ordering import highest_first, lowest_first
 from candlework.operators.ordered import OrderedGroups, group_total, last_known, next_known, row_number, running_total
 from candlework.operators.ranking import top, with_rank, with_tier
+from candlework.session import task_count
 from tests.builders import rows_of
 from tests.comparison import assert_same_rows
 
@@ -91,6 +92,19 @@ def test_small_groups_are_not_cut(spark):
     assert not OrderedGroups.of(spark.range(200_000).selectExpr("id % 500 AS key", "id"), ["key"], ["id"]).is_cut
 
 
+@pytest.mark.parametrize(("hot_rows", "is_cut"), [(1000, False), (5000, True)])
+def test_a_group_within_a_cores_share_is_cut_only_once_it_is_large(spark, configure, hot_rows, is_cut):
+    configure({"spark.candlework.segmentRows": "100"})
+    rows = spark.range(6000 * task_count(spark)).selectExpr(f"greatest(id, {hot_rows}) AS key", "id")
+    assert OrderedGroups.of(rows, ["key"], ["id"]).is_cut == is_cut
+
+
+def test_a_small_bound_spares_the_measuring_and_a_large_one_does_not(spark, tiny_segments):
+    unreadable = spark.range(9).where(F.raise_error("measured").isNull())
+    assert not OrderedGroups.of(unreadable, [], ["id"], most_rows=9).is_cut
+    assert OrderedGroups.of(spark.range(900), [], ["id"], most_rows=900).is_cut
+
+
 def test_ranks_put_nulls_last_in_both_directions(spark, tiny_segments):
     rows = spark.range(900).selectExpr("id", "double(nullif(id % 7, 3)) AS score")
     for order, plain in ((highest_first, F.desc_nulls_last), (lowest_first, F.asc_nulls_last)):

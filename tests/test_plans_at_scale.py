@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from candlework.operators.prices import rebase
 from candlework.operators.relational import keep_symbols
 from candlework.queries.catalog import QUERIES
+from candlework.session import task_count
 
 # The JVM does not compile longer methods, and interpreting them is several times slower.
 JIT_METHOD_LIMIT = 8000
@@ -72,3 +73,8 @@ def test_a_hot_symbol_is_split_when_symbols_are_too_many_to_broadcast(spark, con
     result = operator(bars.withColumn("close", F.sqrt("row_id")))
     assert len(result.collect()) == 60_000
     assert "skew=true" in explained(result, capsys)
+
+
+@pytest.mark.parametrize("name", ["completeness_grid", "missing_runs"])
+def test_few_bytes_that_unfold_into_many_rows_are_shared_by_all_cores(spark, sample_dir, name):
+    assert QUERIES[name](spark, sample_dir).rdd.getNumPartitions() == task_count(spark)

@@ -1,28 +1,64 @@
-"""Every query against its SQL definition."""
+"""Every query against its SQL definition.
 
+One small query leaves most cores idle, so each class runs its queries side by side before it checks them.
+"""
+
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
+from candlework.operators.segments import SEGMENT_ROWS_SETTING
 from candlework.queries.catalog import DEFINITIONS, QUERIES
+from candlework.session import task_count
 from tests.comparison import assert_same_rows, run_sql
+from tests.settings import configured
+
+AS_IN_A_LARGE_RUN = {
+    SEGMENT_ROWS_SETTING: "1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "Asia/Shanghai",
+}
+
+
+def run_selected(request, spark, data_dir: str) -> dict[str, Future[pa.Table]]:
+    """Run the queries that the class's selected tests name. A query's error is kept for its own test."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(task_count(spark)) as pool:
+        return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+
+
+class TestOnTheSampleTables:
+    @pytest.fixture(scope="class")
+    def results(self, request, spark, sample_dir):
+        return run_selected(request, spark, sample_dir)
+
+    @pytest.mark.parametrize("name", DEFINITIONS)
+    def test_query(self, results, sample_dir, name):
+        expected = run_sql(DEFINITIONS[name], sample_dir)
+        assert expected.num_rows
+        assert_same_rows(results[name].result(), expected)
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    expected = run_sql(DEFINITIONS[name], sample_dir)
-    assert expected.num_rows
-    assert_same_rows(QUERIES[name](spark, sample_dir), expected)
+class TestOnOddRowsWithThePlansOfALargeRun:
+    @pytest.fixture(scope="class")
+    def results(self, request, spark, odd_dir):
+        with configured(spark, AS_IN_A_LARGE_RUN):
+            return run_selected(request, spark, odd_dir)
 
+    @pytest.mark.parametrize("name", DEFINITIONS)
+    def test_query(self, results, odd_dir, name):
+        assert_same_rows(results[name].result(), run_sql(DEFINITIONS[name], odd_dir))
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_odd_rows_with_the_plans_of_a_large_run(spark, odd_dir, tiny_segments, configure, name):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "Asia/Shanghai"})
-    assert_same_rows(QUERIES[name](spark, odd_dir), run_sql(DEFINITIONS[name], odd_dir))
 
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    def results(self, request, spark, empty_dir):
+        return run_selected(request, spark, empty_dir)
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in DEFINITIONS:
-        assert_same_rows(result, run_sql(DEFINITIONS[name], empty_dir))
-    else:
-        assert result.collect() == []
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query(self, results, empty_dir, name):
+        if name in DEFINITIONS:
+            assert_same_rows(results[name].result(), run_sql(DEFINITIONS[name], empty_dir))
+        else:
+            assert results[name].result().num_rows == 0

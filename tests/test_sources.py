@@ -1,3 +1,4 @@
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,8 +8,15 @@ from pyspark.sql.types import LongType, StringType
 from candlework.operators.csv_files import bars_from_bodies, infer_column_types
 from candlework.plans.export import export_bars
 from candlework.schema import CSV_NAMES, table_schema
-from candlework.scratch import materialize, shared_folder
-from candlework.sources.csv import read_bars_csv, read_csv_inferring_types, read_mixed_csv, write_bars_csv
+from candlework.scratch import materialize, materialized, shared_folder
+from candlework.sources.csv import (
+    read_bars_csv,
+    read_csv_inferring_types,
+    read_mixed_csv,
+    read_typed_csv,
+    write_bars_csv,
+)
+from candlework.sources.filesystem import Location
 from candlework.sources.keyed_table import KeyedTable
 from candlework.sources.tables import UnreadableTableError, read_landed
 from tests.builders import CSV_HEADER, bar, day, frame, raw_bar, rows_of
@@ -83,6 +91,19 @@ def test_an_export_replaces_the_last_unless_it_is_empty(spark, tmp_path):
     assert lines == {CSV_HEADER, " 01,,,0.30000000000000004" + ",1.0" * 8}
 
 
+def test_extreme_values_survive_an_export(spark, tmp_path):
+    values = [(date.min, 5e-324), (date(1582, 10, 10), -1.7976931348623157e308), (date.max, 2e23)]
+    rows = [bar(number, code, *values[number % 3]) for number, code in enumerate(["a\r\nb", "#", '"', "\\", " "])]
+    typed = frame(spark, "bar_history", [*rows, {"row_id": 9}])
+    assert_same_rows(export_bars(typed, str(tmp_path / "export")), typed.select(*CSV_NAMES))
+
+
+def test_a_damaged_export_is_not_read_as_nulls(spark, tmp_path):
+    (tmp_path / "part.csv").write_text(f"{CSV_HEADER}\nA,2024-01-02,1,one{',1' * 8}\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
+        read_typed_csv(spark, str(tmp_path)).collect()
+
+
 @pytest.mark.parametrize(("version", "winner"), [(["version"], "newer"), ([], "merged last")])
 def test_a_keyed_table_picks_by_version_or_else_by_merge(spark, tmp_path, version, winner):
     table = KeyedTable(spark, str(tmp_path), NOTES, ["key"], version)
@@ -125,6 +146,23 @@ def test_many_small_merges_never_rewrite_a_large_snapshot(spark, tmp_path):
     assert folders == {"kind=snapshot/commit=0", "kind=digest/commit=7", "kind=changes/commit=8"}
 
 
+def test_reading_after_a_small_merge_does_not_shuffle_the_table(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), NOTES, ["key"])
+    table.replace(spark.range(1000).selectExpr("string(id) AS key", "id AS version", "'old' AS note"))
+    table.merge(spark.createDataFrame([("7", 0, "new")], NOTES))
+    table.read().explain()
+    assert "Exchange hash" not in capsys.readouterr().out
+    assert rows_of(table.read().groupBy("note").count()) == [("new", 1), ("old", 999)]
+
+
+def test_a_blocks_table_is_freed_even_if_the_block_fails(spark):
+    with pytest.raises(InterruptedError), materialized(spark.range(9)) as rows:
+        files = [Location(spark, path) for path in rows.inputFiles()]
+        assert rows.count() == 9 and all(file.exists() for file in files)
+        raise InterruptedError
+    assert files and not any(file.exists() for file in files)
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(9)).inputFiles())
 
