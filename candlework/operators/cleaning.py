@@ -18,8 +18,11 @@ from candlework.operators.relational import evaluate_once, with_costly_column
 from candlework.schema import BAR_KEY, PRICES, STORED_MEASURES, VOLUMES
 from candlework.scratch import materialize
 
-CHECKED_COLUMNS = (*PRICES, *VOLUMES, "change_pct", "turnover_rate")
+FILLABLE_COLUMNS = (*PRICES, *VOLUMES)
+CHECKED_COLUMNS = (*FILLABLE_COLUMNS, "change_pct", "turnover_rate")
 CLEANED_COLUMNS = ("row_id", *BAR_KEY, *STORED_MEASURES)
+# A valid bar always has its close, so only these prices are ever carried forward.
+_CARRIED_PRICES = ("open", "high", "low")
 
 
 @dataclass(frozen=True)
@@ -53,7 +56,7 @@ def fill_gates(report: DataFrame, limits: FillLimits = DEFAULT_LIMITS) -> DataFr
 
     Each price has a gate of its own. Volume and turnover share one.
     """
-    percent = {name: F.col(f"{name}_missing_percent") for name in (*PRICES, *VOLUMES)}
+    percent = {name: F.col(f"{name}_missing_percent") for name in FILLABLE_COLUMNS}
     volumes_open = F.greatest(*(percent[name] for name in VOLUMES)) <= limits.volume_percent
     is_open = {name: percent[name] <= limits.price_percent for name in PRICES} | dict.fromkeys(VOLUMES, volumes_open)
     gates = [
@@ -80,10 +83,10 @@ def fill_volumes(bars: DataFrame, allowed: dict[str, bool]) -> DataFrame:
 def fill_prices(valid: DataFrame, allowed: dict[str, bool], n_rows: int | None = None) -> DataFrame:
     """Carry each allowed price forward through a symbol's valid bars, over any distance.
 
-    Leading nulls stay, and bars without a code form one series. A valid bar always has its close.
-    Knowing that there are at most ``n_rows`` bars can save a pass.
+    Leading nulls stay, and bars without a code form one series. Knowing that there are at most
+    ``n_rows`` bars can save a pass.
     """
-    prices = [name for name in PRICES if allowed[name] and name != "close"]
+    prices = [name for name in _CARRIED_PRICES if allowed[name]]
     if not prices:
         return valid
     series = OrderedGroups.of(valid, ["ts_code"], SERIES_ORDER, most_rows=n_rows)
@@ -126,26 +129,31 @@ def audit_fills(typed: DataFrame, limits: FillLimits = DEFAULT_LIMITS) -> DataFr
             "ts_code",
             *SERIES_ORDER,
             is_valid().alias("is_valid"),
-            *(F.when(F.isnotnull(name), True).alias(name) for name in (*PRICES, *VOLUMES)),
+            *(F.when(F.isnotnull(name), True).alias(name) for name in FILLABLE_COLUMNS),
         )
     )
+    gates = fill_gates(report_missing(presence, FILLABLE_COLUMNS), limits)
+    audit = gates.join(_count_fillable(presence.where("is_valid")), "column_name", "left")
+    return audit.withColumn("n_filled", F.when(F.col("gate_open"), F.col("n_filled"))).fillna(0, ["n_null", "n_filled"])
+
+
+def _count_fillable(valid: DataFrame) -> DataFrame:
+    """Per ``column_name`` that has nulls: ``n_null``, and ``n_filled`` if its gate were open."""
     # Wrapped in a struct, null codes join each other.
-    valid = presence.where("is_valid").withColumns({"symbol": F.struct("ts_code"), "position": F.struct(*SERIES_ORDER)})
-    firsts = [F.min(F.when(F.isnotnull(name), F.col("position"))).alias(f"first_{name}") for name in PRICES]
-    first_known = materialize(valid.groupBy("symbol").agg(*firsts))
-    can_fill = {name: F.col("position") > F.col(f"first_{name}") for name in PRICES}
-    can_fill |= dict.fromkeys(VOLUMES, F.lit(True))
+    symbol, position = F.struct("ts_code"), F.struct(*SERIES_ORDER)
+    firsts = [F.min(F.when(F.isnotnull(name), position)).alias(f"first_{name}") for name in _CARRIED_PRICES]
+    first_known = materialize(valid.groupBy("ts_code").agg(*firsts).withColumn("symbol", symbol).drop("ts_code"))
+    can_fill = {name: position > F.col(f"first_{name}") for name in _CARRIED_PRICES} | {"turnover": F.lit(True)}
     cells = [
         F.struct(F.lit(name).alias("column_name"), F.isnull(name).alias("is_null"), fillable.alias("can_fill"))
         for name, fillable in can_fill.items()
     ]
-    nulls = (
+    return (
         valid.where(F.greatest(*map(F.isnull, can_fill)))
+        .withColumn("symbol", symbol)
         .join(first_known, "symbol")
         .select(F.inline(F.array(*cells)))
         .where("is_null")
         .groupBy("column_name")
         .agg(F.count("*").alias("n_null"), F.count_if("can_fill").alias("n_filled"))
     )
-    audit = fill_gates(report_missing(presence, list(can_fill)), limits).join(nulls, "column_name", "left")
-    return audit.withColumn("n_filled", F.when(F.col("gate_open"), F.col("n_filled"))).fillna(0, ["n_null", "n_filled"])

@@ -51,7 +51,10 @@ class KeyedTable:
         return bool(self._live())
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching``, a frame of key columns."""
+        """The current rows, or only those that agree with a row of ``matching``, a frame of key columns.
+
+        The rows that agree with any one row of ``matching`` must fit in a task, as a symbol's daily bars do.
+        """
         return self._resolve(self._live(), matching)
 
     def replace(self, rows: DataFrame) -> None:
@@ -85,17 +88,19 @@ class KeyedTable:
         return commit
 
     def _resolve(self, commits: Sequence[_Commit], matching: DataFrame | None = None) -> DataFrame:
+        """Each key's winning row among the commits, which are listed newest first."""
         if not commits:
             return no_rows(self.spark, self.schema)
-        if len(commits) == 1:
-            rows = self._scan(commits, matching)
-        elif self.version or commits[-1].kind != _SNAPSHOT:
-            rows = newest_per_key(self._scan(commits, matching), self.keys, self.version or ["commit"])
-        else:
+        *later, oldest = commits
+        if later and oldest.kind == _SNAPSHOT and not self.version:
             # Spark broadcasts the changed keys while their files are small, and the snapshot is then not shuffled.
-            *changes, snapshot = commits
-            untouched = self._scan([snapshot], matching).join(self._scan(changes), list(self.keys), "left_anti")
-            rows = untouched.select(*self.schema.names).union(self._resolve(changes, matching))
+            untouched = self._scan([oldest], matching).join(self._scan(later), list(self.keys), "left_anti")
+            return untouched.select(*self.schema.names).union(self._resolve(later, matching))
+        rows = self._scan(commits, matching)
+        if later:
+            # Shuffling by the matched columns lets the reader's own windows over them do without another shuffle.
+            grouped = rows if matching is None else rows.repartition(*matching.columns)
+            rows = newest_per_key(grouped, self.keys, self.version or ["commit"])
         return rows.select(*self.schema.names)
 
     def _scan(self, commits: Sequence[_Commit], matching: DataFrame | None = None) -> DataFrame:

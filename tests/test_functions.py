@@ -65,6 +65,7 @@ def test_codes_are_padded_but_never_cut(spark):
 
 
 def test_json_is_found_inside_a_callback_and_must_be_strict(spark):
+    # The bodies, whole and broken, are made up for the test.
     valid = ['cb({"a":"}"});', '/**/ cb(\n{ "a" :\n"}" }\n);']
     invalid = ['{"a":"}"', '{"a":1} {"a":2}', '{"a":1}}', "{'a':1}", '{"a":NaN}', "no braces"]
     parsed = apply(spark, lambda body: unwrap_json(body, "a STRING"), valid + invalid)

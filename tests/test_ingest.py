@@ -1,3 +1,5 @@
+"""Listing and K-line responses. All of them, the error pages too, are made up for the tests."""
+
 from datetime import timedelta
 
 import pytest

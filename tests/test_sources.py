@@ -99,6 +99,7 @@ def test_extreme_values_survive_an_export(spark, tmp_path):
 
 
 def test_a_damaged_export_is_not_read_as_nulls(spark, tmp_path):
+    # The damaged line is made up for the test.
     (tmp_path / "part.csv").write_text(f"{CSV_HEADER}\nA,2024-01-02,1,one{',1' * 8}\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
         read_typed_csv(spark, str(tmp_path)).collect()

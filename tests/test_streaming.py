@@ -59,6 +59,7 @@ def test_shuffled_batches_and_a_restart_change_nothing(spark, odd_dir, tmp_path,
 
 def test_only_unusable_responses_are_quarantined(spark, tmp_path):
     good, empty = kline_response(1, "A", [kline(day(1), 5)]), kline_response(2, "A", [])
+    # The error page is made up for the test.
     broken = kline_response(3, "A", [], body="Bad Gateway")
     job = ResponseLoader(spark, str(tmp_path))
     job.process(frame(spark, "kline_payloads", [good, empty, broken, broken]), 0)
