@@ -1,9 +1,9 @@
 """Comparing Spark results with DuckDB's and with each other, whatever the order of their rows."""
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -26,8 +26,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     left, right = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
     assert _columns(left) == _columns(right)
     assert left.num_rows == right.num_rows
-    for got, wanted in zip(_sorted_rows(left), _sorted_rows(right), strict=True):
-        assert got == wanted or all(map(_is_close, got, wanted)), f"{got} != {wanted}"
+    left, right = _sorted(left), _sorted(right)
+    for name in left.column_names:
+        differing = np.flatnonzero(~_agree(left[name], right[name]))[:3]
+        assert not differing.size, f"{name}: {left.take(differing).to_pylist()} != {right.take(differing).to_pylist()}"
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
@@ -37,14 +39,20 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, type_name(field.type)) for field in table.schema]
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def _sorted(table: pa.Table) -> pa.Table:
     """The rows in order of their exact columns first, so that noise in doubles does not reorder them."""
     sortable = [field for field in table.schema if not pa.types.is_list(field.type)]
-    order = [(field.name, "ascending") for field in sorted(sortable, key=lambda f: pa.types.is_floating(f.type))]
-    return list(zip(*(column.to_pylist() for column in table.sort_by(order).columns), strict=True))
-
-
-def _is_close(got: object, wanted: object) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
-    return got == wanted
+    exact_first = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
+
+
+def _agree(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> np.ndarray:
+    """Row by row. Null agrees only with null, and NaN with nothing."""
+    if not pa.types.is_floating(got.type):
+        if got.equals(wanted):
+            return np.ones(len(got), bool)
+        return np.array([a == b for a, b in zip(got.to_pylist(), wanted.to_pylist(), strict=True)], bool)
+    a, b = got.to_numpy(), wanted.to_numpy()
+    with np.errstate(invalid="ignore", over="ignore"):
+        gap, allowed = np.abs(a - b), np.maximum(1e-9 * np.maximum(np.abs(a), np.abs(b)), 1e-12)
+    return (got.is_null().to_numpy() & wanted.is_null().to_numpy()) | (a == b) | (np.isfinite(gap) & (gap <= allowed))
