@@ -1,11 +1,10 @@
-"""Exact medians, histograms and density curves of any number of values.
+"""Exact medians and histograms of any number of values.
 
 Each function takes a *sample*: a frame of non-null ``value`` and ``weight``, the number of times
 that the value occurs. :func:`sample_of` makes one without a shuffle, and :func:`tally` condenses it
 for functions that read it more than once or work hard on each row.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,19 +13,11 @@ from pyspark.sql import functions as F
 from candlework.operators.ordered import OrderedGroups, group_total, running_total
 from candlework.operators.relational import no_rows, with_costly_column
 from candlework.scratch import checkpoint
-from candlework.session import task_count
 
 VOLUME_BINS = 60
 RETURN_BINS = 100
-CURVE_POINTS = 200
-
-# Beyond this many bandwidths a Gaussian kernel is exactly zero in double precision.
-_KERNEL_REACH = 39
-# Linear binning this fine errs by (z * z - 1) / (8 * 64 * 64) of a kernel's value z bandwidths out.
-_CELLS_PER_BANDWIDTH = 64
 
 _HISTOGRAM_SCHEMA = "bin INT, lower DOUBLE, upper DOUBLE, n BIGINT"
-_CURVE_SCHEMA = "point INT, value DOUBLE, density DOUBLE, scaled_count DOUBLE"
 
 
 def sample_of(rows: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -62,7 +53,7 @@ def histogram(sample: DataFrame, bins: int) -> DataFrame:
     if low is None:
         return no_rows(sample.sparkSession, _HISTOGRAM_SCHEMA)
     place = F.floor((F.col("value") - low) / ((high - low) or 1.0) * bins)
-    counts = _sum_per_slot(sample, F.least(place, F.lit(bins - 1)), F.col("weight"), bins)
+    counts = sum_per_slot(sample, F.least(place, F.lit(bins - 1)), F.col("weight"), bins)
     slot = F.col("slot")
     return counts.select(
         slot.alias("bin"),
@@ -74,75 +65,15 @@ def histogram(sample: DataFrame, bins: int) -> DataFrame:
 
 def log_histogram(sample: DataFrame, bins: int = VOLUME_BINS) -> DataFrame:
     """A :func:`histogram` of the positive values on a logarithmic scale, with edges in their own units."""
-    return histogram(_logarithms(sample), bins).withColumns({edge: F.pow(10.0, edge) for edge in ("lower", "upper")})
-
-
-def log_density(tallied: DataFrame, points: int = CURVE_POINTS, bins: int = VOLUME_BINS) -> DataFrame:
-    """The exact Gaussian kernel ``density`` of the positive values' base-10 logarithms.
-
-    It is evaluated at evenly spaced points over their range, and ``scaled_count`` scales it to overlay
-    a :func:`log_histogram` of ``bins`` bins. Under two distinct values give no rows.
-    """
-    logs = _logarithms(tallied)
-    value, weight = F.col("value"), F.col("weight")
-    n, low, high, total = logs.agg(F.sum(weight), F.min(value), F.max(value), F.sum(weight * value)).first()
-    if low == high:
-        return no_rows(tallied.sparkSession, _CURVE_SCHEMA)
-    (squares,) = logs.agg(F.sum(weight * (value - total / n) ** 2)).first()
-    return _curve(logs, n, low, high, _bandwidth(math.sqrt(squares / (n - 1)), n), points, bins)
+    return histogram(logarithms(sample), bins).withColumns({edge: F.pow(10.0, edge) for edge in ("lower", "upper")})
 
 
-def binned_log_density(rows: DataFrame, column: str, points: int = CURVE_POINTS, bins: int = VOLUME_BINS) -> DataFrame:
-    """A close estimate of a column's :func:`log_density` that shuffles only a fine grid.
-
-    Each value is shared between its two nearest grid cells (linear binning; Wand, 1994), and
-    kernels are evaluated per cell instead of per distinct value.
-    """
-    logs = _logarithms(sample_of(rows, column))
-    n, low, high, deviation = logs.agg(F.count("*"), F.min("value"), F.max("value"), F.stddev_samp("value")).first()
-    if low == high:
-        return no_rows(rows.sparkSession, _CURVE_SCHEMA)
-    bandwidth = _bandwidth(deviation, n)
-    width = bandwidth / _CELLS_PER_BANDWIDTH
-    place = (F.col("value") - low) / width
-    cells = logs.groupBy(F.floor(place).alias("cell")).agg(F.count("*").alias("n"), F.sum(place % 1).alias("upper"))
-    shares = cells.select("cell", F.posexplode(F.array(F.col("n") - F.col("upper"), "upper")).alias("side", "weight"))
-    binned = shares.select((low + (F.col("cell") + F.col("side")) * width).alias("value"), "weight")
-    return _curve(binned, n, low, high, bandwidth, points, bins)
-
-
-def _logarithms(sample: DataFrame) -> DataFrame:
+def logarithms(sample: DataFrame) -> DataFrame:
+    """The sample of the positive values' base-10 logarithms."""
     return sample.where(F.col("value") > 0).withColumn("value", F.log10("value"))
 
 
-def _bandwidth(deviation: float, n: int) -> float:
-    """Scott's rule (Multivariate Density Estimation, 1992)."""
-    return deviation * n ** (-1 / 5)
-
-
-def _curve(logs: DataFrame, n: int, low: float, high: float, bandwidth: float, points: int, bins: int) -> DataFrame:
-    def location(point: str) -> Column:
-        return low + F.col(point) * (high - low) / (points - 1)
-
-    step = (high - low) / (points - 1)
-    nearest = F.rint((F.col("value") - low) / step).cast("int")
-    reach = min(math.ceil(_KERNEL_REACH * bandwidth / step), points)
-    in_reach = F.sequence(F.greatest(nearest - reach, F.lit(0)), F.least(nearest + reach, F.lit(points - 1)))
-    # These rows are few in bytes but costly in kernels, so spread them over all cores.
-    spread = logs.repartition(task_count(logs.sparkSession), "value")
-    distance = (location("point") - F.col("value")) / bandwidth
-    kernel = F.col("weight") * F.exp(-0.5 * distance * distance)
-    sums = _sum_per_slot(spread.withColumn("point", F.explode(in_reach)), F.col("point"), kernel, points)
-    density = F.col("total") / (n * bandwidth * math.sqrt(2 * math.pi))
-    return sums.select(
-        F.col("slot").alias("point"),
-        F.pow(10.0, location("slot")).alias("value"),
-        density.alias("density"),
-        (density * n * (high - low) / bins).alias("scaled_count"),
-    )
-
-
-def _sum_per_slot(rows: DataFrame, slot: Column, amount: Column, slots: int) -> DataFrame:
+def sum_per_slot(rows: DataFrame, slot: Column, amount: Column, slots: int) -> DataFrame:
     """The ``total`` amount in each ``slot`` from 0 to ``slots - 1``, empty ones included."""
     zeros = rows.sparkSession.range(0, slots, numPartitions=1).select("id", F.lit(0))
     amounts = rows.select(slot.alias("slot"), amount.alias("amount")).union(zeros)

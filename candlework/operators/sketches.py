@@ -16,17 +16,24 @@ QUANTILE_ACCURACY = 4000
 # 2 ** 14 registers give a standard error of 0.8%.
 HLL_PRECISION = 14
 
+_ALL = "all"
+
 
 def volume_quantiles(typed: DataFrame, percents: Sequence[int] = DEFAULT_PERCENTS) -> DataFrame:
     """Volume quantiles per month and over ``all`` rows, each a real value within 0.1% of its rank."""
     # Every task sends one sketch per period, so tie the number of tasks to the cluster, not the data.
     sample = sample_of(typed, "volume", ["trade_date"]).coalesce(task_count(typed.sparkSession))
     quantiles = F.percentile_approx("value", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    is_total = F.grouping("month") == 1
     periods = (
-        sample.select(_periods("yyyy-MM"), "value")
+        sample.withColumn("month", F.trunc("trade_date", "month"))
+        .rollup("month")
+        .agg(
+            F.when(is_total, _ALL).otherwise(_label(F.col("month"), "yyyy-MM")).alias("period"),
+            F.count("*").alias("n"),
+            F.map_from_arrays(F.lit(list(percents)), quantiles).alias("quantiles"),
+        )
         .where(F.isnotnull("period"))
-        .groupBy("period")
-        .agg(F.count("*").alias("n"), F.map_from_arrays(F.lit(list(percents)), quantiles).alias("quantiles"))
     )
     rows = periods.select("period", "n", F.explode("quantiles").alias("percent", "volume"))
     return rows.select("period", "percent", "n", "volume")
@@ -42,14 +49,14 @@ def active_symbols(typed: DataFrame) -> DataFrame:
     # The sketch would skip an empty code, but not its hash.
     sketch = F.hll_sketch_agg(F.xxhash64("ts_code"), HLL_PRECISION)
     days = traded.groupBy("trade_date").agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
+    labels = [_label(F.col("trade_date"), pattern) for pattern in ("yyyy-MM-dd", "yyyy-MM", "yyyy")]
     return (
-        days.select(_periods("yyyy-MM-dd", "yyyy-MM", "yyyy"), "n_rows", "sketch")
+        days.withColumn("period", F.explode(F.array(F.lit(_ALL), *labels)))
         .groupBy("period")
         .agg(F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_symbols"))
     )
 
 
-def _periods(*patterns: str) -> Column:
-    """One row per ``period`` that a bar belongs to: ``all``, and each given start of ``yyyy-MM-dd``."""
-    day = F.col("trade_date").cast("string")
-    return F.explode(F.array(F.lit("all"), *(day.substr(1, len(pattern)) for pattern in patterns))).alias("period")
+def _label(day: Column, pattern: str) -> Column:
+    """The name of a day's period, where ``pattern`` is a start of ``yyyy-MM-dd``."""
+    return day.cast("string").substr(1, len(pattern))

@@ -15,7 +15,7 @@ from candlework.operators.cleaning import (
     rejected_rows,
     report_missing,
 )
-from candlework.plans.views import side_by_side
+from candlework.plans.parallel import side_by_side
 from candlework.scratch import checkpoint, materialized
 from candlework.sources.csv import raw_bars_from, write_csv
 from candlework.sources.tables import write_parquet

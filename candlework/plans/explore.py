@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from candlework.operators.bars import type_bars
 from candlework.operators.calendar import Calendar
 from candlework.operators.completeness import ranked_missing_grid
-from candlework.operators.distributions import exact_median, log_density, log_histogram, sample_of, tally
+from candlework.operators.density import log_density
+from candlework.operators.distributions import exact_median, log_histogram, sample_of, tally
 from candlework.operators.prices import rebase_most_dispersed
-from candlework.plans.views import side_by_side, write_views
+from candlework.plans.parallel import side_by_side, write_views
 from candlework.schema import BAR_KEY
 from candlework.scratch import materialized
 from candlework.sources.csv import raw_bars_from

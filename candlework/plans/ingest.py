@@ -12,7 +12,7 @@ from candlework.operators.bars import DEFAULT_END, DEFAULT_LENGTH, latest_histor
 from candlework.operators.klines import feed_lines, fetch_status, newest_lines, parse_lines
 from candlework.operators.relational import union_all
 from candlework.operators.responses import KLINE, LISTING, distinct_responses, is_ok, judge_responses
-from candlework.plans.views import side_by_side
+from candlework.plans.parallel import side_by_side
 from candlework.scratch import materialize, materialized
 from candlework.sources.csv import write_bars_csv
 from candlework.sources.tables import write_parquet

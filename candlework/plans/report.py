@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candlework.operators.bars import series_order
 from candlework.operators.distributions import RETURN_BINS, histogram, sample_of
 from candlework.operators.features import TREND_COLUMNS, mean_volatility, rank_by_volatility
-from candlework.plans.views import side_by_side, write_views
+from candlework.plans.parallel import side_by_side, write_views
 from candlework.sources.tables import read_parquet
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 from candlework.functions.values import finite
 from candlework.operators.bars import daily_bars, has_key, is_valid
 from candlework.operators.cleaning import rejection_reason
-from candlework.plans.views import side_by_side
+from candlework.plans.parallel import side_by_side
 from candlework.schema import BAR_KEY, STORED_BARS, STORED_MEASURES, table_schema
 from candlework.scratch import materialized
 from candlework.sources.keyed_table import KeyedTable

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlework.operators import completeness, distributions, prices, sketches
+from candlework.operators import completeness, density, distributions, prices, sketches
 from candlework.operators.calendar import Calendar
 from candlework.plans.explore import run_exploration
 from candlework.queries.inputs import typed_raw_bars
@@ -218,7 +218,7 @@ FROM (SELECT lo, hi, unnest(range(60))::INTEGER AS bin FROM extent WHERE n > 0)
 
 def volume_kde(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact density curve of logarithmic volume, scaled to overlay the histogram."""
-    curve = distributions.log_density(distributions.tally(_volumes(spark, data_dir)))
+    curve = density.log_density(distributions.tally(_volumes(spark, data_dir)))
     return curve.withColumnRenamed("value", "volume")
 
 
@@ -237,7 +237,7 @@ SELECT point, pow(10, g) AS volume, density, density * n * (hi - lo) / 60 AS sca
 
 def approx_volume_kde(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density curve of logarithmic volume, to within 0.5% of its peak."""
-    curve = distributions.binned_log_density(typed_raw_bars(spark, data_dir), "volume")
+    curve = density.binned_log_density(typed_raw_bars(spark, data_dir), "volume")
     return curve.withColumnRenamed("value", "volume").drop("scaled_count")
 
 

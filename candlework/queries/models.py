@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlework.models import clusters, comovement, factor, forecasts, garch, groups, regimes, smoothing
+from candlework.models import clusters, comovement, factor, forecasts, garch, groups, regimes, scores, smoothing
 from candlework.queries.inputs import history_days
 from candlework.queries.sql_terms import DAILY_FEATURES
 
@@ -60,11 +60,21 @@ def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.forecast_volatility(history_days(spark, data_dir))
 
 
+def volatility_forecast_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of the volatility forecast on the held-out dates, beside that of assuming no change."""
+    return scores.score_forecast(volatility_forecast(spark, data_dir))
+
+
 def large_move_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that the next bar moves by over 5%, from October 2024 on, learned from the bars before."""
     return forecasts.classify_large_moves(history_days(spark, data_dir))
 
 
+def large_move_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calibration of the large-move classifier on the held-out dates, and its area under the ROC curve."""
+    return scores.score_classifier(large_move_classifier(spark, data_dir))
+
+
 def garch_volatility_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's GARCH(1,1) parameters and the volatility that they forecast for its next bar."""
     return garch.fit_garch(history_days(spark, data_dir))

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from candlework.operators import completeness, distributions, prices, sketches
+from candlework.operators import completeness, density, distributions, prices, sketches
 from candlework.operators.calendar import Calendar
 from candlework.plans.explore import run_exploration
 from candlework.queries import explore
@@ -73,14 +73,14 @@ def test_the_volume_chart_of_a_worked_example(spark):
     sample = volumes(spark, [None, 0, 1, 20, 200, 500, 1000])
     assert rows_of(distributions.exact_median(sample)) == [(6, 110.0)]
     assert rows_of(distributions.log_histogram(sample, 3)) == [(0, 1, 10, 1), (1, 10, 100, 1), (2, 100, 1000, 3)]
-    densities = [density for _, density in rows_of(distributions.log_density(sample, points=4), "point", "density")]
+    densities = [height for _, height in rows_of(density.log_density(sample, points=4), "point", "density")]
     assert densities == approx([0.124961, 0.184618, 0.271677, 0.255738], abs=1e-6)
 
 
 def test_equal_values_fill_the_first_bin_and_have_no_curve(spark):
     sample = volumes(spark, [7, 7, 7])
     assert rows_of(distributions.histogram(sample, 2)) == [(0, 7, 7, 3), (1, 7, 7, 0)]
-    assert rows_of(distributions.log_density(sample)) == []
+    assert rows_of(density.log_density(sample)) == []
 
 
 @pytest.mark.parametrize("values", [[3], [1, 1, 2, 9], [1, 2, 2, 9], [*range(500), *[7] * 250], [-5, *range(400)]])
@@ -113,10 +113,15 @@ def test_the_binned_curve_is_within_half_a_percent_of_the_peak(spark, data_dir):
     assert (binned.density - exact.density).abs().max() <= 0.005 * exact.density.max()
 
 
-def test_the_binned_curve_holds_when_one_value_dominates(spark):
-    rows = spark.range(30_000).select(F.expr("double(CASE id WHEN 0 THEN 1 WHEN 1 THEN 1e9 ELSE 777 END) AS volume"))
-    exact = distributions.log_density(distributions.tally(distributions.sample_of(rows, "volume")))
-    binned = distributions.binned_log_density(rows, "volume")
+@pytest.mark.parametrize(
+    "volume",
+    ["CASE id WHEN 0 THEN 1 WHEN 1 THEN 1e9 ELSE 777 END", "1e7 + id * id % 100"],
+    ids=["one value dominates", "all values in one first cell"],
+)
+def test_the_binned_curve_holds_when_the_bandwidth_is_narrow(spark, volume):
+    rows = spark.range(30_000).select(F.expr(volume).cast("double").alias("volume"))
+    exact = density.log_density(distributions.tally(distributions.sample_of(rows, "volume")))
+    binned = density.binned_log_density(rows, "volume")
     wanted, got = (np.array(rows_of(curve, "point", "density"))[:, 1] for curve in (exact, binned))
     assert np.abs(got - wanted).max() <= 0.005 * wanted.max()
 

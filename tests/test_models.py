@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pytest import approx
 
-from candlework.models import clusters, comovement, factor, forecasts, groups, regimes
+from candlework.models import clusters, comovement, factor, forecasts, groups, regimes, scores
 from candlework.queries import models
 from candlework.queries.inputs import history_days
 from candlework.queries.sql_terms import DAILY_FEATURES
@@ -233,6 +233,29 @@ def test_later_bars_never_change_a_forecast(spark, sample_dir, forecast):
     assert_same_rows(after, before)
 
 
+def area_by_pairs(predictions: pd.DataFrame) -> float:
+    large, other = (predictions.probability[predictions.is_large == side].to_numpy() for side in (True, False))
+    return (np.sign(large[:, None] - other).mean() + 1) / 2
+
+
+def test_the_scores_are_those_of_the_held_out_rows(spark, data_dir):
+    rows = local(models.volatility_forecast(spark, data_dir), *KEY)
+    error, naive = ((rows[name] - rows.actual).abs().mean() for name in ("predicted", "vol_20d"))
+    expected = (len(rows), error, naive, 1 - error / naive)
+    assert models.volatility_forecast_score(spark, data_dir).first() == approx(expected)
+
+    rows = local(models.large_move_classifier(spark, data_dir), *KEY)
+    expected = (len(rows), rows.is_large.mean(), rows.probability.mean(), area_by_pairs(rows))
+    assert models.large_move_score(spark, data_dir).first() == approx(expected)
+
+
+def test_the_roc_area_counts_ties_half_and_needs_both_outcomes(spark, tiny_segments):
+    probability = "double(if(id % 3 = 0, 0.5, id / 900)) AS probability"
+    predictions = spark.range(900).selectExpr(probability, "pmod(hash(id), 900) < id AS is_large")
+    assert scores.score_classifier(predictions).first().roc_area == approx(area_by_pairs(predictions.toPandas()))
+    assert scores.score_classifier(predictions.where("is_large")).first().roc_area is None
+
+
 def test_planted_regimes_are_recovered(spark):
     chance = np.random.default_rng(3)
     turbulent = np.repeat(chance.random((40, 12)) < 0.3, 30, axis=1)

@@ -10,6 +10,7 @@ from candlework.operators.prices import rebase
 from candlework.operators.relational import keep_symbols
 from candlework.queries.catalog import QUERIES
 from candlework.session import task_count
+from tests.comparison import assert_same_rows
 
 # The JVM does not compile longer methods, and interpreting them is several times slower.
 JIT_METHOD_LIMIT = 8000
@@ -78,3 +79,15 @@ def test_a_hot_symbol_is_split_when_symbols_are_too_many_to_broadcast(spark, con
 @pytest.mark.parametrize("name", ["completeness_grid", "missing_runs"])
 def test_few_bytes_that_unfold_into_many_rows_are_shared_by_all_cores(spark, sample_dir, name):
     assert QUERIES[name](spark, sample_dir).rdd.getNumPartitions() == task_count(spark)
+
+
+@pytest.mark.parametrize("name", ["all_symbol_features", "gated_forward_fill", "universe_pages"])
+def test_lost_shuffles_and_blocks_are_recomputed_to_the_same_result(spark, odd_dir, tiny_segments, name):
+    result = QUERIES[name](spark, odd_dir)
+    before = result.toArrow()
+    # This is what Spark does on losing an executor, and a local session has only the one.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for stored in spark.sparkContext._jsc.getPersistentRDDs().values():
+        stored.unpersist(True)
+    assert_same_rows(result.toArrow(), before)

@@ -4,6 +4,7 @@ One small query leaves most cores idle, so each class runs its queries side by s
 """
 
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -14,6 +15,7 @@ from candlework.session import task_count
 from tests.comparison import assert_same_rows, run_sql
 from tests.settings import configured
 
+GUIDE = Path(__file__).parents[1] / "docs" / "queries.md"
 AS_IN_A_LARGE_RUN = {
     SEGMENT_ROWS_SETTING: "1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -23,14 +25,15 @@ AS_IN_A_LARGE_RUN = {
 
 def run_selected(request, spark, data_dir: str) -> dict[str, Future[pa.Table]]:
     """Run the queries that the class's selected tests name. A query's error is kept for its own test."""
-    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    names = {item.callspec.params["name"] for item in request.session.items if item.cls is request.cls}
     with ThreadPoolExecutor(task_count(spark)) as pool:
         return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
 
 
 class TestOnTheSampleTables:
     @pytest.fixture(scope="class")
-    def results(self, request, spark, sample_dir):
+    @classmethod
+    def results(cls, request, spark, sample_dir):
         return run_selected(request, spark, sample_dir)
 
     @pytest.mark.parametrize("name", DEFINITIONS)
@@ -42,7 +45,8 @@ class TestOnTheSampleTables:
 
 class TestOnOddRowsWithThePlansOfALargeRun:
     @pytest.fixture(scope="class")
-    def results(self, request, spark, odd_dir):
+    @classmethod
+    def results(cls, request, spark, odd_dir):
         with configured(spark, AS_IN_A_LARGE_RUN):
             return run_selected(request, spark, odd_dir)
 
@@ -53,7 +57,8 @@ class TestOnOddRowsWithThePlansOfALargeRun:
 
 class TestOnEmptyTables:
     @pytest.fixture(scope="class")
-    def results(self, request, spark, empty_dir):
+    @classmethod
+    def results(cls, request, spark, empty_dir):
         return run_selected(request, spark, empty_dir)
 
     @pytest.mark.parametrize("name", QUERIES)
@@ -62,3 +67,8 @@ class TestOnEmptyTables:
             assert_same_rows(results[name].result(), run_sql(DEFINITIONS[name], empty_dir))
         else:
             assert results[name].result().num_rows == 0
+
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_the_guide_lists_its_columns(self, results, name):
+        (entry,) = (line for line in GUIDE.read_text().splitlines() if line.startswith(f"| `{name}` |"))
+        assert entry.endswith(f"| {', '.join(results[name].result().column_names)} |")
