@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
-_DECIMAL_PATTERN = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+_DECIMAL_CHARACTERS = r"^[ +.-]*\d[-+.0123456789eE ]*\z"
 _DAY_PATTERN = r"^ *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
 
 
@@ -18,8 +18,9 @@ def finite(value: Column) -> Column:
 
 def to_number(text: Column) -> Column:
     """Text as a double if, outer spaces aside, it is a finite decimal in ASCII digits; else null."""
-    # The cast alone would also take tabs, "1.5f" and hexadecimal, and it rejects text by a costly exception.
-    return finite(F.when(text.rlike(_DECIMAL_PATTERN), text).try_cast("double"))
+    # The cast checks the grammar, but would also take tabs, "1.5f" and hexadecimal. It rejects text by
+    # a costly exception, so cells without any digit, such as "-", are kept from it as well.
+    return finite(F.when(text.rlike(_DECIMAL_CHARACTERS), text).try_cast("double"))
 
 
 def to_day(text: Column) -> Column:

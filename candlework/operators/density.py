@@ -32,7 +32,9 @@ def log_density(tallied: DataFrame, points: int = CURVE_POINTS, bins: int = VOLU
     """The exact curve of a tallied sample, with a kernel for each distinct value."""
     logs = logarithms(tallied)
     extent = _Extent.of(logs.withColumns({"low": logs.value, "high": logs.value, "variance": F.lit(0.0)}))
-    return _curve(spread_rows(logs, "value"), extent, points, bins) if extent else no_rows(tallied.sparkSession, _SCHEMA)
+    if not extent:
+        return no_rows(tallied.sparkSession, _SCHEMA)
+    return _curve(spread_rows(logs, "value"), extent, points, bins)
 
 
 def binned_log_density(rows: DataFrame, column: str, points: int = CURVE_POINTS, bins: int = VOLUME_BINS) -> DataFrame:
@@ -51,7 +53,8 @@ def binned_log_density(rows: DataFrame, column: str, points: int = CURVE_POINTS,
             F.var_pop(value).alias("variance"),
         )
     )
-    if not (extent := _Extent.of(first_cells)):
+    extent = _Extent.of(first_cells)
+    if not extent:
         return no_rows(rows.sparkSession, _SCHEMA)
     width = extent.bandwidth / _CELLS_PER_BANDWIDTH
     fine_enough = first_cells if width >= _FIRST_CELL_WIDTH else logs

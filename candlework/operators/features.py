@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from candlework.functions.indicators import Indicator, moving_average, rolling_volatility, simple_return
 from candlework.functions.ordering import highest_first
-from candlework.operators.bars import series_order
+from candlework.functions.values import relative_change
+from candlework.operators.bars import latest_history, series_order
 from candlework.operators.ordered import OrderedGroups
 from candlework.operators.ranking import top, with_rank
 from candlework.schema import BAR_KEY
@@ -17,11 +18,13 @@ DEFAULT_LEADERS = 50
 # A deviation needs two returns, which a symbol first has on its third bar.
 WARM_UP_ROWS = 2
 
+VOLATILITY_WIDTH = 20
+# Each moving average's column and number of bars.
+AVERAGES = {f"ma{width}": ("close", width) for width in (5, 20, 60, 120)} | {"vma5": ("volume", 5)}
 FEATURES = {
     "daily_return": simple_return(),
-    "vol_20d": rolling_volatility(20),
-    **{f"ma{width}": moving_average("close", width) for width in (5, 20, 60, 120)},
-    "vma5": moving_average("volume", 5),
+    "vol_20d": rolling_volatility(VOLATILITY_WIDTH),
+    **{name: moving_average(column, width) for name, (column, width) in AVERAGES.items()},
 }
 FEATURE_REACH = max(indicator.reach for indicator in FEATURES.values())
 TREND_AVERAGES = ("ma5", "ma20", "ma60")
@@ -67,6 +70,29 @@ def with_features(
     return groups.with_trailing(lambda rows, window: _add(rows, window, features)).frame()
 
 
+def latest_features(daily: DataFrame, *others: Column) -> DataFrame:
+    """Per symbol: its latest daily bar's date, close and features, and any other aggregates of the bars in reach.
+
+    Only the frames that end on that bar are added up, and not those of all the bars before it.
+    """
+
+    def last(name: str, bars: int) -> Column:
+        return F.when(F.col("recency") <= bars, F.col(name))
+
+    close_before = F.lead("close").over(Window.partitionBy("ts_code").orderBy(F.desc("trade_date")))
+    recent = latest_history(daily, end=None, length=FEATURE_REACH + 1)
+    return (
+        recent.withColumn("daily_return", relative_change(F.col("close"), close_before))
+        .groupBy("ts_code")
+        .agg(
+            *(F.max(last(name, 1)).alias(name) for name in ("trade_date", "close", "daily_return")),
+            F.stddev_samp(last("daily_return", VOLATILITY_WIDTH)).alias("vol_20d"),
+            *(F.avg(last(column, width)).alias(name) for name, (column, width) in AVERAGES.items()),
+            *others,
+        )
+    )
+
+
 def drop_warm_up(features: DataFrame) -> DataFrame:
     """Drop the rows that have no volatility yet, which are each symbol's first two."""
     return features.where(F.isnotnull("vol_20d"))

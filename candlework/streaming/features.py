@@ -4,15 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DateType, DoubleType, LongType, StringType
 
-from candlework.operators.bars import daily_bars, latest_history, newest_bars
-from candlework.operators.features import (
-    DEFAULT_LEADERS,
-    FEATURE_REACH,
-    FEATURES,
-    daily_volatility,
-    most_volatile,
-    with_daily_features,
-)
+from candlework.operators.bars import daily_bars, newest_bars
+from candlework.operators.features import DEFAULT_LEADERS, FEATURES, daily_volatility, latest_features, most_volatile
 from candlework.schema import BAR_KEY, table_schema
 from candlework.scratch import materialized
 from candlework.sources.keyed_table import KeyedTable
@@ -47,7 +40,8 @@ class LatestFeatures(StreamingJob):
         """Fold the batch's bars into their symbols' recent ones, and store those symbols' rows."""
         with materialized(daily_bars(batch).select("ts_code", *_RECENT_BAR.names)) as arrived:
             held = self.latest.read(matching=arrived.select("ts_code")).select("ts_code", F.inline("recent"))
-            self.latest.merge(_latest_rows(newest_bars(held.unionByName(arrived).repartition("ts_code"))))
+            bars = newest_bars(held.unionByName(arrived).repartition("ts_code"))
+            self.latest.merge(latest_features(bars, F.collect_list(F.struct(*_RECENT_BAR.names)).alias("recent")))
 
     def result(self) -> DataFrame:
         """One row per symbol: its latest bar's close and features."""
@@ -82,11 +76,3 @@ class VolatilityLeaders(StreamingJob):
     def _rank(self, closes: DataFrame) -> None:
         self.volatility.merge(daily_volatility(closes))
         self.leaders.replace(most_volatile(self.volatility.read(), self.count))
-
-
-def _latest_rows(daily: DataFrame) -> DataFrame:
-    recent = with_daily_features(latest_history(daily, end=None, length=FEATURE_REACH + 1))
-    return recent.groupBy("ts_code").agg(
-        *(F.min_by(name, "recency").alias(name) for name in ("trade_date", "close", *FEATURES)),
-        F.collect_list(F.struct(*_RECENT_BAR.names)).alias("recent"),
-    )
