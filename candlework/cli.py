@@ -18,13 +18,20 @@ from candlework.plans.features import run_features
 from candlework.plans.ingest import run_ingest
 from candlework.plans.refresh import FeatureStore
 from candlework.plans.report import run_report
-from candlework.plans.study import Study
+from candlework.plans.study import STAGE_NAMES, Study
 from candlework.plans.upsert import BarStore
 from candlework.queries.catalog import QUERIES
 from candlework.schema import CSV_NAMES, QUOTE_FIELDS
 from candlework.session import build_session
 from candlework.sources.csv import stream_csv_files
-from candlework.sources.tables import UnreadableTableError, read_landed, read_parquet, stream_landed, write_parquet
+from candlework.sources.tables import (
+    OccupiedPathError,
+    UnreadableTableError,
+    read_landed,
+    read_parquet,
+    stream_landed,
+    write_parquet,
+)
 from candlework.streaming.features import LatestFeatures, VolatilityLeaders
 from candlework.streaming.ingest import CsvLoader, ResponseLoader
 from candlework.streaming.monitors import DailyTotals, MissingValueMonitor
@@ -57,7 +64,7 @@ ARGUMENTS = {
     "--leaders": {"type": int, "default": DEFAULT_LEADERS, "help": "most volatile symbols to keep"},
     "--focus": {"help": "symbol whose trend to report instead of the most volatile"},
     "--resume": {"action": "store_true", "help": "skip the stages that have finished"},
-    "--stop-after": {"help": "last stage to run"},
+    "--stop-after": {"choices": STAGE_NAMES, "help": "last stage to run"},
     "--every": {"help": "keep running at an interval such as '1 minute' instead of only catching up"},
     "--files-per-batch": {"type": int, "help": "most files in one batch, which bounds the work lost to a stop"},
     "--output": {"help": "store the result as Parquet instead of showing its first rows"},
@@ -178,5 +185,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("candlework").setLevel(logging.INFO)
     try:
         args.action(build_session(args.master), args)
-    except UnreadableTableError as error:
+    except (UnreadableTableError, OccupiedPathError) as error:
         raise SystemExit(str(error)) from error

@@ -20,6 +20,8 @@ from candlework.plans.stages import Progress, Stage
 from candlework.sources.csv import no_raw_bars, raw_bars_from, read_bars_csv, write_bars_csv
 from candlework.sources.tables import read_parquet, write_parquet
 
+STAGE_NAMES = ("universe", "raw", "exploration", "cleaned", "features", "report")
+
 
 @dataclass(frozen=True)
 class Study:

@@ -70,7 +70,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 class _ScratchTable(Location):
-    """A frame stored in a new folder of its own. Such folders are all that the library ever removes."""
+    """A frame stored in a new folder that this class names and makes itself, and may therefore remove."""
 
     def __init__(self, frame: DataFrame) -> None:
         spark = frame.sparkSession

@@ -9,7 +9,7 @@ from candlework.operators.csv_files import bars_from_lines
 from candlework.operators.relational import no_rows
 from candlework.schema import CSV_NAMES, RAW_BARS, TYPED_BARS, table_schema
 from candlework.scratch import materialize
-from candlework.sources.tables import UnreadableTableError
+from candlework.sources.tables import UnreadableTableError, replacing_writer
 
 # An optional last column, which keeps the order of the versions of one day's bar.
 ROW_ID_NAME = "Row_Id"
@@ -30,7 +30,7 @@ def write_bars_csv(bars: DataFrame, path: str, with_row_id: bool = False) -> Non
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write any frame as a folder of headed CSV files, replacing earlier output."""
-    frame.write.mode("overwrite").options(**_DIALECT).csv(path)
+    replacing_writer(frame, path).options(**_DIALECT).csv(path)
 
 
 def read_bars_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:

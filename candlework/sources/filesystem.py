@@ -1,8 +1,12 @@
 """The few folder operations that DataFrames lack, on any file system that the session can reach."""
 
+import copy
+
 from pyspark.sql import SparkSession
 
 _SUCCESS_MARKER = "_SUCCESS"
+# What a finished or stopped Spark write leaves in a folder: part files, markers and checksums.
+_OUTPUT_NAMES = "{part-*,_*,.*.crc,.spark-staging-*}"
 
 
 class Location:
@@ -14,6 +18,12 @@ class Location:
         self._file_system = self._path.getFileSystem(self._settings)
         self.path = path
 
+    def child(self, name: str) -> "Location":
+        """A path below this one. Unlike a new location, it need not look its file system up again."""
+        child = copy.copy(self)
+        child._path, child.path = self._path.suffix(f"/{name}"), f"{self.path}/{name}"
+        return child
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         return self._file_system.exists(self._path)
@@ -24,7 +34,14 @@ class Location:
 
     def is_complete(self) -> bool:
         """Whether a Spark job finished writing this folder."""
-        return self._file_system.exists(self._path.suffix(f"/{_SUCCESS_MARKER}"))
+        return self.child(_SUCCESS_MARKER).exists()
+
+    def is_replaceable(self) -> bool:
+        """Whether nothing is here but, at most, the output of an earlier Spark write."""
+        if not self.exists():
+            return True
+        output = self._file_system.listStatus(self._path, self._jvm.org.apache.hadoop.fs.GlobFilter(_OUTPUT_NAMES))
+        return len(output) == len(self._file_system.listStatus(self._path))
 
     def children(self) -> list[str]:
         """The names inside this folder; none if it does not exist."""

@@ -15,6 +15,7 @@ invisible, and a frame that was read earlier stays valid. One job at a time may
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,9 +125,13 @@ class KeyedTable:
         return sorted(
             _Commit(int(name.removeprefix("commit=")), kind)
             for kind in (_SNAPSHOT, _DIGEST, _CHANGES)
-            for name in Location(self.spark, f"{self.path}/kind={kind}").children()
+            for name in self._root.child(f"kind={kind}").children()
             if name.startswith("commit=")
         )
 
     def _folder(self, commit: _Commit) -> Location:
-        return Location(self.spark, f"{self.path}/kind={commit.kind}/commit={commit.number}")
+        return self._root.child(f"kind={commit.kind}/commit={commit.number}")
+
+    @cached_property
+    def _root(self) -> Location:
+        return Location(self.spark, self.path)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from candlework.schema import LANDED_TABLES
 from candlework.sources.filesystem import Location
@@ -17,6 +17,10 @@ class UnreadableTableError(RuntimeError):
     """A job's input is missing or damaged, or lacks columns that the job needs."""
 
 
+class OccupiedPathError(RuntimeError):
+    """A job's output path holds something other than an earlier output, which writing there would destroy."""
+
+
 def table_path(folder: str, name: str) -> str:
     """Where a landed table lies in a data folder. It may be one file or a folder of files."""
     return f"{folder}/{name}.parquet"
@@ -28,7 +32,7 @@ def read_landed(spark: SparkSession, folder: str, name: str, heavy: bool = False
     ``heavy`` says that much work per row follows, as it always does for tables of bodies. A lone file
     that cannot be split for half of the cores is then dealt out to all of them; larger tables never are.
     """
-    location = Location(spark, table_path(folder, name))
+    location = _find_landed(spark, folder, name)
     return _deal_if_narrow(spark.read.schema(LANDED_TABLES[name]).parquet(location.path), location, heavy)
 
 
@@ -37,7 +41,7 @@ def stream_landed(spark: SparkSession, folder: str, name: str, files_per_batch:
     reader = spark.readStream.schema(LANDED_TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    location = Location(spark, table_path(folder, name))
+    location = _find_landed(spark, folder, name)
     # A stream must watch a folder or a pattern, so a lone file is named by a pattern of one choice.
     watched = location.path if location.is_folder() else table_path(folder, f"{{{name}}}")
     return _deal_if_narrow(reader.parquet(watched), location)
@@ -57,10 +61,24 @@ def read_parquet(spark: SparkSession, path: str, required: Sequence[str] = ()) -
 
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     """Store a frame in place of any earlier output, and return the stored table."""
-    frame.write.mode("overwrite").parquet(path)
+    replacing_writer(frame, path).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier output at ``path``. Raises :class:`OccupiedPathError` if more is there."""
+    if not Location(frame.sparkSession, path).is_replaceable():
+        raise OccupiedPathError(f"Will not replace {path}: it holds more than the output of an earlier run.")
+    return frame.write.mode("overwrite")
+
+
+def _find_landed(spark: SparkSession, folder: str, name: str) -> Location:
+    location = Location(spark, table_path(folder, name))
+    if not location.exists():
+        raise UnreadableTableError(f"There is no landed table at {location.path}.")
+    return location
+
+
 def _deal_if_narrow(rows: DataFrame, location: Location, heavy: bool = False) -> DataFrame:
     if not (heavy or "body" in rows.columns) or location.is_folder():
         return rows

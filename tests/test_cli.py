@@ -5,7 +5,7 @@ from candlework.plans.upsert import BarStore
 from candlework.queries.catalog import DEFINITIONS
 from candlework.schema import CSV_NAMES
 from candlework.sources.csv import read_typed_csv
-from tests.builders import rows_of
+from tests.builders import rows_of, series, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -59,6 +59,13 @@ def test_an_unreadable_input_ends_with_a_message(spark, tmp_path):
         main(["report", f"{tmp_path}/absent", f"{tmp_path}/report"])
 
 
+def test_a_job_does_not_write_over_the_folder_of_its_input(spark, tmp_path):
+    data = write_tables(tmp_path, bar_history=series("A", [1, 2, 4]))
+    with pytest.raises(SystemExit, match="Will not replace"):
+        main(["features", f"{data}/bar_history.parquet", data])
+    assert (tmp_path / "bar_history.parquet").exists()
+
+
 @pytest.mark.parametrize("command", ["run", "explore", "update", "stream", "watch", "query"])
 def test_commands_explain_themselves(command, capsys):
     with pytest.raises(SystemExit):

@@ -15,10 +15,11 @@ from candlework.sources.csv import (
     read_mixed_csv,
     read_typed_csv,
     write_bars_csv,
+    write_csv,
 )
 from candlework.sources.filesystem import Location
 from candlework.sources.keyed_table import KeyedTable
-from candlework.sources.tables import UnreadableTableError, read_landed
+from candlework.sources.tables import OccupiedPathError, UnreadableTableError, read_landed, stream_landed, write_parquet
 from tests.builders import CSV_HEADER, bar, day, frame, raw_bar, rows_of
 from tests.comparison import assert_same_rows
 from tests.odd_tables import CSV_BODIES
@@ -91,6 +92,25 @@ def test_an_export_replaces_the_last_unless_it_is_empty(spark, tmp_path):
     assert lines == {CSV_HEADER, " 01,,,0.30000000000000004" + ",1.0" * 8}
 
 
+@pytest.mark.parametrize("write", [write_parquet, write_csv])
+def test_only_earlier_output_is_replaced(spark, tmp_path, write):
+    (tmp_path / "table" / "_temporary").mkdir(parents=True)
+    for _ in range(2):
+        write(spark.range(3), str(tmp_path / "table"))
+    notes = tmp_path / "table" / "prices.txt"
+    notes.write_text("kept")
+    for occupied in (tmp_path, tmp_path / "table", notes):
+        with pytest.raises(OccupiedPathError, match="Will not replace"):
+            write(spark.range(3), str(occupied))
+    assert notes.read_text() == "kept"
+
+
+@pytest.mark.parametrize("read", [read_landed, stream_landed])
+def test_an_absent_table_is_not_taken_for_an_empty_one(spark, tmp_path, read):
+    with pytest.raises(UnreadableTableError, match="no landed table"):
+        read(spark, str(tmp_path), "raw_bars")
+
+
 def test_extreme_values_survive_an_export(spark, tmp_path):
     values = [(date.min, 5e-324), (date(1582, 10, 10), -1.7976931348623157e308), (date.max, 2e23)]
     rows = [bar(number, code, *values[number % 3]) for number, code in enumerate(["a\r\nb", "#", '"', "\\", " "])]

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from candlework.plans.stages import Progress, Stage
-from candlework.plans.study import Study
+from candlework.plans.study import STAGE_NAMES, Study
 from candlework.queries.study import END_TO_END_RUN_SQL
 from candlework.sources.tables import UnreadableTableError, read_landed
 from tests.builders import day, frame, raw_bar, rows_of
@@ -78,7 +78,7 @@ def test_a_study_can_be_rerun_in_place(spark, sample_dir, tmp_path):
     expected = run_sql(END_TO_END_RUN_SQL, sample_dir)
     study = Study(spark, str(tmp_path))
     for _ in range(2):
-        assert study.run(listing, klines) == STAGES
+        assert study.run(listing, klines) == STAGES == list(STAGE_NAMES)
         assert_same_rows(study.table("report/ranking").select(*expected.column_names), expected)
     assert len(study.table("features").columns) == 19
     assert study.table("ingest_status").count() == study.table("universe").count() == 200
