@@ -11,6 +11,7 @@ from candlework.operators.calendar import Calendar
 from candlework.operators.day_sets import collect_days, holds_day, pack_days, unpack_days
 from candlework.operators.ranking import tier_of, with_rank, with_tier
 from candlework.operators.relational import spread_rows, spread_symbols
+from candlework.scratch import materialize
 
 HEATMAP_BANDS = 100
 
@@ -71,13 +72,22 @@ def missing_heatmap(typed: DataFrame, calendar: Calendar, bands: int = HEATMAP_B
 
 
 def close_arrays(typed: DataFrame, calendar: Calendar) -> DataFrame:
-    """Per symbol, ``closes``: one element per trading day, its greatest close there or else null."""
-    closes = _with_code(typed).groupBy("ts_code", "trade_date").agg(F.max("close").alias("close"))
+    """Per symbol: its ``listing_order``, and ``closes``: for each trading day its greatest close, or else null.
+
+    Only the closes that exist are shuffled. The nulls, which are most of the matrix, are filled in last.
+    """
+    dated = _with_code(typed).groupBy("ts_code", _date_with_close().alias("trade_date"))
     cell = F.when(F.isnotnull("trade_date"), F.struct("trade_date", "close"))
-    symbols = closes.groupBy("ts_code").agg(F.collect_list(cell).alias("cells"))
+    symbols = materialize(
+        dated.agg(F.max("close").alias("close"))
+        .groupBy("ts_code")
+        .agg(F.min("trade_date").alias("first_valid_date"), F.collect_list(cell).alias("cells"))
+    )
+    ordered = symbols.join(with_listing_order(symbols.drop("cells")).drop("first_valid_date"), "ts_code")
     absent = F.array_except(calendar.days, "cells.trade_date").alias("trade_date")
     empty_cells = F.arrays_zip(absent, F.array().cast("array<double>").alias("close"))
-    return symbols.select("ts_code", F.sort_array(F.concat("cells", empty_cells))["close"].alias("closes"))
+    closes = F.sort_array(F.concat("cells", empty_cells))["close"]
+    return ordered.select("ts_code", "listing_order", closes.alias("closes"))
 
 
 def close_columns(typed: DataFrame, dates: Sequence[date]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from candlework.operators.relational import with_costly_column
 from candlework.scratch import checkpoint
-from candlework.session import shuffle_width, task_count
+from candlework.session import shuffle_width
 
 SEGMENT_ROWS_SETTING = "spark.candlework.segmentRows"
 DEFAULT_SEGMENT_ROWS = 25_000
@@ -21,7 +21,7 @@ MAX_SEGMENTS = 16_384
 SEGMENT, LENDS = "_segment", "_lends"
 
 # Group sizes, in segments of the least size. A small group is computed sooner than it is cut, and a large
-# one is always cut. One in between is cut if it exceeds a core's share of all rows.
+# one is always cut. One in between is cut if it exceeds a shuffle partition's share of all rows.
 _SMALL_GROUP, _LARGE_GROUP = 8, 40
 _SEGMENTS_PER_PARTITION = 4
 _SLOTS = 4 * MAX_SEGMENTS
@@ -77,9 +77,10 @@ def find_cuts(
     # Counting by hash slot keeps this pass light for any number of groups; no group exceeds its slot.
     slot = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(_SLOTS))
     total, sizes = _measure(rows, slot, small)
-    n_segments = min(_SEGMENTS_PER_PARTITION * shuffle_width(spark), MAX_SEGMENTS)
+    partitions = shuffle_width(spark)
+    n_segments = min(_SEGMENTS_PER_PARTITION * partitions, MAX_SEGMENTS)
     segment_rows = max(least_rows, samples, sum(sizes.values()) // n_segments)
-    limit = max(2 * segment_rows, min(total // task_count(spark), _LARGE_GROUP * least_rows))
+    limit = max(2 * segment_rows, min(total // partitions, _LARGE_GROUP * least_rows))
     oversized = [number for number, size in sizes.items() if size > limit]
     if not oversized:
         return None

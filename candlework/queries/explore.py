@@ -108,8 +108,7 @@ FROM grid JOIN bands USING (ts_code) GROUP BY 1, 2
 def close_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closes as a symbol-by-date matrix, with the symbols numbered in order of listing."""
     typed = typed_raw_bars(spark, data_dir)
-    order = completeness.with_listing_order(completeness.first_valid_dates(typed))
-    return order.drop("first_valid_date").join(completeness.close_arrays(typed, Calendar.of(typed)), "ts_code")
+    return completeness.close_arrays(typed, Calendar.of(typed))
 
 
 CLOSE_MATRIX_SQL = f"""

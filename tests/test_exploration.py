@@ -55,8 +55,11 @@ def test_gaps_start_after_listing(bars):
 
 
 def test_the_matrix_takes_the_greatest_close_in_both_forms(bars):
-    arrays = dict(completeness.close_arrays(bars, Calendar.of(bars)).collect())
-    assert (arrays["A"], arrays["B"]) == ([None] * 6, [None, 6.0, None, None, 0.0, None])
+    assert rows_of(completeness.close_arrays(bars, Calendar.of(bars))) == [
+        ("A", 3, [None] * 6),
+        ("B", 2, [None, 6.0, None, None, 0.0, None]),
+        ("C", 1, [1.0, 2.0, 3.0, 4.0, 5.0, 6.0]),
+    ]
     wide = completeness.close_columns(bars, [day(2), day(99)])
     assert wide.columns == ["ts_code", "2024-01-02", "2024-04-08"]
     assert rows_of(wide) == [("A", None, None), ("B", 6.0, None), ("C", 2.0, None)]

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from candlework.functions.ordering import highest_first, lowest_first
 from candlework.operators.ordered import OrderedGroups, group_total, last_known, next_known, row_number, running_total
 from candlework.operators.ranking import top, with_rank, with_tier
-from candlework.session import task_count
 from tests.builders import rows_of
 from tests.comparison import assert_same_rows
 
@@ -92,10 +91,10 @@ def test_small_groups_are_not_cut(spark):
     assert not OrderedGroups.of(spark.range(200_000).selectExpr("id % 500 AS key", "id"), ["key"], ["id"]).is_cut
 
 
-@pytest.mark.parametrize(("hot_rows", "is_cut"), [(1000, False), (5000, True)])
-def test_a_group_within_a_cores_share_is_cut_only_once_it_is_large(spark, configure, hot_rows, is_cut):
-    configure({"spark.candlework.segmentRows": "100"})
-    rows = spark.range(6000 * task_count(spark)).selectExpr(f"greatest(id, {hot_rows}) AS key", "id")
+@pytest.mark.parametrize(("hot_rows", "partitions", "is_cut"), [(1000, 8, False), (5000, 8, True), (1000, 64, True)])
+def test_a_group_is_cut_if_it_is_large_or_exceeds_a_partitions_share(spark, configure, hot_rows, partitions, is_cut):
+    configure({"spark.candlework.segmentRows": "100", "spark.sql.shuffle.partitions": str(partitions)})
+    rows = spark.range(48_000).selectExpr(f"greatest(id, {hot_rows}) AS key", "id")
     assert OrderedGroups.of(rows, ["key"], ["id"]).is_cut == is_cut
 
 
