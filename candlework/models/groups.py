@@ -1,50 +1,15 @@
-"""Groups of symbols that are linked by similar returns, directly or through others.
-
-The links are rewired in turn by large-star and small-star steps (Kiveris and others, 2014) until each group
-is a star around its least code. No step adds links or gathers a symbol's partners in one task, and the
-number of steps grows only with the logarithm of a group's size.
-"""
+"""Groups of symbols that are linked by similar returns, directly or through others."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlework.scratch import materialize, materialized
+from candlework.models.components import component_roots
+from candlework.scratch import materialize
 
 
 def linked_groups(pairs: DataFrame) -> DataFrame:
-    """Each symbol of the pairs, with its group's least code as ``group_code`` and its ``group_size``.
-
-    In each pair, ``code_a`` must sort before ``code_b``.
-    """
-    links = materialize(pairs.select(F.col("code_a").alias("lesser"), F.col("code_b").alias("greater")))
-    while not _are_stars(links):
-        links = _small_star(_large_star(links))
-    sizes = materialize(links.groupBy("lesser").agg((F.count("*") + 1).alias("group_size")))
-    members = links.join(sizes, "lesser").unionByName(sizes.withColumn("greater", F.col("lesser")))
-    return members.select(F.col("greater").alias("ts_code"), F.col("lesser").alias("group_code"), "group_size")
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move the lesser end of every link on to that symbol's own least partner."""
-    with materialized(_least_partners(links).withColumnRenamed("greater", "lesser")) as least:
-        moved = links.join(least, "lesser", "left").select(F.coalesce("least", "lesser").alias("lesser"), "greater")
-        return materialize(moved.distinct())
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link every symbol, and all its lesser partners, to the least of those."""
-    other_end = F.when(F.col("lesser") == F.col("least"), F.col("greater")).otherwise(F.col("lesser"))
-    with materialized(_least_partners(links)) as least:
-        moved = links.join(least, "greater").select(F.col("least").alias("lesser"), other_end.alias("greater"))
-        return materialize(moved.distinct())
-
-
-def _least_partners(links: DataFrame) -> DataFrame:
-    return links.groupBy("greater").agg(F.min("lesser").alias("least"))
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every symbol that has a lesser partner has no other link."""
-    ends = links.select(F.posexplode(F.array("lesser", "greater")).alias("is_greater", "ts_code"))
-    symbols = ends.groupBy("ts_code").agg(((F.max("is_greater") == 1) & (F.count("*") > 1)).alias("is_unsettled"))
-    return symbols.where("is_unsettled").isEmpty()
+    """Each symbol of the pairs, with its group's least code as ``group_code`` and its ``group_size``."""
+    links = component_roots(pairs.select("code_a", "code_b"))
+    sizes = materialize(links.groupBy("root").agg((F.count("*") + 1).alias("group_size")))
+    members = links.join(sizes, "root").unionByName(sizes.withColumn("node", F.col("root")))
+    return members.select(F.col("node").alias("ts_code"), F.col("root").alias("group_code"), "group_size")

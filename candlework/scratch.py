@@ -1,9 +1,12 @@
 """Intermediate results, kept in the shared checkpoint folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,13 +19,15 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then gets a temporary folder, which goes
+    when the process ends.
     """
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         if not is_single_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="candlework-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -46,17 +51,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     broadcasts it only while it is under the broadcast threshold, and beyond that uses a shuffle
     join whose hot keys adaptive execution can split.
     """
-    return _ScratchTable(frame).rows
+    return ScratchTable(frame).rows
 
 
 @contextmanager
 def materialized(frame: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for a table that only one block reads. Its space is freed when the block ends."""
-    table = _ScratchTable(frame)
-    try:
+    with ScratchTable(frame) as table:
         yield table.rows
-    finally:
-        table.discard()
 
 
 @contextmanager
@@ -69,18 +71,34 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-class _ScratchTable(Location):
-    """A frame stored in a new folder that this class names and makes itself, and may therefore remove."""
+class ScratchFolder(Location):
+    """A new folder that this class names and makes itself, and may therefore remove.
 
-    def __init__(self, frame: DataFrame) -> None:
-        spark = frame.sparkSession
-        super().__init__(spark, new_folder(spark, "table"))
-        # Building dictionaries takes a third of the writing time, which a short-lived table does not repay.
-        frame.write.mode("error").option("parquet.enable.dictionary", False).parquet(self.path)
+    It goes at the end of its ``with`` block, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        super().__init__(spark, new_folder(spark, label))
+        self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
-        self.rows = spark.read.schema(frame.schema).parquet(self.path)
 
     def discard(self) -> None:
-        """Remove the table now and not when the application ends."""
+        """Remove the folder now."""
         self._file_system.delete(self._path, True)
         self._file_system.cancelDeleteOnExit(self._path)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.discard()
+
+
+class ScratchTable(ScratchFolder):
+    """A frame stored as Parquet in a scratch folder, and read back as ``rows``."""
+
+    def __init__(self, frame: DataFrame) -> None:
+        super().__init__(frame.sparkSession, "table")
+        # Building dictionaries takes a third of the writing time, which a short-lived table does not repay.
+        frame.write.mode("append").option("parquet.enable.dictionary", False).parquet(self.path)
+        self.rows = frame.sparkSession.read.schema(frame.schema).parquet(self.path)
