@@ -53,14 +53,17 @@ def ppm_scores(
 
 def _find_grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, pa.Array]]:
     """Every byte with its context as one number, in which the byte is lowest and the oldest of the context highest."""
-    coded = [b" ".join(text.lower().split()) + BOUNDARY for text in texts.cast(pa.binary()).to_pylist()]
-    ends = np.cumsum([len(text) for text in coded])
-    stream = b"".join(BOUNDARY * 7 + text for text in coded)
-    eight_bytes = np.ndarray(len(stream) - 7, ">i8", stream, strides=(1,))
-    for start in range(0, ends[-1], _GRAMS_AT_ONCE):
-        stop = min(start + _GRAMS_AT_ONCE, ends[-1])
-        rows = np.repeat(np.arange(len(ends)), np.diff(ends.clip(start, stop), prepend=start))
-        yield rows, pa.array(eight_bytes[np.arange(start, stop) + 7 * rows].astype(np.int64) & _mask(order))
+    padding = BOUNDARY * 7
+    coded = [b" ".join(text.lower().split()) + BOUNDARY + padding for text in texts.cast(pa.binary()).to_pylist()]
+    eight_bytes = np.ndarray(sum(map(len, coded)), ">i8", b"".join([padding, *coded]), strides=(1,))
+    # Each text's grams are followed by those that end in padding, which are skipped.
+    ends = np.cumsum([size for text in coded for size in (len(text) - len(padding), len(padding))])
+    for start in range(0, len(eight_bytes), _GRAMS_AT_ONCE):
+        grams = eight_bytes[start : start + _GRAMS_AT_ONCE].astype(np.int64)
+        grams &= _mask(order)
+        sizes = np.diff(ends.clip(start, start + len(grams)), prepend=start)
+        is_text = np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
+        yield np.repeat(np.arange(len(texts)), sizes[::2]), pa.array(grams[is_text])
 
 
 def _gram_scores(counts: DataFrame, order: int) -> DataFrame:

@@ -40,6 +40,6 @@ def unigram_scores(documents: DataFrame, train: Column, broadcast_keys: int = BR
 
 def _find_tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
     rows, words = split_words(pc.ascii_lower(texts))
-    if len(words):
-        yield rows, words
-    yield np.arange(len(texts)), pa.repeat(_END_TOKEN, len(texts)).cast(words.type)
+    ends = pa.repeat(_END_TOKEN, len(texts)).cast(words.type)
+    in_order = np.argsort(rows := np.append(rows, np.arange(len(texts))), kind="stable")
+    yield rows[in_order], pa.concat_arrays([words, ends]).take(in_order)
