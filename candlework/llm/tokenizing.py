@@ -1,12 +1,14 @@
 """Documents as pieces of token ids that each fit into a training sequence."""
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -16,10 +18,12 @@ from candlework.llm.corpus import document_texts
 PIECE_SCHEMA = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
 # A worker remembers the ids of words until they take this much memory.
 _REMEMBERED_BYTES = 40 * 2**20
-_SLICE_BYTES = 8 * 2**20
-_ENCODE_BYTES = 2**16
-# Made-up words whose encoding shows whether white space between them matters to a tokenizer.
-_PROBE_WORDS = ["Two", "words,", "12", "été", "'s"]
+_SLICE_BYTES = 14 * 2**20
+_ENCODE_BYTES = 2**13
+_PLAIN_LETTERS = [letter for letter in map(chr, range(256)) if letter.isalpha()]
+_PLAIN_WORD = re.compile(f"([{''.join(_PLAIN_LETTERS)}]+)([.,]?)")
+# Words whose encoding shows whether a tokenizer drops white space and prepares plain words letter by letter.
+_PROBE_WORDS = ["Two", "words,", "anyCASE.", "12", "été", "'s"]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -66,7 +70,7 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, max_length:
 
 
 class _Encoder:
-    """A tokenizer that encodes each distinct word only once, provided that it drops white space anyway."""
+    """A tokenizer that encodes each distinct word only once, if a probe shows that this gives the same ids."""
 
     def __init__(self, definition: str) -> None:
         # Spark already runs one task per core.
@@ -74,14 +78,15 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._spellings = {ord(letter): self._spelling(letter) for letter in _PLAIN_LETTERS}
         self._words = pa.array(_PROBE_WORDS)
-        self._ids = self._encode_each(self._words)
+        self._ids = self._encode_new(self._words)
         spaced = self._encode_each(pa.array([space.join(_PROBE_WORDS) for space in (" ", " \t\r\n")]))
-        self._drops_space = spaced.to_pylist() == 2 * [self._ids.flatten().to_pylist()]
+        self._by_words = spaced.to_pylist() == 2 * [self._ids.flatten().to_pylist()]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's number of them."""
-        if self._drops_space:
+        if self._by_words:
             rows, words = split_words(texts)
             ids = self._encode_words(words.cast(pa.string()))
         else:
@@ -90,17 +95,47 @@ class _Encoder:
         return ids.flatten().to_numpy(), lengths
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encode_each(coded.dictionary[n_known:])])
-        if coded.dictionary.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._ids = coded.dictionary, ids
-        return ids.take(coded.indices[n_known:])
+        coded = words.dictionary_encode()
+        places = pc.index_in(self._words, value_set=coded.dictionary)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(coded.dictionary)), known)
+        new_words = coded.dictionary.take(new)
+        new_ids = self._encode_new(new_words)
+        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), new_ids])
+        if self._words.nbytes + self._ids.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
+        return ids.take(np.argsort(np.concatenate([known, new]))[coded.indices.to_numpy()])
+
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        """Plain words go straight to the model, which takes a third of the time that the whole tokenizer does."""
+        tokenize, parts = self._tokenizer.model.tokenize, [_as_lists([])]
+        marks = {mark: [token.id for token in tokenize(mark)] for mark in ".,"} | {"": []}
+        for rows in text_slices(words, _ENCODE_BYTES):
+            some = words[rows].to_pylist()
+            matches = list(map(_PLAIN_WORD.fullmatch, some))
+            others = iter(self._encode_all([word for word, plain in zip(some, matches, strict=True) if not plain]))
+            ids = [
+                [token.id for token in tokenize(plain[1].translate(self._spellings))] + marks[plain[2]]
+                if plain
+                else next(others)
+                for plain in matches
+            ]
+            parts.append(_as_lists(ids))
+        return pa.concat_arrays(parts)
+
+    def _spelling(self, letter: str) -> str:
+        """A letter as the tokenizer hands it to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(normal)) if splitter else normal
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], pa.list_(pa.uint32()))]
-        for rows in text_slices(texts, _ENCODE_BYTES):
-            encoded = self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
-            ids = [encoding.ids for encoding in encoded]
-            parts.append(lists_of(np.fromiter(chain.from_iterable(ids), np.uint32), list(map(len, ids))))
-        return pa.concat_arrays(parts)
+        parts = (self._encode_all(texts[rows].to_pylist()) for rows in text_slices(texts, _ENCODE_BYTES))
+        return pa.concat_arrays([_as_lists(ids) for ids in parts])
+
+    def _encode_all(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _as_lists(ids: list[list[int]]) -> pa.ListArray:
+    return lists_of(np.fromiter(chain.from_iterable(ids), np.uint32), list(map(len, ids)))
