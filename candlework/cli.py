@@ -66,7 +66,7 @@ ARGUMENTS = {
     "--resume": {"action": "store_true", "help": "skip the stages that have finished"},
     "--stop-after": {"choices": STAGE_NAMES, "help": "last stage to run"},
     "--every": {"help": "keep running at an interval such as '1 minute' instead of only catching up"},
-    "--files-per-batch": {"type": int, "help": "most files in one batch, which bounds the work lost to a stop"},
+    "--files-per-batch": {"type": int, "help": "most files in one batch, in place of the default bound"},
     "--output": {"help": "store the result as Parquet instead of showing its first rows"},
 }
 

@@ -7,7 +7,9 @@ CODE_WIDTH = 6
 BYTE_ORDER_MARK = "\ufeff"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+_IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_QUOTED_FIELD = f'"{_IN_QUOTES}"'
+_WELL_FORMED_FIELD = f'(?:{_QUOTED_FIELD}|[^,"]*+)'
 
 
 def unwrap_json(body: Column, fields: str) -> Column:
@@ -20,7 +22,9 @@ def unwrap_json(body: Column, fields: str) -> Column:
     json_text = F.regexp_extract(body, r"(?s)^[^{]*+(\{.*\})", 1)
     # The parser reaches the trailing marker only if all the text before it is one well-formed value.
     marked = F.concat(F.lit('{"json":'), json_text, F.lit(',"is_valid":true}'))
-    return F.from_json(marked, f"json STRUCT<{fields}>, is_valid BOOLEAN", _STRICT_JSON)
+    # Members after the object's end would pass for the wrapper's own, but are an error inside an array.
+    is_one_value = F.json_array_length(F.concat(F.lit("["), json_text, F.lit("]"))) == 1
+    return F.from_json(F.when(is_one_value, marked), f"json STRUCT<{fields}>, is_valid BOOLEAN", _STRICT_JSON)
 
 
 def pad_code(code: Column) -> Column:
@@ -48,10 +52,32 @@ def csv_fields(line: Column) -> Column:
 
     A field whose quotes do not pair up is taken as it stands, up to the next comma.
     """
+    return F.when(line.contains('"'), F.transform(written_fields(line), unquoted)).otherwise(F.split(line, ","))
+
+
+def written_fields(line: Column) -> Column:
+    """The :func:`csv_fields` with their quotes still on."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED_FIELD}|[^,]*),"))
-    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), fields).otherwise(F.split(line, ","))
+
+
+def has_odd_quotes(line: Column) -> Column:
+    """Whether a CSV line's quotes do not pair up."""
+    return line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+
+
+def leaves_quotes_open(line: Column) -> Column:
+    """Whether a line is the well-formed start of a CSV record that breaks inside a quoted field."""
+    return line.rlike(rf'^(?:{_WELL_FORMED_FIELD},)*+"{_IN_QUOTES}\z')
+
+
+def closes_quotes(line: Column) -> Column:
+    """Whether a line is the well-formed end of such a record."""
+    return line.rlike(rf'^{_IN_QUOTES}"(?:,{_WELL_FORMED_FIELD})*+\r?\z')
 
 
-def _unquote(field: Column) -> Column:
+def unquoted(field: Column) -> Column:
+    """A field's text without its quoting."""
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.rlike(rf"^{_QUOTED_FIELD}\z"), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    is_quoted = field.startswith('"') & field.rlike(rf"^{_QUOTED_FIELD}\z")
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

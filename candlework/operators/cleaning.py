@@ -15,6 +15,7 @@ from candlework.functions.values import rounded_percent, to_number
 from candlework.operators.bars import SERIES_ORDER, is_valid, valid_bars
 from candlework.operators.ordered import OrderedGroups, last_known
 from candlework.operators.relational import evaluate_once, with_costly_column
+from candlework.operators.segments import group_slot
 from candlework.schema import BAR_KEY, PRICES, STORED_MEASURES, VOLUMES
 from candlework.scratch import materialize
 
@@ -38,17 +39,33 @@ DEFAULT_LIMITS = FillLimits()
 
 def count_missing(typed: DataFrame, columns: Sequence[str] = CHECKED_COLUMNS) -> DataFrame:
     """One row: ``n_rows``, then each checked column's number of nulls."""
-    counts = [F.count_if(F.isnull(name)).alias(f"{name}_missing_count") for name in columns]
-    return typed.agg(F.count("*").alias("n_rows"), *counts)
+    return typed.agg(*_counts(columns))
+
+
+def survey_bars(typed: DataFrame) -> DataFrame:
+    """In one pass, the row of :func:`count_missing` and ``most_rows``, which no symbol's number of rows exceeds."""
+    slots = typed.groupBy(group_slot(["ts_code"]).alias("slot")).agg(*_counts(CHECKED_COLUMNS)).drop("slot")
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in slots.columns]
+    return slots.agg(*sums, F.coalesce(F.max("n_rows"), F.lit(0)).alias("most_rows"))
 
 
 def report_missing(typed: DataFrame, columns: Sequence[str] = CHECKED_COLUMNS) -> DataFrame:
     """One row: the columns' missing counts, then their percentages, which are null without rows."""
+    return report_counts(count_missing(typed, columns), columns)
+
+
+def report_counts(counts: DataFrame, columns: Sequence[str] = CHECKED_COLUMNS) -> DataFrame:
+    """The :func:`report_missing` that follows from the row of :func:`count_missing`."""
     percents = {
         f"{name}_missing_percent": rounded_percent(F.col(f"{name}_missing_count"), F.col("n_rows"))
         for name in columns
     }
-    return count_missing(typed, columns).withColumns(percents).drop("n_rows")
+    return counts.withColumns(percents).drop("n_rows")
+
+
+def _counts(columns: Sequence[str]) -> list[Column]:
+    missing = [F.count_if(F.isnull(name)).alias(f"{name}_missing_count") for name in columns]
+    return [F.count("*").alias("n_rows"), *missing]
 
 
 def fill_gates(report: DataFrame, limits: FillLimits = DEFAULT_LIMITS) -> DataFrame:
@@ -80,23 +97,23 @@ def fill_volumes(bars: DataFrame, allowed: dict[str, bool]) -> DataFrame:
     return bars.withColumns({name: F.coalesce(name, F.lit(0.0)) for name in VOLUMES if allowed[name]})
 
 
-def fill_prices(valid: DataFrame, allowed: dict[str, bool], n_rows: int | None = None) -> DataFrame:
+def fill_prices(valid: DataFrame, allowed: dict[str, bool], most_rows: int | None = None) -> DataFrame:
     """Carry each allowed price forward through a symbol's valid bars, over any distance.
 
-    Leading nulls stay, and bars without a code form one series. Knowing that there are at most
-    ``n_rows`` bars can save a pass.
+    Leading nulls stay, and bars without a code form one series. Knowing that no symbol has more than
+    ``most_rows`` bars can save a pass.
     """
     prices = [name for name in _CARRIED_PRICES if allowed[name]]
     if not prices:
         return valid
-    series = OrderedGroups.of(valid, ["ts_code"], SERIES_ORDER, most_rows=n_rows)
+    series = OrderedGroups.of(valid, ["ts_code"], SERIES_ORDER, most_rows=most_rows)
     return series.with_running(**{name: last_known(name) for name in prices}).frame()
 
 
-def clean(typed: DataFrame, allowed: dict[str, bool], n_rows: int | None = None) -> DataFrame:
+def clean(typed: DataFrame, allowed: dict[str, bool], most_rows: int | None = None) -> DataFrame:
     """The valid bars with the allowed fills applied, in the store's column order."""
     valid = valid_bars(typed).select(*CLEANED_COLUMNS)
-    return fill_prices(fill_volumes(valid, allowed), allowed, n_rows)
+    return fill_prices(fill_volumes(valid, allowed), allowed, most_rows)
 
 
 def rejection_reason(close: Column, volume: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlework.functions.text import csv_fields, empty_as_null, text_lines
+from candlework.functions.text import csv_fields, empty_as_null, text_lines, unquoted, written_fields
 from candlework.functions.values import to_day, to_number
 from candlework.operators.relational import with_costly_column
 from candlework.schema import CSV_NAMES
@@ -25,13 +25,21 @@ def bars_from_bodies(files: DataFrame, file_key: str = "file_id") -> DataFrame:
     return _bind(lines.where(F.col("line_index") > 0), file_key)
 
 
-def bars_from_lines(lines: DataFrame, file_key: str = "file_name") -> DataFrame:
-    """Like :func:`bars_from_bodies`, for files of any size that come as non-empty lines with a ``place``."""
-    headers = lines.groupBy(file_key).agg(F.min(F.struct("place", "line")).alias("header"))
-    layouts = _with_positions(headers, F.col("header.line")).select(
-        file_key, F.col("header.place").alias("header_place"), "positions"
-    )
-    return _bind(lines.join(materialize(layouts), file_key).where(F.col("place") != F.col("header_place")), file_key)
+def header_layouts(blocks: DataFrame) -> DataFrame:
+    """Replace each row's ``header`` with the ``positions`` of the bar columns in it."""
+    return _with_positions(blocks, F.col("header")).drop("header", "names")
+
+
+def bar_cells(lines: DataFrame, *kept: str) -> DataFrame:
+    """The bar columns of each ``line``, taken from its ``positions``. Only an empty field without quotes is null."""
+    split = with_costly_column(lines, "fields", written_fields(F.col("line")))
+    cells = (unquoted(empty_as_null(F.get("fields", F.get("positions", index)))) for index in range(len(CSV_NAMES)))
+    return split.select(*kept, *(cell.alias(name) for cell, name in zip(cells, CSV_NAMES, strict=True)))
+
+
+def without_empty_cells(bars: DataFrame) -> DataFrame:
+    """Raw bars in which empty texts are null."""
+    return bars.withColumns({name: empty_as_null(F.col(name)) for name in CSV_NAMES})
 
 
 def infer_column_types(files: DataFrame, file_key: str = "file_id") -> DataFrame:

@@ -74,8 +74,7 @@ def find_cuts(
     small = max(_SMALL_GROUP * least_rows, 2 * samples)
     if most_rows is not None and most_rows <= small:
         return None
-    # Counting by hash slot keeps this pass light for any number of groups; no group exceeds its slot.
-    slot = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(_SLOTS))
+    slot = group_slot(keys)
     total, sizes = _measure(rows, slot, small)
     partitions = shuffle_width(spark)
     n_segments = min(_SEGMENTS_PER_PARTITION * partitions, MAX_SEGMENTS)
@@ -90,6 +89,11 @@ def find_cuts(
     return Cuts(marks.drop("_ties"), keys, position, most_marks, most_ties > samples // 2) if most_marks else None
 
 
+def group_slot(keys: Sequence[str]) -> Column:
+    """A group's hash slot. Counting by slot is light for any number of groups, and no group exceeds its slot."""
+    return F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(_SLOTS))
+
+
 def look_up(rows: DataFrame, per_segment: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a table with at most one row per segment. Null keys match each other."""
     renamed = {key: f"_key_{key}" for key in keys}

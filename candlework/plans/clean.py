@@ -13,7 +13,9 @@ from candlework.operators.cleaning import (
     allowed_fills,
     clean,
     rejected_rows,
+    report_counts,
     report_missing,
+    survey_bars,
 )
 from candlework.plans.parallel import side_by_side
 from candlework.scratch import checkpoint, materialized
@@ -46,12 +48,22 @@ def run_cleaning(
     The fills depend on the report over all rows, so the text is typed once and then read twice.
     """
     with materialized(type_bars(raw_bars_from(spark, source).select(*CLEANED_COLUMNS))) as typed:
-        report, rows_read = side_by_side(spark, lambda: store_missing_report(typed, report_path), typed.count)
-        fills = allowed_fills(report, limits)
-        for name, is_allowed in fills.items():
-            log.info("Cleaning: fill of %s %s", name, "applied" if is_allowed else "skipped")
-        cleaned = write_parquet(clean(typed, fills, rows_read), cleaned_path)
-    result = CleaningResult(cleaned, report, fills, rows_read, cleaned.count())
+        return clean_typed(typed, cleaned_path, report_path, limits)
+
+
+def clean_typed(typed: DataFrame, cleaned_path: str, report_path: str, limits: FillLimits) -> CleaningResult:
+    """Like :func:`run_cleaning`, for bars that are typed and stored already."""
+    survey = checkpoint(survey_bars(typed))
+    report = report_counts(survey.drop("most_rows"))
+    sizes, fills = side_by_side(typed.sparkSession, survey.first, lambda: allowed_fills(report, limits))
+    for name, is_allowed in fills.items():
+        log.info("Cleaning: fill of %s %s", name, "applied" if is_allowed else "skipped")
+    _, cleaned = side_by_side(
+        typed.sparkSession,
+        lambda: write_csv(report, report_path),
+        lambda: write_parquet(clean(typed, fills, sizes.most_rows), cleaned_path),
+    )
+    result = CleaningResult(cleaned, report, fills, sizes.n_rows, cleaned.count())
     log.info("Cleaning: read %d rows, wrote %d to %s", result.rows_read, result.rows_written, cleaned_path)
     return result
 

@@ -15,6 +15,8 @@ from candlework.schema import BAR_KEY
 from candlework.scratch import materialized
 from candlework.sources.csv import raw_bars_from
 
+_COLUMNS = ("row_id", *BAR_KEY, "close", "volume")
+
 
 def run_exploration(spark: SparkSession, source: DataFrame | str, folder: str) -> dict[str, DataFrame]:
     """Store six views of raw bars, given as a frame or a CSV path, and return them by name.
@@ -23,10 +25,16 @@ def run_exploration(spark: SparkSession, source: DataFrame | str, folder: str) -
     the five symbols whose close varies most, and ``volume_histogram``, ``volume_density`` and
     ``volume_median`` make the volume chart. The text is parsed once for all of them.
     """
-    raw = raw_bars_from(spark, source).select("row_id", *BAR_KEY, "close", "volume")
+    raw = raw_bars_from(spark, source).select(*_COLUMNS)
     with materialized(type_bars(raw)) as typed:
-        steps = [partial(chart, typed, folder) for chart in (_completeness_chart, _price_chart, _volume_chart)]
-        return {name: view for views in side_by_side(spark, *steps) for name, view in views.items()}
+        return explore_typed(typed, folder)
+
+
+def explore_typed(typed: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Like :func:`run_exploration`, for bars that are typed and stored already."""
+    charts = (_completeness_chart, _price_chart, _volume_chart)
+    steps = [partial(chart, typed.select(*_COLUMNS), folder) for chart in charts]
+    return {name: view for views in side_by_side(typed.sparkSession, *steps) for name, view in views.items()}
 
 
 def _completeness_chart(typed: DataFrame, folder: str) -> dict[str, DataFrame]:

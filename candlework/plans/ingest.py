@@ -53,7 +53,7 @@ def run_ingest(
             if not lines.isEmpty():
                 write_bars_csv(parse_lines(latest_history(newest_lines(lines), end, length)), bars_path)
 
-        status = fetch_status(wanted, payloads, lines, length)
+        status = fetch_status(wanted, payloads.join(wanted, "ts_code", "left_semi"), lines, length)
         _, result = side_by_side(spark, store_bars, lambda: _store_status(status, status_path))
     log.info("Ingest: %d symbols done, %d failed or empty; see %s", result.n_done, result.n_failed, status_path)
     return result

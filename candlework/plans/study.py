@@ -1,22 +1,25 @@
 """The whole study under one output folder: universe, ingest, exploration, cleaning, features and report."""
 
+from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlework.operators.bars import DEFAULT_END, DEFAULT_LENGTH
+from candlework.operators.bars import DEFAULT_END, DEFAULT_LENGTH, type_bars
 from candlework.operators.cleaning import DEFAULT_LIMITS, FillLimits
 from candlework.operators.features import DEFAULT_LEADERS
 from candlework.operators.listing import DEFAULT_SCREEN, DEFAULT_UNIVERSE_SIZE, Screen, select_universe
 from candlework.operators.relational import count_rows
-from candlework.plans.clean import run_cleaning
-from candlework.plans.explore import run_exploration
+from candlework.plans.clean import clean_typed
+from candlework.plans.explore import explore_typed
 from candlework.plans.features import run_features
 from candlework.plans.ingest import run_ingest
 from candlework.plans.report import run_report
 from candlework.plans.stages import Progress, Stage
+from candlework.scratch import materialized
 from candlework.sources.csv import no_raw_bars, raw_bars_from, read_bars_csv, write_bars_csv
 from candlework.sources.tables import read_parquet, write_parquet
 
@@ -44,24 +47,30 @@ class Study:
 
         Earlier outputs are replaced, unless ``resume`` is set and they are finished and up to date.
         """
+        scratch = ExitStack()
+        typed = self._typed_once(scratch)
         stages = [
             Stage("universe", partial(self._choose_universe, listing), (self.universe_size, self.screen)),
             Stage("raw", partial(self._ingest, klines), (self.end, self.length)),
-            Stage("exploration", self._explore),
-            Stage("cleaned", self._clean, self.limits),
+            Stage("exploration", partial(self._explore, typed)),
+            Stage("cleaned", partial(self._clean, typed), self.limits),
             Stage("features", self._build_features, self.leaders),
             Stage("report", self._report, self.focus),
         ]
-        return self._progress.run(stages, resume, stop_after)
+        with scratch:
+            return self._progress.run(stages, resume, stop_after)
 
     def build_tables(self, source: DataFrame | str, resume: bool = False, stop_after: str | None = None) -> list[str]:
         """Build only the raw, cleaned and feature tables, from raw bars given as a frame or a CSV path."""
+        scratch = ExitStack()
+        typed = self._typed_once(scratch)
         stages = [
             Stage("raw", partial(self._store_raw, source)),
-            Stage("cleaned", self._clean, self.limits),
+            Stage("cleaned", partial(self._clean, typed), self.limits),
             Stage("features", self._build_features, self.leaders),
         ]
-        return self._progress.run(stages, resume, stop_after)
+        with scratch:
+            return self._progress.run(stages, resume, stop_after)
 
     def path(self, output: str) -> str:
         """Where an output lies, such as ``cleaned`` or ``report/ranking``."""
@@ -75,7 +84,7 @@ class Study:
         """The stored raw bars. If the last ingest found none, an older CSV is not mistaken for them."""
         if "raw" not in self._progress.outputs_of("raw"):
             return no_raw_bars(self.spark)
-        return read_bars_csv(self.spark, self.path("raw"), multiline=True)
+        return read_bars_csv(self.spark, self.path("raw"))
 
     def row_counts(self) -> DataFrame:
         """The ``n_rows`` of the stored raw, cleaned and feature tables."""
@@ -98,12 +107,16 @@ class Study:
         write_bars_csv(raw_bars_from(self.spark, source), self.path("raw"), with_row_id=True)
         return ["raw"]
 
-    def _explore(self) -> list[str]:
-        views = run_exploration(self.spark, self.raw_bars(), self.path("exploration"))
+    def _typed_once(self, scratch: ExitStack) -> Callable[[], DataFrame]:
+        """The typed raw bars, which the first stage to ask for them stores for the others."""
+        return cache(lambda: scratch.enter_context(materialized(type_bars(self.raw_bars()))))
+
+    def _explore(self, typed: Callable[[], DataFrame]) -> list[str]:
+        views = explore_typed(typed(), self.path("exploration"))
         return [f"exploration/{name}" for name in views]
 
-    def _clean(self) -> list[str]:
-        run_cleaning(self.spark, self.raw_bars(), self.path("cleaned"), self.path("missing_report"), self.limits)
+    def _clean(self, typed: Callable[[], DataFrame]) -> list[str]:
+        clean_typed(typed(), self.path("cleaned"), self.path("missing_report"), self.limits)
         return ["cleaned", "missing_report"]
 
     def _build_features(self) -> list[str]:

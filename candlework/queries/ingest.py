@@ -19,7 +19,7 @@ from candlework.queries.sql_terms import END, ENTRIES, FEED_COLUMNS, LINES, NEWE
 from candlework.schema import TYPED_BARS
 from candlework.scratch import new_folder
 from candlework.sources.csv import read_typed_csv
-from candlework.sources.tables import read_landed
+from candlework.sources.tables import read_landed, read_landed_once
 
 
 def ingest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ WHERE http_status < 400 AND code IS NOT NULL AND json_type(doc, '$.data.klines')
 
 def kline_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every usable K-line response, with numeric measures, traceable to its response."""
-    klines = distinct_responses(read_landed(spark, data_dir, "kline_payloads"))
+    klines = read_landed_once(spark, data_dir, "kline_payloads", "response_id")
     return parse_lines(response_lines(judge_responses(klines, KLINE))).drop("requested_code")
 
 

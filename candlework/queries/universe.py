@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlework.operators import listing
-from candlework.operators.responses import distinct_responses
 from candlework.queries.sql_terms import ENTRIES, each
 from candlework.schema import QUOTE_FIELDS
-from candlework.sources.tables import read_landed
+from candlework.sources.tables import read_landed, read_landed_once
 
 
 def listing_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every usable listing page as a typed quote."""
-    pages = distinct_responses(read_landed(spark, data_dir, "listing_payloads"))
+    pages = read_landed_once(spark, data_dir, "listing_payloads", "response_id")
     return listing.listing_entries(pages).drop("fetched_at")
 
 

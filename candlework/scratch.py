@@ -11,7 +11,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from candlework.session import is_single_machine
-from candlework.sources.filesystem import Location
+from candlework.sources.filesystem import MadeFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -71,27 +71,19 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-class ScratchFolder(Location):
-    """A new folder that this class names and makes itself, and may therefore remove.
-
-    It goes at the end of its ``with`` block, or else when the application ends.
-    """
+class ScratchFolder(MadeFolder):
+    """A new folder inside the shared one. It goes at the end of its ``with`` block, or else of the application."""
 
     def __init__(self, spark: SparkSession, label: str) -> None:
         super().__init__(spark, new_folder(spark, label))
-        self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
 
-    def discard(self) -> None:
-        """Remove the folder now."""
-        self._file_system.delete(self._path, True)
-        self._file_system.cancelDeleteOnExit(self._path)
-
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
         self.discard()
+        self._file_system.cancelDeleteOnExit(self._path)
 
 
 class ScratchTable(ScratchFolder):

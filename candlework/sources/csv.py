@@ -1,16 +1,20 @@
 """Bars and reports as headed UTF-8 CSV."""
 
-from pyspark.errors import AnalysisException
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlework.functions.text import BYTE_ORDER_MARK
-from candlework.operators.csv_files import bars_from_lines
+from candlework.functions.text import csv_fields, written_fields
+from candlework.operators.csv_files import bar_cells, header_layouts, without_empty_cells
 from candlework.operators.relational import no_rows
 from candlework.schema import CSV_NAMES, RAW_BARS, TYPED_BARS, table_schema
-from candlework.scratch import materialize
-from candlework.sources.tables import UnreadableTableError, replacing_writer
+from candlework.sources.csv_records import read_records
+from candlework.sources.tables import UnreadableTableError, bounded_stream, replacing_writer
 
+# About 100 MB of bars, so that readers that cannot split a file still share the work.
+ROWS_PER_FILE = 1_000_000
+WATCHED_FILES_PER_BATCH = 1000
 # An optional last column, which keeps the order of the versions of one day's bar.
 ROW_ID_NAME = "Row_Id"
 
@@ -30,30 +34,40 @@ def write_bars_csv(bars: DataFrame, path: str, with_row_id: bool = False) -> Non
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write any frame as a folder of headed CSV files, replacing earlier output."""
-    replacing_writer(frame, path).options(**_DIALECT).csv(path)
+    replacing_writer(frame, path).options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+
+
+@dataclass(frozen=True)
+class CsvScan:
+    """Raw ``bars`` with their ``file_name`` and ``line``, the files that broke off, and whether any is of bars."""
 
+    bars: DataFrame
+    damaged_files: list[str]
+    has_bar_columns: bool
 
-def read_bars_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Raw bars from one CSV file of any size, or from a folder of files that share one header.
 
-    Columns are found by name, in any order and case, and a byte-order mark is ignored. Cells stay
-    text. ``row_id`` is the file's Row_Id, or else a number that rises from line to line. For files
-    whose headers differ, which this reader refuses, see :func:`read_mixed_csv`.
+def scan_bars_csv(spark: SparkSession, *paths: str) -> CsvScan:
+    """Read CSV files of any size, or folders of them. No malformed line or damaged file stops the read.
 
-    ``multiline`` allows line breaks inside quotes; a file is then read by a single task.
+    Columns are found by each file's own header, in any order and case, and of repeated names the first counts. A
+    byte-order mark is ignored, and quoted fields may hold line breaks. Cells stay text. ``row_id`` is the file's
+    Row_Id, or else rises from line to line through the files in the order of their paths.
     """
-    try:
-        cells = spark.read.options(**_READING).csv(path, multiLine=multiline, lineSep="\n" if multiline else None)
-    except AnalysisException as error:
-        raise UnreadableTableError(f"Cannot read bars as CSV at {path}.") from error
-    found = {title.removeprefix(BYTE_ORDER_MARK).lower(): cells[index] for index, title in enumerate(cells.columns)}
-    if not any(title.lower() in found for title in CSV_NAMES.values()):
+    records = read_records(spark, paths)
+    id_position = F.array_position(csv_fields(F.lower("header")), ROW_ID_NAME.lower()).cast("int") - 1
+    layouts = header_layouts(records.blocks.withColumn("id_position", id_position))
+    lines = records.rows.join(layouts, "block").where(F.col("row_id") > F.col("header_id"))
+    stated_id = F.when(F.col("id_position") >= 0, F.get(written_fields(F.col("line")), "id_position").try_cast("long"))
+    bars = bar_cells(lines.withColumn("row_id", F.coalesce(stated_id, "row_id")), "file_name", "line", "row_id")
+    return CsvScan(bars, records.damaged_files, not layouts.where(F.array_max("positions") >= 0).isEmpty())
+
+
+def read_bars_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The raw bars of :func:`scan_bars_csv`. It is an error if no file has any of their columns."""
+    scan = scan_bars_csv(spark, path)
+    if not scan.has_bar_columns:
         raise UnreadableTableError(f"The CSV at {path} has none of the columns {', '.join(CSV_NAMES.values())}.")
-    row_id = found.get(ROW_ID_NAME.lower(), F.monotonically_increasing_id()).try_cast("long")
-    absent = F.lit(None).cast("string")
-    return cells.select(
-        row_id.alias("row_id"), *(found.get(title.lower(), absent).alias(name) for name, title in CSV_NAMES.items())
-    )
+    return scan.bars.drop("file_name", "line")
 
 
 def read_typed_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -74,14 +88,8 @@ def no_raw_bars(spark: SparkSession) -> DataFrame:
 
 
 def read_mixed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Raw bars, with their ``file_name``, from a folder of CSV files that each have their own header."""
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line")).alias("place"),
-        F.col("value").alias("line"),
-    )
-    # Storing the lines fixes their places for the two passes that follow.
-    return bars_from_lines(materialize(lines.where(F.col("line") != ""))).drop("line")
+    """The cells of :func:`scan_bars_csv` with their ``file_name``. Empty ones are null, quoted or not."""
+    return without_empty_cells(scan_bars_csv(spark, path).bars).drop("line", "row_id")
 
 
 def read_csv_inferring_types(spark: SparkSession, path: str) -> DataFrame:
@@ -90,8 +98,7 @@ def read_csv_inferring_types(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_csv_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Watch a folder: one row of ``file_id``, ``file_name`` and whole ``body`` per file that is dropped in."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
-    name = F.col("_metadata.file_path")
-    files = reader.text(folder, wholetext=True)
-    return files.select(F.xxhash64(name).alias("file_id"), name.alias("file_name"), F.col("value").alias("body"))
+    """Watch a folder: one row with the ``file_name`` of each file that is dropped in. No file is opened."""
+    reader = bounded_stream(spark, files_per_batch or WATCHED_FILES_PER_BATCH).format("binaryFile")
+    files = reader.schema("path STRING, modificationTime TIMESTAMP, length LONG, content BINARY").load(folder)
+    return files.select(F.col("_metadata.file_path").alias("file_name"))

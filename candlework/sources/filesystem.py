@@ -1,6 +1,8 @@
 """The few folder operations that DataFrames lack, on any file system that the session can reach."""
 
 import copy
+import re
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -52,15 +54,6 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._file_system.getContentSummary(self._path).getLength()
 
-    def row_groups(self) -> int:
-        """The number of row groups in this Parquet file."""
-        parquet = self._jvm.org.apache.parquet.hadoop
-        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(self._path, self._settings))
-        try:
-            return reader.getRowGroups().size()
-        finally:
-            reader.close()
-
     def read_text(self) -> str:
         """The text of a small file."""
         stream = self._file_system.open(self._path)
@@ -76,3 +69,22 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
+
+
+class MadeFolder(Location):
+    """A folder that this object has made itself, and may therefore remove."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(path)
+        self._file_system.mkdirs(self._path)
+
+    def discard(self, name: str | None = None) -> None:
+        """Remove the folder, or only one entry of it."""
+        self._file_system.delete(self.child(name)._path if name else self._path, True)
+
+
+def literal_path(uri: str) -> str:
+    """A file's URI, as Spark reports it, in the form in which a reader takes it for that file and no pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))

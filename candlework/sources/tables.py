@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from candlework.schema import LANDED_TABLES
+from candlework.scratch import materialize
 from candlework.sources.filesystem import Location
 
-# Spark does not cut a file into smaller pieces than this, nor does it cut a row group.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
+BATCH_BYTES_SETTING = "spark.candlework.batchBytes"
+DEFAULT_BATCH_BYTES = 8 * 2**30
 
 
 class UnreadableTableError(RuntimeError):
@@ -26,25 +29,38 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_landed(spark: SparkSession, folder: str, name: str, heavy: bool = False) -> DataFrame:
-    """A landed table, with its declared schema.
+def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A landed table, with its declared schema."""
+    return spark.read.schema(LANDED_TABLES[name]).parquet(_find_landed(spark, folder, name).path)
 
-    ``heavy`` says that much work per row follows, as it always does for tables of bodies. A lone file
-    that cannot be split for half of the cores is then dealt out to all of them; larger tables never are.
+
+def read_landed_once(spark: SparkSession, folder: str, name: str, key: str) -> DataFrame:
+    """A landed table without the second deliveries of a ``key``, which are found from that column alone.
+
+    The other columns are not shuffled for as long as Spark finds the repeats few enough to broadcast.
     """
-    location = _find_landed(spark, folder, name)
-    return _deal_if_narrow(spark.read.schema(LANDED_TABLES[name]).parquet(location.path), location, heavy)
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    rows = read_landed(spark, folder, name).withColumn("_place", place)
+    firsts = rows.groupBy(key).agg(F.min("_place").alias("_first"), F.count("*").alias("_count"))
+    marked = rows.join(materialize(firsts.where(F.col("_count") > 1)), key, "left")
+    return marked.where(F.coalesce("_first", "_place") == F.col("_place")).select(*LANDED_TABLES[name].names)
 
 
 def stream_landed(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A landed table as a stream of its files, with its declared schema."""
-    reader = spark.readStream.schema(LANDED_TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     location = _find_landed(spark, folder, name)
     # A stream must watch a folder or a pattern, so a lone file is named by a pattern of one choice.
     watched = location.path if location.is_folder() else table_path(folder, f"{{{name}}}")
-    return _deal_if_narrow(reader.parquet(watched), location)
+    return bounded_stream(spark, files_per_batch).schema(LANDED_TABLES[name]).parquet(watched)
+
+
+def bounded_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of files of any age, in batches of ``files_per_batch`` or else of the session's setting in bytes."""
+    # By default a file source skips files that are a week older than the newest.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
 
 
 def read_parquet(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
@@ -77,11 +93,3 @@ def _find_landed(spark: SparkSession, folder: str, name: str) -> Location:
     if not location.exists():
         raise UnreadableTableError(f"There is no landed table at {location.path}.")
     return location
-
-
-def _deal_if_narrow(rows: DataFrame, location: Location, heavy: bool = False) -> DataFrame:
-    if not (heavy or "body" in rows.columns) or location.is_folder():
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = min(location.size() / _SMALLEST_SPLIT_BYTES, location.row_groups())
-    return rows.repartition(cores, rows.columns[0]) if 2 * splits < cores else rows

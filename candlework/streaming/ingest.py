@@ -6,13 +6,14 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, Strin
 
 from candlework.operators.bars import is_valid, type_bars
 from candlework.operators.cleaning import rejection_reason
-from candlework.operators.csv_files import bars_from_bodies
+from candlework.operators.csv_files import bars_from_bodies, without_empty_cells
 from candlework.operators.klines import LINE_VERSION, dated_lines, newest_lines, parse_lines
 from candlework.operators.relational import no_rows
 from candlework.operators.responses import KLINE, distinct_responses, is_usable, judge_responses
 from candlework.schema import BAR_KEY, FEED_MEASURES, KLINE_PAYLOADS, STORED_MEASURES, table_schema
 from candlework.scratch import cached
-from candlework.sources.filesystem import Location
+from candlework.sources.csv import scan_bars_csv
+from candlework.sources.filesystem import Location, literal_path
 from candlework.sources.keyed_table import KeyedTable
 from candlework.sources.tables import write_parquet
 from candlework.streaming.job import StreamingJob
@@ -56,13 +57,14 @@ class ResponseLoader(StreamingJob):
 class CsvLoader(StreamingJob):
     """Appends the valid, typed rows of a stream of CSV files to the Parquet table ``bars``.
 
-    The other data lines go to ``quarantine`` with their reason. Each batch has a partition of its
-    own in both, which a repeated batch replaces, so every line is stored exactly once.
+    A file comes as a ``file_id`` and ``body``, or as a ``file_name`` to read. The other data lines go to
+    ``quarantine`` with their reason. Each batch has a partition of its own in both, which a repeated batch
+    replaces, so every line is stored exactly once.
     """
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Split the batch's files into lines, and store each line in one of the two tables."""
-        typed = type_bars(bars_from_bodies(batch))
+        typed = type_bars(bars_from_bodies(batch) if "body" in batch.columns else _read_named(batch))
         reason = rejection_reason(F.col("close"), F.col("volume")).alias("reason")
         with cached(typed.withColumn("line", F.when(~is_valid(), F.col("line")))) as lines:
             valid = lines.where(is_valid()).select(*_FILE_BARS.names)
@@ -76,3 +78,9 @@ class CsvLoader(StreamingJob):
         if not table.exists():
             return no_rows(self.spark, _FILE_BARS)
         return self.spark.read.schema(_FILE_BARS).parquet(table.path).select(*_FILE_BARS.names)
+
+
+def _read_named(files: DataFrame) -> DataFrame:
+    """The raw bars of a batch's files, whose number the stream bounds."""
+    scan = scan_bars_csv(files.sparkSession, *(literal_path(file.file_name) for file in files.collect()))
+    return without_empty_cells(scan.bars).withColumn("file_id", F.xxhash64("file_name"))

@@ -6,10 +6,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from candlework.operators.segments import SEGMENT_ROWS_SETTING
-from candlework.session import build_session
+from candlework.session import build_session, configured
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
-from tests.settings import configured
 
 
 @pytest.fixture(scope="session")

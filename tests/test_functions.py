@@ -68,6 +68,7 @@ def test_json_is_found_inside_a_callback_and_must_be_strict(spark):
     # The bodies, whole and broken, are made up for the test.
     valid = ['cb({"a":"}"});', '/**/ cb(\n{ "a" :\n"}" }\n);']
     invalid = ['{"a":"}"', '{"a":1} {"a":2}', '{"a":1}}', "{'a':1}", '{"a":NaN}', "no braces"]
+    invalid += ['{"a":1},"k":{"a":2}', '{"a":1}],"k":[{"a":2}', '{"a":1},"is_valid":true}']
     parsed = apply(spark, lambda body: unwrap_json(body, "a STRING"), valid + invalid)
     assert [result.json.a for result in parsed[:2]] == ["}", "}"]
     assert [result.is_valid for result in parsed] == [True] * len(valid) + [None] * len(invalid)

@@ -11,9 +11,8 @@ import pytest
 
 from candlework.operators.segments import SEGMENT_ROWS_SETTING
 from candlework.queries.catalog import DEFINITIONS, QUERIES
-from candlework.session import task_count
+from candlework.session import configured, task_count
 from tests.comparison import assert_same_rows, run_sql
-from tests.settings import configured
 
 GUIDE = Path(__file__).parents[1] / "docs" / "queries.md"
 AS_IN_A_LARGE_RUN = {

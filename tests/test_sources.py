@@ -1,13 +1,11 @@
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql.types import LongType, StringType
 
 from candlework.operators.csv_files import bars_from_bodies, infer_column_types
 from candlework.plans.export import export_bars
-from candlework.schema import CSV_NAMES, table_schema
+from candlework.schema import CSV_NAMES
 from candlework.scratch import materialize, materialized, shared_folder
 from candlework.sources.csv import (
     read_bars_csv,
@@ -18,14 +16,11 @@ from candlework.sources.csv import (
     write_csv,
 )
 from candlework.sources.filesystem import Location
-from candlework.sources.keyed_table import KeyedTable
 from candlework.sources.tables import OccupiedPathError, UnreadableTableError, read_landed, stream_landed, write_parquet
 from tests.builders import CSV_HEADER, bar, day, frame, raw_bar, rows_of
 from tests.comparison import assert_same_rows
 from tests.odd_tables import CSV_BODIES
 
-NOTES = table_schema(key=StringType(), version=LongType(), note=StringType())
-
 
 @pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
 @pytest.mark.parametrize("newline", ["\n", "\r\n"])
@@ -34,12 +29,11 @@ def test_csv_columns_are_read_by_name_as_text(spark, tmp_path, encoding, newline
     assert rows_of(read_bars_csv(spark, str(tmp_path)), "ts_code", "close", "open") == [("000001", " 7 ", None)]
 
 
-def test_files_with_different_headers_are_refused_and_not_misread(spark, tmp_path):
+def test_files_with_different_headers_are_each_read_by_their_own(spark, tmp_path):
     (tmp_path / "one.csv").write_text("Code,Open,Close\nA,1,2\n")
     (tmp_path / "two.csv").write_text("Code,Close,Open\nB,2,1\n")
-    with pytest.raises(Exception, match="CSV header does not conform|FAILED_READ_FILE"):
-        read_bars_csv(spark, str(tmp_path)).collect()
-    assert rows_of(read_mixed_csv(spark, str(tmp_path)), "ts_code", "close") == [("A", "2"), ("B", "2")]
+    for read in (read_bars_csv, read_mixed_csv):
+        assert rows_of(read(spark, str(tmp_path)), "ts_code", "close") == [("A", "2"), ("B", "2")]
 
 
 def test_a_missing_or_foreign_csv_is_refused(spark, tmp_path):
@@ -74,11 +68,11 @@ def test_inference_drops_leading_zeros_and_the_profile_warns_of_it(spark, tmp_pa
 
 
 def test_raw_bars_survive_a_csv_round_trip(spark, odd_dir, tmp_path):
-    codes = ["a\r\nb", "a\rb", "\\", 'a\\"', '"', '""', " ", ' "a" ', "\ufeffa"]
+    codes = ["a\r\nb", "\n", '\n\n",\n', "a\rb", "\\", 'a\\"', '"', '""', " ", ' "a" ', "\ufeffa"]
     extra = [raw_bar(-i, code, day(1), code, turnover_rate=code) for i, code in enumerate(codes)]
     raw = read_landed(spark, odd_dir, "raw_bars").union(frame(spark, "raw_bars", extra)).drop("loaded_at")
     write_bars_csv(raw, str(tmp_path / "bars"), with_row_id=True)
-    assert_same_rows(read_bars_csv(spark, str(tmp_path / "bars"), multiline=True), raw)
+    assert_same_rows(read_bars_csv(spark, str(tmp_path / "bars")), raw)
 
 
 def test_an_export_replaces_the_last_unless_it_is_empty(spark, tmp_path):
@@ -125,57 +119,6 @@ def test_a_damaged_export_is_not_read_as_nulls(spark, tmp_path):
         read_typed_csv(spark, str(tmp_path)).collect()
 
 
-@pytest.mark.parametrize(("version", "winner"), [(["version"], "newer"), ([], "merged last")])
-def test_a_keyed_table_picks_by_version_or_else_by_merge(spark, tmp_path, version, winner):
-    table = KeyedTable(spark, str(tmp_path), NOTES, ["key"], version)
-    assert not table.exists() and table.read().isEmpty()
-    table.merge(spark.createDataFrame([("a", 2, "newer"), ("b", 1, "kept")], NOTES))
-    table.merge(spark.createDataFrame([("a", 1, "merged last"), ("c", 1, None)], NOTES))
-    expected = [("a", winner), ("b", "kept"), ("c", None)]
-    assert rows_of(table.read(), "key", "note") == expected
-    assert rows_of(table.read(matching=spark.createDataFrame([("a",)], "key STRING")), "note") == [(winner,)]
-
-    table.compact()
-    assert rows_of(table.read(), "key", "note") == expected
-    assert [Path(path).name for path in table.superseded()] == ["commit=0", "commit=1"]
-
-
-def test_a_keyed_table_ignores_an_unfinished_write(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), NOTES, ["key"])
-    table.merge(spark.createDataFrame([("a", 1, "whole")], NOTES))
-    table.merge(spark.createDataFrame([("a", 2, "torn")], NOTES))
-    (tmp_path / "kind=changes" / "commit=1" / "_SUCCESS").unlink()
-    table.merge(spark.createDataFrame([("b", 3, "later")], NOTES))
-    assert rows_of(table.read(), "key", "note") == [("a", "whole"), ("b", "later")]
-
-
-def test_a_keyed_table_folds_changes_that_outweigh_its_snapshot(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), NOTES, ["key"])
-    for key in "abc":
-        table.merge(spark.createDataFrame([(key, 1, None)], NOTES).coalesce(1))
-    assert rows_of(spark.read.parquet(str(tmp_path / "kind=snapshot" / "commit=3")), "key") == [("a",), ("b",), ("c",)]
-
-
-def test_many_small_merges_never_rewrite_a_large_snapshot(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), NOTES, ["key"], max_change_sets=3)
-    table.replace(spark.range(20_000).selectExpr("string(id) AS key", "id AS version", "sha(string(id)) AS note"))
-    for number in range(6):
-        table.merge(spark.createDataFrame([("0", 0, f"merge {number}"), (f"new {number}", 0, None)], NOTES).coalesce(1))
-    assert table.read().count() == 20_006
-    assert rows_of(table.read().where("key = '0'"), "note") == [("merge 5",)]
-    folders = {"/".join(Path(path).parts[-3:-1]) for path in table.read().inputFiles()}
-    assert folders == {"kind=snapshot/commit=0", "kind=digest/commit=7", "kind=changes/commit=8"}
-
-
-def test_reading_after_a_small_merge_does_not_shuffle_the_table(spark, tmp_path, capsys):
-    table = KeyedTable(spark, str(tmp_path), NOTES, ["key"])
-    table.replace(spark.range(1000).selectExpr("string(id) AS key", "id AS version", "'old' AS note"))
-    table.merge(spark.createDataFrame([("7", 0, "new")], NOTES))
-    table.read().explain()
-    assert "Exchange hash" not in capsys.readouterr().out
-    assert rows_of(table.read().groupBy("note").count()) == [("new", 1), ("old", 999)]
-
-
 def test_a_blocks_table_is_freed_even_if_the_block_fails(spark):
     with pytest.raises(InterruptedError), materialized(spark.range(9)) as rows:
         files = [Location(spark, path) for path in rows.inputFiles()]

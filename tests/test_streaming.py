@@ -1,5 +1,7 @@
 """Each streaming job must end at its batch definition, however its input is cut up or interrupted."""
 
+import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,8 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from candlework.queries import streams
+from candlework.queries.catalog import DEFINITIONS, QUERIES
 from candlework.sources.csv import stream_csv_files
-from candlework.sources.tables import read_landed, stream_landed
+from candlework.sources.tables import BATCH_BYTES_SETTING, read_landed, stream_landed
 from candlework.streaming.features import LatestFeatures, VolatilityLeaders
 from candlework.streaming.ingest import CsvLoader, ResponseLoader
 from candlework.streaming.job import StreamingJob
@@ -57,6 +60,24 @@ def test_shuffled_batches_and_a_restart_change_nothing(spark, odd_dir, tmp_path,
     assert_same_rows(land_and_run(1, job_type), run_sql(definition, odd_dir))
 
 
+def test_a_backlog_is_taken_in_bounded_batches_and_none_of_it_is_left(spark, odd_dir, tmp_path, configure, monkeypatch):
+    configure({BATCH_BYTES_SETTING: "1"})
+    monkeypatch.setattr(streams, "new_folder", lambda _, label: str(tmp_path / "jobs" / label))
+    for table in {table for table, _ in JOBS.values()}:
+        rows = pq.read_table(Path(odd_dir, f"{table}.parquet"))
+        (tmp_path / f"{table}.parquet").mkdir()
+        for part in range(3):
+            file = tmp_path / f"{table}.parquet" / f"{part}.parquet"
+            pq.write_table(rows.take(list(range(part, rows.num_rows, 3))), file)
+            os.utime(file, (0, 1e9 + part * 1e7))
+    names = [name for name in QUERIES if name.startswith("stream_")]
+    with ThreadPoolExecutor(len(names)) as pool:
+        results = list(pool.map(lambda name: QUERIES[name](spark, str(tmp_path)).toArrow(), names))
+    for name, result in zip(names, results, strict=True):
+        assert_same_rows(result, run_sql(DEFINITIONS[name], odd_dir))
+    assert len(list(tmp_path.glob("jobs/*/checkpoint/commits/2"))) == len(JOBS)
+
+
 def test_only_unusable_responses_are_quarantined(spark, tmp_path):
     good, empty = kline_response(1, "A", [kline(day(1), 5)]), kline_response(2, "A", [])
     # The error page is made up for the test.
