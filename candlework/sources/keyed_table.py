@@ -1,35 +1,42 @@
 """Upserts on plain Parquet.
 
-Rewriting a large table for every batch of corrections would cost as much as the table, and late
-bars touch too many dates for partitions to help. So a merge only adds a folder of changed rows, and
-readers pick each key's newest row::
+A table is cut into buckets by the hash of its first key. A merge only adds its own rows, and readers pick each
+key's newest row from just the buckets that they ask for::
 
-    <path>/kind=snapshot/commit=0    the whole table
-    <path>/kind=digest/commit=33     all changes since the snapshot, folded when they became many
-    <path>/kind=changes/commit=34    one merge
+    <path>/commit=0/bucket=3     the bucket's base
+    <path>/commit=7/bucket=3     one merge's changes to it
+    <path>/_live-0, _live-1      which commits make up each bucket; written in turn, so one is always whole
 
-A new snapshot is written only when the changes outweigh the old one. A folder counts once its
-write has finished, and none is ever altered or removed. A merge that stops midway is therefore
-invisible, and a frame that was read earlier stays valid. One job at a time may write to a table.
+A bucket is rewritten only when its changes outweigh its base. A commit counts once it is listed as live, so a
+merge that stops midway is invisible. One job at a time may write to a table.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
-from typing import NamedTuple
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlework.operators.relational import newest_per_key, no_rows
-from candlework.sources.filesystem import Location
+from candlework.sources.filesystem import Location, MadeFolder
 
-_SNAPSHOT, _DIGEST, _CHANGES = "snapshot", "digest", "changes"
+BUCKETS_SETTING = "spark.candlework.storeBuckets"
+DEFAULT_BUCKETS = 16
 
+# For each bucket, its commits from the oldest on, each as its number and its bytes there.
+type _Parts = dict[int, list[list[int]]]
 
-class _Commit(NamedTuple):
-    number: int
-    kind: str
+
+@dataclass(frozen=True)
+class _State:
+    n_buckets: int
+    parts: _Parts = field(default_factory=dict)
+    serial: int = 0
+    next_commit: int = 0
 
 
 @dataclass(frozen=True)
@@ -38,6 +45,9 @@ class KeyedTable:
 
     Of a key's rows, that with the greatest ``version`` wins, so the order of merges and repeated
     merges change nothing. Without version columns, the row that was merged last wins.
+
+    ``buckets``, by default the session's setting, is fixed by the first write. A frame from the table stays
+    valid until the next write has finished; the folders that this object wrote are removed once they are outdated.
     """
 
     spark: SparkSession
@@ -45,93 +55,146 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     version: Sequence[str] = ()
-    max_change_sets: int = 32
+    max_change_sets: int = 16
+    buckets: int | None = None
+    _written: dict[int, MadeFolder] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._live())
+        return self._state().serial > 0
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching``, a frame of key columns.
+        """The current rows, or only those that agree with a row of ``matching``, a frame of leading key columns.
 
         The rows that agree with any one row of ``matching`` must fit in a task, as a symbol's daily bars do.
         """
-        return self._resolve(self._live(), matching)
+        return self._resolve(self._state().parts if matching is None else self._parts_of(matching), matching)
+
+    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows of all buckets that the first key of ``rows`` falls into, for the caller to filter."""
+        return self._resolve(self._parts_of(rows))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole table."""
-        self._write(_SNAPSHOT, rows)
+        state = self._state()
+        self._publish(state, self._write(state, rows))
+        self._retire_all_but(state.parts)
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        """Upsert ``rows``, one per key, and return them as stored."""
-        merged = self._write(_CHANGES if self.exists() else _SNAPSHOT, rows)
-        *changes, snapshot = self._live()
-        if len(changes) > 1 and sum(self._folder(commit).size() for commit in changes) > self._folder(snapshot).size():
-            self.compact()
-        elif len(changes) >= self.max_change_sets:
-            self._write(_DIGEST, self._resolve(changes))
-        return self._resolve([merged])
+        """Upsert ``rows``, one per key, and return them as stored. Without rows the table stays as it is."""
+        state = self._state()
+        if added := self._write(state, rows):
+            grown = {bucket: state.parts.get(bucket, []) + commits for bucket, commits in added.items()}
+            self._publish(state, state.parts | grown)
+            self._fold({bucket: due for bucket, commits in grown.items() if (due := self._due(commits))})
+            self._retire_all_but(state.parts, added)
+        return self._resolve(added)
 
     def compact(self) -> None:
-        """Fold all changes into a new snapshot, which is read without a shuffle."""
-        self.replace(self.read())
+        """Fold every bucket's changes into a new base, which is read without a shuffle."""
+        parts = self._state().parts
+        self._fold({bucket: commits for bucket, commits in parts.items() if len(commits) > 1})
+        self._retire_all_but(parts)
 
     def superseded(self) -> list[str]:
-        """The outdated and abandoned folders, which a retention policy may clear."""
-        live = self._live()
-        earlier = [commit for commit in self._begun() if live and commit < live[0]]
-        return [self._folder(commit).path for commit in earlier if commit not in live]
-
-    def _write(self, kind: str, rows: DataFrame) -> _Commit:
-        commit = _Commit(max((number + 1 for number, _ in self._begun()), default=0), kind)
+        """The outdated and abandoned commits, such as an earlier run leaves, which a retention policy may clear."""
+        state = self._state()
+        live = {number for commits in state.parts.values() for number, _ in commits}
+        found = sorted(_numbers(self._root, "commit") - live)
+        return [self._folder(number).path for number in found if number < state.next_commit]
+
+    def _due(self, commits: list[list[int]]) -> list[list[int]]:
+        """A bucket's latest commits that it is time to fold into one."""
+        (_, base_size), *changes = commits
+        if len(changes) > 1 and sum(size for _, size in changes) > base_size:
+            return commits
+        return changes if len(changes) >= self.max_change_sets else []
+
+    def _fold(self, latest: _Parts) -> None:
+        if latest:
+            state = self._state()
+            folded = self._write(state, self._resolve(latest))
+            shorter = {bucket: state.parts[bucket][: -len(latest[bucket])] + folded[bucket] for bucket in latest}
+            self._publish(state, state.parts | shorter)
+
+    def _write(self, state: _State, rows: DataFrame) -> _Parts:
+        number = next(number for number in count(state.next_commit) if not self._folder(number).exists())
+        folder = self._written[number] = MadeFolder(self.spark, self._folder(number).path)
+        dealt = rows.select(*self.schema.names, self._bucket(state)).hint("rebalance", "bucket")
         # Sorted files let readers that filter on the first key skip most pages.
-        rows.select(*self.schema.names).sortWithinPartitions(*self.keys).write.parquet(self._folder(commit).path)
-        return commit
-
-    def _resolve(self, commits: Sequence[_Commit], matching: DataFrame | None = None) -> DataFrame:
-        """Each key's winning row among the commits, which are listed newest first."""
-        if not commits:
-            return no_rows(self.spark, self.schema)
-        *later, oldest = commits
-        if later and oldest.kind == _SNAPSHOT and not self.version:
-            # Spark broadcasts the changed keys while their files are small, and the snapshot is then not shuffled.
-            untouched = self._scan([oldest], matching).join(self._scan(later), list(self.keys), "left_anti")
-            return untouched.select(*self.schema.names).union(self._resolve(later, matching))
-        rows = self._scan(commits, matching)
-        if later:
+        dealt.sortWithinPartitions("bucket", *self.keys).write.parquet(folder.path, "append", "bucket")
+        if not (buckets := _numbers(folder, "bucket")):
+            self._written.pop(number).discard()
+        return {bucket: [[number, folder.child(f"bucket={bucket}").size()]] for bucket in buckets}
+
+    def _retire_all_but(self, *still_read: _Parts) -> None:
+        """Remove what this object wrote, unless it is live or a frame from just before may still read it."""
+        needed = {part for parts in (self._state().parts, *still_read) for part in _flat(parts)}
+        for number, folder in list(self._written.items()):
+            for bucket in _numbers(folder, "bucket"):
+                if (number, bucket) not in needed:
+                    folder.discard(f"bucket={bucket}")
+            if all(commit != number for commit, _ in needed):
+                self._written.pop(number).discard()
+
+    def _resolve(self, parts: _Parts, matching: DataFrame | None = None) -> DataFrame:
+        """Each key's winning row among the parts."""
+        changes = _flat({bucket: commits[1:] for bucket, commits in parts.items()})
+        settled, contending = self._scan(_flat(parts) - changes, matching), changes
+        if changes and self.version:
+            contending = _flat({bucket: commits for bucket, commits in parts.items() if len(commits) > 1})
+            settled = self._scan(_flat(parts) - contending, matching)
+        elif changes:
+            # Spark broadcasts the changed keys while their files are small, and the bases are then not shuffled.
+            settled = settled.join(self._scan(changes), list(self.keys), "left_anti")
+        winners = self._scan(contending, matching)
+        if len(contending) > len({bucket for _, bucket in contending}):
             # Shuffling by the matched columns lets the reader's own windows over them do without another shuffle.
-            grouped = rows if matching is None else rows.repartition(*matching.columns)
-            rows = newest_per_key(grouped, self.keys, self.version or ["commit"])
-        return rows.select(*self.schema.names)
+            grouped = winners if matching is None else winners.repartition(*matching.columns)
+            winners = newest_per_key(grouped, self.keys, self.version or ["commit"])
+        return settled.select(*self.schema.names).union(winners.select(*self.schema.names))
 
-    def _scan(self, commits: Sequence[_Commit], matching: DataFrame | None = None) -> DataFrame:
-        folders = [self._folder(commit).path for commit in commits]
+    def _scan(self, parts: Collection[tuple[int, int]], matching: DataFrame | None = None) -> DataFrame:
+        if not parts:
+            return no_rows(self.spark, self.schema)
+        folders = [f"{self.path}/commit={number}/bucket={bucket}" for number, bucket in sorted(parts)]
         rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
-    def _live(self) -> list[_Commit]:
-        """The finished commits that make up the table, from the newest back to its snapshot."""
-        live, is_digested = [], False
-        for commit in reversed(self._begun()):
-            if (is_digested and commit.kind != _SNAPSHOT) or not self._folder(commit).is_complete():
-                continue
-            live.append(commit)
-            if commit.kind == _SNAPSHOT:
-                break
-            is_digested = commit.kind == _DIGEST
-        return live
-
-    def _begun(self) -> list[_Commit]:
-        return sorted(
-            _Commit(int(name.removeprefix("commit=")), kind)
-            for kind in (_SNAPSHOT, _DIGEST, _CHANGES)
-            for name in self._root.child(f"kind={kind}").children()
-            if name.startswith("commit=")
-        )
-
-    def _folder(self, commit: _Commit) -> Location:
-        return self._root.child(f"kind={commit.kind}/commit={commit.number}")
+    def _parts_of(self, rows: DataFrame) -> _Parts:
+        state = self._state()
+        touched = {row.bucket for row in rows.select(self._bucket(state)).distinct().collect()} if state.parts else ()
+        return {bucket: commits for bucket, commits in state.parts.items() if bucket in touched}
+
+    def _bucket(self, state: _State) -> Column:
+        first = self.schema[self.keys[0]]
+        return F.pmod(F.xxhash64(F.col(first.name).cast(first.dataType)), state.n_buckets).alias("bucket")
+
+    def _state(self) -> _State:
+        states = [_State(self.buckets or int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))))]
+        for file in (self._root.child(f"_live-{turn}") for turn in (0, 1)):
+            if file.exists() and (text := file.read_text()).endswith("\n"):
+                n_buckets, parts, serial, next_commit = json.loads(text)
+                states.append(_State(n_buckets, dict(parts), serial, next_commit))
+        return max(states, key=lambda state: state.serial)
+
+    def _publish(self, before: _State, parts: _Parts) -> None:
+        serial, next_commit = before.serial + 1, max([before.next_commit, *(number + 1 for number, _ in _flat(parts))])
+        text = json.dumps([before.n_buckets, list(parts.items()), serial, next_commit])
+        self._root.child(f"_live-{serial % 2}").write_text(text + "\n")
+
+    def _folder(self, number: int) -> Location:
+        return self._root.child(f"commit={number}")
 
     @cached_property
     def _root(self) -> Location:
         return Location(self.spark, self.path)
+
+
+def _flat(parts: _Parts) -> set[tuple[int, int]]:
+    """The pairs of commit and bucket."""
+    return {(number, bucket) for bucket, commits in parts.items() for number, _ in commits}
+
+
+def _numbers(folder: Location, label: str) -> set[int]:
+    return {int(name.removeprefix(f"{label}=")) for name in folder.children() if name.startswith(f"{label}=")}

@@ -56,7 +56,7 @@ class VolatilityLeaders(StreamingJob):
         self.count = count
         self.closes = KeyedTable(spark, f"{folder}/closes", _CLOSES, BAR_KEY, ["row_id", "is_history"])
         self.volatility = KeyedTable(spark, f"{folder}/volatility", _VOLATILITY, ["ts_code"])
-        self.leaders = KeyedTable(spark, f"{folder}/leaders", _LEADERS, ["rank"])
+        self.leaders = KeyedTable(spark, f"{folder}/leaders", _LEADERS, ["rank"], buckets=1)
 
     def seed(self, history: DataFrame) -> None:
         """Build the first list from the history, unless an earlier run has done so."""

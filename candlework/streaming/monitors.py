@@ -49,7 +49,7 @@ class MissingValueMonitor(StreamingJob):
         super().__init__(spark, folder)
         self.limits = limits
         self.seen = KeyedTable(spark, f"{folder}/seen", _SEEN_ROWS, ["load_date", "row_id"])
-        self.counts = KeyedTable(spark, f"{folder}/counts", _MISSING_COUNTS, ["load_date"])
+        self.counts = KeyedTable(spark, f"{folder}/counts", _MISSING_COUNTS, ["load_date"], buckets=1)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Note what each of the batch's rows lacks, then count again the days that they were loaded on."""
@@ -74,7 +74,7 @@ class DailyTotals(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.bars = KeyedTable(spark, f"{folder}/bars", _COUNTED_BARS, ["trade_date", "ts_code"], ["row_id"])
-        self.totals = KeyedTable(spark, f"{folder}/totals", _TOTALS, ["trade_date"])
+        self.totals = KeyedTable(spark, f"{folder}/totals", _TOTALS, ["trade_date"], buckets=1)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert the batch's valid bars, then add up again the days that they fall on.
@@ -103,8 +103,9 @@ def _merge_into_days(table: KeyedTable, rows: DataFrame, day: str) -> DataFrame:
     """Upsert rows, and return all that the table now holds on their days."""
     # The calendar bounds this list, and as a filter it reaches the Parquet scan.
     literal = F.format_string("DATE '%s'", F.col(day).cast("string"))
-    (days,) = table.merge(rows).select(day).distinct().agg(F.listagg(literal, ", ")).first()
-    return table.read().where(f"{day} IN ({days or 'NULL'})")
+    merged = table.merge(rows)
+    (days,) = merged.select(day).distinct().agg(F.listagg(literal, ", ")).first()
+    return table.read_buckets_of(merged).where(f"{day} IN ({days or 'NULL'})")
 
 
 def _within(names: tuple[str, ...], percent: float) -> Column:

@@ -7,6 +7,7 @@ from candlework.plans.refresh import FeatureStore
 from candlework.plans.upsert import BarStore
 from candlework.queries.sql_terms import FEATURE_COLUMNS, UPDATED_FEATURES
 from candlework.queries.store import BARS_UPSERT_SQL
+from candlework.sources.filesystem import Location
 from candlework.sources.tables import read_landed
 from tests.builders import bar, day, frame, rows_of, series
 from tests.comparison import assert_same_rows, run_sql
@@ -34,7 +35,7 @@ def test_a_merge_that_stopped_midway_can_be_run_again(spark, tmp_path):
     invalid = [bar(22, "A", day(3), math.nan), bar(23, None, day(3), 1.0), bar(24, "A", day(3), 1.0, volume=-1.0)]
     updates = frame(spark, "bar_updates", [stale, corrected, new, *invalid])
     store.merge(updates)
-    (tmp_path / "bars" / "kind=changes" / "commit=1" / "_SUCCESS").unlink()
+    Location(spark, f"{tmp_path}/bars/_live-0").write_text("")
     assert store.bars.read().count() == 3
 
     assert store.merge(updates) == 2
