@@ -5,13 +5,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlework.models.errors import NotConvergedError
 from candlework.operators.features import features_named, with_daily_features
 from candlework.scratch import checkpoint
 
 TRAITS = ("return_stddev", "mean_return", "log_volume")
 DEFAULT_CLUSTERS = 5
 MIN_RETURNS = 20
-_MAX_ITERATIONS = 100
+MAX_ITERATIONS = 1000
 # The centres have settled when none moves by more than this many standard deviations.
 _TOLERANCE = 1e-3
 _SEEDING_STEPS = 5
@@ -32,21 +33,30 @@ def symbol_traits(daily: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame
     return traits.where(F.col("n_returns") >= min_returns).drop("n_returns")
 
 
-def cluster_symbols(traits: DataFrame, clusters: int = DEFAULT_CLUSTERS, seed: int = 1) -> DataFrame:
-    """Add each symbol's ``cluster``, from 0. The traits are standardised first, so that each weighs the same."""
+def cluster_symbols(
+    traits: DataFrame, clusters: int = DEFAULT_CLUSTERS, seed: int = 1, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
+    """Add each symbol's ``cluster``, from 0. The traits are standardised first, so that each weighs the same.
+
+    Raises :class:`NotConvergedError` if the centres still move after ``max_iterations``.
+    """
     traits = checkpoint(traits)
     moments = traits.agg(*(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in TRAITS)).first()
     if not any(deviation for _, deviation in moments):
         return traits.withColumn("cluster", F.lit(0))
     scores = [_standardised(name, *moments[name]) for name in TRAITS]
     points = traits.withColumn("features", array_to_vector(F.array(*scores)))
-    return _fit(points, clusters, seed).transform(points).drop("features")
+    return _fit(points, clusters, seed, max_iterations).transform(points).drop("features")
 
 
 def _standardised(name: str, mean: float, deviation: float) -> Column:
     return (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
 
 
-def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    settings = {"initSteps": _SEEDING_STEPS, "maxIter": _MAX_ITERATIONS, "tol": _TOLERANCE}
-    return KMeans(k=clusters, seed=seed, predictionCol="cluster", **settings).fit(points)
+def _fit(points: DataFrame, clusters: int, seed: int, max_iterations: int) -> KMeansModel:
+    # Spark does not say why it stopped, so it is offered one iteration more than it may need.
+    settings = {"initSteps": _SEEDING_STEPS, "maxIter": max_iterations + 1, "tol": _TOLERANCE}
+    model = KMeans(k=clusters, seed=seed, predictionCol="cluster", **settings).fit(points)
+    if model.summary.numIter > max_iterations:
+        raise NotConvergedError("clusters", max_iterations)
+    return model

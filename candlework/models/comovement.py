@@ -1,14 +1,13 @@
 """Which symbols move together: correlations among the leaders, and a search of the whole store."""
 
-import math
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlework.models.components import component_roots
 from candlework.models.panels import Panel, collect_series, map_panels, return_series
+from candlework.models.similarity_search import CELL_SYMBOLS, TILE_SYMBOLS, Search
 from candlework.operators.features import DEFAULT_LEADERS, daily_volatility, most_volatile
 from candlework.operators.market import daily_returns
 from candlework.operators.relational import spread_rows
@@ -18,14 +17,6 @@ MIN_RETURNS = 60
 MIN_SHARED_DATES = 20
 SIMILARITY_THRESHOLD = 0.7
 
-SKETCH_BITS = 1024
-# Buckets aim at this many symbols, and no task compares more than two tiles of a bucket.
-BUCKET_SYMBOLS = 128
-TILE_SYMBOLS = 1024
-# The chance that a pair right at the threshold shares no bucket.
-MISS_RATE = 0.002
-_SEED = 20
-
 
 def correlate_leaders(
     daily: DataFrame, count: int = DEFAULT_LEADERS, min_returns: int = MIN_RETURNS, min_dates: int = MIN_SHARED_DATES
@@ -48,87 +39,43 @@ def similar_pairs(
     daily: DataFrame,
     threshold: float = SIMILARITY_THRESHOLD,
     min_returns: int = MIN_RETURNS,
+    cell_symbols: int = CELL_SYMBOLS,
     tile_symbols: int = TILE_SYMBOLS,
 ) -> DataFrame:
     """The pairs of symbols whose returns have a cosine ``similarity`` of at least ``threshold``.
 
-    Every pair is exact, but a few near the threshold may be missed. Each symbol is sketched by the signs
-    of random projections (Charikar, 2002), and some of those bits choose its buckets. Only symbols that
-    share a bucket and whose whole sketches are close are then compared by their returns.
+    Every pair is exact, but a few near the threshold may be missed: only the candidates of
+    :mod:`candlework.models.similarity_search` are compared by their returns.
     """
-    if not 0 < threshold < 1:
-        raise ValueError("The similarity threshold must lie between 0 and 1.")
     series = materialize(return_series(daily, min_returns))
-    search = _Search.plan(threshold, series.count())
-    sketches = checkpoint(map_panels(series, search.sketch, "ts_code STRING, sketch BINARY, buckets ARRAY<BIGINT>"))
-    members = sketches.select("ts_code", "sketch", F.explode("buckets").alias("bucket"))
-    close = _in_tiles(members, tile_symbols).applyInArrow(
-        lambda group: _close_pairs(group, search.max_distance), "code_a STRING, code_b STRING"
-    )
-    compared = _compare(spread_rows(close.distinct(), "code_a", "code_b"), series)
-    return compared.where(F.col("similarity") >= threshold).select("code_a", "code_b", "similarity")
+    search = Search.plan(threshold, series.count(), cell_symbols)
+    return _confirm(search.close_pairs(checkpoint(search.sketches(series)), tile_symbols), series, threshold)
+
+
+def spanning_pairs(
+    daily: DataFrame,
+    threshold: float = SIMILARITY_THRESHOLD,
+    min_returns: int = MIN_RETURNS,
+    cell_symbols: int = CELL_SYMBOLS,
+    tile_symbols: int = TILE_SYMBOLS,
+) -> DataFrame:
+    """Few of the :func:`similar_pairs` that connect the same symbols as all of them.
+
+    First each symbol tries its nearest candidates. After that, only candidates that those links have not
+    connected yet are compared, so the pairs inside a large group are never listed.
+    """
+    series = materialize(return_series(daily, min_returns))
+    search = Search.plan(threshold, series.count(), cell_symbols)
+    sketches = checkpoint(search.sketches(series))
+    nearest = materialize(_confirm(search.close_pairs(sketches, tile_symbols, nearest_only=True), series, threshold))
+    roots = component_roots(nearest.select("code_a", "code_b")).toDF("ts_code", "group")
+    grouped = sketches.join(roots, "ts_code", "left").withColumn("group", F.coalesce("group", "ts_code"))
+    return nearest.union(_confirm(search.close_pairs(grouped, tile_symbols), series, threshold))
 
 
-@dataclass(frozen=True)
-class _Search:
-    """Which sketch bits make up each bucket number, and in how many bits close sketches may differ."""
-
-    bands: np.ndarray
-    max_distance: int
-
-    @classmethod
-    def plan(cls, threshold: float, n_symbols: int) -> "_Search":
-        """Use more bits per band as the symbols grow, to keep buckets small, and more bands to make up for it."""
-        differing = math.acos(threshold) / math.pi
-        error = math.sqrt(differing * (1 - differing) / SKETCH_BITS)
-        width = math.ceil(math.log2(max(n_symbols / BUCKET_SYMBOLS, 2)))
-        n_bands = math.ceil(math.log(MISS_RATE) / math.log1p(-((1 - differing - error) ** width)))
-        bands = np.random.default_rng(_SEED).integers(SKETCH_BITS, size=(n_bands, width))
-        return cls(bands, math.ceil((differing + 3.5 * error) * SKETCH_BITS))
-
-    def sketch(self, panel: Panel) -> dict:
-        """Each symbol's sketch, and its bucket in every band."""
-        calendar = np.unique(panel.flat("days"))
-        bits = panel.by_day("returns", calendar) @ np.stack([_directions(day) for day in calendar.tolist()]) > 0
-        n_bands, width = self.bands.shape
-        buckets = bits[:, self.bands] @ (1 << np.arange(width)) + (np.arange(n_bands) << width)
-        sketches = [row.tobytes() for row in np.packbits(bits, axis=1)]
-        return {"ts_code": panel.batch["ts_code"], "sketch": sketches, "buckets": list(buckets)}
-
-
-def _directions(day: int) -> np.ndarray:
-    """A day's weight in each random projection. Every task derives the same ones from the day alone."""
-    return np.random.default_rng([_SEED, day % 2**32]).standard_normal(SKETCH_BITS)
-
-
-def _in_tiles(members: DataFrame, tile_symbols: int) -> GroupedData:
-    """Group bucket members so that any two meet once. A crowded bucket becomes one group per two tiles."""
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / tile_symbols).alias("n_tiles"))
-    tiled = members.join(materialize(sizes.where(F.col("n_tiles") > 1)), "bucket", "left").fillna(1, ["n_tiles"])
-    own = F.pmod(F.xxhash64("ts_code"), F.col("n_tiles"))
-    placed = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))).withColumns(
-        {
-            "first": F.least(own, "other"),
-            "second": F.greatest(own, "other"),
-            "in_first": own <= F.col("other"),
-            "in_second": own >= F.col("other"),
-        }
-    )
-    return placed.drop("n_tiles", "other").groupBy("bucket", "first", "second")
-
-
-def _close_pairs(members: pa.Table, max_distance: int) -> pa.Table:
-    """The pairs, one from each of a group's two tiles, whose sketches differ in few enough bits."""
-    members = members.sort_by("ts_code")
-    words = np.frombuffer(b"".join(members["sketch"].to_pylist()), np.uint64).reshape(members.num_rows, -1)
-    left, right = (np.flatnonzero(members[side].to_numpy()) for side in ("in_first", "in_second"))
-    distances = np.zeros((len(left), len(right)), np.int16)
-    for word in words.T:
-        distances += np.bitwise_count(word[left, None] ^ word[right])
-    rows, columns = np.nonzero(distances <= max_distance)
-    first, second = np.unique(np.sort([left[rows], right[columns]], axis=0), axis=1)
-    codes, differ = members["ts_code"], first != second
-    return pa.table({"code_a": codes.take(first[differ]), "code_b": codes.take(second[differ])})
+def _confirm(candidates: DataFrame, series: DataFrame, threshold: float) -> DataFrame:
+    compared = _compare(spread_rows(candidates, "code_a", "code_b"), series)
+    return compared.where(F.col("similarity") >= threshold).select("code_a", "code_b", "similarity")
 
 
 def _compare(pairs: DataFrame, series: DataFrame) -> DataFrame:

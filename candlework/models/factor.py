@@ -1,7 +1,5 @@
 """The dominant common movement in the symbol-by-date matrix of returns, by power iteration."""
 
-from collections.abc import Callable
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +9,9 @@ from candlework.scratch import checkpoint
 
 MIN_RETURNS = 20
 ITERATIONS = 20
-# Up to this many trading days, the date-by-date product matrix takes at most 32 MB.
-MAX_PRODUCT_DAYS = 2048
 
 
-def factor_loadings(
-    daily: DataFrame,
-    iterations: int = ITERATIONS,
-    min_returns: int = MIN_RETURNS,
-    max_product_days: int = MAX_PRODUCT_DAYS,
-) -> DataFrame:
+def factor_loadings(daily: DataFrame, iterations: int = ITERATIONS, min_returns: int = MIN_RETURNS) -> DataFrame:
     """Each symbol's ``loading`` on the factor, and the share of its squared returns that this explains.
 
     The factor is a weight per date. Weights start at 1, and each iteration replaces them with the
@@ -30,11 +21,8 @@ def factor_loadings(
     (days,) = series.select(F.explode("days").alias("day")).distinct().agg(F.collect_list("day")).first()
     calendar = np.sort(np.array(days, dtype=np.int32))
     weights = np.ones(len(calendar))
-    if days:
-        multiply = (_by_product if len(days) <= max_product_days else _by_passes)(series, calendar)
-        for _ in range(iterations):
-            weights = multiply(weights)
-            weights /= np.linalg.norm(weights) or 1.0
+    for _ in range(iterations if days else 0):
+        weights = _next_weights(series, calendar, weights)
 
     def load(panel: Panel) -> dict:
         returns = panel.by_day("returns", calendar)
@@ -45,24 +33,12 @@ def factor_loadings(
     return map_panels(series, load, "ts_code STRING, loading DOUBLE, explained_share DOUBLE")
 
 
-def _by_product(series: DataFrame, calendar: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """Reduce all symbols to one date-by-date matrix in a single pass, which serves every iteration."""
+def _next_weights(series: DataFrame, calendar: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """One pass over the symbols, of which only one value per date leaves the tasks."""
 
-    def product(panel: Panel) -> np.ndarray:
+    def contribution(panel: Panel) -> np.ndarray:
         returns = panel.by_day("returns", calendar)
-        return returns.T @ returns
-
-    return sum_panels(series, product, (len(calendar), len(calendar))).dot
-
-
-def _by_passes(series: DataFrame, calendar: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """Pass over the symbols once per iteration, which needs only one value per date in memory."""
-
-    def multiply(weights: np.ndarray) -> np.ndarray:
-        def contribution(panel: Panel) -> np.ndarray:
-            returns = panel.by_day("returns", calendar)
-            return (returns @ weights) @ returns
-
-        return sum_panels(series, contribution, weights.shape)
+        return (returns @ weights) @ returns
 
-    return multiply
+    total = sum_panels(series, contribution, weights.shape)
+    return total / (np.linalg.norm(total) or 1.0)

@@ -12,12 +12,13 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlework.models.errors import NotConvergedError
 from candlework.models.panels import Panel, collect_series, map_panels, sum_panels
 from candlework.operators.features import by_day, features_named, with_daily_features
 from candlework.operators.relational import spread_symbols
 from candlework.scratch import checkpoint
 
-MAX_ITERATIONS = 30
+MAX_ITERATIONS = 300
 # Learning stops when an iteration improves the log-likelihood per bar by less than this.
 TOLERANCE = 1e-3
 
@@ -93,6 +94,7 @@ def label_regimes(daily: DataFrame, max_iterations: int = MAX_ITERATIONS) -> Dat
 
     A label draws on the bars after it as well as those before: it describes the past and is no forecast.
     A symbol that never moves is always calm, and is left out of the learning.
+    Raises :class:`NotConvergedError` if ``max_iterations`` do not suffice.
     """
     series = checkpoint(_observations(daily))
     model, best = RegimeModel.initial(), -np.inf
@@ -102,6 +104,8 @@ def label_regimes(daily: DataFrame, max_iterations: int = MAX_ITERATIONS) -> Dat
         if not n_bars or likelihood - best < TOLERANCE * n_bars:
             break
         model, best = RegimeModel.from_counts(counts), likelihood
+    else:
+        raise NotConvergedError("regimes", max_iterations)
     schema = "ts_code STRING, trade_date DATE, daily_return DOUBLE, p_turbulent DOUBLE"
     labelled = map_panels(series, model.label, schema)
     return labelled.withColumn("regime", F.when(F.col("p_turbulent") > 0.5, "turbulent").otherwise("calm"))

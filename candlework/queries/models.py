@@ -32,7 +32,7 @@ def approx_similar_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups that the similar pairs link symbols into. A screen that draws on one group spreads no risk."""
-    return groups.linked_groups(comovement.similar_pairs(history_days(spark, data_dir)))
+    return groups.linked_groups(comovement.spanning_pairs(history_days(spark, data_dir)))
 
 
 def exponential_averages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pytest import approx
 
-from candlework.models import clusters, comovement, factor, forecasts, groups, regimes, scores
+from candlework.models import clusters, comovement, forecasts, groups, regimes, scores
+from candlework.models.errors import NotConvergedError
+from candlework.models.similarity_search import Search
 from candlework.queries import models
 from candlework.queries.inputs import history_days
 from candlework.queries.sql_terms import DAILY_FEATURES
@@ -96,15 +98,13 @@ def test_garch_is_at_least_as_likely_as_the_whole_grid(spark, data_dir):
         assert fit.log_likelihood >= evaluate(symbols[fit.ts_code], *grid)[0].max() - 1e-6
 
 
-@pytest.mark.parametrize(("iterations", "max_product_days"), [(20, factor.MAX_PRODUCT_DAYS), (3, 0)])
-def test_factor_loadings_equal_a_dense_power_iteration(spark, data_dir, iterations, max_product_days):
+def test_factor_loadings_equal_a_dense_power_iteration(spark, data_dir):
     matrix = pd.DataFrame(local_returns(data_dir, 20)).fillna(0).T
     weights = np.ones(matrix.shape[1])
-    for _ in range(iterations):
+    for _ in range(20):
         weights = matrix.to_numpy().T @ (matrix.to_numpy() @ weights)
         weights /= np.linalg.norm(weights)
-    loadings = factor.factor_loadings(history_days(spark, data_dir), iterations, max_product_days=max_product_days)
-    got = local(loadings, "ts_code")
+    got = local(models.market_factor(spark, data_dir), "ts_code")
     assert list(got.ts_code) == list(matrix.index)
     np.testing.assert_allclose(got.loading, matrix @ weights, atol=1e-11)
     np.testing.assert_allclose(got.explained_share, (matrix @ weights) ** 2 / (matrix**2).sum(axis=1), atol=1e-11)
@@ -129,6 +129,34 @@ def test_a_crowded_bucket_is_tiled_without_losing_a_pair(spark):
     assert rows_of(found, "code_a", "code_b") == list(combinations([f"{number:04}" for number in range(40)], 2))
 
 
+def test_planted_pairs_at_the_threshold_are_found_among_many_cells(spark):
+    own, noise = np.random.default_rng(2).normal(0, 0.02, (2, 300, 200))
+    returns = np.vstack([own, 0.72 * own + 0.69 * noise])
+    units = returns[:, 1:] / np.linalg.norm(returns[:, 1:], axis=1, keepdims=True)
+    planted = {(f"{a:04}", f"{b:04}") for a, b in np.argwhere(np.triu(units @ units.T >= 0.7, 1))}
+    found = rows_of(comovement.similar_pairs(bars_from_returns(spark, returns), cell_symbols=1), "code_a", "code_b")
+    assert set(found) <= planted and len(set(found)) == len(found) >= 0.97 * len(planted) > 100
+
+
+def test_the_copies_of_a_symbol_stay_few_as_the_symbols_grow():
+    assert Search.plan(0.7, 70_000).n_bands <= 12 and Search.plan(0.7, 7_000_000).n_bands <= 60
+
+
+def test_a_large_group_is_spanned_without_listing_its_pairs(spark):
+    noise = np.random.default_rng(3).normal(0, 0.02, (201, 80))
+    links = comovement.spanning_pairs(bars_from_returns(spark, noise[0] + 0.3 * noise[1:]))
+    pairs = rows_of(links, "code_a", "code_b")
+    assert {row[1:] for row in merged_groups(pairs)} == {("0000", 200)} and len(pairs) < 400
+
+
+def test_a_model_that_has_not_settled_is_an_error(spark, sample_dir):
+    daily = history_days(spark, sample_dir)
+    with pytest.raises(NotConvergedError, match="regimes"):
+        regimes.label_regimes(daily, max_iterations=1)
+    with pytest.raises(NotConvergedError, match="clusters"):
+        clusters.cluster_symbols(clusters.symbol_traits(daily), max_iterations=1)
+
+
 def merged_groups(pairs: list[tuple[str, str]]) -> list[tuple[str, str, int]]:
     members = {}
     for pair in pairs:
