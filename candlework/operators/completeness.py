@@ -46,12 +46,12 @@ def missing_grid(typed: DataFrame, calendar: Calendar) -> DataFrame:
 
     Only each symbol's set of dates is shuffled; the far larger grid unfolds from it afterwards.
     """
-    return _unfold(_present_dates(typed), calendar).drop("date_index")
+    return _unfold(_present_dates(typed), calendar)
 
 
 def ranked_missing_grid(typed: DataFrame, calendar: Calendar) -> DataFrame:
     """The :func:`missing_grid` with each symbol's ``listing_order``, its row in a heat map."""
-    return _unfold(with_listing_order(_present_dates(typed)), calendar).drop("date_index")
+    return _unfold(with_listing_order(_present_dates(typed)), calendar)
 
 
 def missing_heatmap(typed: DataFrame, calendar: Calendar, bands: int = HEATMAP_BANDS) -> DataFrame:
@@ -60,15 +60,24 @@ def missing_heatmap(typed: DataFrame, calendar: Calendar, bands: int = HEATMAP_B
     Symbols in order of listing, and trading days, are each cut into equal bands numbered from 1. A tile
     has its span of dates, its ``n_cells``, and how many and what share of them are missing.
     """
-    symbols = with_tier(_present_dates(typed), "symbol_band", bands, _listing_order())
-    date_band = tier_of(F.col("date_index"), F.size(calendar.days), bands)
-    tiles = _unfold(symbols, calendar).withColumn("date_band", date_band).groupBy("symbol_band", "date_band")
-    return tiles.agg(
-        F.min("trade_date").alias("start_date"),
-        F.max("trade_date").alias("end_date"),
-        F.count("*").alias("n_cells"),
-        F.count_if("is_missing").alias("n_missing"),
-    ).withColumn("missing_share", F.col("n_missing") / F.col("n_cells"))
+    symbols = materialize(with_tier(_present_dates(typed), "symbol_band", bands, _listing_order()))
+    days = typed.sparkSession.range(1).select(F.posexplode(calendar.days).alias("date_index", "trade_date"))
+    days = days.withColumn("date_band", tier_of(F.col("date_index"), F.size(calendar.days), bands))
+    # Days with a close are counted from bit masks, of which the calendar bounds those of the date bands.
+    masks = F.broadcast(pack_days(days, by="date_band").withColumnRenamed("days_held", "band_days"))
+    blocks = symbols.select("symbol_band", F.explode("present").alias("block", "days_held")).join(masks, "block")
+    n_present = F.sum(F.bit_count(F.col("days_held").bitwiseAND(F.col("band_days"))))
+    present = blocks.groupBy("symbol_band", "date_band").agg(n_present.alias("n_present"))
+
+    spans = days.groupBy("date_band").agg(
+        F.min("trade_date").alias("start_date"), F.max("trade_date").alias("end_date"), F.count("*").alias("n_dates")
+    )
+    rows = symbols.groupBy("symbol_band").count().withColumn("date_band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    tiles = rows.join(spans, "date_band").join(present, ["symbol_band", "date_band"], "left")
+    n_cells = F.col("count") * F.col("n_dates")
+    n_missing = n_cells - F.coalesce("n_present", F.lit(0))
+    counts = {"n_cells": n_cells, "n_missing": n_missing, "missing_share": n_missing / n_cells}
+    return tiles.withColumns(counts).drop("count", "n_dates", "n_present")
 
 
 def close_arrays(typed: DataFrame, calendar: Calendar) -> DataFrame:
@@ -138,9 +147,9 @@ def _present_dates(typed: DataFrame) -> DataFrame:
 
 def _unfold(symbols: DataFrame, calendar: Calendar) -> DataFrame:
     details = [name for name in symbols.columns if name not in ("ts_code", "present")]
-    cells = spread_rows(symbols, "ts_code").select("*", F.posexplode(calendar.days).alias("date_index", "trade_date"))
+    cells = spread_rows(symbols, "ts_code").select("*", F.explode(calendar.days).alias("trade_date"))
     is_missing = ~holds_day(F.col("present"), F.col("trade_date"))
-    return cells.select("ts_code", "trade_date", "date_index", *details, is_missing.alias("is_missing"))
+    return cells.select("ts_code", "trade_date", *details, is_missing.alias("is_missing"))
 
 
 def _listing_order() -> list[Column | str]:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 _BLOCK_DAYS = 64
 
 
-def pack_days(bars: DataFrame, *others: Column) -> DataFrame:
-    """Per ``ts_code`` and ``block``: the ``days_held``, and any other aggregates. Undated rows form a null block."""
+def pack_days(bars: DataFrame, *others: Column, by: str = "ts_code") -> DataFrame:
+    """Per group and ``block``: the ``days_held``, and any other aggregates. Undated rows form a null block."""
     day = F.col("trade_date")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), _place_in_block(day))
-    return bars.groupBy("ts_code", _block_of(day).alias("block")).agg(F.bit_or(bit).alias("days_held"), *others)
+    return bars.groupBy(by, _block_of(day).alias("block")).agg(F.bit_or(bit).alias("days_held"), *others)
 
 
 def unpack_days(blocks: DataFrame) -> DataFrame:

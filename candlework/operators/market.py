@@ -48,7 +48,7 @@ def betas(daily: DataFrame, min_returns: int = MIN_BETA_RETURNS) -> DataFrame:
 
     Beta is null if the market does not vary over the symbol's days; correlation, if either does not.
     """
-    returns = daily_returns(daily)
+    returns = materialize(daily_returns(daily))
     market = returns.groupBy("trade_date").agg(F.avg("daily_return").alias("market_return"))
     covariance = F.covar_pop("daily_return", "market_return")
     beta = F.try_divide(covariance, F.var_pop("market_return"))

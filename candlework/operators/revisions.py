@@ -19,8 +19,9 @@ BAD_PRINT_FACTOR = 1.5
 
 def deduplicate(typed: DataFrame) -> DataFrame:
     """The newest row of each code and date, taken whole, with ``n_versions``, its number of distinct rows."""
-    versions = typed.groupBy(*BAR_KEY).agg(F.count_distinct("row_id").alias("n_versions"))
-    return newest_bars(typed).join(versions, list(BAR_KEY))
+    newest = [F.max_by(name, "row_id").alias(name) for name in typed.columns if name not in BAR_KEY]
+    keyed = evaluate_once(typed, "trade_date").where(has_key())
+    return keyed.groupBy(*BAR_KEY).agg(*newest, F.count_distinct("row_id").alias("n_versions"))
 
 
 def version_history(typed: DataFrame) -> DataFrame:

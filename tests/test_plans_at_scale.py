@@ -10,6 +10,7 @@ from candlework.operators.prices import rebase
 from candlework.operators.relational import keep_symbols
 from candlework.queries.catalog import QUERIES
 from candlework.session import task_count
+from candlework.sources.tables import read_landed
 from tests.comparison import assert_same_rows
 
 # The JVM does not compile longer methods, and interpreting them is several times slower.
@@ -43,11 +44,30 @@ def test_validity_and_columns_reach_the_scan(plan):
     assert "ReadSchema: struct<volume:string>" in plan("volume_log_histogram")
 
 
-@pytest.mark.parametrize("name", ["period_bars", "dedupe_bars", "universe_select", "history_last_n"])
+@pytest.mark.parametrize("name", ["period_bars", "universe_select", "history_last_n"])
 def test_versions_collapse_before_they_are_shuffled(plan, name):
     assert re.search(r"Exchange hash.*\n.*WindowGroupLimit.*, 1, Partial", plan(name))
 
 
+@pytest.mark.parametrize(
+    ("name", "scans", "exchanges"),
+    [("dedupe_bars", 1, 2), ("market_beta", 0, 2), ("kline_explode", 1, 0), ("listing_extract", 1, 0)],
+)
+def test_landed_tables_are_scanned_and_shuffled_no_more_than_needed(plan, name, scans, exchanges):
+    text = plan(name)
+    assert (len(re.findall(r"FileScan.*/sf0\.01/", text)), text.count("Exchange hash")) == (scans, exchanges)
+    assert "Sort [" not in text
+
+
+def test_the_heat_map_does_not_unfold_the_grid(plan):
+    text = plan("completeness_heatmap")
+    assert "bit_count" in text and "getbit" not in text
+
+
+def test_a_lone_small_file_gets_the_plan_of_a_large_table(spark, sample_dir, capsys):
+    assert "Exchange" not in explained(read_landed(spark, sample_dir, "kline_payloads"), capsys)
+
+
 @pytest.mark.parametrize(("name", "parses"), [("kline_explode", 1), ("listing_extract", 2)])
 def test_responses_are_parsed_once(plan, name, parses):
     assert plan(name).count("from_json") == parses
