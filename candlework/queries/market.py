@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlework.operators import market, screening, signals
+from candlework.operators import market, portfolios, screening, signals, strategies
+from candlework.operators.features import FEATURES
 from candlework.operators.listing import current_quotes
+from candlework.plans.backtest import run_backtest
 from candlework.queries.inputs import history_days
-from candlework.queries.sql_terms import DAILY, DAILY_FEATURES, ENTRIES
+from candlework.queries.sql_terms import DAILY, DAILY_FEATURES, ENTRIES, each
+from candlework.scratch import new_folder
 from candlework.sources.tables import read_landed
 
 
@@ -183,3 +186,84 @@ SELECT board, quintile::INTEGER AS quintile, count(*) AS n_symbols, min(pe_ratio
     avg(avg_volatility) AS mean_volatility
 FROM sorted GROUP BY board, quintile
 """
+
+
+def feature_predictive_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how well each feature's order across symbols foretells the next bar's return and its size."""
+    return strategies.predictive_power(history_days(spark, data_dir))
+
+
+FEATURE_PREDICTIVE_POWER_SQL = f"""
+WITH {DAILY_FEATURES},
+signals AS (
+    SELECT trade_date, outcome, abs(outcome) AS size, unnest([{each("'#'", FEATURES)}]) AS feature,
+        round(unnest([daily_return, vol_20d, {each("close / ma#", (5, 20, 60, 120))}, volume / nullif(vma5, 0)]), 9)
+            AS signal
+    FROM (
+        SELECT *, round(lead(daily_return) OVER (PARTITION BY ts_code ORDER BY trade_date), 9) AS outcome FROM features
+    )
+),
+ranks AS (
+    SELECT *, {each("rank() OVER (w ORDER BY #) - rank() OVER (w ORDER BY # DESC) AS by_#", ("signal", "outcome", "size"))}
+    FROM signals WHERE signal IS NOT NULL AND outcome IS NOT NULL WINDOW w AS (PARTITION BY trade_date, feature)
+)
+SELECT trade_date, feature, count(*) AS n_symbols,
+    CASE WHEN max(by_signal) > 0 AND max(by_outcome) > 0 THEN corr(by_signal, by_outcome) END AS return_correlation,
+    CASE WHEN max(by_signal) > 0 AND max(by_size) > 0 THEN corr(by_signal, by_size) END AS size_correlation
+FROM ranks GROUP BY trade_date, feature HAVING n_symbols >= 5
+"""
+
+
+def ma_strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What trading each symbol on each pair of moving averages earned, beside simply holding it."""
+    return run_backtest(history_days(spark, data_dir), new_folder(spark, "ledger"))
+
+
+MA_STRATEGY_BACKTEST_SQL = f"""
+WITH {DAILY_FEATURES},
+means AS (
+    SELECT ts_code, trade_date, close, unnest([5, 20, 60, 120]) AS width, unnest([ma5, ma20, ma60, ma120]) AS mean
+    FROM features
+),
+signals AS (
+    SELECT ts_code, trade_date, a.close, a.width AS fast, b.width AS slow, a.mean - b.mean > 1e-6 AS bullish
+    FROM means a JOIN means b USING (ts_code, trade_date) WHERE a.width < b.width
+),
+trades AS (
+    SELECT *, bullish AND NOT lag(bullish, 1, false) OVER w AS buys,
+        coalesce(first_value(CASE WHEN NOT bullish THEN close END IGNORE NULLS) OVER rest, last_value(close) OVER rest)
+            AS sold
+    FROM signals
+    WINDOW w AS (PARTITION BY ts_code, fast, slow ORDER BY trade_date),
+        rest AS (w ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+)
+SELECT ts_code, fast, slow, count(*) FILTER (buys) AS n_trades, count(*) FILTER (buys AND sold > close) AS n_wins,
+    100 * coalesce(product(sold / close) FILTER (buys), 1) AS strategy_level,
+    100 * arg_max(close, trade_date) / arg_min(close, trade_date) AS hold_level
+FROM trades GROUP BY ts_code, fast, slow
+"""
+
+
+def watchlist_risk_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every watchlist's volatility as an equal-weight portfolio, and each symbol's share of its risk."""
+    return portfolios.risk_shares(read_landed(spark, data_dir, "watchlists"), history_days(spark, data_dir))
+
+
+WATCHLIST_RISK_ATTRIBUTION_SQL = f"""
+WITH {DAILY_FEATURES},
+held AS (
+    SELECT DISTINCT list_id, ts_code, trade_date, daily_return
+    FROM watchlists JOIN returns USING (ts_code) WHERE daily_return IS NOT NULL
+),
+cells AS (
+    SELECT list_id, ts_code, coalesce(daily_return, 0) AS own, count(*) OVER w AS n_members,
+        avg(coalesce(daily_return, 0)) OVER w AS whole
+    FROM (SELECT DISTINCT list_id, ts_code FROM held) members
+    JOIN (SELECT DISTINCT list_id, trade_date FROM held) dates USING (list_id)
+    LEFT JOIN held USING (list_id, ts_code, trade_date)
+    WINDOW w AS (PARTITION BY list_id, trade_date)
+)
+SELECT list_id, ts_code, n_members, count(*) AS n_dates, stddev_samp(whole) AS list_volatility,
+    CASE WHEN list_volatility >= 1e-9 THEN covar_samp(own, whole) / (n_members * var_samp(whole)) END AS risk_share
+FROM cells GROUP BY list_id, ts_code, n_members
+"""
