@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 SLICE_BYTES = 4 * 2**20
+_RELEASING_BYTES = 2**20
 
 
 class PerWorker[T]:
@@ -29,7 +30,11 @@ class PerWorker[T]:
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut an array of texts into runs of rows of about ``size`` bytes. No text is cut, however long."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1)
-    return (slice(start, stop) for start, stop in pairwise(run_bounds(ends // size).tolist()))
+    for start, stop in pairwise(run_bounds(ends // size).tolist()):
+        yield slice(start, stop)
+        if size >= _RELEASING_BYTES:
+            # Arrow keeps freed memory, and a worker would carry it into all its later tasks.
+            pa.default_memory_pool().release_unused()
 
 
 def run_bounds(*keys: np.ndarray) -> np.ndarray:

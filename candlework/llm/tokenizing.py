@@ -17,8 +17,7 @@ from candlework.llm.corpus import document_texts
 
 PIECE_SCHEMA = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
 # A worker remembers the ids of words until they take this much memory.
-_REMEMBERED_BYTES = 40 * 2**20
-_SLICE_BYTES = 14 * 2**20
+_REMEMBERED_BYTES = 20 * 2**20
 _ENCODE_BYTES = 2**13
 _PLAIN_LETTERS = [letter for letter in map(chr, range(256)) if letter.isalpha()]
 _PLAIN_WORD = re.compile(f"([{''.join(_PLAIN_LETTERS)}]+)([.,]?)")
@@ -45,7 +44,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, max_length: int, end
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_slices(batch["text"], _SLICE_BYTES):
+            for rows in text_slices(batch["text"]):
                 ids, lengths = encoder.get().encode(batch["text"][rows])
                 ended = np.insert(ids, np.cumsum(lengths), end_id)
                 yield _pieces(batch["doc_id"][rows], ended, lengths + 1, max_length)
