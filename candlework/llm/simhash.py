@@ -90,14 +90,15 @@ def close_pairs(classes: DataFrame, max_distance: int = MAX_DISTANCE, bucket_lim
     # Above this size, a bucket's members differ in enough bits to give each block one.
     is_crowded = F.col("size") > max(bucket_limit, 2**max_distance)
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
-    crowded = classes.withColumns(
-        {"bucket": F.lit(0).cast("long"), "varying": F.lit(-1).cast("long"), "earlier": F.array().cast("array<long>")}
-    )
-    joinable = []
+    whole_space = classes.withColumns({"bucket": F.lit(0).cast("long"), "earlier": F.array().cast("array<long>")})
+    # Working the first blocks out once spares every row that work.
+    (first_blocks,) = classes.sparkSession.range(1).select(_blocks(F.lit(-1).cast("long"), max_distance + 1)).first()
+    crowded, joinable = whole_space.withColumn("blocks", F.lit(first_blocks).cast("array<long>")), []
     while not joinable or not crowded.isEmpty():
-        members = _in_blocks(crowded, max_distance + 1)
+        members = _in_blocks(crowded)
         buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), varying.alias("varying"))
-        with materialized(buckets.where(F.col("size") > 1)) as shared:
+        blocks = F.when(is_crowded, _blocks(F.col("varying"), max_distance + 1))
+        with materialized(buckets.where(F.col("size") > 1).select("bucket", "size", blocks.alias("blocks"))) as shared:
             placed = materialize(members.join(shared, "bucket"))
         joinable.append(placed.where(~is_crowded))
         crowded = placed.where(is_crowded)
@@ -110,22 +111,26 @@ def close_pairs(classes: DataFrame, max_distance: int = MAX_DISTANCE, bucket_lim
     return members.join(others, "bucket").where(is_close & is_first_meeting).select("node", "other")
 
 
-def _in_blocks(members: DataFrame, n_blocks: int) -> DataFrame:
-    """Deal each bucket's ``varying`` bits into blocks, and put its members into one new bucket per block.
-
-    ``earlier`` gathers the masks of the blocks that come before; a pair that agrees on one of those meets there.
-    """
+def _blocks(varying: Column, n_blocks: int) -> Column:
+    """The masks of the blocks into which the set bits of ``varying`` are dealt in turn."""
+    bits = F.expr("transform(sequence(0, 63), i -> named_struct('own', 1L << i, 'below', ~(-1L << i)))")
 
     def block(number: int) -> Column:
         def add_bit(mask: Column, bit: Column) -> Column:
-            is_dealt_here = F.bit_count(F.col("varying").bitwiseAND(bit["below"])) % n_blocks == number
-            return F.when(is_dealt_here, mask.bitwiseOR(F.col("varying").bitwiseAND(bit["own"]))).otherwise(mask)
+            is_dealt_here = F.bit_count(varying.bitwiseAND(bit["below"])) % n_blocks == number
+            return F.when(is_dealt_here, mask.bitwiseOR(varying.bitwiseAND(bit["own"]))).otherwise(mask)
 
         return F.aggregate(bits, F.lit(0).cast("long"), add_bit)
 
-    bits = F.expr("transform(sequence(0, 63), i -> named_struct('own', 1L << i, 'below', ~(-1L << i)))")
-    dealt = members.withColumn("blocks", F.array(*map(block, range(n_blocks))))
-    return dealt.select("*", F.posexplode("blocks").alias("number", "block")).select(
+    return F.array(*map(block, range(n_blocks)))
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Put each bucket's members into one new bucket for each of its ``blocks``.
+
+    ``earlier`` gathers the masks of the blocks that come before; a pair that agrees on one of those meets there.
+    """
+    return members.select("*", F.posexplode("blocks").alias("number", "block")).select(
         "node",
         "fingerprint",
         F.xxhash64("bucket", "number", F.col("fingerprint").bitwiseAND(F.col("block"))).alias("bucket"),
