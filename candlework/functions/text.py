@@ -24,7 +24,8 @@ def unwrap_json(body: Column, fields: str) -> Column:
     marked = F.concat(F.lit('{"json":'), json_text, F.lit(',"is_valid":true}'))
     # Members after the object's end would pass for the wrapper's own, but are an error inside an array.
     is_one_value = F.json_array_length(F.concat(F.lit("["), json_text, F.lit("]"))) == 1
-    return F.from_json(F.when(is_one_value, marked), f"json STRUCT<{fields}>, is_valid BOOLEAN", _STRICT_JSON)
+    checked = F.when(is_one_value, marked).otherwise("{}")
+    return F.from_json(checked, f"json STRUCT<{fields}>, is_valid BOOLEAN", _STRICT_JSON)
 
 
 def pad_code(code: Column) -> Column:

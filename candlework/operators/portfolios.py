@@ -25,7 +25,8 @@ def risk_shares(watchlists: DataFrame, daily: DataFrame) -> DataFrame:
         F.count("*").alias("n_dates"), F.avg("total").alias("mean"), F.var_samp("total").alias("variance")
     )
     lists = materialize(moments.join(members.groupBy("list_id").agg(F.count("*").alias("n_members")), "list_id"))
-    swings = days.join(lists, "list_id").select("list_id", "trade_date", (F.col("total") - F.col("mean")).alias("swing"))
+    swing = (F.col("total") - F.col("mean")).alias("swing")
+    swings = days.join(lists, "list_id").select("list_id", "trade_date", swing)
     products = held.join(swings, ["list_id", "trade_date"]).groupBy("list_id", "ts_code")
     sums = products.agg(F.sum(F.col("daily_return") * F.col("swing")).alias("product"))
 

@@ -204,7 +204,8 @@ signals AS (
     )
 ),
 ranks AS (
-    SELECT *, {each("rank() OVER (w ORDER BY #) - rank() OVER (w ORDER BY # DESC) AS by_#", ("signal", "outcome", "size"))}
+    SELECT *,
+        {each("rank() OVER (w ORDER BY #) - rank() OVER (w ORDER BY # DESC) AS by_#", ("signal", "outcome", "size"))}
     FROM signals WHERE signal IS NOT NULL AND outcome IS NOT NULL WINDOW w AS (PARTITION BY trade_date, feature)
 )
 SELECT trade_date, feature, count(*) AS n_symbols,

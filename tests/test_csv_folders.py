@@ -33,9 +33,10 @@ def test_no_awkward_file_loses_or_invents_a_bar(spark, tmp_path, caplog):
     (folder / "reordered.csv").write_text("Volume,Close,Date,Code\n1,3,2024-01-01,reordered\n")
     (folder / "stray.csv").write_text('Code,Date,Close,Volume\n"open\nstray,2024-01-01,4,1\n"open again\n')
     (folder / "whole.csv.gz").write_bytes(gzip.compress(b"Code,Date,Close,Volume\nzipped,2024-01-01,5,1\n"))
-    (folder / "cut [1].csv.gz").write_bytes(gzip.compress(b"Code\n" + random.Random(0).randbytes(999).hex().encode())[:99])
+    noise = random.Random(0).randbytes(999).hex().encode()
+    (folder / "cut [1].csv.gz").write_bytes(gzip.compress(b"Code\n" + noise)[:99])
 
-    bars = [("repeated", 2.0), ("reordered", 3.0), ("stray", 4.0), ("two\nlines", 1.0), ("zipped", 5.0)]
+    bars = [("reordered", 3.0), ("repeated", 2.0), ("stray", 4.0), ("two\nlines", 1.0), ("zipped", 5.0)]
     assert rows_of(cleaned(spark, tmp_path), "ts_code", "close") == bars
     assert "/cut" in caplog.text and "/whole" not in caplog.text
     grid = run_exploration(spark, str(folder), str(tmp_path / "views"))["completeness_grid"]
@@ -44,10 +45,11 @@ def test_no_awkward_file_loses_or_invents_a_bar(spark, tmp_path, caplog):
 
 def test_a_large_file_is_split_even_through_its_quoted_line_breaks(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"})
-    (tmp_path / "bars.csv").write_text("Close,Code\n" + "".join(f'{number},"a\n\n{number}"\n' for number in range(1000)))
+    (tmp_path / "bars.csv").write_text("Close,Code\n" + "".join(f'{n},"a\n\n{n}"\n' for n in range(1000)))
     bars = read_bars_csv(spark, str(tmp_path))
     assert len(bars.inputFiles()) > 5
-    assert [row[1:] for row in rows_of(bars, "row_id", "close", "ts_code")] == [(f"{n}", f"a\n\n{n}") for n in range(1000)]
+    in_order = rows_of(bars, "row_id", "close", "ts_code")
+    assert [row[1:] for row in in_order] == [(f"{n}", f"a\n\n{n}") for n in range(1000)]
 
 
 def test_a_folder_without_lines_gives_no_bars(spark, tmp_path):

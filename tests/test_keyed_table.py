@@ -46,7 +46,8 @@ def test_an_unfinished_merge_is_ignored_and_a_later_run_leaves_its_folder_alone(
     listing.write_text(listing.read_text()[:9])
     resumed = KeyedTable(spark, str(tmp_path), NOTES, ["key"], buckets=3)
     resumed.merge(notes(spark, ("b", 3, "later")))
-    assert rows_of(resumed.read(matching=notes(spark, ("a", 0, None), ("b", 0, None)).select("key")), "key", "note") == [
+    both = notes(spark, ("a", 0, None), ("b", 0, None)).select("key")
+    assert rows_of(resumed.read(matching=both), "key", "note") == [
         ("a", "whole"),
         ("b", "later"),
     ]

@@ -10,7 +10,18 @@ from pytest import approx
 from candlework.operators.strategies import predictive_power
 from candlework.plans.backtest import run_backtest
 from candlework.queries.catalog import QUERIES
-from tests.builders import bar, day, frame, kline, kline_response, listing_response, raw_bar, rows_of, series, write_tables
+from tests.builders import (
+    bar,
+    day,
+    frame,
+    kline,
+    kline_response,
+    listing_response,
+    raw_bar,
+    rows_of,
+    series,
+    write_tables,
+)
 
 A, B, C, D = "000001", "000002", "000003", "1234567"
 # A's returns are 1 and -0.5, and B's are 0.1 and -0.1.
@@ -27,7 +38,10 @@ TABLES = {
         kline_response(4, A, [], body='{"data":{"code":"9","klines":["2024-01-01,1,1"]}},"meta":{"t":1}'),
     ],
     "raw_bars": [
-        *[raw_bar(1, "P", day(1), "-"), raw_bar(2, "P", day(3), 0), raw_bar(3, "P", day(3), 30), raw_bar(4, "P", "no", 60)],
+        raw_bar(1, "P", day(1), "-"),
+        raw_bar(2, "P", day(3), 0),
+        raw_bar(3, "P", day(3), 30),
+        raw_bar(4, "P", "no", 60),
         raw_bar(5, "none", day(2), ""),
         *(raw_bar(10 * n + side, f"S{n}", day(5), side * min(n, 4)) for n in range(1, 6) for side in range(3)),
         *(raw_bar(100 + number, None, day(number), 1) for number in range(1, 62)),
@@ -36,13 +50,18 @@ TABLES = {
         bar(1, A, day(1), 10.0, open=10.0, low=9.0, high=11.0, change_pct=77.0),
         bar(2, A, day(2), 20.0, open=10.0, low=9.0, high=19.0, change_pct=100.01),
         bar(3, A, day(4), 10.0, open=None, low=10.0, high=math.nan, change_pct=-50.02),
-        *(bar(10 + n, B, day(n), close, high=None, change_pct=None) for n, close in [(1, 100.0), (2, 110.0), (3, 99.0)]),
+        *(bar(10 + n, B, day(n), close, high=None, change_pct=None) for n, close in enumerate([100.0, 110.0, 99.0], 1)),
         bar(20, C, date(2025, 1, 1), 0.0),
         bar(21, C, date(2025, 1, 1), math.nan),
         bar(22, C, date(2025, 1, 2), 0.0),
     ],
-    "bar_updates": [bar(30, A, day(1), 10.0), bar(31, A, day(2), 10.0), bar(32, A, day(4), 20.0), bar(5, B, day(1), 1.0)],
-    "watchlists": [{"list_id": number, "ts_code": code} for number, code in [(1, B), (1, A), (1, A), (1, "?"), (2, B), (2, None)]],
+    "bar_updates": [
+        *(bar(30 + n, A, day(number), close) for n, (number, close) in enumerate([(1, 10.0), (2, 10.0), (4, 20.0)])),
+        bar(5, B, day(1), 1.0),
+    ],
+    "watchlists": [
+        {"list_id": number, "ts_code": code} for number, code in [(1, B), (1, A), (1, A), (1, "?"), (2, B), (2, None)]
+    ],
 }
 
 # Each query's filter, its compared columns, and their rows.
@@ -60,13 +79,15 @@ EXPECTED = {
     "universe_screens": (
         "sort_field = 'pe_ratio'",
         "direction rank ts_code",
-        [("asc", *place) for place in enumerate([A, B, D, C], 1)] + [("desc", *place) for place in enumerate([B, D, A, C], 1)],
+        [("asc", *place) for place in enumerate([A, B, D, C], 1)]
+        + [("desc", *place) for place in enumerate([B, D, A, C], 1)],
     ),
     "universe_pages": ("true", "rank ts_code page_no", [(1, B, 1), (2, D, 1), (3, A, 1), (4, C, 1)]),
     "trading_calendar": (
         "date_index IN (0, 1, 30, 31, 60, 61)",
         "date_index month_label is_tick",
-        [(0, "2024-01", True), (1, "2024-01", False), (30, "2024-01", True), (31, "2024-02", False), (60, "2024-03", True)],
+        [(0, "2024-01", True), (1, "2024-01", False), (30, "2024-01", True)]
+        + [(31, "2024-02", False), (60, "2024-03", True)],
     ),
     "symbol_profile": (
         "ts_code NOT LIKE 'S%'",
@@ -76,9 +97,17 @@ EXPECTED = {
     "first_valid_date": ("ts_code NOT LIKE 'S%'", "ts_code first_valid_date", [("P", day(3)), ("none", None)]),
     "close_stddev": ("ts_code IN ('P', 'S1', 'none')", "ts_code close_stddev", [("P", 30), ("S1", 1), ("none", None)]),
     "top_price_dispersion": ("true", "ts_code close_stddev", [("P", 30), ("S2", 2), ("S3", 3), ("S4", 4), ("S5", 4)]),
-    "history_last_n": (f"ts_code != '{B}'", "row_id recency close", [(1, 3, 10), (2, 2, 20), (3, 1, 10), (21, 1, None)]),
+    "history_last_n": (
+        f"ts_code != '{B}'",
+        "row_id recency close",
+        [(1, 3, 10), (2, 2, 20), (3, 1, 10), (21, 1, None)],
+    ),
     "bars_union": ("trade_date = '2024-01-01'", "row_id ts_code", [(1, A), (5, B), (11, B), (30, A)]),
-    "restated_symbols": ("true", "ts_code n_resent n_changed first_changed_date median_ratio", [(A, 3, 2, day(2), 1.25)]),
+    "restated_symbols": (
+        "true",
+        "ts_code n_resent n_changed first_changed_date median_ratio",
+        [(A, 3, 2, day(2), 1.25)],
+    ),
     "feed_store_reconcile": (
         "true",
         "ts_code n_feed_only n_store_only n_equal n_different",
