@@ -42,7 +42,9 @@ class ChatTokenizer:
     def __init__(self, ranks: bytes) -> None:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         markers = {marker: number for number, marker in enumerate((TURN_START, TURN_END), max(merges.values()) + 1)}
-        self._encoding = tiktoken.Encoding("chat", pat_str=_SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=markers)
+        self._encoding = tiktoken.Encoding(
+            "chat", pat_str=_SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=markers
+        )
         self._start, self._closing = markers[TURN_START], [markers[TURN_END], *self._encode("\n")]
 
     def encode_turn(self, role: str, text: str, learn_end: bool) -> tuple[np.ndarray, np.ndarray]:

@@ -70,8 +70,8 @@ def build_prefix_trees(
         for row in _rows(batches):
             turns = [(turn["role"], turn["text"]) for turn in row["turns"]]
             shared = tree.shared_path(turns) if row["group"] == tree.group else []
-            path = shared + [_Node(turn, *tokenizer.get().encode_turn(*turn, learn_end)) for turn in turns[len(shared) :]]
-            n_tokens = tree.n_tokens + sum(len(node.ids) for node in path[len(shared) :])
+            fresh = [_Node(turn, *tokenizer.get().encode_turn(*turn, learn_end)) for turn in turns[len(shared) :]]
+            path, n_tokens = shared + fresh, tree.n_tokens + sum(len(node.ids) for node in fresh)
             if not shared or n_tokens > tree_tokens or len(tree.conversations) == tree_conversations:
                 yield from tree.rows()
                 tree, path = _Tree(row["group"]), [_Node(node.turn, node.ids, node.is_learned) for node in path]

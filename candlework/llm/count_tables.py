@@ -39,7 +39,7 @@ def training_texts(documents: DataFrame, train: Column) -> DataFrame:
 
 
 def count_keys(texts: DataFrame, keys: Keys) -> DataFrame:
-    """Every ``key`` of all texts, with its occurrences in all of them, ``n_all``, and in those that ``train``, ``n``."""
+    """Every ``key``, with its occurrences in all texts, ``n_all``, and in those that ``train``, ``n``."""
 
     def merged(parts: list[pa.Table]) -> pa.Table:
         groups = pa.concat_tables(parts).group_by("key", use_threads=False)

@@ -59,7 +59,8 @@ def predict_domains(
 def _word_buckets(texts: DataFrame, key: str) -> DataFrame:
     """A row of ``key`` and ``bucket`` per word. A text without words gives one row with a null bucket."""
     words = texts.select(key, F.explode_outer(F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0)).alias("word"))
-    return words.select(key, F.when(F.col("word").isNotNull(), F.pmod(F.xxhash64("word"), WORD_BUCKETS)).alias("bucket"))
+    bucket = F.when(F.col("word").isNotNull(), F.pmod(F.xxhash64("word"), WORD_BUCKETS))
+    return words.select(key, bucket.alias("bucket"))
 
 
 def _log_likelihoods(counts: DataFrame, totals: dict[str, int]) -> DataFrame:

@@ -89,7 +89,7 @@ def _of_one_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.
 
 def _with_filters(vectors: DataFrame, threshold: float, recall: float, seed: int) -> DataFrame:
     dimensions = vectors.groupBy(F.size("embedding")).count().where(F.col("count") > 1).collect()
-    families = {dimension: CapFilters.plan(dimension, count, threshold, recall, seed) for dimension, count in dimensions}
+    families = {size: CapFilters.plan(size, count, threshold, recall, seed) for size, count in dimensions}
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for dimension, batch in _of_one_length(batches):

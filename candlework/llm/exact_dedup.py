@@ -9,10 +9,8 @@ compared byte by byte, so a digest that collides never merges different texts.
 No text is kept in the state, and only the texts of hits are shuffled. Everything runs in the JVM.
 """
 
-import re
 from collections.abc import Callable
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +20,7 @@ from candlework.llm.corpus import WHITE_SPACE, broadcast_if_few, one_row_per_id,
 from candlework.operators.relational import no_rows
 from candlework.scratch import ScratchFolder, ScratchTable, materialize, materialized
 from candlework.session import configured
-from candlework.sources.filesystem import Location
+from candlework.sources.filesystem import Location, literal_path
 
 BATCH_BYTES = 64 * 2**30
 # These hold unless the session sets them otherwise.
@@ -170,8 +168,7 @@ def _fetch_contents(hits: DataFrame) -> DataFrame:
     files = [found.file for found in locators.select("file").distinct().collect()]
     if not files:
         return no_rows(hits.sparkSession, "file STRING, row BIGINT, content BINARY")
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files]
-    stored = _with_locators(hits.sparkSession.read.schema(_DOCUMENTS).parquet(*literal_paths))
+    stored = _with_locators(hits.sparkSession.read.schema(_DOCUMENTS).parquet(*map(literal_path, files)))
     wanted = broadcast_if_few(locators.select(F.xxhash64("file", "row").alias("wanted")))
     fetched = stored.join(wanted, F.xxhash64("file", "row") == F.col("wanted"), "left_semi")
     return fetched.select("file", "row", _content().alias("content"))

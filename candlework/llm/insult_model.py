@@ -156,7 +156,9 @@ def _fit_machine(
     vocabulary: pa.Array, toxic: np.ndarray, clean: np.ndarray, n_landmarks: int
 ) -> tuple[list[str], np.ndarray]:
     """Landmarks and their coefficients, from the number of toxic and of clean sentences that each word stands for."""
-    positive, negative = (np.argsort(-n, kind="stable")[: min(np.count_nonzero(n), _WORDS_PER_CLASS)] for n in (toxic, clean))
+    positive, negative = (
+        np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)][:_WORDS_PER_CLASS] for counts in (toxic, clean)
+    )
     chosen = np.concatenate([positive[: max(n_landmarks // 2, n_landmarks - len(negative))], negative])[:n_landmarks]
     landmarks = vocabulary.take(np.unique(chosen)).to_pylist()
     basis = nystrom_basis(KERNEL, landmarks)
@@ -167,7 +169,7 @@ def _fit_machine(
 
 
 def _squared_hinge_weights(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """The weights of least squared length plus squared hinge loss, by dual coordinate descent (Hsieh and others, 2008)."""
+    """The weights of least squared length plus squared hinge loss, by dual coordinate descent."""
     weights, duals = np.zeros(points.shape[1], np.float32), np.zeros(len(points))
     curvatures = (points**2).sum(axis=1) + 0.5 / costs
     random, largest = np.random.default_rng(0), np.inf
@@ -188,7 +190,8 @@ def _evidence(rows: np.ndarray, margins: np.ndarray, n_texts: int) -> np.ndarray
     worst = np.full(n_texts, _LEAST_MARGIN)
     np.maximum.at(worst, rows[suspect], margins[suspect].clip(max=1))
     insults = np.bincount(rows[suspect], (margins[suspect] + 0.25).clip(0, 1), n_texts)
-    return np.column_stack([np.ones(n_texts), worst, np.log1p(insults), np.log1p(np.bincount(rows, minlength=n_texts) / 100)])
+    hundreds_of_words = np.bincount(rows, minlength=n_texts) / 100
+    return np.column_stack([np.ones(n_texts), worst, np.log1p(insults), np.log1p(hundreds_of_words)])
 
 
 def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
@@ -196,7 +199,8 @@ def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
     step = np.linalg.inv(evidence.T @ evidence / 4 + _RIDGE * np.eye(evidence.shape[1]))
     weights, change = np.array(_PRIOR_CALIBRATION), np.inf
     while np.abs(change).max() > 1e-4:
-        change = step @ (evidence.T @ (is_toxic - _logistic(evidence @ weights)) + _RIDGE * (_PRIOR_CALIBRATION - weights))
+        errors = is_toxic - _logistic(evidence @ weights)
+        change = step @ (evidence.T @ errors + _RIDGE * (_PRIOR_CALIBRATION - weights))
         weights = weights + change
     return weights
 

@@ -72,7 +72,8 @@ def resample(documents: DataFrame, rates: DataFrame) -> DataFrame:
     """Each document as often as its ``copies`` among the rates say, with all its columns."""
     rows = one_row_per_id(documents).select("doc_id", F.struct("*").alias("document"))
     drawn = rows.join(broadcast_if_few(rates.select("doc_id", "copies")), "doc_id")
-    return drawn.select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("document.*")
+    once_per_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+    return drawn.select("document", once_per_copy).select("document.*")
 
 
 def _descend(

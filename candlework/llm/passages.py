@@ -44,7 +44,8 @@ def candidate_passages(texts: DataFrame, window_words: int, crowd: int = CROWD)
 
 def _route_by_anchor(texts: DataFrame, window_words: int, crowd: int) -> ScratchTable:
     with materialized(_segments(texts, window_words, min(ANCHOR_WORDS, window_words))) as segments:
-        anchors = segments.groupBy("anchor").agg(F.count("*").alias("n"), F.min(_block("doc_id", "start")).alias("home"))
+        home = F.min(_block("doc_id", "start"))
+        anchors = segments.groupBy("anchor").agg(F.count("*").alias("n"), home.alias("home"))
         homes = anchors.where(F.col("n") > 1).select("anchor", F.when(F.col("n") <= crowd, F.col("home")).alias("home"))
         with materialized(homes) as shared:
             routed = segments.join(shared, "anchor").withColumn("is_source", F.lit(True))

@@ -77,7 +77,8 @@ def _gram_scores(counts: DataFrame, order: int) -> DataFrame:
         levels = []
         for depth in range(order + 1):
             source = top.value if depth < 2 else grams
-            levels.append(_Level(source["key"].to_numpy(), source["n"].to_numpy(), depth, levels[-1] if depth else None))
+            parents = levels[-1] if depth else None
+            levels.append(_Level(source["key"].to_numpy(), source["n"].to_numpy(), depth, parents))
         scores = _log_probabilities(levels, grams["key"].to_numpy())
         return grams.select(["key", "n_all"]).append_column("score", [scores])
 

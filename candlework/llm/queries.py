@@ -63,9 +63,12 @@ runs AS (
     FROM words
 ),
 repeats AS (
-    SELECT *, place + 19 <= size AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS is_repeat FROM runs
+    SELECT *, place + 19 <= size AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS is_repeat
+    FROM runs
 ),
-marked AS (SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS gone FROM repeats)
+marked AS (
+    SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS gone FROM repeats
+)
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
 FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
@@ -102,7 +105,7 @@ def chat_read_back(conversations: DataFrame) -> DataFrame:
 def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's sampling rate and copies for a corpus whose languages have the target shares of its tokens."""
     rates = language_rates(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
-    shares = {f"p_{name}": F.coalesce(F.try_element_at("posterior", F.lit(name)), F.lit(0.0)) for name in LANGUAGE_WEIGHTS}
+    shares = {f"p_{name}": F.coalesce(F.col("posterior")[name], F.lit(0.0)) for name in LANGUAGE_WEIGHTS}
     return rates.withColumns(shares).drop("posterior")
 
 

@@ -30,7 +30,8 @@ class SubsequenceKernel:
     def features(self, strings: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The strings as sparse unit vectors over subsequences: rows, slots and values."""
         rows, room, symbols = _symbols(strings)
-        found = [(slots[room >= span], rows[room >= span], weight) for slots, span, weight in self._occurrences(symbols)]
+        occurrences = self._occurrences(symbols)
+        found = [(slots[room >= span], rows[room >= span], weight) for slots, span, weight in occurrences]
         keys = np.concatenate([owners << SLOT_BITS | slots for slots, owners, _ in found])
         keys, key_of = np.unique(keys, return_inverse=True)
         values = np.bincount(key_of, np.concatenate([np.full(len(slots), weight) for slots, _, weight in found]))
@@ -92,7 +93,8 @@ class SubsequenceKernel:
             if length < max(self.lengths):
                 mixed = hashes ^ (hashes >> 15)
                 for taken in range(span, length + self.max_skipped + 1):
-                    patterns.append(((mixed + padded[taken : taken + len(symbols)]) * _MULTIPLIER, length + 1, taken + 1))
+                    longer = (mixed + padded[taken : taken + len(symbols)]) * _MULTIPLIER
+                    patterns.append((longer, length + 1, taken + 1))
 
 
 def nystrom_basis(kernel: SubsequenceKernel, landmarks: Sequence[str]) -> np.ndarray:

@@ -90,7 +90,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for name, content in zip(batch["path"], batch["content"], strict=True):
                 for records in _records_in_parts(content.as_py()):
-                    yield pa.record_batch({"file": pa.repeat(name, len(records)), "record": pa.array(records, pa.binary())})
+                    columns = {"file": pa.repeat(name, len(records)), "record": pa.array(records, pa.binary())}
+                    yield pa.record_batch(columns)
 
     files = spark.read.format("binaryFile").load(path)
     return files.select("path", "content").mapInArrow(split, "file STRING, record BINARY")

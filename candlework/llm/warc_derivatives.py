@@ -91,7 +91,8 @@ def _derivative(kind: str, content_type: str, block: bytes, ids: dict[str, str],
         "WARC-Block-Digest": digest,
         "Content-Type": content_type,
     }
-    return about | {"warc_type": kind, "record_id": ids[kind], "block_digest": digest, "record": format_record(fields, block)}
+    record = format_record(fields, block)
+    return about | {"warc_type": kind, "record_id": ids[kind], "block_digest": digest, "record": record}
 
 
 def _envelope(source: Message, http: Message | None, page: Page | None) -> dict:

@@ -66,8 +66,8 @@ def parse_html(markup: str) -> Page:
                 lines.append([])
             elif name == "meta" and not closes:
                 page.metas.append(_attributes(attributes))
-            elif name in _LINK_ATTRIBUTES and not closes and (url := _attributes(attributes).get(_LINK_ATTRIBUTES[name])):
-                page.links.append({"path": f"{name.upper()}@/{_LINK_ATTRIBUTES[name]}", "url": url})
+            elif (target := _LINK_ATTRIBUTES.get(name)) and not closes and (url := _attributes(attributes).get(target)):
+                page.links.append({"path": f"{name.upper()}@/{target}", "url": url})
         elif hidden and hidden.lower() == "title" and page.title is None:
             page.title = _plain(content)
         if text:

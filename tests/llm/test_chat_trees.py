@@ -31,7 +31,7 @@ def table(spark, rows):
 
 
 def numbered(conversations):
-    return [(conv_id, *[number, *turn]) for conv_id, turns in conversations.items() for number, turn in enumerate(turns)]
+    return [(conv_id, number, *turn) for conv_id, turns in conversations.items() for number, turn in enumerate(turns)]
 
 
 def as_seen_by_each(trees):
@@ -73,11 +73,14 @@ def test_odd_conversations_read_back_exactly(spark, vocabulary):
     trees = build_prefix_trees(table(spark, [(None, 0, "user", "no id"), *reversed(rows)]), vocabulary)
     found = unfold_conversations(trees, vocabulary).collect()
     assert {row.conv_id: list(map(tuple, row.turns)) for row in found} == wanted
-    assert all(row.loss_text == "".join(text for role, text in wanted[row.conv_id] if role == "assistant") for row in found)
+    for row in found:
+        assert row.loss_text == "".join(text for role, text in wanted[row.conv_id] if role == "assistant")
 
 
 def test_a_hot_prefix_and_a_hot_conversation_spread_over_bounded_trees(spark, vocabulary):
-    conversations = {n: [SYSTEM, ("user", f"Question {max(n // 2, 50)}"), ("assistant", str(max(n, 101)))] for n in range(300)}
+    conversations = {
+        n: [SYSTEM, ("user", f"Question {max(n // 2, 50)}"), ("assistant", str(max(n, 101)))] for n in range(300)
+    }
     trees = build_prefix_trees(table(spark, numbered(conversations)), vocabulary, tree_conversations=10).collect()
     assert sorted(conv_id for tree in trees for conv_id, _ in tree.conversations) == list(conversations)
     assert max(len(tree.conversations) for tree in trees) == 10 and len(trees) < 60

@@ -13,7 +13,10 @@ from tests.llm.corpora import documents, prose, with_odd_rows
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.exact_duplicates, queries.EXACT_DUPLICATES_SQL), (queries.repeated_passages, queries.REPEATED_PASSAGES_SQL)],
+    [
+        (queries.exact_duplicates, queries.EXACT_DUPLICATES_SQL),
+        (queries.repeated_passages, queries.REPEATED_PASSAGES_SQL),
+    ],
     ids=["exact duplicates", "repeated passages"],
 )
 def test_queries_equal_their_sql(spark, sample_dir, query, statement):
@@ -24,7 +27,8 @@ def test_queries_equal_their_sql(spark, sample_dir, query, statement):
 
 def test_toxicity_is_accurate_on_held_out_labels(spark, large_sample_dir):
     scored = queries.toxicity_scores(spark, large_sample_dir).where("held_out")
-    pairs = scored.join(queries.read_table(spark, large_sample_dir, "labels"), "doc_id").select("toxic", "predicted").collect()
+    labels = queries.read_table(spark, large_sample_dir, "labels")
+    pairs = scored.join(labels, "doc_id").select("toxic", "predicted").collect()
     assert pairs.count((1, 1)) >= 9 * max(pairs.count((1, 0)), pairs.count((0, 1)), 1)
 
 
@@ -43,7 +47,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     # The insult is made up for the test.
     texts |= {doc_id: f"{prose(doc_id, 40, 'aeghk')} blockdolt" for doc_id in range(100, 140, 2)}
     texts |= {200: texts[0] + "\n", 202: texts[2].upper(), 204: None, 206: "", 208: prose("long", 3000, "aeghk")}
-    docs = documents(spark, with_odd_rows(texts)).withColumn("lang", F.when(F.col("doc_id") % 2 == 1, "de").otherwise("en"))
+    docs = documents(spark, with_odd_rows(texts)).withColumn("lang", F.expr("if(doc_id % 2 = 1, 'de', 'en')"))
     marks = [(doc_id, int(doc_id >= 100)) for doc_id in range(130)]
     spark.createDataFrame(marks, "doc_id BIGINT, toxic INT").write.parquet(f"{tmp_path}/labels.parquet")
 

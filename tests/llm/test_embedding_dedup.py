@@ -49,7 +49,7 @@ def test_links_equal_those_of_comparing_all_pairs(spark, tile_vectors):
     roots = roots_by_search(np.argwhere(np.triu(links)).tolist())
     table = embeddings(spark, enumerate((vectors * random.uniform(0.1, 9, (len(vectors), 1))).tolist()))
     assert sorted(map(tuple, embedding_components(table, recall=0.99999, tile_vectors=tile_vectors).collect())) == [
-        (vec_id, count, roots.get(vec_id, vec_id), vec_id not in roots) for vec_id, count in enumerate(links.sum(axis=1))
+        (node, count, roots.get(node, node), node not in roots) for node, count in enumerate(links.sum(axis=1))
     ]
 
 

@@ -47,9 +47,10 @@ class PlainPpm:
 def test_partial_matching_equals_a_plain_coder_however_much_is_broadcast(spark, order, broadcast_keys):
     model = PlainPpm(TRAINING, order)
     assert sum(model.probability(b"abcdab"[:order], byte) for byte in range(256)) == pytest.approx(1)
-    rows = ppm.ppm_scores(documents(spark, with_odd_rows(TEXTS)), F.col("doc_id") % 3 != 0, order, broadcast_keys).collect()
-    assert {row.doc_id: row.score for row in rows} == pytest.approx({key: model.score(text) for key, text in TEXTS.items()})
-    assert sorted((row.doc_id, row.n_bytes) for row in rows) == sorted((key, len(model.steps(TEXTS[key]))) for key in TEXTS)
+    table = documents(spark, with_odd_rows(TEXTS))
+    rows = ppm.ppm_scores(table, F.col("doc_id") % 3 != 0, order, broadcast_keys).collect()
+    wanted = [(key, len(model.steps(text)), pytest.approx(model.score(text))) for key, text in sorted(TEXTS.items())]
+    assert sorted(row[:3] for row in rows) == wanted
 
 
 def test_a_long_text_gives_the_same_grams_in_parts(monkeypatch):

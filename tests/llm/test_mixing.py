@@ -22,11 +22,12 @@ def labelled(spark, rows):
 def test_held_out_documents_get_their_domain_and_mixed_ones_some_of_both(spark):
     texts = {doc_id: prose(doc_id, 200, "xyz" if doc_id % 2 else "abc") for doc_id in range(40)}
     texts |= {50: None, 51: "", 52: "ab xy", 54: prose("long", 50_000, "abc")}
-    labels = [(doc_id, "odd" if doc_id % 2 else "even") for doc_id in range(20)] + [(0, "even"), (None, "odd"), (21, None)]
+    labels = [(doc_id, "odd" if doc_id % 2 else "even") for doc_id in range(20)]
+    labels += [(0, "even"), (None, "odd"), (21, None)]
     predicted = predict_domains(documents(spark, with_odd_rows(texts)), labelled(spark, labels))
     rows = {row.doc_id: row for row in predicted.rows.collect()}
     assert predicted.domains == ["even", "odd"]
-    assert {doc_id: row.n_tokens for doc_id, row in rows.items()} == {key: len(words(text)) for key, text in texts.items()}
+    assert {key: row.n_tokens for key, row in rows.items()} == {key: len(words(text)) for key, text in texts.items()}
     assert all(rows[doc_id].posterior[doc_id % 2] > 0.99 for doc_id in [*range(20, 40), 54])
     assert rows[50].posterior == rows[51].posterior == [0.5, 0.5]
     assert 0.2 < rows[52].posterior[0] < 0.8

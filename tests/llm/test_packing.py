@@ -42,16 +42,17 @@ def test_sequences_give_back_every_document_exactly(spark, vocabulary):
         for offset, length, doc_id, number in sequence.pieces:
             pieces[doc_id][number] = ids[offset : offset + length]
     tokenizer = Tokenizer.from_file(path)
-    wanted = {doc_id: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for doc_id, text in TEXTS.items()}
+    wanted = {key: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for key, text in TEXTS.items()}
     assert pieces == {
-        doc_id: {start // 32: ids[start : start + 32] for start in range(0, len(ids), 32)} for doc_id, ids in wanted.items()
+        key: {start // 32: ids[start : start + 32] for start in range(0, len(ids), 32)} for key, ids in wanted.items()
     }
 
 
 def test_packing_is_nearly_perfect_and_ignores_order_and_partitioning(spark):
     draw = random.Random(0)
     rows = [(doc_id, 0, min(int(draw.lognormvariate(6.4, 1)) + 1, 4096), "stale") for doc_id in range(4000)]
-    pieces = spark.createDataFrame([*rows, rows[0], (None, None, None, None)], "doc_id INT, piece INT, length INT, offset STRING")
+    schema = "doc_id INT, piece INT, length INT, offset STRING"
+    pieces = spark.createDataFrame([*rows, rows[0], (None, None, None, None)], schema)
     first, second = (pack_pieces(table, pool_pieces=2500).collect() for table in (pieces, pieces.orderBy("length")))
     assert Counter(first) == Counter(second) and len(first) == 4002
     assert len({row.sequence_id for row in first}) <= 1.005 * sum(row[2] for row in rows) / 4096

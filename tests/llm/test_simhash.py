@@ -36,7 +36,9 @@ def test_crowded_buckets_are_split_and_give_every_close_pair_once(spark, distanc
     prints = list({12345 ^ sum(draw.sample(flips, draw.randint(0, 4))) for _ in range(400)})
     classes = spark.createDataFrame(list(enumerate(prints)), "node BIGINT, fingerprint BIGINT")
     assert sorted(map(tuple, close_pairs(classes, distance, bucket_limit=30).collect())) == [
-        (a, b) for a, b in combinations(range(len(prints)), 2) if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= distance
+        (a, b)
+        for a, b in combinations(range(len(prints)), 2)
+        if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= distance
     ]
 
 

@@ -44,7 +44,11 @@ def test_matching_statistics_are_the_longest_runs_that_end_earlier(passages):
 
 @pytest.mark.parametrize(
     "settings",
-    [{}, {"shard_words": 100, "broadcast_words": 400, "crowd": 3}, {"min_words": 5, "shard_words": 50, "broadcast_words": 0}],
+    [
+        {},
+        {"shard_words": 100, "broadcast_words": 400, "crowd": 3},
+        {"min_words": 5, "shard_words": 50, "broadcast_words": 0},
+    ],
     ids=["broadcast", "crowded anchors and both ways", "short runs in lanes"],
 )
 def test_removal_equals_that_of_remembering_every_window(spark, settings):

@@ -44,7 +44,8 @@ def model(spark):
 
 
 def scores(spark, model, texts):
-    return [row[1] for row in sorted(documents(spark, list(enumerate(texts))).select("doc_id", toxicity(model)).collect())]
+    scored = documents(spark, list(enumerate(texts))).select("doc_id", toxicity(model))
+    return [score for _, score in sorted(scored.collect())]
 
 
 def test_the_kernel_equals_listing_all_subsequences():
@@ -60,7 +61,8 @@ def test_the_kernel_equals_listing_all_subsequences():
 
 
 def test_insults_are_caught_through_gaps_and_inserted_characters(spark, model):
-    disguises = [*INSULTS, "BLOCKDOLT!", "block-dolt", "b.l.o.c.k.d.o.l.t", "s i l l y f o x", "mudsniiffer", "blocxkdolt"]
+    disguises = ["BLOCKDOLT!", "block-dolt", "b.l.o.c.k.d.o.l.t", "s i l l y f o x", "mudsniiffer", "blocxkdolt"]
+    disguises += INSULTS
     assert min(scores(spark, model, [f"{sentence(word)} {word} {sentence(len(word))}" for word in disguises])) >= 0.5
     assert max(scores(spark, model, [sentence(f"unseen {n}", 30) for n in range(100)])) < 0.5
 
