@@ -28,7 +28,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The largest sample with the target mix of languages. No rate exceeds one, so no duplicate comes back."""
-    return mixing.resample(docs, queries.language_rates(docs, queries.read_table(spark, sf_dir, "labels"), max_rate=1.0))
+    labels = queries.read_table(spark, sf_dir, "labels")
+    return mixing.resample(docs, queries.language_rates(docs, labels, max_rate=1.0))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
