@@ -11,7 +11,9 @@ just the tasks that need them, as many times over as it takes to keep those task
 """
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,8 @@ BROADCAST_WORDS = 250_000
 # A task streams at most about this many times a shard's size past one copy of its automaton.
 _LANE_SHARDS = 8
 _MOST_BROADCAST_SHARDS = 4096
-_MATCHES = "doc_id BIGINT, start BIGINT, stop BIGINT"
+_MATCHES = "doc_id BIGINT, matches ARRAY<ARRAY<BIGINT>>"
+_RESULT = "doc_id LONG, text STRING, spans ARRAY<STRUCT<start LONG, stop LONG>>, n_words LONG, n_removed LONG"
 _SPAN_LIST = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 _IS_SPACE = np.isin(np.arange(256), list(WHITE_SPACE.encode()))
 
@@ -58,9 +61,8 @@ def remove_repeated_passages(
     texts = document_texts(documents)
     with freeing_shuffles(texts.sparkSession), candidate_passages(texts, min_words, crowd) as passages:
         matches = _match_in_shards(passages.rows, min_words, shard_words, broadcast_words)
-        spans = materialize(matches.groupBy("doc_id").agg(F.collect_list(F.array("start", "stop")).alias("matches")))
-    schema = "doc_id BIGINT, text STRING, spans ARRAY<STRUCT<start BIGINT, stop BIGINT>>, n_words BIGINT, n_removed BIGINT"
-    return texts.join(spans, "doc_id", "left").mapInArrow(_remove_spans, schema)
+        spans = materialize(matches.groupBy("doc_id").agg(F.flatten(F.collect_list("matches")).alias("matches")))
+    return texts.join(spans, "doc_id", "left").mapInArrow(_remove_spans, _RESULT)
 
 
 def _match_in_shards(passages: DataFrame, min_words: int, shard_words: int, broadcast_words: int) -> DataFrame:
@@ -120,14 +122,26 @@ def _automaton(sources: pa.Table) -> SuffixAutomaton:
 def _maximal_matches(
     passages: pa.Table | pa.RecordBatch, automaton_of: Callable[[int], SuffixAutomaton], min_words: int
 ) -> pa.RecordBatch:
-    """The matches of at least ``min_words`` that the next word does not extend."""
-    found = []
+    """Per document, the spans of its matches of at least ``min_words`` that the next word does not extend."""
+    found = defaultdict(list)
     for shard, doc_id, offset, text in _rows(passages, "shard", "doc_id", "offset", "text"):
         lengths = automaton_of(shard).matching_statistics(_position(doc_id, offset), text.split())
         for stop, (length, following) in enumerate(zip(lengths, [*lengths[1:], 0], strict=True), offset + 1):
             if following <= length >= min_words:
-                found.append((doc_id, stop - length, stop))
-    return pa.record_batch(list(np.array(found, np.int64).reshape(-1, 3).T), ["doc_id", "start", "stop"])
+                found[doc_id].append((stop - length, stop))
+    spans = pa.array(map(_merged, found.values()), pa.list_(pa.list_(pa.int64())))
+    return pa.record_batch({"doc_id": pa.array(list(found), pa.int64()), "matches": spans})
+
+
+def _merged(matches: Iterable[Sequence[int]]) -> list[tuple[int, int]]:
+    """Spans of words, with those that touch or overlap joined."""
+    spans: list[tuple[int, int]] = []
+    for start, stop in sorted(matches):
+        if spans and start <= spans[-1][1]:
+            spans[-1] = spans[-1][0], max(stop, spans[-1][1])
+        else:
+            spans.append((start, stop))
+    return spans
 
 
 def _position(doc_id: int, offset: int) -> int:
@@ -156,13 +170,8 @@ def _remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _trim(text: bytes, matches: list[list[int]] | None) -> tuple[bytes, list[tuple[int, int]], int]:
     """What is left of a text, the spans that its matches merge into, and its number of words."""
-    spans: list[tuple[int, int]] = []
-    for start, stop in sorted(matches or []):
-        if spans and start <= spans[-1][1]:
-            spans[-1] = spans[-1][0], max(stop, spans[-1][1])
-        else:
-            spans.append((start, stop))
+    spans = _merged(matches or [])
     is_space = _IS_SPACE.take(np.frombuffer(b" " + text, np.uint8))
     word_starts = np.append(np.flatnonzero(is_space[:-1] > is_space[1:]), len(text))
     cuts = [0, *(word_starts[word] for span in spans for word in span), len(text)]
-    return b"".join(text[start:stop] for start, stop in zip(cuts[::2], cuts[1::2], strict=True)), spans, len(word_starts) - 1
+    return b"".join(text[start:stop] for start, stop in batched(cuts, 2)), spans, len(word_starts) - 1
