@@ -32,9 +32,9 @@ def header_layouts(blocks: DataFrame) -> DataFrame:
 
 def bar_cells(lines: DataFrame, *kept: str) -> DataFrame:
     """The bar columns of each ``line``, taken from its ``positions``. Only an empty field without quotes is null."""
-    split = with_costly_column(lines, "fields", written_fields(F.col("line")))
-    cells = (unquoted(empty_as_null(F.get("fields", F.get("positions", index)))) for index in range(len(CSV_NAMES)))
-    return split.select(*kept, *(cell.alias(name) for cell, name in zip(cells, CSV_NAMES, strict=True)))
+    fields = F.transform(written_fields(F.col("line")), lambda field: unquoted(empty_as_null(field)))
+    cells = (F.get("fields", F.get("positions", index)).alias(name) for index, name in enumerate(CSV_NAMES))
+    return with_costly_column(lines, "fields", fields).select(*kept, *cells)
 
 
 def without_empty_cells(bars: DataFrame) -> DataFrame:

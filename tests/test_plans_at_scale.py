@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlework.operators.bars import type_bars
 from candlework.operators.prices import rebase
 from candlework.operators.relational import keep_symbols
 from candlework.queries.catalog import QUERIES
 from candlework.session import task_count
+from candlework.sources.csv import read_bars_csv
 from candlework.sources.tables import read_landed
 from tests.comparison import assert_same_rows
 
@@ -79,6 +81,13 @@ def test_generated_parsing_code_is_short_enough_to_compile(plan, configure, name
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan(name, "codegen")))) < JIT_METHOD_LIMIT
 
 
+def test_generated_code_for_csv_files_is_short_enough_to_compile(spark, tmp_path, configure, capsys):
+    (tmp_path / "bars.csv").write_text("Code,Close\nA,1\n")
+    configure({"spark.sql.adaptive.enabled": "false"})
+    text = explained(type_bars(read_bars_csv(spark, str(tmp_path))), capsys, "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", text))) < JIT_METHOD_LIMIT
+
+
 @pytest.mark.parametrize("operator", [rebase, lambda bars: keep_symbols(bars, bars)], ids=["rebase", "keep_symbols"])
 def test_a_hot_symbol_is_split_when_symbols_are_too_many_to_broadcast(spark, configure, capsys, operator):
     configure(
