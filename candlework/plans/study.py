@@ -7,6 +7,7 @@ from datetime import date
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlework.operators.bars import DEFAULT_END, DEFAULT_LENGTH, type_bars
 from candlework.operators.cleaning import DEFAULT_LIMITS, FillLimits
@@ -19,8 +20,9 @@ from candlework.plans.features import run_features
 from candlework.plans.ingest import run_ingest
 from candlework.plans.report import run_report
 from candlework.plans.stages import Progress, Stage
+from candlework.schema import BAR_KEY
 from candlework.scratch import materialized
-from candlework.sources.csv import no_raw_bars, raw_bars_from, read_bars_csv, write_bars_csv
+from candlework.sources.csv import no_raw_bars, raw_bars_from, read_bars_csv, read_typed_csv, write_bars_csv
 from candlework.sources.tables import read_parquet, write_parquet
 
 STAGE_NAMES = ("universe", "raw", "exploration", "cleaned", "features", "report")
@@ -48,7 +50,7 @@ class Study:
         Earlier outputs are replaced, unless ``resume`` is set and they are finished and up to date.
         """
         scratch = ExitStack()
-        typed = self._typed_once(scratch)
+        typed = _stored_once(scratch, self._ingested_bars)
         stages = [
             Stage("universe", partial(self._choose_universe, listing), (self.universe_size, self.screen)),
             Stage("raw", partial(self._ingest, klines), (self.end, self.length)),
@@ -63,7 +65,7 @@ class Study:
     def build_tables(self, source: DataFrame | str, resume: bool = False, stop_after: str | None = None) -> list[str]:
         """Build only the raw, cleaned and feature tables, from raw bars given as a frame or a CSV path."""
         scratch = ExitStack()
-        typed = self._typed_once(scratch)
+        typed = _stored_once(scratch, lambda: type_bars(self.raw_bars()))
         stages = [
             Stage("raw", partial(self._store_raw, source)),
             Stage("cleaned", partial(self._clean, typed), self.limits),
@@ -82,9 +84,7 @@ class Study:
 
     def raw_bars(self) -> DataFrame:
         """The stored raw bars. If the last ingest found none, an older CSV is not mistaken for them."""
-        if "raw" not in self._progress.outputs_of("raw"):
-            return no_raw_bars(self.spark)
-        return read_bars_csv(self.spark, self.path("raw"))
+        return read_bars_csv(self.spark, self.path("raw")) if self._has_bars() else no_raw_bars(self.spark)
 
     def row_counts(self) -> DataFrame:
         """The ``n_rows`` of the stored raw, cleaned and feature tables."""
@@ -107,9 +107,17 @@ class Study:
         write_bars_csv(raw_bars_from(self.spark, source), self.path("raw"), with_row_id=True)
         return ["raw"]
 
-    def _typed_once(self, scratch: ExitStack) -> Callable[[], DataFrame]:
-        """The typed raw bars, which the first stage to ask for them stores for the others."""
-        return cache(lambda: scratch.enter_context(materialized(type_bars(self.raw_bars()))))
+    def _has_bars(self) -> bool:
+        return "raw" in self._progress.outputs_of("raw")
+
+    def _ingested_bars(self) -> DataFrame:
+        """Ingest writes typed bars under a known header, so one plain scan reads them back.
+
+        It leaves one bar per symbol and day. The lines need no numbers then, and that key gives the ``row_id``.
+        """
+        if not self._has_bars():
+            return type_bars(no_raw_bars(self.spark))
+        return read_typed_csv(self.spark, self.path("raw")).withColumn("row_id", F.xxhash64(*BAR_KEY))
 
     def _explore(self, typed: Callable[[], DataFrame]) -> list[str]:
         views = explore_typed(typed(), self.path("exploration"))
@@ -126,3 +134,8 @@ class Study:
     def _report(self) -> list[str]:
         views = run_report(self.spark, self.path("features"), self.path("report"), self.focus)
         return [f"report/{name}" for name in views]
+
+
+def _stored_once(scratch: ExitStack, read: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """A table that the first stage to ask for it stores for the others."""
+    return cache(lambda: scratch.enter_context(materialized(read())))

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from candlework.plans.clean import run_cleaning
 from candlework.plans.stages import Progress, Stage
 from candlework.plans.study import STAGE_NAMES, Study
 from candlework.queries.study import END_TO_END_RUN_SQL
@@ -73,6 +74,15 @@ def test_resuming_after_cleaning_leaves_the_finished_tables_untouched(spark, tmp
     assert rows_of(study.row_counts()) == [("cleaned", 4), ("features", 2), ("raw", 5)]
 
 
+def test_a_study_cleans_its_bars_as_the_cleaning_job_cleans_their_csv(spark, odd_dir, tmp_path):
+    listing, klines = (read_landed(spark, odd_dir, name) for name in ("listing_payloads", "kline_payloads"))
+    study = Study(spark, str(tmp_path / "study"))
+    study.run(listing, klines, stop_after="cleaned")
+    alone = run_cleaning(spark, study.path("raw"), str(tmp_path / "cleaned"), str(tmp_path / "report"))
+    assert alone.rows_written
+    assert_same_rows(study.table("cleaned").drop("row_id"), alone.cleaned.drop("row_id").toArrow())
+
+
 def test_a_study_can_be_rerun_in_place(spark, sample_dir, tmp_path):
     listing, klines = (read_landed(spark, sample_dir, name) for name in ("listing_payloads", "kline_payloads"))
     expected = run_sql(END_TO_END_RUN_SQL, sample_dir)
