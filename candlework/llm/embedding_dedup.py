@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlework.llm.batches import lists_of, whole_groups
-from candlework.llm.corpus import one_row_per_id
+from candlework.llm.corpus import freeing_shuffles, one_row_per_id
 from candlework.llm.product_codes import CapFilters, unit_rows
 from candlework.models.components import component_roots, spanning_links
-from candlework.scratch import materialize, materialized
+from candlework.scratch import ScratchTable, materialize, materialized
 from candlework.session import task_count
 
 THRESHOLD = 0.9
@@ -50,10 +50,12 @@ def embedding_components(
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("The threshold and the recall must lie between 0 and 1.")
     rows = one_row_per_id(embeddings.select(F.col("vec_id").cast("long"), "embedding"), "vec_id", "embedding")
-    with materialized(_with_filters(rows.where(_is_usable(F.col("embedding"))), threshold, recall, seed)) as vectors:
-        with materialized(_shared_filters(vectors)) as members:
-            cliques = materialize(_cliques(members.where(F.col("size") > tile_vectors), vectors, threshold))
+    passed = _passed_filters(rows.where(_is_usable(F.col("embedding"))), threshold, recall, seed)
+    with freeing_shuffles(rows.sparkSession), _shared_filters(passed) as shared:
+        with materialized(_distinct_filters(shared.rows)) as members:
+            cliques = materialize(_cliques(members.where(F.col("size") > tile_vectors), rows, threshold))
             tiles = _in_tiles(members.join(cliques, "vec_id", "left"), tile_vectors)
+            vectors = rows.join(members.groupBy("vec_id").agg(F.collect_list("filter").alias("filters")), "vec_id")
             findings = materialize(_verify(tiles, vectors, threshold).union(_within_cliques(cliques)))
 
     roots = component_roots(findings.select("vec_id", "linked")).toDF("vec_id", "root")
@@ -87,7 +89,7 @@ def _of_one_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.
                 yield length, alike[start : start + _DECODED_AT_ONCE]
 
 
-def _with_filters(vectors: DataFrame, threshold: float, recall: float, seed: int) -> DataFrame:
+def _passed_filters(vectors: DataFrame, threshold: float, recall: float, seed: int) -> DataFrame:
     dimensions = vectors.groupBy(F.size("embedding")).count().where(F.col("count") > 1).collect()
     families = {size: CapFilters.plan(size, count, threshold, recall, seed) for size, count in dimensions}
 
@@ -95,17 +97,30 @@ def _with_filters(vectors: DataFrame, threshold: float, recall: float, seed: int
         for dimension, batch in _of_one_length(batches):
             if dimension in families:
                 rows, filters = families[dimension].decode(unit_rows(_matrix(batch["embedding"])))
-                yield batch.append_column("filters", lists_of(filters, np.bincount(rows)))
+                yield pa.record_batch({"vec_id": batch["vec_id"], "filters": lists_of(filters, np.bincount(rows))})
 
-    return vectors.mapInArrow(decode, vectors.withColumn("filters", F.lit(None).cast("array<long>")).schema)
+    return vectors.mapInArrow(decode, "vec_id BIGINT, filters ARRAY<BIGINT>")
 
 
-def _shared_filters(vectors: DataFrame) -> DataFrame:
-    """A row per vector and ``filter`` that another passes too, with the filter's ``size`` and a random ``pivot``."""
-    members = vectors.select("vec_id", F.explode("filters").alias("filter"))
-    pivot = F.min_by("vec_id", F.xxhash64("vec_id"))
-    filters = members.groupBy("filter").agg(F.count("*").alias("size"), pivot.alias("pivot"))
-    return members.join(materialize(filters.where(F.col("size") > 1)), "filter")
+def _shared_filters(passed: DataFrame) -> ScratchTable:
+    """A row per vector and ``filter`` that another passes too. Most have one member, so they are counted bare."""
+    with materialized(passed) as lists:
+        members = lists.select("vec_id", F.explode("filters").alias("filter"))
+        with materialized(members.groupBy("filter").count().where(F.col("count") > 1).select("filter")) as shared:
+            return ScratchTable(members.join(shared, "filter", "left_semi"))
+
+
+def _distinct_filters(members: DataFrame) -> DataFrame:
+    """The members with their filter's ``size`` and a random ``pivot``.
+
+    Copies have many filters with the same members. No pair counts in any but the first of those, so the others go.
+    """
+    mark = F.xxhash64("vec_id")
+    filters = members.groupBy("filter").agg(
+        F.count("*").alias("size"), F.min_by("vec_id", mark).alias("pivot"), F.bit_xor(mark).alias("roster")
+    )
+    firsts = filters.groupBy("size", "pivot", "roster").agg(F.min("filter").alias("filter"))
+    return members.join(materialize(firsts.drop("roster")), "filter")
 
 
 def _cliques(crowded: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
