@@ -16,6 +16,8 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # A table of a few numbers per row is broadcast up to this many rows, which is some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
+# A group is hot if it has over this many rows, and over such a share of all that only so many groups can be.
+_HOT_ROWS, _MOST_HOT_GROUPS = 128, 100_000
 
 
 def whole_text(name: str = "text") -> Column:
@@ -50,6 +52,18 @@ def broadcast_if_few(numbers: DataFrame) -> DataFrame:
     return F.broadcast(numbers) if numbers.count() <= BROADCAST_ROWS else numbers
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join rows with their group in a stored table, which has one narrow row per group with its ``size`` in rows.
+
+    The hot groups are broadcast, so their rows stay where they are, and the others join by shuffle. Adaptive
+    execution is no substitute: it is off in a stateful stream, and it goes by compressed bytes, which copies lack.
+    """
+    total = groups.agg(F.sum("size")).first()[0] or 0
+    is_hot = F.col("size") > max(_HOT_ROWS, total // _MOST_HOT_GROUPS)
+    hot, on = F.broadcast(groups.where(is_hot)), list(keys)
+    return rows.join(hot, on).unionByName(rows.join(hot, on, "left_anti").join(groups.where(~is_hot), on, how))
+
+
 def without_documents(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not among the dropped ones, with their columns unchanged."""
     ids = broadcast_if_few(materialize(dropped.select("doc_id")))

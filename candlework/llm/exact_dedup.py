@@ -6,7 +6,8 @@ no watermark, so nothing expires: for every digest the state retains the id and
 that had it. A later document with that digest is a hit. Both texts are then fetched by their locators and
 compared byte by byte, so a digest that collides never merges different texts.
 
-No text is kept in the state, and only the texts of hits are shuffled. Everything runs in the JVM.
+No text is kept in the state. The hits of one digest are dealt into lanes, each with its own copy of the first
+text, so a huge group of copies is compared by many tasks. Everything runs in the JVM.
 """
 
 from collections.abc import Callable
@@ -16,10 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from candlework.llm.corpus import WHITE_SPACE, broadcast_if_few, one_row_per_id, without_documents
+from candlework.llm.corpus import WHITE_SPACE, join_groups, one_row_per_id, without_documents
 from candlework.operators.relational import no_rows
 from candlework.scratch import ScratchFolder, ScratchTable, materialize, materialized
-from candlework.session import configured
+from candlework.session import configured, shuffle_width
 from candlework.sources.filesystem import Location, literal_path
 
 BATCH_BYTES = 64 * 2**30
@@ -36,6 +37,10 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     )
 }
+# A lane has about this many hits, or more where a digest would have over this many lanes per shuffle partition.
+_LANE_HITS, _LANES_PER_PARTITION = 16, 8
+# A batch's locators are broadcast up to this size. One takes about this many bytes besides its file's name.
+_BROADCAST_BYTES, _LOCATOR_BYTES = 64 * 2**20, 100
 _DOCUMENTS = "doc_id BIGINT, text STRING"
 _LEDGER = "digest BINARY, arrival TIMESTAMP, doc_id BIGINT, file STRING, row BIGINT, n_chars INT"
 _VERDICTS = "digest BINARY, variant BINARY, doc_id BIGINT, n_chars INT"
@@ -83,8 +88,8 @@ class ExactDeduplicator:
         groups = members.groupBy("digest", "variant").agg(
             F.min_by("doc_id", F.struct(-F.col("n_chars"), "doc_id")).alias("keep_id"), F.count("*").alias("size")
         )
-        keep_id = F.coalesce("keep_id", "doc_id")
-        return members.join(materialize(groups.where(F.col("size") > 1)), ["digest", "variant"], "left").select(
+        repeated, keep_id = materialize(groups.where(F.col("size") > 1)), F.coalesce("keep_id", "doc_id")
+        return join_groups(members, repeated, "digest", "variant", how="left").select(
             "doc_id",
             keep_id.alias("keep_id"),
             F.coalesce("size", F.lit(1)).alias("group_size"),
@@ -125,17 +130,12 @@ class ExactDeduplicator:
 
     def _verify_hits(self, batch: DataFrame, batch_id: int) -> None:
         """Store a verdict per entry. Its ``variant`` is empty, unless its content is not that of its digest's first."""
-        with materialized(batch) as rows:
-            entries = rows.where(F.col("first").isNull()).drop("first")
-            firsts = rows.where(F.col("first").isNotNull()).select("digest", "first")
-            is_hit = (F.col("file") != F.col("first.file")) | (F.col("row") != F.col("first.row"))
-            with materialized(entries.join(firsts, "digest").where(is_hit)) as hits:
-                with materialized(_fetch_contents(hits)) as contents:
-                    verdicts = entries.join(_collisions(hits, contents), ["file", "row"], "left").select(
-                        "digest", F.coalesce("variant", F.lit(b"")).alias("variant"), "doc_id", "n_chars"
-                    )
-                    # A batch that is given again adds the same rows, which the result counts once.
-                    verdicts.write.mode("append").parquet(f"{self.folder}/verdicts/{batch_id}")
+        with materialized(batch) as rows, _lanes(rows) as lanes, materialized(_with_contents(lanes.rows)) as contents:
+            verdicts = _entries(rows).join(_collisions(contents), ["file", "row"], "left").select(
+                "digest", F.coalesce("variant", F.lit(b"")).alias("variant"), "doc_id", "n_chars"
+            )
+            # A batch that is given again adds the same rows, which the result counts once.
+            verdicts.write.mode("append").parquet(f"{self.folder}/verdicts/{batch_id}")
 
 
 def find_exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
@@ -162,22 +162,43 @@ def _with_locators(files: DataFrame) -> DataFrame:
     return files.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
 
 
-def _fetch_contents(hits: DataFrame) -> DataFrame:
-    """The ``content`` at both locators of all hits. Only the files that hold one are read."""
-    locators = hits.select("file", "row").union(hits.select("first.file", "first.row"))
-    files = [found.file for found in locators.select("file").distinct().collect()]
-    if not files:
-        return no_rows(hits.sparkSession, "file STRING, row BIGINT, content BINARY")
-    stored = _with_locators(hits.sparkSession.read.schema(_DOCUMENTS).parquet(*map(literal_path, files)))
-    wanted = broadcast_if_few(locators.select(F.xxhash64("file", "row").alias("wanted")))
-    fetched = stored.join(wanted, F.xxhash64("file", "row") == F.col("wanted"), "left_semi")
-    return fetched.select("file", "row", _content().alias("content"))
+def _entries(batch: DataFrame) -> DataFrame:
+    return batch.where(F.col("first").isNull()).drop("first")
 
 
-def _collisions(hits: DataFrame, contents: DataFrame) -> DataFrame:
+def _lanes(batch: DataFrame) -> ScratchTable:
+    """Per ``digest`` and ``lane``, the locators of some hits and, marked ``is_first``, that of the digest's first."""
+    digests = batch.groupBy("digest").agg(
+        F.count("doc_id").alias("size"), F.max("first.file").alias("first_file"), F.max("first.row").alias("first_row")
+    )
+    is_hit = (F.col("file") != F.col("first_file")) | (F.col("row") != F.col("first_row"))
+    most_lanes = _LANES_PER_PARTITION * shuffle_width(batch.sparkSession)
+    lane = F.pmod(F.xxhash64("file", "row"), F.least(F.ceil(F.col("size") / _LANE_HITS), F.lit(most_lanes)))
+    with materialized(digests) as firsts:
+        entries = join_groups(_entries(batch), firsts, "digest")
+        with materialized(entries.where(is_hit).withColumn("lane", lane)) as hits:
+            copies = hits.select("digest", "lane", "file", "row", F.lit(False).alias("is_first"))
+            originals = hits.select("digest", "lane", "first_file", "first_row", F.lit(True)).distinct()
+            return ScratchTable(copies.union(originals))
+
+
+def _with_contents(locators: DataFrame) -> DataFrame:
+    """Add the ``content`` at each locator. Only the files that hold one are read.
+
+    Their other texts stay where they are if the locators can be broadcast, and are shuffled once if not.
+    """
+    counts = dict(locators.groupBy("file").count().collect())
+    if not counts:
+        return locators.withColumn("content", F.lit(b""))
+    size = sum(count * (len(file.encode()) + _LOCATOR_BYTES) for file, count in counts.items())
+    stored = _with_locators(locators.sparkSession.read.schema(_DOCUMENTS).parquet(*map(literal_path, counts)))
+    fetched = stored.join(F.broadcast(locators) if size <= _BROADCAST_BYTES else locators, ["file", "row"])
+    return fetched.select(*locators.columns, _content().alias("content"))
+
+
+def _collisions(contents: DataFrame) -> DataFrame:
     """The hits whose bytes differ from those of their digest's first document, each with its own as ``variant``."""
-    located = hits.select("file", "row", F.col("first.file").alias("first_file"), F.col("first.row").alias("first_row"))
-    originals = contents.toDF("first_file", "first_row", "first_content")
-    both = located.join(contents, ["file", "row"]).join(originals, ["first_file", "first_row"])
+    originals = contents.where("is_first").select("digest", "lane", F.col("content").alias("first_content"))
+    both = contents.where(~F.col("is_first")).join(originals, ["digest", "lane"])
     differing = both.where(F.col("content") != F.col("first_content"))
     return differing.select("file", "row", F.concat(F.lit(b"="), "content").alias("variant"))
