@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlework.llm.corpus import document_texts, one_row_per_id, without_documents
+from candlework.llm.corpus import document_texts, join_groups, one_row_per_id, without_documents
 from candlework.models.components import component_roots
 from candlework.operators.relational import union_all
 from candlework.scratch import materialize, materialized
@@ -43,11 +43,11 @@ def simhash_components(
     """
     fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
     prints = materialize(document_texts(documents).select("doc_id", fingerprint))
-    classes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    roots = component_roots(close_pairs(classes, max_distance, bucket_limit))
-    components = classes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node"))
-    labelled = prints.join(components.toDF("fingerprint", "component_id"), "fingerprint")
-    return labelled.select("doc_id", "fingerprint", "component_id")
+    classes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("size")))
+    roots = component_roots(close_pairs(classes.drop("size"), max_distance, bucket_limit))
+    linked = classes.join(roots, "node", "left").where((F.col("size") > 1) | F.col("root").isNotNull())
+    labelled = join_groups(prints, materialize(linked), "fingerprint", how="left")
+    return labelled.select("doc_id", "fingerprint", F.coalesce("root", "node", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
