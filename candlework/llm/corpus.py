@@ -28,14 +28,16 @@ def whole_text(name: str = "text") -> Column:
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """The rows that have an id. Of rows that share one, only that with the greatest ``content`` stays.
 
-    Only the ids are shuffled to find out whether any repeats.
+    The repeated ids are found from that column alone. While they are few, only their rows are shuffled.
     """
     rows = rows.where(F.col(key).isNotNull())
-    if not rows.groupBy(key).count().where(F.col("count") > 1).count():
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
+    if not repeated.count():
         return rows
-    whole = F.struct("*")
-    winners = rows.groupBy(key).agg(F.max_by(whole, F.struct(content, F.to_json(whole))).alias("winner"))
-    return winners.select("winner.*")
+    ids, whole = broadcast_if_few(materialize(repeated)), F.struct("*")
+    single, rivals = (rows.join(ids, rows[key] == ids[key], how) for how in ("left_anti", "left_semi"))
+    winners = rivals.groupBy(key).agg(F.max_by(whole, F.struct(content, F.to_json(whole))).alias("winner"))
+    return single.union(winners.select("winner.*"))
 
 
 def document_texts(documents: DataFrame) -> DataFrame:
