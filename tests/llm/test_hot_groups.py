@@ -66,7 +66,9 @@ def test_a_repeated_id_leaves_the_other_texts_where_they_are(spark):
     assert 0 < largest <= PARTS
 
 
-def test_exact_copies_are_compared_by_many_tasks(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0], ids=["broadcast", "shuffled"])
+def test_exact_copies_are_compared_by_many_tasks(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("candlework.llm.exact_dedup._BROADCAST_BYTES", broadcast_bytes)
     corpus(spark).write.parquet(source := str(tmp_path / "documents"))
     found, largest = with_largest_read(spark, lambda: find_exact_duplicates(spark, source).select("doc_id", "keep_id"))
     assert found == numbered(spark).collect()
