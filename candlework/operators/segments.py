@@ -7,7 +7,7 @@ decides how evenly the work is spread; :mod:`candlework.operators.ordered` is ex
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlework.operators.relational import with_costly_column
@@ -89,6 +89,11 @@ def find_cuts(
     return Cuts(marks.drop("_ties"), keys, position, most_marks, most_ties > samples // 2) if most_marks else None
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many narrow rows a task should hold in memory at once: as many as the largest group that is not cut."""
+    return _LARGE_GROUP * int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
+
+
 def group_slot(keys: Sequence[str]) -> Column:
     """A group's hash slot. Counting by slot is light for any number of groups, and no group exceeds its slot."""
     return F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(_SLOTS))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from candlework.operators.features import AVERAGES, FEATURES, by_day, features_named, with_daily_features
 from candlework.operators.market import INDEX_BASE
-from candlework.operators.ordered import OrderedGroups, running_total
-from candlework.scratch import materialize
+from candlework.operators.rank_correlation import daily_rank_correlations
 
 MIN_RANKED_SYMBOLS = 5
 # Features are rounded before they are ranked, so that noise in their last digits breaks no tie.
@@ -17,7 +16,6 @@ TRADED_WIDTHS = (5, 20, 60, 120)
 # The fast mean must lead by more than this, so that rounding noise opens no trade.
 BULLISH_MARGIN = 1e-6
 
-_DAY_AND_FEATURE = ["trade_date", "feature"]
 _STRATEGY = ["ts_code", "fast", "slow"]
 
 
@@ -29,18 +27,9 @@ def predictive_power(daily: DataFrame, min_symbols: int = MIN_RANKED_SYMBOLS) ->
     """
     values = {name: F.try_divide(AVERAGES[name][0], name) if name in AVERAGES else F.col(name) for name in FEATURES}
     bars = with_daily_features(daily).withColumns({name: F.round(values[name], RANKED_PLACES) for name in values})
-    bars = bars.withColumn("outcome", F.lead("daily_return").over(by_day())).withColumn("size", F.abs("outcome"))
-    ranked = materialize(bars.unpivot(["trade_date", "outcome", "size"], list(FEATURES), "feature", "signal").dropna())
-    sides = ["signal", "outcome", "size"]
-    ranks = _mean_ranks(ranked.unpivot(_DAY_AND_FEATURE, sides, "side", "value"), [*_DAY_AND_FEATURE, "side"])
-    for side in sides:
-        own = ranks.where(F.col("side") == side).drop("side").toDF(*_DAY_AND_FEATURE, side, f"{side}_rank")
-        ranked = ranked.join(own, [*_DAY_AND_FEATURE, side])
-    days = ranked.groupBy(*_DAY_AND_FEATURE).agg(
-        F.count("*").alias("n_symbols"),
-        _correlation("signal_rank", "outcome_rank").alias("return_correlation"),
-        _correlation("signal_rank", "size_rank").alias("size_correlation"),
-    )
+    bars = bars.select("trade_date", *FEATURES, F.lead("daily_return").over(by_day()).alias("outcome"))
+    outcome = F.col("outcome")
+    days = daily_rank_correlations(bars, list(FEATURES), return_correlation=outcome, size_correlation=F.abs(outcome))
     return days.where(F.col("n_symbols") >= min_symbols)
 
 
@@ -84,15 +73,3 @@ def strategy_results(daily: DataFrame, trades: DataFrame) -> DataFrame:
 
 def _pair(fast: int, slow: int) -> Column:
     return F.struct(F.lit(fast).alias("fast"), F.lit(slow).alias("slow"))
-
-
-def _mean_ranks(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The mean ``rank`` of each distinct ``value`` in groups of any size."""
-    tally = materialize(rows.groupBy(*keys, "value").count())
-    placed = OrderedGroups.of(tally, keys, ["value"]).with_running(up_to=running_total("count")).frame()
-    return materialize(placed.select(*keys, "value", (F.col("up_to") - (F.col("count") - 1) / 2).alias("rank")))
-
-
-def _correlation(first: str, second: str) -> Column:
-    both_vary = (F.max(first) > F.min(first)) & (F.max(second) > F.min(second))
-    return F.when(both_vary, F.try_divide(F.covar_pop(first, second), F.stddev_pop(first) * F.stddev_pop(second)))
