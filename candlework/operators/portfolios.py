@@ -1,14 +1,25 @@
-"""Watchlists as equal-weight portfolios."""
+"""Watchlists as equal-weight portfolios.
 
-from pyspark.sql import DataFrame
+Joining the members with their returns makes far more rows than it reads, which Spark cannot foresee when it sizes
+tasks. So those rows are counted first and dealt out in *lanes*: more lists make more tasks, and not larger ones.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlework.operators.market import daily_returns
 from candlework.operators.relational import keep_symbols
+from candlework.operators.segments import rows_per_task
 from candlework.scratch import materialize
+from candlework.session import task_count
 
 # A list that moves less than this has no risk to share out.
 MIN_VOLATILITY = 1e-9
+# Lanes go to tasks by hash, so each is smaller than a task's share, to keep the shares even.
+_LANES_PER_TASK = 4
+
+_SYMBOL_LANE = ["ts_code", "symbol_lane"]
+_LIST_LANE = ["list_id", "list_lane"]
 
 
 def risk_shares(watchlists: DataFrame, daily: DataFrame) -> DataFrame:
@@ -18,20 +29,48 @@ def risk_shares(watchlists: DataFrame, daily: DataFrame) -> DataFrame:
     there. A share comes from the member's covariance with the list, so no pairs of members are formed.
     """
     returns = materialize(daily_returns(keep_symbols(daily, watchlists)))
-    members = materialize(keep_symbols(watchlists.select("list_id", "ts_code").distinct(), returns))
-    held = members.join(returns, "ts_code")
-    days = materialize(held.groupBy("list_id", "trade_date").agg(F.sum("daily_return").alias("total")))
+    members, tasks = _plan_lanes(keep_symbols(watchlists.select("list_id", "ts_code").distinct(), returns), returns)
+    list_date, total = [*_LIST_LANE, "trade_date"], F.sum("daily_return")
+    days = _held_returns(members, returns, tasks).groupBy(*list_date).agg(total.alias("total"))
     moments = days.groupBy("list_id").agg(
         F.count("*").alias("n_dates"), F.avg("total").alias("mean"), F.var_samp("total").alias("variance")
     )
     lists = materialize(moments.join(members.groupBy("list_id").agg(F.count("*").alias("n_members")), "list_id"))
-    swing = (F.col("total") - F.col("mean")).alias("swing")
-    swings = days.join(lists, "list_id").select("list_id", "trade_date", swing)
-    products = held.join(swings, ["list_id", "trade_date"]).groupBy("list_id", "ts_code")
-    sums = products.agg(F.sum(F.col("daily_return") * F.col("swing")).alias("product"))
+
+    held = _held_returns(materialize(members.join(lists.select("list_id", "mean"), "list_id")), returns, tasks)
+    swings = held.withColumn("swing", total.over(Window.partitionBy(*list_date)) - F.col("mean"))
+    products = swings.groupBy(*_LIST_LANE, "ts_code").agg(F.sum(F.col("daily_return") * F.col("swing")).alias("part"))
+    # A long list's parts are scattered over many tasks. Read back together, they add up before they are shuffled.
+    sums = materialize(products).groupBy("list_id", "ts_code").agg(F.sum("part").alias("product"))
 
     volatility = F.sqrt("variance") / F.col("n_members")
     share = F.when(volatility >= MIN_VOLATILITY, F.try_divide("product", (F.col("n_dates") - 1) * F.col("variance")))
     return sums.join(lists, "list_id").select(
         "list_id", "ts_code", "n_members", "n_dates", volatility.alias("list_volatility"), share.alias("risk_share")
     )
+
+
+def _plan_lanes(members: DataFrame, returns: DataFrame) -> tuple[DataFrame, int]:
+    """The members with their ``symbol_lane`` and their list's ``n_list_lanes``, and the tasks that they need.
+
+    A popular symbol is split into lanes by list, and a long list by date.
+    """
+    task_rows = rows_per_task(members.sparkSession)
+    sized = materialize(members.join(returns.groupBy("ts_code").count(), "ts_code"))
+    n_held = sized.agg(F.sum("count")).first()[0] or 0
+    lanes = F.ceil(F.sum("count") * _LANES_PER_TASK / task_rows)
+    symbol_lane = F.pmod(F.xxhash64("list_id"), "n_symbol_lanes").alias("symbol_lane")
+    placed = (
+        sized.join(sized.groupBy("ts_code").agg(lanes.alias("n_symbol_lanes")), "ts_code")
+        .join(sized.groupBy("list_id").agg(lanes.alias("n_list_lanes")), "list_id")
+        .select("list_id", "ts_code", "n_list_lanes", symbol_lane)
+    )
+    return materialize(placed), max(task_count(members.sparkSession), n_held // task_rows + 1)
+
+
+def _held_returns(members: DataFrame, returns: DataFrame, tasks: int) -> DataFrame:
+    """Each member's row once per return, partitioned by list and ``list_lane``. A list's date lies in one lane."""
+    copies = returns.join(members.select(*_SYMBOL_LANE).distinct(), "ts_code").repartition(tasks, *_SYMBOL_LANE)
+    held = copies.join(members.repartition(tasks, *_SYMBOL_LANE).hint("shuffle_hash"), _SYMBOL_LANE)
+    list_lane = F.pmod(F.unix_date("trade_date"), "n_list_lanes")
+    return held.withColumn("list_lane", list_lane).repartition(tasks, *_LIST_LANE)
